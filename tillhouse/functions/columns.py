@@ -1,8 +1,8 @@
-"""Helpers for naming columns."""
+"""Helpers for naming and combining columns."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,3 +30,8 @@ def fingerprint(names: Iterable[str]) -> Column:
     The hash skips null arguments, so a flag per column keeps (null, 'a') apart from ('a', null).
     """
     return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in map(quoted, names))})")
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with a costly `value` computed once per row however often `use` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)

@@ -37,6 +37,17 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     return star_join(rows, {key: table}, how)
 
 
+def pair_up(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key may be hot on either side: each key is spread along its heavy side."""
+    hot = hot_keys(right, [key])[key]
+    if not hot:
+        return lookup(left, right, key)
+    heavy_right = is_among(key, hot)
+    return lookup(left.where(~heavy_right), right.where(~heavy_right), key).unionByName(
+        lookup(right.where(heavy_right), left.where(heavy_right), key)
+    )
+
+
 def _salted_join(
     fact: DataFrame, dimension: DataFrame, key: str, hot: Sequence, scatter_by: Sequence[str], how: str
 ) -> DataFrame:
@@ -51,3 +62,8 @@ def _salted_join(
 def stack(fragments: Iterable[DataFrame]) -> DataFrame:
     """Put tables under each other by column name. Repeated rows stay, and absent columns are null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), fragments)
+
+
+def stack_labelled(label: str, fragments: Mapping[str, DataFrame]) -> DataFrame:
+    """`stack` with a first column, `label`, that holds the name of each row's fragment."""
+    return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in fragments.items())

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import quoted
+from tillhouse.functions.columns import quoted, row_of
 from tillhouse.operators.skew import hot_keys, source_slice
 
 RAW = "_raw"
@@ -27,8 +27,12 @@ _SLICE = "_slice"
 
 
 def track(source: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
-    """Start the bookkeeping. `origin` columns say where a row came from and go to the quarantine only."""
-    return source.selectExpr("*", f"struct(*) AS {RAW}", f"CAST(NULL AS string) AS {REASON}").drop(*origin)
+    """Start the bookkeeping, keeping any reason that a reader has already given.
+
+    `origin` columns say where a row came from, and go to the quarantine only.
+    """
+    reason = F.col(REASON) if REASON in source.columns else F.expr("CAST(NULL AS string)")
+    return source.withColumns({RAW: row_of(data_columns(source)), REASON: reason}).drop(*origin)
 
 
 def data_columns(rows: DataFrame) -> list[str]:

@@ -35,6 +35,11 @@ class TableFiles:
     folders: list[str]
     schema: dict
 
+    def without(self, *columns: str) -> TableFiles:
+        """The same files, read without some of their columns."""
+        kept = [column for column in self.schema["fields"] if column["name"] not in columns]
+        return TableFiles(self.folders, {**self.schema, "fields": kept})
+
 
 Written = dict[str, TableFiles]
 
