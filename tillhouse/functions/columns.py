@@ -2,14 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Hashable, Iterable
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
 
+def built_once[**Arguments](build: Callable[Arguments, Column]) -> Callable[Arguments, Column]:
+    """Remember the expression that a function builds for given column names.
+
+    Every node of an expression costs several calls into the JVM, and each job and each batch of a
+    stream asks for the same hundreds of nodes.
+    """
+    remembered = lru_cache(maxsize=256)(lambda jvm, *args, **kwargs: build(*args, **kwargs))
+
+    @wraps(build)
+    def expression(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Column:
+        if all(isinstance(argument, Hashable) for argument in (*args, *kwargs.values())):
+            return remembered(SparkContext._jvm, *args, **kwargs)
+        return build(*args, **kwargs)
+
+    return expression
+
+
+@built_once
 def to_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.functions import patterns
-from tillhouse.functions.columns import ColumnOrName, to_column
+from tillhouse.functions.columns import ColumnOrName, built_once, to_column
 from tillhouse.functions.text import matches, replace_text
 
 # The ways in which sources write a date, in order of precedence: 01/02/2003 is 2 January.
@@ -62,6 +62,7 @@ def _iso_rewrite(layouts: Sequence[str]) -> tuple[str, str]:
     return "|".join(alternatives), replacement
 
 
+@built_once
 def mixed_date(text: ColumnOrName, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
     """Read an ISO date or one in any of `layouts`; null if it is incomplete or no real day.
 
@@ -76,6 +77,7 @@ def mixed_date(text: ColumnOrName, layouts: Sequence[str] = DATE_LAYOUTS) -> Col
     return F.when(matches(text, patterns.ISO_DATE), text).when(matches(text, pattern), rewritten).try_cast("date")
 
 
+@built_once
 def expiry_month(text: ColumnOrName) -> Column:
     """The midnight that starts an MM/YY month; null if there is no such month."""
     month, year = F.substring(text, 1, 2), F.substring(text, 4, 2)
@@ -84,6 +86,7 @@ def expiry_month(text: ColumnOrName) -> Column:
     return F.when(matches(text, "(?:0[1-9]|1[0-2])/[0-9]{2}"), first_day).try_cast("timestamp_ntz")
 
 
+@built_once
 def assemble_timestamp(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName, time: ColumnOrName) -> Column:
     """A timestamp without zone from text parts, padded or not; null unless they give a real moment."""
     text = F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit(" "), time)

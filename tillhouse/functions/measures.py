@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.functions.casts import to_double
-from tillhouse.functions.columns import ColumnOrName, to_column
+from tillhouse.functions.columns import ColumnOrName, built_once, to_column
 
 # Kilograms per unit; a millilitre counts as a gram.
 KG_PER_UNIT = {"kg": 1.0, "g": 0.001, "ml": 0.001, "oz": 0.0283495231}
@@ -33,6 +33,7 @@ def multipack_to_kg(weight: ColumnOrName, unknown_unit: float | None = 0.0) -> C
     return F.when(F.rlike(weight, F.lit(MULTIPACK)), total * _kg_per(unit, unknown_unit))
 
 
+@built_once
 def weight_to_kg(weight: ColumnOrName, unknown_unit: float | None = 0.0) -> Column:
     """Kilograms for a free-text weight, or null if it cannot be read.
 
@@ -44,6 +45,7 @@ def weight_to_kg(weight: ColumnOrName, unknown_unit: float | None = 0.0) -> Colu
     return F.when(F.rlike(weight, F.lit(SINGLE_ITEM)), single).otherwise(multipack_to_kg(weight, unknown_unit))
 
 
+@built_once
 def weight_class(kilograms: ColumnOrName) -> Column:
     """The delivery class of a weight."""
     kilograms = to_column(kilograms)

@@ -16,6 +16,6 @@ DIGITS = r"[0-9]+"
 EXPIRY = r"[0-9]{2}/[0-9]{2}"
 STORE_CODE = r"[A-Za-z0-9]+-[A-Za-z0-9]+"
 PRODUCT_CODE = r"[A-Za-z0-9]{2}-[A-Za-z0-9]+"
-UUID = r" *[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12} *"
+UUID = r" *\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12} *"
 ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 TIME_OF_DAY = r"(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]"

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import ColumnOrName, to_column
+from tillhouse.functions.columns import ColumnOrName, built_once, to_column
 
 ASCII_SPACE = " \t\n\v\f\r"
 # Every character with Unicode's White_Space property.
@@ -31,21 +31,30 @@ def _single_letter_folds() -> dict[str, str]:
 _FOLDS = _single_letter_folds()
 
 
+@built_once
 def matches(text: ColumnOrName, pattern: str) -> Column:
     """Whether the whole text fits `pattern`; a trailing line break is not forgiven. Null for null."""
     return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
+@built_once
 def replace_text(text: ColumnOrName, old: str, new: str) -> Column:
     """Replace every occurrence of `old`, wherever it stands in the value."""
     return F.replace(text, F.lit(old), F.lit(new))
 
 
+@built_once
 def remove_text(value: ColumnOrName, noise: str) -> Column:
     """The value as text, without any occurrence of `noise`."""
     return replace_text(to_column(value).cast("string"), noise, "")
 
 
+@built_once
+def one_of(text: ColumnOrName, *allowed: str) -> Column:
+    """Whether the text is exactly one of the allowed values. Null for null."""
+    return to_column(text).isin(*allowed)
+
+
 def recode(text: ColumnOrName, corrections: Mapping[str, str]) -> Column:
     """Swap whole values for their corrections and leave all others alone."""
     result = original = to_column(text)
@@ -56,8 +65,7 @@ def recode(text: ColumnOrName, corrections: Mapping[str, str]) -> Column:
 
 def null_if_token(text: ColumnOrName, tokens: Iterable[str]) -> Column:
     """Turn the texts that a source writes for "missing" into real nulls."""
-    text = to_column(text)
-    return F.when(~text.isin(*tokens), text)
+    return F.when(~one_of(text, *tokens), to_column(text))
 
 
 def fold_to_ascii(text: ColumnOrName) -> Column:
@@ -69,11 +77,13 @@ def fold_to_ascii(text: ColumnOrName) -> Column:
     return folded
 
 
+@built_once
 def normalize_name(name: ColumnOrName) -> Column:
     """One spelling per name: lower case, no padding, Latin letters folded to ASCII."""
     return fold_to_ascii(F.btrim(F.lower(name), F.lit(UNICODE_SPACE)))
 
 
+@built_once
 def digits_to_int(text: ColumnOrName) -> Column:
     """The number that the text's digits spell ('J78' is 78); 0 without digits, null beyond bigint."""
     return F.concat(F.lit("0"), F.regexp_replace(text, "[^0-9]", "")).try_cast("bigint")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import casts, patterns
-from tillhouse.functions.columns import ColumnOrName
+from tillhouse.functions.columns import ColumnOrName, built_once
 from tillhouse.functions.text import matches, strip_currency
 from tillhouse.operators.screening import NULLED, REASON
 
@@ -31,6 +31,7 @@ class Rule:
     prepare: Callable[[ColumnOrName], Column] = casts.to_text
     fitted: bool = False
 
+    @built_once
     def apply(self, column: ColumnOrName, is_text: bool = True) -> Column:
         """The typed cell. Numbers and dates skip the pattern: 0.0005 would be spelt 5.0E-4 and fail it."""
         if not is_text and not self.fitted:
@@ -56,19 +57,22 @@ PRICE = Rule("price", patterns.NUMBER, casts.to_money, prepare=strip_currency)
 
 
 def conform(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
-    """Apply a rule to each named column of tracked rows, all in one projection.
+    """Apply a rule to each named column, all in one projection.
 
-    The bookkeeping gains a list of the values that became null, for rows in good standing.
+    The bookkeeping of tracked rows gains a list of the values that became null, for rows in good standing.
     """
     text_columns = {name.lower() for name, kind in rows.dtypes if kind == "string"}
-    typed = {name: rule.apply(name, name in text_columns) for name, rule in rules.items()}
-    losses = [_loss(name, rule, typed[name]) for name, rule in rules.items()]
-    return rows.withColumns({**typed, NULLED: F.concat(*losses)})
+    columns = {name: rule.apply(name, name in text_columns) for name, rule in rules.items()}
+    if REASON in rows.columns:
+        columns[NULLED] = F.concat(*(_loss(name, rule, name in text_columns) for name, rule in rules.items()))
+    return rows.withColumns(columns)
 
 
-def _loss(name: str, rule: Rule, typed: Column) -> Column:
+@built_once
+def _loss(name: str, rule: Rule, is_text: bool) -> Column:
+    lost = F.isnull(rule.apply(name, is_text)) & F.isnotnull(name) & F.isnull(REASON)
     entry = F.struct(F.lit(name).alias("column_name"), rule.prepare(name).cast("string").alias("invalid_value"))
-    return F.when(F.isnull(typed) & F.isnotnull(name) & F.isnull(REASON), F.array(entry)).otherwise(F.array())
+    return F.when(lost, F.array(entry)).otherwise(F.array())
 
 
 def nulled_values(rows: DataFrame) -> DataFrame:

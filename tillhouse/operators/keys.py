@@ -29,8 +29,9 @@ def unique_rows(rows: DataFrame, key: str) -> DataFrame:
     cells = [F.expr(f"first({quoted(name)}) AS {quoted(name)}") for name in rows.columns if name != key]
     return (
         rows.where(F.isnotnull(key))
+        .withColumn("_content", content)
         .groupBy(key)
-        .agg(F.equal_null(F.min(content), F.max(content)).alias("_agree"), *cells)
+        .agg(F.expr("min(_content) = max(_content) AS _agree"), *cells)
         .where("_agree")
         .selectExpr(*map(quoted, rows.columns))
     )

@@ -84,8 +84,13 @@ def _reject_all_but_first(rows: DataFrame, group: Sequence[str], among: Column,
 
 
 def accepted(rows: DataFrame) -> DataFrame:
-    """The rows in good standing, without the bookkeeping."""
-    return rows.where(f"{REASON} IS NULL").drop(*BOOKKEEPING)
+    """The rows in good standing, without the bookkeeping.
+
+    Spark moves filters towards the scan by copying the expressions they depend on, which would
+    parse and validate every cell twice. It moves none past a column that involves the partition number.
+    """
+    verdict = F.expr(f"{REASON} IS NULL AND spark_partition_id() >= 0")
+    return rows.withColumn(REASON, verdict).where(REASON).drop(*BOOKKEEPING)
 
 
 def quarantine_columns(source_name: str, key: str, origin: Sequence[str] = ()) -> dict[str, Column]:

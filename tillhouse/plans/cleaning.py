@@ -17,6 +17,7 @@ from tillhouse.functions.text import (
     matches,
     normalize_name,
     null_if_token,
+    one_of,
     recode,
     remove_text,
     replace_text,
@@ -85,7 +86,7 @@ def screen_cards(rows: DataFrame) -> DataFrame:
         card_number=matches("card_number", patterns.DIGITS),
     )
     rows = screen_dates(rows, "date_payment_confirmed")
-    return require(rows, card_provider=F.col("card_provider").isin(*CARD_PROVIDERS))
+    return require(rows, card_provider=one_of("card_provider", *CARD_PROVIDERS))
 
 
 def screen_stores(rows: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def screen_products(rows: DataFrame) -> DataFrame:
     rows = rows.withColumns(repairs)
     rows = require(
         rows,
-        removed=F.col("removed").isin(AVAILABLE, REMOVED),
+        removed=one_of("removed", AVAILABLE, REMOVED),
         incomplete=all_present(data_columns(rows)),
         category=matches("category", patterns.CATEGORY),
     )

@@ -13,6 +13,7 @@ from tillhouse.functions.dates import month_of
 from tillhouse.operators.joins import star_join
 from tillhouse.plans.cleaning import WEB_LOCALITY
 from tillhouse.plans.tables import DIMENSIONS, ORDERS, Table
+from tillhouse.session import side_by_side
 from tillhouse.storage.warehouse import Edition, Warehouse
 
 Attributes = Mapping[Table, Sequence[ColumnOrName]]
@@ -31,31 +32,37 @@ def star_name(table: Table) -> str:
 class Star:
     """The six typed tables, as in `star[ORDERS]`. A table is opened when it is first used."""
 
-    def __init__(self, open_table: Callable[[Table], DataFrame]):
+    def __init__(self, spark: SparkSession, open_table: Callable[[Table], DataFrame]):
+        self._spark = spark
         self._open_table = cache(open_table)
 
     @classmethod
     def from_extracts(cls, spark: SparkSession, source_dir: str) -> Star:
         """Tables that are cleaned on the fly, as part of whatever query uses them."""
-        return cls(lambda table: table.build(table.source.read(spark, source_dir)))
+        return cls(spark, lambda table: table.build(table.source.read(spark, source_dir)))
 
     @classmethod
     def from_edition(cls, edition: Edition) -> Star:
         """The stored tables of one state of a warehouse."""
-        return cls(lambda table: edition.read(star_name(table)))
+        return cls(edition.warehouse.spark, lambda table: edition.read(star_name(table)))
 
     def __getitem__(self, table: Table) -> DataFrame:
         return self._open_table(table)
 
+    def tables(self, *tables: Table) -> list[DataFrame]:
+        """Several tables, with their files listed at the same time."""
+        return side_by_side(self._spark, self._open_table, tables)
+
     def dimensions_by_key(self) -> dict[str, DataFrame]:
-        return {table.key: self[table] for table in DIMENSIONS}
+        return {table.key: rows for table, rows in zip(DIMENSIONS, self.tables(*DIMENSIONS))}
 
-    def orders_with(self, attributes: Attributes) -> DataFrame:
+    def orders_with(self, attributes: Attributes, how: str = "inner") -> DataFrame:
         """The orders that match each listed dimension, with the listed attributes added."""
-        return self.enrich(self[ORDERS], attributes)
+        orders, *_ = self.tables(ORDERS, *attributes)
+        return self.enrich(orders, attributes, how)
 
     def enrich(self, rows: DataFrame, attributes: Attributes, how: str = "inner") -> DataFrame:
-        """Join any rows that carry dimension keys, such as new or pre-aggregated orders, to those dimensions."""
+        """Join any rows that carry dimension keys, such as newly arrived orders, to those dimensions."""
         wanted = {table.key: self[table].select(table.key, *columns) for table, columns in attributes.items()}
         return star_join(rows, wanted, how)
 

@@ -76,7 +76,7 @@ def sale_date_conflicts(spark: SparkSession, source: StarSource) -> DataFrame:
         for name, met in rules.items()
     ]
     return (
-        star.enrich(star[ORDERS], attributes, "left")
+        star.orders_with(attributes, "left")
         .where(day.isNotNull())
         .groupBy(F.year(day).alias("sale_year"))
         .agg(F.array(*findings).alias("findings"))

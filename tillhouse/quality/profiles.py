@@ -19,8 +19,8 @@ def preview_rows(spark: SparkSession, source: StarSource, table: Table = ORDERS,
 
 def column_profile(spark: SparkSession, source: StarSource) -> DataFrame:
     """Report the type and the null count of every column of the six typed tables."""
-    star = open_star(spark, source)
-    return stack_labelled("table_name", {table.name: null_counts(star[table]) for table in TABLES})
+    typed = open_star(spark, source).tables(*TABLES)
+    return stack_labelled("table_name", {table.name: null_counts(rows) for table, rows in zip(TABLES, typed)})
 
 
 def max_text_length(spark: SparkSession, source_dir: str) -> DataFrame:
