@@ -90,7 +90,7 @@ def top_products_per_country(spark: SparkSession, source: StarSource, k: int = 1
         star.orders_with({STORES: ["country_code"]})
         .groupBy("country_code", "product_code")
         .agg(total_units())
-        .join(star[PRODUCTS], "product_code")
+        .join(star[PRODUCTS].select("product_code", "product_name", "category", "product_price"), "product_code")
         .withColumn("sales", revenue())
         .where("sales IS NOT NULL")
         .withColumn("sales_rank", F.row_number().over(best_first))

@@ -1,5 +1,6 @@
 """The analyses, stated again as DuckDB SQL, by brute force where that is plainest. The tests compare the two."""
 
+from tillhouse.functions.sql import duration
 from tillhouse.plans.sql import REVENUE, SALE_MONTH, SALE_YEAR, SALES_CHANNEL, TOTAL_SALES, over_star
 
 _DATES = "JOIN dim_dates USING (date_uuid)"
@@ -124,6 +125,56 @@ SELECT array_to_string(items, ',') AS product_set, CAST(len(items) AS INTEGER) A
        count(*) / (SELECT baskets FROM total) AS support
 FROM found WHERE len(items) > 0 GROUP BY items""")
 
+ORDERS_WITH_STORES = over_star(f"SELECT fact_orders.*, store_type, locality, country_code FROM fact_orders {_STORES}")
+
+PRICED_ORDERS = over_star(f"""
+SELECT fact_orders.*, complete_timestamp, product_price, CAST({REVENUE} AS DECIMAL(18, 2)) AS revenue
+FROM fact_orders {_DATES} {_PRODUCTS}""")
+
+TOTAL_REVENUE = over_star(f"SELECT {TOTAL_SALES} AS total_sales FROM fact_orders {_DATES} {_PRODUCTS}")
+
+SALES_BY_CATEGORY = over_star(f"""
+SELECT category, {TOTAL_SALES} AS total_sales, CAST(sum(sum({REVENUE})) OVER () AS DOUBLE) AS overall_sales
+FROM fact_orders {_PRODUCTS} GROUP BY category""")
+
+SALES_BY_TIME_OF_DAY = over_star(f"""
+SELECT year, time_period, CAST(sum(product_quantity) AS BIGINT) AS units, {TOTAL_SALES} AS total_sales
+FROM fact_orders {_DATES} {_PRODUCTS} GROUP BY ALL""")
+
+PRODUCTS_BY_REVENUE = over_star(f"""
+SELECT product_code, {TOTAL_SALES} AS total_sales FROM fact_orders {_PRODUCTS}
+GROUP BY ALL ORDER BY 2 DESC NULLS FIRST, 1""")
+
+ORDERS_BY_SIZE = over_star("""
+SELECT CASE WHEN product_quantity IS NULL THEN 'unknown' WHEN product_quantity >= 100 THEN 'bulk'
+            WHEN product_quantity > 0 THEN 'regular' WHEN product_quantity = 0 THEN 'empty' ELSE 'return' END AS order_size,
+       count(*) AS order_count, CAST(sum(product_quantity) AS BIGINT) AS units
+FROM fact_orders GROUP BY ALL""")
+
+CATALOGUE_AVERAGES = over_star("""
+SELECT category, avg(product_price) AS mean_price, avg(weight_in_kg) AS mean_kg FROM dim_products GROUP BY ALL""")
+
+CARDS_PER_PROVIDER = over_star("""
+SELECT card_provider, count(*) AS cards, count(datetime_expiry_date) AS cards_with_expiry FROM dim_cards GROUP BY ALL""")
+
+SALES_PER_DAY_OF_MONTH = over_star("SELECT day, count(*) AS sale_count FROM dim_dates GROUP BY ALL ORDER BY day")
+
+
+def _gaps_within(period: str) -> str:
+    return f"""SELECT {period} AS period, complete_timestamp, date_diff('second', complete_timestamp,
+                      lead(complete_timestamp) OVER (PARTITION BY {period} ORDER BY complete_timestamp)) AS gap
+               FROM dim_dates"""
+
+
+TRADING_SPANS = over_star(f"""
+SELECT period AS year, count(*) AS sale_count, min(complete_timestamp) AS first_sale,
+       max(complete_timestamp) AS last_sale, CAST(coalesce(sum(gap), 0) AS BIGINT) AS span_seconds
+FROM ({_gaps_within(SALE_YEAR)}) GROUP BY period""")
+
+MONTHLY_SALES_SPEED = over_star(f"""
+SELECT period AS sale_month, count(*) AS sale_count, {duration("avg(gap)")} AS actual_time_taken
+FROM ({_gaps_within(SALE_MONTH)}) GROUP BY period""")
+
 # The exact figures that the two estimates are tested against.
 CUSTOMERS_PER_STORE = over_star(f"""
 SELECT store_code, {SALE_YEAR} AS sale_year, count(*) AS order_count, count(DISTINCT user_uuid) AS customers

@@ -14,8 +14,8 @@ from tillhouse.operators.joins import stack
 from tillhouse.operators.screening import accepted
 from tillhouse.operators.sequences import Ordering
 from tillhouse.operators.skew import hot_keys, is_among
-from tillhouse.plans.star import Star, as_floats
-from tillhouse.plans.tables import DATES, ORDERS, PRODUCTS
+from tillhouse.plans.star import ExtractStar, as_floats
+from tillhouse.plans.tables import DATES, PRODUCTS
 from tillhouse.sources.extracts import PRODUCT_UPDATES, STORE_COLUMNS, STORE_RESPONSES
 from tillhouse.sources.service import store_records
 from tillhouse.storage.scratch import materialize
@@ -36,7 +36,7 @@ def product_price_history(spark: SparkSession, source_dir: str, target_dir: str
     raw_updates = PRODUCT_UPDATES.read(spark, source_dir)
     state = F.struct("product_price", "is_removed")
     entries = (
-        stack([Star.from_extracts(spark, source_dir)[PRODUCTS], accepted(assess_product_updates(raw_updates))])
+        stack([ExtractStar(spark, source_dir)[PRODUCTS], accepted(assess_product_updates(raw_updates))])
         .groupBy("product_code", F.col("changed_at").alias("instant"))
         .agg(F.max_by(state, F.struct("update_id")).alias("state"))
     )
@@ -55,7 +55,7 @@ def sales_at_historic_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     Sales and price changes are lined up on one timeline per product. Joining them on the product
     and filtering by time would pair every sale of a popular product with every one of its prices.
     """
-    star, raw_updates = Star.from_extracts(spark, source_dir), PRODUCT_UPDATES.read(spark, source_dir)
+    star, raw_updates = ExtractStar(spark, source_dir), PRODUCT_UPDATES.read(spark, source_dir)
     sales = star.orders_with({DATES: ["complete_timestamp"]}).selectExpr(
         "product_code", "complete_timestamp AS instant", "product_quantity", "1 AS is_order"
     )
@@ -72,7 +72,7 @@ def sales_at_historic_prices(spark: SparkSession, source_dir: str) -> DataFrame:
             F.max_by("change", "update_id").alias("change"),
         )
     )
-    events, timeline = _product_timeline(events, [star[ORDERS], raw_updates])
+    events, timeline = _product_timeline(events, [star.order_keys(), raw_updates])
     in_force = F.coalesce("change", "earlier_change")
     per_product = (
         timeline.previous(events, "change", "earlier_change")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.plans.star import Star, as_floats, revenue, sale_month
+from tillhouse.plans.star import StoredStar, as_floats, revenue, sale_month
 from tillhouse.plans.tables import DATES, ORDERS, PRODUCTS
 from tillhouse.storage.warehouse import Edition, Warehouse, Written
 
@@ -25,7 +25,7 @@ def apply_order_delivery(warehouse: Warehouse, delivery_id: str, raw_orders: Dat
     if mark in edition.marks:
         return False
     orders = ORDERS.build(ORDERS.source.checked(raw_orders))
-    matched = Star.from_edition(edition).enrich(orders, {PRODUCTS: ["product_price"], DATES: [sale_month()]})
+    matched = StoredStar(edition).enrich(orders, {PRODUCTS: ["product_price"], DATES: [sale_month()]})
     written = write_running_totals(edition, MONTHLY_SALES, matched, ["sale_month", "store_code"], "order_count")
     warehouse.publish(written, marks={mark: True}, based_on=edition)
     return True

@@ -37,6 +37,10 @@ def matches(text: ColumnOrName, pattern: str) -> Column:
     return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
+def null_unless_matches(text: ColumnOrName, pattern: str) -> Column:
+    return F.when(matches(text, pattern), to_column(text))
+
+
 @built_once
 def replace_text(text: ColumnOrName, old: str, new: str) -> Column:
     """Replace every occurrence of `old`, wherever it stands in the value."""

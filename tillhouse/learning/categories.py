@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.changes.upserts import PRODUCT_VERSION, assess_product_updates
 from tillhouse.operators.merging import latest_per_key
 from tillhouse.operators.screening import accepted
-from tillhouse.plans.star import Star
+from tillhouse.plans.star import ExtractStar
 from tillhouse.plans.tables import PRODUCTS
 from tillhouse.sources.extracts import PRODUCT_UPDATES
 from tillhouse.storage.scratch import materialize
@@ -20,7 +20,7 @@ from tillhouse.storage.scratch import materialize
 def predict_product_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predict a category for each product that the updates add, from what the catalogue's names teach."""
     columns = ["product_code", "product_name", "category"]
-    catalogue = materialize(Star.from_extracts(spark, source_dir)[PRODUCTS].select(*columns), "catalogue")
+    catalogue = materialize(ExtractStar(spark, source_dir)[PRODUCTS].select(*columns), "catalogue")
     updates = accepted(assess_product_updates(PRODUCT_UPDATES.read(spark, source_dir))).select(*columns, *PRODUCT_VERSION)
     new_products = (
         latest_per_key(updates, ["product_code"], PRODUCT_VERSION)

@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.loading.outputs import quarantine_of, write_outcome
+from tillhouse.operators.joins import stack
 from tillhouse.operators.screening import track
 from tillhouse.sources import pdf_text
 from tillhouse.sources.csv_files import UNREAD, csv_record_count, csv_records
 from tillhouse.sources.extracts import (
     BUCKET_OBJECTS,
     CARD_COLUMNS,
+    CARD_DETAILS,
     CARD_PAGES,
     DATE_COLUMNS,
     PRODUCT_COLUMNS,
+    PRODUCTS,
     STORE_RESPONSES,
+    Extract,
 )
 from tillhouse.sources.json_files import json_records, records_in
 from tillhouse.sources.objects import has_format, route
@@ -27,12 +31,18 @@ from tillhouse.sources.service import DEAD_LETTER_COLUMNS, RECORD_COLUMNS, crawl
 from tillhouse.sources.service_client import StoreService
 from tillhouse.storage.warehouse import PART, Warehouse, Written
 
-RAW_PRODUCTS = "raw/products"
-RAW_SALE_TIMES = "raw/date_events"
-RAW_STORES = "raw/store_details"
-STORE_ANSWERS = "raw/store_responses"
+
+def raw_name(source_name: str) -> str:
+    """The name under which a warehouse holds rows as a source delivered them."""
+    return f"raw/{source_name}"
+
+
+RAW_PRODUCTS = raw_name("delivered_products")
+RAW_SALE_TIMES = raw_name("delivered_sale_times")
+RAW_STORES = raw_name("fetched_stores")
+STORE_ANSWERS = raw_name("store_answers")
+PDF_PAGES = raw_name("pdf_pages")
 DEAD_LETTERS = "dead_letters/store_requests"
-PDF_PAGES = "raw/pdf_pages"
 
 PAGE_ID = ("document_id", "page_no")
 
@@ -40,6 +50,13 @@ PAGE_ID = ("document_id", "page_no")
 Objects = str | DataFrame
 
 
+def snapshot_extract(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, extract: Extract = PRODUCTS
+) -> DataFrame:
+    """Keep an unchanged copy of an extract in the warehouse, in place of the earlier copy."""
+    return Warehouse(spark, target_dir).replace(raw_name(extract.name), extract.read(spark, source_dir))
+
+
 def object_store_scan(spark: SparkSession, source: Objects) -> DataFrame:
     """Say for each object which reader takes it and how many records it gives, or why it is refused."""
     json_count = F.coalesce(F.array_size(records_in("content", DATE_COLUMNS)), F.lit(0))
@@ -82,6 +99,11 @@ def paged_table_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     return page_tables(pages, PAGE_ID, CARD_COLUMNS)
 
 
+def all_card_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stack the card extract and the card documents, for tracing a card. Rows of the extract have no page."""
+    return stack([CARD_DETAILS.read(spark, source_dir), paged_table_scan(spark, source_dir)])
+
+
 def extract_pdf_tables(
     spark: SparkSession, pdf_dir: str, target_dir: str | None = None, extractor: PageExtractor = pdf_text.page_texts
 ) -> DataFrame:

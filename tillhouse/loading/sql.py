@@ -42,6 +42,8 @@ EXPORTED_TABLES = f"""
 SELECT table_name, rows_published AS row_count, primary_key, if(primary_key IS NULL, 5, 0) AS foreign_keys
 FROM ({_PUBLISHED})"""
 
+PRODUCTS_AS_DELIVERED = "SELECT * FROM products"
+
 _ROUTED = """
 SELECT *, CASE WHEN object_key ILIKE '%.csv' THEN 'csv' WHEN object_key ILIKE '%.json' THEN 'json' END AS file_format
 FROM (SELECT uri, content,
@@ -119,6 +121,8 @@ FROM (SELECT *, first(cells) OVER (PARTITION BY document_id, page_no ORDER BY li
             WHERE contains(line, '|')))
 WHERE cells <> header"""
 
+ALL_CARD_ROWS = f"SELECT * FROM card_details UNION ALL BY NAME ({PAGE_ROWS})"
+
 _CSV_PRODUCTS = tables.screened_products(f"(SELECT * EXCLUDE (uri) FROM ({CSV_RECORDS}))")
 PRODUCTS_FROM_BUCKET = keyed(tables.typed_products(kept(_CSV_PRODUCTS)), "product_code")
 

@@ -8,33 +8,33 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import fingerprint
 from tillhouse.operators.skew import hot_keys, is_among, is_small, shuffle_width, source_slice
 
 _SALT = "_salt"
 
 
-def star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+def star_join(
+    fact: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "inner", stand_in: DataFrame | None = None
+) -> DataFrame:
     """Join `fact` to each dimension on the column that the dimension is listed under.
 
     `how` is inner, left, left_semi or left_anti. No broadcast is forced. Dimensions that Spark
-    estimates to be small come first, and Spark broadcasts them. The others are shuffled, and
-    keys that are hot in `fact` are then spread over all partitions.
+    estimates to be small come first, and Spark broadcasts them. The others are shuffled, and keys
+    that are hot in `fact` are then spread over all partitions. A `stand_in` with about the same
+    keys is sampled for them instead, if one is given.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would return the copies made of hot dimension rows")
     large = [key for key, dimension in dimensions.items() if not is_small(dimension)]
-    hot = hot_keys(fact, large)
-    for key in sorted(dimensions, key=large.__contains__):
-        if hot.get(key):
-            fact = _salted_join(fact, dimensions[key], key, hot[key], list(dimensions), how)
-        else:
-            fact = fact.join(dimensions[key], key, how)
+    hot = hot_keys(stand_in or fact, large)
+    for key in sorted(dimensions, key=lambda name: name in large):
+        fact = _join(fact, dimensions[key], key, how, hot.get(key), scatter_by=[key])
     return fact
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """`star_join` with a single lookup table."""
-    return star_join(rows, {key: table}, how)
+    """Like `star_join`, with one table. Hot rows are scattered by all their cells, so select what is needed first."""
+    hot = [] if is_small(table) else hot_keys(rows, [key])[key]
+    return _join(rows, table, key, how, hot, scatter_by=rows.columns)
 
 
 def pair_up(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -48,15 +48,19 @@ def pair_up(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _salted_join(
-    fact: DataFrame, dimension: DataFrame, key: str, hot: Sequence, scatter_by: Sequence[str], how: str
+def _join(
+    rows: DataFrame, table: DataFrame, key: str, how: str, hot: Sequence | None, scatter_by: Sequence[str]
 ) -> DataFrame:
-    """Copy the dimension rows of hot keys to every salt, and give each hot fact row one of the salts."""
-    salts, is_hot = shuffle_width(fact), is_among(key, hot)
-    salt = F.pmod(source_slice().cast("bigint") + F.hash(*scatter_by), salts).cast("int")
-    fact = fact.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
-    dimension = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return fact.join(dimension, [key, _SALT], how).drop(_SALT)
+    """Copy the table's rows of hot keys to every salt, and give each hot row one of the salts."""
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would return the copies that are made of hot rows")
+    if not hot:
+        return rows.join(table, key, how)
+    salts, is_hot = shuffle_width(rows), is_among(key, hot)
+    salt = F.pmod(source_slice() + F.pmod(fingerprint(scatter_by), salts), salts).cast("int")
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    rows, table = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0)), table.withColumn(_SALT, F.explode(every_salt))
+    return rows.join(table, [key, _SALT], how).drop(_SALT)
 
 
 def stack(fragments: Iterable[DataFrame]) -> DataFrame:

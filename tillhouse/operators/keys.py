@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import fingerprint, quoted, row_of
 from tillhouse.operators.joins import stack, star_join
-from tillhouse.operators.screening import DUPLICATE, RAW, REASON, all_present, data_columns, require, thin_out
+from tillhouse.operators.screening import (
+    DUPLICATE,
+    RAW,
+    REASON,
+    all_present,
+    data_columns,
+    require,
+    thin_out,
+    travelling_light,
+)
 from tillhouse.operators.skew import hot_keys, is_among, source_slice
 
 MISSING_KEYS = "missing_keys"
@@ -59,7 +68,8 @@ def settle_primary_key(rows: DataFrame, key: str) -> DataFrame:
         "conflicting_key": F.min(content).over(whole_key) == F.max(content).over(whole_key),
         DUPLICATE: F.row_number().over(in_order) == 1,
     }
-    return require(rows.withColumn("_slice", F.when(F.isnotnull(REASON), source_slice())), **rules).drop("_slice")
+    rows = rows.withColumn("_slice", F.when(F.isnotnull(REASON), source_slice()))
+    return travelling_light(rows, lambda light: require(light, **rules)).drop("_slice")
 
 
 def _cut_down_hot_keys(rows: DataFrame, key: str, hot: Sequence) -> DataFrame:
@@ -100,7 +110,8 @@ def with_missing_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> D
 def reject_orphans(rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Reject tracked rows with a key that its dimension lacks, for a reason like 'orphan:user_uuid'."""
     orphan = F.when(F.col(MISSING_KEYS) != "", F.concat(F.lit("orphan:"), MISSING_KEYS))
-    return with_missing_keys(rows, dimensions).withColumn(REASON, F.coalesce(REASON, orphan)).drop(MISSING_KEYS)
+    checked = travelling_light(rows, lambda light: with_missing_keys(light, dimensions))
+    return checked.withColumn(REASON, F.coalesce(REASON, orphan)).drop(MISSING_KEYS)
 
 
 def check_keys(tables: Mapping[str, DataFrame], primary_keys: Mapping[str, str], fact: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ two always add up to the source.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,6 +83,15 @@ def _reject_all_but_first(rows: DataFrame, group: Sequence[str], among: Column,
     return rows.withColumn(_SLICE, split_by).withColumn(REASON, reason).drop(_SLICE)
 
 
+def travelling_light(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a step that shuffles, but changes no cell, without the raw copy of rows that are still as they arrived."""
+    raw_type = rows.schema[RAW].dataType
+    if not set(raw_type.names) <= set(rows.columns):
+        return step(rows)
+    as_arrived = row_of(raw_type.names).try_cast(raw_type.toNullable())
+    return step(rows.withColumn(RAW, F.nullif(RAW, as_arrived))).withColumn(RAW, F.coalesce(RAW, as_arrived))
+
+
 def accepted(rows: DataFrame) -> DataFrame:
     """The rows in good standing, without the bookkeeping.
 

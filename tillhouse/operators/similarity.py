@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import row_of
 from tillhouse.operators.joins import lookup, pair_up
 from tillhouse.operators.skew import shuffle_width
 from tillhouse.storage.scratch import materialize
@@ -15,28 +16,29 @@ from tillhouse.storage.scratch import materialize
 def close_pairs(rows: DataFrame, key: str, block: Sequence[str], fields: Sequence[str], max_distance: int) -> DataFrame:
     """All pairs of rows that agree in `block` and whose `fields` are at most `max_distance` edits apart in total.
 
-    Gives (key_a, key_b, distance) with the smaller key first. Rows with a null in any of these
+    Gives (<key>_a, <key>_b, distance) with the smaller key first. Rows with a null in any of these
     columns are ignored. The search runs on distinct spellings: those with no possible partner are
     set aside, and the rest meet only if deleting a few characters from both makes them equal.
+    Hashes only propose pairs; each pair is verified on the values themselves.
     """
     columns = [*block, *fields]
-    spelling = F.to_json(F.struct(*columns)).alias("spelling")
-    members = materialize(rows.dropna(subset=columns).select(key, *columns, spelling), "spellings")
-    spellings = members.groupBy("spelling", *columns).count()
-    searched = spellings.select(
-        "spelling",
-        F.xxhash64(*block).alias("block"),
-        F.concat_ws("\n", *fields).alias("text"),
-        F.array(*fields).alias("fields"),
-    )
-
-    near = _near_spellings(materialize(_with_possible_partner(searched, max_distance), "spellings"), max_distance)
-    alike = spellings.where("count > 1").selectExpr("spelling AS left", "spelling AS right", "0 AS distance")
-    pairs = materialize(near.unionByName(alike), "spellings")
-    for side in ("left", "right"):
-        pairs = pair_up(members.selectExpr(f"spelling AS {side}", f"{key} AS {side}_key"), pairs, side)
-    return pairs.where("left != right OR left_key < right_key").selectExpr(
-        f"least(left_key, right_key) AS {key}_a", f"greatest(left_key, right_key) AS {key}_b", "distance"
+    members = rows.dropna(subset=columns).select(F.xxhash64(*columns).alias("spelling"), key, *columns)
+    members = materialize(members, "spellings")
+    text = F.concat_ws("\n", *fields).alias("text")
+    spellings = members.groupBy("spelling", F.xxhash64(*block).alias("block"), text).count()
+
+    near = _sharing_a_variant(_with_possible_partner(spellings.drop("count"), max_distance), max_distance)
+    alike = spellings.where("count > 1").selectExpr("spelling AS left", "spelling AS right")
+    pairs = materialize(near.unionByName(alike).distinct(), "spellings")
+    for side, member in (("left", "a"), ("right", "b")):
+        pairs = pair_up(members.select(F.col("spelling").alias(side), row_of([key, *columns]).alias(member)), pairs, side)
+
+    distance = " + ".join(f"levenshtein(a.{name}, b.{name})" for name in fields)
+    return (
+        pairs.where(f"left != right OR a.{key} < b.{key}")
+        .where(" AND ".join(f"a.{name} = b.{name}" for name in block))
+        .selectExpr(f"least(a.{key}, b.{key}) AS {key}_a", f"greatest(a.{key}, b.{key}) AS {key}_b", f"{distance} AS distance")
+        .where(F.col("distance") <= max_distance)
     )
 
 
@@ -53,8 +55,8 @@ def _with_possible_partner(spellings: DataFrame, edits: int) -> DataFrame:
         for shift in range(max(-number, shorter_by - edits + number), min(number, shorter_by + edits - number) + 1)
     ]
     signed = spellings.select("*", F.explode(F.array_distinct(F.array(*segments))).alias("segment"))
-    shared = signed.groupBy("segment").count().where("count > 1").select("segment")
-    return lookup(signed, shared, "segment", "left_semi").drop("segment").distinct()
+    shared = materialize(signed.groupBy("segment").count().where("count > 1").select("segment"), "segments")
+    return lookup(signed, shared, "segment", "left_semi").drop("segment")
 
 
 def _segment(number: int, of: int, shorter_by: int, shift: int) -> Column:
@@ -64,22 +66,15 @@ def _segment(number: int, of: int, shorter_by: int, shift: int) -> Column:
     return F.expr(f"xxhash64(block, {length}, {number}, substring(text, {start} + {shift + 1}, {end} - {start}))")
 
 
-def _near_spellings(spellings: DataFrame, edits: int) -> DataFrame:
-    """(left, right, distance) for different spellings, found through their variants with characters deleted."""
-    variants = spellings.repartition(shuffle_width(spellings), "spelling").withColumn("cut", F.lit(1))
+def _sharing_a_variant(spellings: DataFrame, edits: int) -> DataFrame:
+    """(left, right) for different spellings that become equal when up to `edits` characters go from each."""
+    # A spelling grows into hundreds of variants, so even a small input is spread over all partitions.
+    variants = spellings.repartition(shuffle_width(spellings), "spelling").distinct().withColumn("cut", F.lit(1))
     for _ in range(edits):
         # Cutting just past the end leaves the text as it is. Later cuts never lie before earlier ones.
         variants = variants.withColumn("cut", F.explode(F.sequence("cut", F.length("text") + 1)))
         variants = variants.withColumn("text", F.overlay("text", F.lit(""), "cut", 1))
-    variants = variants.select(F.xxhash64("block", "text").alias("variant"), "block", "spelling", "fields")
-
-    left, right = variants.toDF("variant", "block", "left", "a"), variants.toDF("variant", "block", "right", "b")
-    distance = F.aggregate(F.zip_with("a", "b", lambda a, b: F.levenshtein(a, b)), F.lit(0), lambda total, part: total + part)
-    return (
-        left.join(right.hint("merge"), ["variant", "block"])
-        .where("left < right")
-        .select("left", "right", "a", "b")
-        .distinct()
-        .select("left", "right", distance.alias("distance"))
-        .where(F.col("distance") <= edits)
-    )
+    variants = variants.select(F.xxhash64("block", "text"), "spelling")
+    # Spark's size estimate overlooks that growth, and without the hint it might broadcast the variants.
+    met = variants.toDF("variant", "left").join(variants.toDF("variant", "right").hint("merge"), "variant")
+    return met.where("left < right").select("left", "right")

@@ -1,12 +1,12 @@
 """What cleaning repairs in each source, and what it rejects.
 
-Each function takes and returns tracked rows. Rules are listed in the order in which they give a
-row its reason. Columns that no rule names pass through.
+Each `screen_` function takes and returns tracked rows. Rules are listed in the order in which they
+give a row its reason. Columns that no rule names pass through.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import patterns
@@ -90,17 +90,28 @@ def screen_cards(rows: DataFrame) -> DataFrame:
 
 
 def screen_stores(rows: DataFrame) -> DataFrame:
-    is_web_store = F.col("store_number") == WEB_STORE_NUMBER
     repairs = {"staff_numbers": digits_to_int("staff_numbers"), "continent": recode("continent", CONTINENT_FIXES)}
-    rows = require(
-        patch(rows, is_web_store, WEB_STORE_PLACEHOLDERS).withColumns(repairs),
-        # The web store's placeholder '1' looks like a junk token.
-        lat=is_web_store | F.isnull("lat") | ~matches("lat", patterns.JUNK_TOKEN),
-        locality=matches(null_if_token("locality", [NULL_TOKEN]), patterns.PLACE_NAME),
-    )
+    rows = require(with_web_store_placeholders(rows).withColumns(repairs), lat=has_usable_lat(), locality=has_locality())
     return screen_dates(rows, "opening_date")
 
 
+def with_web_store_placeholders(stores: DataFrame) -> DataFrame:
+    return patch(stores, _is_web_store(), WEB_STORE_PLACEHOLDERS)
+
+
+def has_usable_lat() -> Column:
+    """A token in the leftover column `lat` gives a junk row away. The web store's placeholder only looks like one."""
+    return _is_web_store() | F.isnull("lat") | ~matches("lat", patterns.JUNK_TOKEN)
+
+
+def has_locality() -> Column:
+    return _is_web_store() | matches(null_if_token("locality", [NULL_TOKEN]), patterns.PLACE_NAME)
+
+
+def _is_web_store() -> Column:
+    return F.expr(f"store_number = {WEB_STORE_NUMBER}")
+
+
 def screen_products(rows: DataFrame) -> DataFrame:
     repairs = {"weight_in_kg": weight_to_kg("weight"), "removed": replace_text("removed", AVAILABLE_MISSPELT, AVAILABLE)}
     rows = rows.withColumns(repairs)

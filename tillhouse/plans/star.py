@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 
@@ -14,9 +15,11 @@ from tillhouse.operators.joins import star_join
 from tillhouse.plans.cleaning import WEB_LOCALITY
 from tillhouse.plans.tables import DIMENSIONS, ORDERS, Table
 from tillhouse.session import side_by_side
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Edition, Warehouse
 
 Attributes = Mapping[Table, Sequence[ColumnOrName]]
+Summary = Callable[["Star"], DataFrame]
 
 
 def staged_name(table: Table) -> str:
@@ -29,29 +32,20 @@ def star_name(table: Table) -> str:
     return f"star/{table.name}"
 
 
-class Star:
+class Star(ABC):
     """The six typed tables, as in `star[ORDERS]`. A table is opened when it is first used."""
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[Table], DataFrame]):
+    def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._open_table = cache(open_table)
-
-    @classmethod
-    def from_extracts(cls, spark: SparkSession, source_dir: str) -> Star:
-        """Tables that are cleaned on the fly, as part of whatever query uses them."""
-        return cls(spark, lambda table: table.build(table.source.read(spark, source_dir)))
-
-    @classmethod
-    def from_edition(cls, edition: Edition) -> Star:
-        """The stored tables of one state of a warehouse."""
-        return cls(edition.warehouse.spark, lambda table: edition.read(star_name(table)))
+        self._opened = cache(self._open)
+        self._kept: dict[Summary, DataFrame] = {}
 
     def __getitem__(self, table: Table) -> DataFrame:
-        return self._open_table(table)
+        return self._opened(table)
 
     def tables(self, *tables: Table) -> list[DataFrame]:
         """Several tables, with their files listed at the same time."""
-        return side_by_side(self._spark, self._open_table, tables)
+        return side_by_side(self._spark, self._opened, tables)
 
     def dimensions_by_key(self) -> dict[str, DataFrame]:
         return {table.key: rows for table, rows in zip(DIMENSIONS, self.tables(*DIMENSIONS))}
@@ -59,12 +53,56 @@ class Star:
     def orders_with(self, attributes: Attributes, how: str = "inner") -> DataFrame:
         """The orders that match each listed dimension, with the listed attributes added."""
         orders, *_ = self.tables(ORDERS, *attributes)
-        return self.enrich(orders, attributes, how)
+        return star_join(orders, self._selected(attributes), how, stand_in=self.order_keys())
 
     def enrich(self, rows: DataFrame, attributes: Attributes, how: str = "inner") -> DataFrame:
         """Join any rows that carry dimension keys, such as newly arrived orders, to those dimensions."""
-        wanted = {table.key: self[table].select(table.key, *columns) for table, columns in attributes.items()}
-        return star_join(rows, wanted, how)
+        return star_join(rows, self._selected(attributes), how)
+
+    def order_keys(self) -> DataFrame:
+        """Rows with about the orders' keys that are cheap to sample."""
+        return self[ORDERS]
+
+    def summary(self, compute: Summary) -> DataFrame:
+        """A summary that several reports rest on: its stored copy after `keep`, and its plan otherwise."""
+        return self._kept[compute] if compute in self._kept else compute(self)
+
+    def keep(self, *summaries: Summary) -> None:
+        """Compute summaries now, so that the reports which share them do not each read the orders."""
+        stored = side_by_side(self._spark, lambda compute: materialize(compute(self), "summary"), summaries)
+        self._kept.update(zip(summaries, stored))
+
+    @abstractmethod
+    def _open(self, table: Table) -> DataFrame: ...
+
+    def _selected(self, attributes: Attributes) -> dict[str, DataFrame]:
+        return {table.key: self[table].select(table.key, *columns) for table, columns in attributes.items()}
+
+
+class StoredStar(Star):
+    """The tables of one state of a warehouse."""
+
+    def __init__(self, edition: Edition):
+        super().__init__(edition.warehouse.spark)
+        self._edition = edition
+
+    def _open(self, table: Table) -> DataFrame:
+        return self._edition.read(star_name(table))
+
+
+class ExtractStar(Star):
+    """Tables that are cleaned from the raw extracts on the fly, as part of whatever query uses them."""
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        super().__init__(spark)
+        self._raw = cache(lambda table: table.source.read(spark, source_dir))
+
+    def order_keys(self) -> DataFrame:
+        # Without the filter on null keys, only the sampled rows are validated.
+        return ORDERS.conform(self._raw(ORDERS))
+
+    def _open(self, table: Table) -> DataFrame:
+        return table.build(self._raw(table))
 
 
 StarSource = Star | str
@@ -75,7 +113,7 @@ def open_star(spark: SparkSession, source: StarSource) -> Star:
     if isinstance(source, Star):
         return source
     edition = Warehouse(spark, source).current()
-    return Star.from_edition(edition) if edition.tables else Star.from_extracts(spark, source)
+    return StoredStar(edition) if edition.tables else ExtractStar(spark, source)
 
 
 def revenue() -> Column:

@@ -54,6 +54,10 @@ class Table:
         """The part of `clean` that looks at one row at a time. It needs no shuffle and works on streams."""
         return self.row_rules(track(raw.drop(*self.discarded), origin))
 
+    def clean_without_repeats(self, raw: DataFrame) -> DataFrame:
+        """Like `clean`, but repeats are left out instead of marked, which is cheaper."""
+        return self.clean_each(raw.distinct() if self.repeats_rejected else raw)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Tracked rows with their columns validated and typed."""
         return self.reshape(rule.conform(rows, self.cell_rules))
@@ -67,8 +71,8 @@ class Table:
         return self.settle_keys(self.conform(self.clean(raw, origin)))
 
     def typed(self, raw: DataFrame) -> DataFrame:
-        """Tracked, typed rows before keys are looked at. Repeats that cleaning rejects are left out."""
-        return self.conform(self.clean_each(raw.distinct() if self.repeats_rejected else raw))
+        """Tracked, typed rows before keys are looked at."""
+        return self.conform(self.clean_without_repeats(raw))
 
     def build(self, raw: DataFrame) -> DataFrame:
         """The finished table alone: the rows that `assess` accepts, by a cheaper plan."""

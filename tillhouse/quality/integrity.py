@@ -54,6 +54,12 @@ def orphan_orders(spark: SparkSession, source: StarSource) -> DataFrame:
     return with_missing_keys(star[ORDERS], star.dimensions_by_key()).where(F.col(MISSING_KEYS) != "")
 
 
+def unknown_keys(spark: SparkSession, source: StarSource, parent: Table = PRODUCTS) -> DataFrame:
+    """List the keys that orders use and one dimension lacks, with the number of orders that adding each would save."""
+    orders, dimension = open_star(spark, source).tables(ORDERS, parent)
+    return orders.groupBy(parent.key).agg(F.count("*").alias("order_count")).join(dimension, parent.key, "left_anti")
+
+
 def sale_date_conflicts(spark: SparkSession, source: StarSource) -> DataFrame:
     """Count, per year, the orders dated before their store, product or user existed, or after their card expired."""
     star, day = open_star(spark, source), F.col("sale_date")

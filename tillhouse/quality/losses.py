@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import percent_of
 from tillhouse.operators.conforming import nulled_values
 from tillhouse.operators.joins import stack, stack_labelled
-from tillhouse.operators.screening import accepted, all_present, rejected
-from tillhouse.plans.star import Star, as_floats, total_sales
+from tillhouse.operators.screening import REASON, accepted, all_present, rejected
+from tillhouse.plans.star import ExtractStar, as_floats, total_sales
 from tillhouse.plans.tables import CARDS, DATES, DIMENSIONS, ORDERS, PRODUCTS, STORES, USERS, read_extracts
 from tillhouse.storage.warehouse import Warehouse
 
@@ -25,6 +26,17 @@ def quarantine_rejects(spark: SparkSession, source_dir: str, target_dir: str | N
     return Warehouse(spark, target_dir).replace(CLEANING_QUARANTINE, rejects)
 
 
+def reject_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give the percentage of each extract's rows that is accepted or lost for each reason, orphans aside."""
+    fates = {table.source.name: table.assess(raw).select(REASON) for table, raw in read_extracts(spark, source_dir).items()}
+    return (
+        stack_labelled("source_table", fates)
+        .groupBy("source_table", F.coalesce(REASON, F.lit("accepted")).alias("outcome"))
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("percentage", percent_of("row_count", F.sum("row_count").over(Window.partitionBy("source_table"))))
+    )
+
+
 def audit_invalid_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """List, per table and column, each value that typing sets to null and how often it occurs."""
     nulled = {table.name: nulled_values(table.typed(raw)) for table, raw in read_extracts(spark, source_dir).items()}
@@ -42,7 +54,7 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     for table, label in _ORPHAN_OUTCOMES.items():
         outcome = outcome.when(F.isnull(f"in_{table.name}"), label)
     totals = (
-        Star.from_extracts(spark, source_dir)
+        ExtractStar(spark, source_dir)
         .enrich(orders, attributes, "left")
         .groupBy(outcome.otherwise("published").alias("outcome"))
         .agg(F.count("*").alias("order_count"), F.sum("product_quantity").alias("total_quantity"), total_sales())

@@ -107,6 +107,24 @@ SELECT * FROM (
     FROM fact_orders)
 WHERE missing_keys <> ''""")
 
+UNKNOWN_PRODUCTS = over_star("""
+SELECT product_code, count(*) AS order_count FROM fact_orders ANTI JOIN dim_products USING (product_code) GROUP BY ALL""")
+
+_KEY_OUTCOMES = union_all(
+    f"""SELECT '{STAGES[name][0]}',
+               CASE WHEN {key} IS NULL THEN 'null_key'
+                    WHEN count(DISTINCT whole) OVER (PARTITION BY {key}) > 1 THEN 'conflicting_key'
+                    WHEN row_number() OVER (PARTITION BY {key}) > 1 THEN 'duplicate' ELSE 'accepted' END
+        FROM ({typed}) whole"""
+    for name, (key, typed) in _DIMENSIONS.items()
+)
+REJECT_RATES = f"""
+SELECT source_table, reason AS outcome, count(*) AS row_count,
+       100 * count(*) / sum(count(*)) OVER (PARTITION BY source_table) AS percentage
+FROM (SELECT source_table, reason FROM ({REJECTED_KEYS}) UNION ALL {_KEY_OUTCOMES}
+      UNION ALL SELECT 'orders_table', if({HAS_ALL_KEYS}, 'accepted', 'null_key') FROM ({TYPED_ORDERS}))
+GROUP BY source_table, reason"""
+
 COLUMN_PROFILE = union_all(
     f"""SELECT '{name}' AS table_name, column_name,
                replace(replace(lower(figures.kind), 'varchar', 'string'), 'timestamp', 'timestamp_ntz') AS data_type,

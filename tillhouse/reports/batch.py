@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.loading.building import build_missing
 from tillhouse.operators.profiling import tally
-from tillhouse.plans.star import Star
+from tillhouse.plans.star import StoredStar
 from tillhouse.plans.tables import DATES, ORDERS, PRODUCTS, STORES
 from tillhouse.reports import sales, stores
 from tillhouse.session import side_by_side
@@ -43,7 +43,8 @@ def run_all_reports(spark: SparkSession, source_dir: str, target_dir: str | None
     edition = Warehouse(spark, source_dir).current()
     if not edition.tables:
         edition = build_missing(warehouse, source_dir, [ORDERS, STORES, PRODUCTS, DATES])
-    star = Star.from_edition(edition)
+    star = StoredStar(edition)
+    star.keep(sales.monthly_totals, sales.store_type_totals)
 
     def write(report: Callable[[SparkSession, Star], DataFrame]) -> Written:
         # A report has at most a row per store or month. A single file keeps those rows in order.

@@ -7,32 +7,33 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import format_duration, seconds_between
 from tillhouse.functions.measures import percent_of
-from tillhouse.operators.joins import lookup
 from tillhouse.plans.star import Star, StarSource, as_floats, open_star, sales_channel, total_sales, total_units
 from tillhouse.plans.tables import DATES, ORDERS, PRODUCTS, STORES
 
 
 def best_sales_months(spark: SparkSession, source: StarSource) -> DataFrame:
     """Rank the months of the year by revenue, all years pooled."""
-    return _best_first(_sales_by_period(open_star(spark, source), "month"), "month")
+    return _best_first(_summed_by(open_star(spark, source).summary(monthly_totals), "month"), "month")
 
 
 def sales_per_month(spark: SparkSession, source: StarSource) -> DataFrame:
     """List revenue per month of the year. Months are text, so '10' comes before '2'."""
-    return as_floats(_sales_by_period(open_star(spark, source), "month"), "total_sales").orderBy("month")
+    totals = _summed_by(open_star(spark, source).summary(monthly_totals), "month")
+    return as_floats(totals, "total_sales").orderBy("month")
 
 
 def sales_by_year_month(spark: SparkSession, source: StarSource) -> DataFrame:
     """Rank every month of every year by revenue."""
-    return _best_first(_sales_by_period(open_star(spark, source), "year", "month"), "year", "month")
+    return _best_first(open_star(spark, source).summary(monthly_totals), "year", "month")
 
 
 def online_vs_offline(spark: SparkSession, source: StarSource) -> DataFrame:
     """Compare the web store with the physical stores by units sold and number of orders."""
-    star = open_star(spark, source)
-    per_store = star[ORDERS].groupBy("store_code").agg(total_units(), F.count("*").alias("orders"))
+    orders, stores = open_star(spark, source).tables(ORDERS, STORES)
     return (
-        per_store.join(star[STORES], "store_code")
+        orders.groupBy("store_code")
+        .agg(total_units(), F.count("*").alias("orders"))
+        .join(stores, "store_code")
         .groupBy(sales_channel())
         .agg(F.sum("product_quantity").alias("product_quantity_count"), F.sum("orders").alias("number_of_sales"))
     )
@@ -40,17 +41,15 @@ def online_vs_offline(spark: SparkSession, source: StarSource) -> DataFrame:
 
 def sales_share_by_store_type(spark: SparkSession, source: StarSource) -> DataFrame:
     """Give each store type's revenue and its percentage of all revenue."""
-    star = open_star(spark, source)
-    per_type = _sales_by_store_group(star, star[STORES], "store_type")
+    per_type = _summed_by(open_star(spark, source).summary(store_type_totals), "store_type")
     overall = per_type.select(F.sum("total_sales")).scalar()
     return as_floats(per_type.withColumn("percentage_total", percent_of("total_sales", overall)), "total_sales")
 
 
 def country_sales_by_store_type(spark: SparkSession, source: StarSource, country: str = "DE") -> DataFrame:
     """Give revenue per store type within one country."""
-    star = open_star(spark, source)
-    stores = star[STORES].where(F.col("country_code") == country)
-    return as_floats(_sales_by_store_group(star, stores, "country_code", "store_type"), "total_sales")
+    totals = open_star(spark, source).summary(store_type_totals)
+    return as_floats(totals.where(F.col("country_code") == country), "total_sales")
 
 
 def sales_speed(spark: SparkSession, source: StarSource) -> DataFrame:
@@ -63,8 +62,12 @@ def sales_speed(spark: SparkSession, source: StarSource) -> DataFrame:
 
 
 def yearly_spans(sales: DataFrame) -> DataFrame:
-    """Per calendar year, the number of sales and the first and last of them."""
-    return sales.groupBy(F.year("complete_timestamp").alias("year")).agg(
+    return sale_spans(sales, F.year("complete_timestamp").alias("year"))
+
+
+def sale_spans(sales: DataFrame, period: Column) -> DataFrame:
+    """Per period, the number of sales and the first and last of them."""
+    return sales.groupBy(period).agg(
         F.count("*").alias("sale_count"),
         F.min("complete_timestamp").alias("first_sale"),
         F.max("complete_timestamp").alias("last_sale"),
@@ -76,21 +79,32 @@ def mean_gap_seconds() -> Column:
     return F.try_divide(seconds_between("first_sale", "last_sale"), F.col("sale_count") - 1)
 
 
-def _sales_by_period(star: Star, *period: str) -> DataFrame:
+def monthly_totals(star: Star) -> DataFrame:
+    """Exact revenue per year and month."""
+    period = ["year", "month"]
     return star.orders_with({PRODUCTS: ["product_price"], DATES: period}).groupBy(*period).agg(total_sales())
 
 
-def _sales_by_store_group(star: Star, stores: DataFrame, *group: str) -> DataFrame:
-    """Units are summed per product before they are priced, so the orders themselves are never shuffled."""
+def store_type_totals(star: Star) -> DataFrame:
+    """Exact revenue per country and store type.
+
+    Units are summed per product before they are priced, so the orders themselves are never shuffled.
+    """
+    group = ["country_code", "store_type"]
+    products, *_ = star.tables(PRODUCTS, ORDERS, STORES)
     return (
-        lookup(star[ORDERS], stores.select("store_code", *group), "store_code")
+        star.orders_with({STORES: group})
         .groupBy(*group, "product_code")
         .agg(total_units())
-        .join(star[PRODUCTS].select("product_code", "product_price"), "product_code")
+        .join(products.select("product_code", "product_price"), "product_code")
         .groupBy(*group)
         .agg(total_sales())
     )
 
 
+def _summed_by(totals: DataFrame, key: str) -> DataFrame:
+    return totals.groupBy(key).agg(F.sum("total_sales").alias("total_sales"))
+
+
 def _best_first(totals: DataFrame, *tie_breakers: str) -> DataFrame:
     return as_floats(totals.orderBy(F.desc_nulls_first("total_sales"), *tie_breakers), "total_sales")

@@ -8,7 +8,7 @@ from tillhouse.changes.upserts import write_product_merge
 from tillhouse.loading.building import build_missing
 from tillhouse.loading.outputs import write_outcome
 from tillhouse.operators.keys import reject_orphans
-from tillhouse.plans.star import Star, staged_name, star_name
+from tillhouse.plans.star import StoredStar, staged_name, star_name
 from tillhouse.plans.tables import DATES, DIMENSIONS, ORDERS, PRODUCTS, USERS
 from tillhouse.sources.extracts import BUCKET_OBJECTS, PRODUCT_UPDATES
 from tillhouse.sources.json_files import json_records
@@ -24,7 +24,7 @@ def stream_orders_load(spark: SparkSession, source_dir: str, target_dir: str | N
     build_missing(warehouse, source_dir, DIMENSIONS)
 
     def write_batch(orders: DataFrame, edition: Edition) -> BatchOutput:
-        rows = reject_orphans(ORDERS.assess(orders), Star.from_edition(edition).dimensions_by_key())
+        rows = reject_orphans(ORDERS.assess(orders), StoredStar(edition).dimensions_by_key())
         return BatchOutput(append=write_outcome(warehouse, name, rows, ORDERS.source.name, ORDERS.key))
 
     orders = read_stream(spark, ORDERS.source, source_dir, pace)

@@ -9,7 +9,7 @@ from tillhouse.changes.summary import write_running_totals
 from tillhouse.loading.building import build_missing
 from tillhouse.operators.joins import lookup, pair_up, stack_labelled
 from tillhouse.operators.screening import accepted
-from tillhouse.plans.star import Star, as_floats, sale_date, sales_channel
+from tillhouse.plans.star import StoredStar, as_floats, sale_date, sales_channel
 from tillhouse.plans.tables import DATES, ORDERS, PRODUCTS, STORES
 from tillhouse.reports.sales import mean_gap_seconds, yearly_spans
 from tillhouse.storage.warehouse import PART, Edition, Warehouse
@@ -31,7 +31,7 @@ def stream_daily_sales(spark: SparkSession, source_dir: str, target_dir: str | N
     build_missing(warehouse, source_dir, list(attributes))
 
     def write_batch(orders: DataFrame, edition: Edition) -> BatchOutput:
-        matched, keys = Star.from_edition(edition).enrich(orders, attributes), ["sale_date", "locality_group"]
+        matched, keys = StoredStar(edition).enrich(orders, attributes), ["sale_date", "locality_group"]
         return BatchOutput(replace=write_running_totals(edition, DAILY_SALES, matched, keys, "number_of_sales"))
 
     orders = ORDERS.build(read_stream(spark, ORDERS.source, source_dir, pace))
