@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.loading.building import build_missing
 from tillhouse.plans.star import StoredStar, as_floats, revenue, sale_month
 from tillhouse.plans.tables import DATES, ORDERS, PRODUCTS
 from tillhouse.storage.warehouse import Edition, Warehouse, Written
@@ -14,6 +15,14 @@ from tillhouse.storage.warehouse import Edition, Warehouse, Written
 MONTHLY_SALES = "summaries/monthly_sales"
 
 
+def add_to_monthly_sales(spark: SparkSession, source_dir: str, target_dir: str, delivery_id: str) -> DataFrame:
+    """Apply the orders in a source folder as one delivery, and return the summary."""
+    warehouse = Warehouse(spark, target_dir)
+    build_missing(warehouse, source_dir, [DATES, PRODUCTS])
+    apply_order_delivery(warehouse, delivery_id, ORDERS.source.read(spark, source_dir))
+    return monthly_sales(warehouse)
+
+
 def apply_order_delivery(warehouse: Warehouse, delivery_id: str, raw_orders: DataFrame) -> bool:
     """Add one delivery of raw orders to the summary, using the warehouse's date and product dimensions.
 

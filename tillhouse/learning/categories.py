@@ -37,12 +37,17 @@ def with_predicted_category(products: DataFrame, examples: DataFrame) -> DataFra
     """
     if examples.isEmpty():
         return products.withColumn("predicted_category", F.lit(None).cast("string"))
-    words = F.regexp_extract_all(F.lower(F.upper("product_name")), F.lit(r"[\p{L}\p{N}]+"), 0)
     stages = [
         StringIndexer(inputCol="category", outputCol="label"),
         CountVectorizer(inputCol="words", outputCol="features", binary=True),
         NaiveBayes(smoothing=0.1),
     ]
-    labels, vocabulary, classifier = Pipeline(stages=stages).fit(examples.withColumn("words", words)).stages
-    predicted = F.get(F.lit(labels.labels), F.col("prediction").cast("int")).alias("predicted_category")
-    return classifier.transform(vocabulary.transform(products.withColumn("words", words))).select(*products.columns, predicted)
+    categories, vocabulary, classifier = Pipeline(stages=stages).fit(_with_words(examples)).stages
+    predicted = F.get(F.lit(categories.labels), F.col("prediction").cast("int")).alias("predicted_category")
+    return classifier.transform(vocabulary.transform(_with_words(products))).select(*products.columns, predicted)
+
+
+def _with_words(products: DataFrame) -> DataFrame:
+    """Going through upper case makes 'ß' and 'SS' agree. A name without words counts as one empty word."""
+    words = F.regexp_extract_all(F.lower(F.upper("product_name")), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return products.withColumn("words", F.when(F.size(words) > 0, words).otherwise(F.lit([""])))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import customer_value
@@ -21,20 +21,21 @@ SCORES = {
 def customer_segments(spark: SparkSession, source: StarSource, segments: int = 5, seed: int = 0) -> DataFrame:
     """Divide the buyers into segments by k-means on their standardised recency, frequency and spend."""
     buyers = customer_value(spark, source).where("sale_count > 0")
-    scored = _standardised(buyers.selectExpr("user_uuid", *(f"{value} AS {name}" for name, value in SCORES.items())))
-    if scored.isEmpty():
+    raw = buyers.selectExpr("user_uuid", *(f"{value} AS {name}" for name, value in SCORES.items()))
+    standard = _standard_scores(raw)
+    scored = raw.withColumns({name: standard.get(name, F.lit(0.0)) for name in SCORES})
+    if not standard:
         return scored.withColumn("segment", F.lit(0))
     points = scored.withColumn("features", array_to_vector(F.array(*SCORES)))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
 
 
-def _standardised(rows: DataFrame) -> DataFrame:
-    """Each score with mean 0 and standard deviation 1, or 0 throughout if it is constant."""
-    moments = rows.selectExpr(*(f"struct(avg({name}), stddev_pop({name}), min({name}) < max({name}))" for name in SCORES))
-    return rows.withColumns(
-        {
-            name: (F.col(name) - mean) / deviation if varies else F.lit(0.0)
-            for name, (mean, deviation, varies) in zip(SCORES, moments.first())
-        }
-    )
+def _standard_scores(rows: DataFrame) -> dict[str, Column]:
+    """For each score that varies at all, the expression that gives it mean 0 and standard deviation 1."""
+    moments = [f"struct(avg({name}), stddev_pop({name}), min({name}) < max({name}))" for name in SCORES]
+    return {
+        name: (F.col(name) - mean) / deviation
+        for name, (mean, deviation, varies) in zip(SCORES, rows.selectExpr(*moments).first())
+        if varies
+    }

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.loading.outputs import write_outcome
-from tillhouse.loading.scans import PAGE_ID, RAW_STORES, Objects, open_objects, paged_table_scan, write_requests
+from tillhouse.loading.scans import PAGE_ID, RAW_STORES, paged_table_scan, write_requests
 from tillhouse.operators.joins import stack
 from tillhouse.operators.merging import latest_per_key
 from tillhouse.plans.star import star_name
@@ -18,7 +18,7 @@ from tillhouse.plans.tables import CARDS, DATES, PRODUCTS, STORES, Table
 from tillhouse.sources.csv_files import UNREAD, csv_records
 from tillhouse.sources.extracts import BUCKET_OBJECTS, CARD_PAGES, STORE_RESPONSES, Extract
 from tillhouse.sources.json_files import json_records
-from tillhouse.sources.objects import refused
+from tillhouse.sources.objects import Objects, open_objects, refused
 from tillhouse.sources.service_client import StoreService
 from tillhouse.storage.warehouse import Warehouse, Written
 

@@ -24,7 +24,7 @@ from tillhouse.sources.extracts import (
     Extract,
 )
 from tillhouse.sources.json_files import json_records, records_in
-from tillhouse.sources.objects import has_format, route
+from tillhouse.sources.objects import Objects, has_format, open_objects, route
 from tillhouse.sources.pages import page_tables
 from tillhouse.sources.pdf_files import PageExtractor, read_pdf_pages
 from tillhouse.sources.service import DEAD_LETTER_COLUMNS, RECORD_COLUMNS, crawl, settle_requests
@@ -46,9 +46,6 @@ DEAD_LETTERS = "dead_letters/store_requests"
 
 PAGE_ID = ("document_id", "page_no")
 
-# A source folder, or rows of (uri, content) such as `objects.read_objects` gives.
-Objects = str | DataFrame
-
 
 def snapshot_extract(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, extract: Extract = PRODUCTS
@@ -118,10 +115,6 @@ def extract_pdf_tables(
     return page_tables(stored, ["document", "page_no"], CARD_COLUMNS)
 
 
-def open_objects(spark: SparkSession, source: Objects) -> DataFrame:
-    return BUCKET_OBJECTS.checked(source) if isinstance(source, DataFrame) else BUCKET_OBJECTS.read(spark, source)
-
-
 def write_requests(warehouse: Warehouse, source: str | StoreService) -> Written:
     """Write the store records and the dead letters.
 

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import fingerprint
 from tillhouse.operators.skew import hot_keys, is_among, is_small, shuffle_width, source_slice
 
+# Salts are hashed to partitions like any key, so it takes several per partition to reach them evenly.
+SALTS_PER_PARTITION = 8
+
 _SALT = "_salt"
 
 
@@ -56,7 +59,7 @@ def _join(
         raise ValueError(f"a {how} join would return the copies that are made of hot rows")
     if not hot:
         return rows.join(table, key, how)
-    salts, is_hot = shuffle_width(rows), is_among(key, hot)
+    salts, is_hot = SALTS_PER_PARTITION * shuffle_width(rows), is_among(key, hot)
     salt = F.pmod(source_slice() + F.pmod(fingerprint(scatter_by), salts), salts).cast("int")
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     rows, table = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0)), table.withColumn(_SALT, F.explode(every_salt))

@@ -11,7 +11,7 @@ SAMPLE_FRACTION = 0.01
 # Fewer sightings than this in the sample say nothing about a key.
 MIN_SIGHTINGS = 10
 # A key with a smaller share than this is left to Spark's adaptive execution. It also bounds a list of hot keys.
-MIN_SHARE = 0.0001
+MIN_SHARE = 0.001
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -9,6 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.screening import REASON
+from tillhouse.sources.extracts import BUCKET_OBJECTS
+
+# A source folder, or rows of (uri, content) such as `read_objects` gives.
+Objects = str | DataFrame
 
 FORMATS = ("csv", "json")
 
@@ -16,6 +20,10 @@ FORMATS = ("csv", "json")
 _ADDRESS = r"\A(?:[sS]3://([^/?#]*)|[hH][tT][tT][pP][sS]://([^./?#]*)[^/?#]*)/*([^?#]*)"
 
 
+def open_objects(spark: SparkSession, source: Objects) -> DataFrame:
+    return BUCKET_OBJECTS.checked(source) if isinstance(source, DataFrame) else BUCKET_OBJECTS.read(spark, source)
+
+
 def route(objects: DataFrame) -> DataFrame:
     """Add bucket, object_key, file_format and status (ok, bad_scheme or bad_extension) to rows with a uri."""
     known = F.rlike("uri", F.lit(_ADDRESS))

@@ -16,7 +16,7 @@ from tillhouse.plans.tables import TABLES, read_extracts
 from tillhouse.trials.values import cells_of, tried
 
 
-def try_rule(spark: SparkSession, source_dir: str, rule: conforming.Rule) -> DataFrame:
+def _try_rule(spark: SparkSession, source_dir: str, rule: conforming.Rule) -> DataFrame:
     """(source_column, clean_value, typed_value, row_count) for every distinct cell under `rule`."""
     trials = []
     users_of_rule = [table for table in TABLES if rule in table.cell_rules.values()]
@@ -31,65 +31,65 @@ def try_rule(spark: SparkSession, source_dir: str, rule: conforming.Rule) -> Dat
 
 def conform_date_parts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Years, months and days, which must be numbers but stay text."""
-    return try_rule(spark, source_dir, conforming.NUMBER_AS_TEXT)
+    return _try_rule(spark, source_dir, conforming.NUMBER_AS_TEXT)
 
 
 def conform_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Country codes and times of day, which keep their full width."""
-    return try_rule(spark, source_dir, conforming.LABEL)
+    return _try_rule(spark, source_dir, conforming.LABEL)
 
 
 def conform_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Names of people, places and store types, which have a fixed greatest width."""
-    return try_rule(spark, source_dir, conforming.NAME)
+    return _try_rule(spark, source_dir, conforming.NAME)
 
 
 def conform_store_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store codes, in the dimension and in the orders."""
-    return try_rule(spark, source_dir, conforming.STORE_CODE)
+    return _try_rule(spark, source_dir, conforming.STORE_CODE)
 
 
 def conform_product_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The catalogue's product codes."""
-    return try_rule(spark, source_dir, conforming.PRODUCT_CODE)
+    return _try_rule(spark, source_dir, conforming.PRODUCT_CODE)
 
 
 def conform_card_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Card numbers, in the dimension and in the orders, where stray marks are not repaired."""
-    return try_rule(spark, source_dir, conforming.CARD_NUMBER)
+    return _try_rule(spark, source_dir, conforming.CARD_NUMBER)
 
 
 def conform_expiries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Card expiries as text."""
-    return try_rule(spark, source_dir, conforming.EXPIRY)
+    return _try_rule(spark, source_dir, conforming.EXPIRY)
 
 
 def conform_article_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
     """EANs, which stay text so that leading zeros survive."""
-    return try_rule(spark, source_dir, conforming.EAN)
+    return _try_rule(spark, source_dir, conforming.EAN)
 
 
 def conform_uuids(spark: SparkSession, source_dir: str) -> DataFrame:
     """UUIDs, which get one spelling on both sides of every join."""
-    return try_rule(spark, source_dir, conforming.UUID)
+    return _try_rule(spark, source_dir, conforming.UUID)
 
 
 def conform_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five date columns."""
-    return try_rule(spark, source_dir, conforming.DATE)
+    return _try_rule(spark, source_dir, conforming.DATE)
 
 
 def conform_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quantities and headcounts, which must fit into 16 bits."""
-    return try_rule(spark, source_dir, conforming.SMALLINT)
+    return _try_rule(spark, source_dir, conforming.SMALLINT)
 
 
 def conform_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Coordinates and weights, and prices, which are shown as floats here although they are stored exactly."""
-    return stack(try_rule(spark, source_dir, rule) for rule in (conforming.DOUBLE, conforming.PRICE))
+    return stack(_try_rule(spark, source_dir, rule) for rule in (conforming.DOUBLE, conforming.PRICE))
 
 
 def conform_states(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product states, with the removal flag that is derived from them."""
-    states = try_rule(spark, source_dir, conforming.STATE)
+    states = _try_rule(spark, source_dir, conforming.STATE)
     return states.withColumn("is_removed", to_flag("typed_value", REMOVED, AVAILABLE))
