@@ -165,7 +165,9 @@ _ANSWERS = [
 _CSV_HEADER = "product_code,product_name,product_price,weight,category,EAN,date_added,uuid,removed"
 _CSV_TAIL = f"1kg,pantry,1,2020-01-01,{uid(1)},Removed"
 _OBJECTS = {
-    "s3://shop/a.csv": f'\N{BYTE ORDER MARK},{_CSV_HEADER}\r\n0,P0-1,"Jam, ""red""\r\nlarge",£1,{_CSV_TAIL}\r\n\r\n1,P0-2,N/A\r\n',
+    "s3://shop/a.csv": (
+        f'\N{BYTE ORDER MARK},{_CSV_HEADER}\r\n0,P0-1,"Jam, ""red""\r\nlarge",£1,{_CSV_TAIL}\r\n\r\n1,P0-2,N/A\r\n'
+    ),
     "HTTPS://shop.host.example//b.CSV?v=1.json": f"{_CSV_HEADER}\nP0-3,a\\,£2,{_CSV_TAIL}\nP0-4,b,£2,{_CSV_TAIL},more",
     "s3://shop/c.csv": 'removed,"product_code"\n"",""""\n,\n',
     "s3://shop/header.csv": _CSV_HEADER,

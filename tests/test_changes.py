@@ -60,7 +60,8 @@ def test_versions_start_where_a_value_changes_and_price_the_sales_within_them(sp
 
 def test_the_monthly_summary_takes_each_delivery_once_even_after_a_crash(spark, tmp_path, target_dir, monkeypatch):
     sales = [sale(1, "2021-1-9 10:00:00"), sale(2, "2021-2-9 10:00:00")]
-    early = write_extracts(tmp_path / "early", **one_of_each(date_events=sales, orders_table=[order(1), order(2, units=None)]))
+    first_orders = [order(1), order(2, units=None)]
+    early = write_extracts(tmp_path / "early", **one_of_each(date_events=sales, orders_table=first_orders))
     late = write_extracts(tmp_path / "late", orders_table=[order(1, units=2), order(1, units=2), order(7)])
 
     def crash(*args, **kwargs):

@@ -94,7 +94,7 @@ def test_histories_of_a_hot_product(spark, tmp_path):
     )
     source_dir = write_extracts(tmp_path, **extracts)
     prices = ["£1", "£1", "£1", "£2", "£3", "unknown", "£10"]
-    updates = [update(number, day(number // 3), code(number), product_price=prices[number % 7]) for number in range(6000)]
+    updates = [update(sent, day(sent // 3), code(sent), product_price=prices[sent % 7]) for sent in range(6000)]
     deliver(source_dir, "product_updates", updates)
 
     assert "P0-1" in hot_keys(PRODUCT_UPDATES.read(spark, source_dir), ["product_code"])["product_code"]

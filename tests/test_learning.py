@@ -59,7 +59,9 @@ def test_the_forecast_beats_last_years_mean(spark, request, folder):
     assert error < 0.9 * sum(abs(last_year[row.category] - row.actual_orders) for row in found)
 
 
-@pytest.mark.parametrize(("model", "outcome"), [(forecast_category_demand, "actual_orders"), (predict_repeat_purchase, "bought_again")])
+@pytest.mark.parametrize(
+    ("model", "outcome"), [(forecast_category_demand, "actual_orders"), (predict_repeat_purchase, "bought_again")]
+)
 def test_sales_from_the_cutoff_on_do_not_affect_a_prediction(spark, tmp_path, model, outcome):
     times = [sale(number, f"{2020 + number % 4}-{number % 11 + 1}-1 00:00:00") for number in range(40)]
     times.append(sale(99, "2024-1-1 00:00:00"))
@@ -82,7 +84,8 @@ def test_categories_of_new_products_are_predicted_from_their_names(spark, large_
 
 
 def test_case_does_not_matter_and_unknown_words_get_the_commonest_category(spark):
-    examples = table(spark, "product_name string, category string", [("plum jam", "food"), ("rye", "food"), ("Faß", "home")])
+    labelled = [("plum jam", "food"), ("rye", "food"), ("Faß", "home")]
+    examples = table(spark, "product_name string, category string", labelled)
     expected = [("FASS", "home"), ("faß", "home"), ("Jam!", "food"), ("unheard of", "food"), ("", "food")]
     names = table(spark, "product_name string", [row[:1] for row in expected])
     assert_same_rows(with_predicted_category(names, examples), expected)
@@ -144,9 +147,11 @@ def test_recommendations_equal_scoring_every_product(spark, monkeypatch):
         weight = in_category / per_category["abc"[candidate % 3]] + recommendations.PRIOR_PURCHASES / len(rows)
         return float(weight * buyers[f"p{candidate}"])
 
-    best = {buyer: sorted((score(items, new) for new in set(range(30)) - items), reverse=True) for buyer, items in owned.items()}
+    scores = {buyer: [score(items, new) for new in set(range(30)) - items] for buyer, items in owned.items()}
+    best = {buyer: sorted(values, reverse=True) for buyer, values in scores.items()}
     expected = [(buyer, rank, value) for buyer in owned for rank, value in enumerate(best[buyer][:5], start=1)]
-    found = recommendations.recommend(table(spark, "user_uuid string, product_code string, category string", rows * 2), 5)
+    purchases = table(spark, "user_uuid string, product_code string, category string", rows * 2)
+    found = recommendations.recommend(purchases, 5)
     assert_same_rows(found.drop("product_code"), expected)
 
 

@@ -57,7 +57,8 @@ def test_customer_names_reach_no_file_of_the_orders(spark, tmp_path, target_dir)
 
 def test_an_unknown_column_may_share_a_name_with_the_quarantine(spark, tmp_path, warehouse, target_dir):
     cards = [card(1, reason="renewal"), card(2, reason="lost", card_provider="Visa")]
-    (kept,) = building.build_dim_cards(spark, write_extracts(tmp_path / "source", card_details=cards), target_dir).collect()
+    source_dir = write_extracts(tmp_path / "source", card_details=cards)
+    (kept,) = building.build_dim_cards(spark, source_dir, target_dir).collect()
     (reject,) = warehouse.read(quarantine_of(star_name(CARDS))).collect()
     assert (kept.reason, reject.reason, json.loads(reject.raw_row)) == ("renewal", "card_provider", cards[1])
 
@@ -76,7 +77,8 @@ def test_conforming_publishes_all_tables_or_none(spark, tmp_path, warehouse, tar
     assert not any(row.committed for row in counts.collect())
     assert all(after.tables[star_name(table)] == before.tables[star_name(table)] for table in TABLES)
     failed = after.read(KEY_REPORT).where("NOT ok").select("table_name", "column_name", "violations")
-    assert_same_rows(failed, [(CARDS.name, "card_number", 1), (ORDERS.name, "card_number", 0), (ORDERS.name, "store_code", 1)])
+    expected = [(CARDS.name, "card_number", 1), (ORDERS.name, "card_number", 0), (ORDERS.name, "store_code", 1)]
+    assert_same_rows(failed, expected)
     assert_same_rows(after.read(f"{REFUSED}/{nulled_values_of(star_name(PRODUCTS))}"), [("ean", "x")])
 
 
@@ -104,7 +106,9 @@ def test_a_refresh_quarantines_every_row_that_it_does_not_publish(spark, awkward
     assert_same_rows(warehouse.read(star_name(ORDERS)), earlier.read(star_name(ORDERS)))
 
 
-def test_a_refresh_does_not_publish_a_star_that_fails_its_own_check(spark, tmp_path, warehouse, target_dir, monkeypatch):
+def test_a_refresh_does_not_publish_a_star_that_fails_its_own_check(
+    spark, tmp_path, warehouse, target_dir, monkeypatch
+):
     monkeypatch.setattr(refresh, "reject_orphans", lambda rows, parents: rows)
     source_dir = write_extracts(tmp_path / "source", **one_of_each(orders_table=[order(user=9)]))
     with pytest.raises(BrokenKeys, match="orders_table.user_uuid"):
@@ -147,7 +151,8 @@ def test_the_quarantine_of_a_delivery_says_where_each_row_came_from(spark, awkwa
     too_long = ("HTTPS://shop.host.example//b.CSV?v=1.json", "too_many_cells")
     assert quarantined(PRODUCTS, "uri") >= {*refusals, too_long, ("s3://shop/a.csv", "removed")}
     assert quarantined(DATES, "uri") >= {*refusals, ("s3://shop/cut.json", "unreadable_document")}
-    assert quarantined(CARDS, "document_id", "page_no", "line_no") >= {(1, 4, 2, "conflicting_key"), (1, 3, 2, "expiry_date")}
+    lines = quarantined(CARDS, "document_id", "page_no", "line_no")
+    assert lines >= {(1, 4, 2, "conflicting_key"), (1, 3, 2, "expiry_date")}
 
 
 def test_orders_and_users_are_staged_alike_from_a_database_and_from_files(spark, awkward_dir):

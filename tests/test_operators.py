@@ -31,7 +31,7 @@ def test_key_checks(spark):
     tables = {
         "colours": table(spark, "colour string", [("red",), ("red",), ("blue",), (None,), (None,)]),
         "sizes": table(spark, "size int", [(1,)]),
-        "shirts": table(spark, "colour string, size int", [("red", 1), ("red", 2), ("red", 2), (None, 3), ("tan", None)]),
+        "shirts": table(spark, "colour string, size int", [("red", 1), *[("red", 2)] * 2, (None, 3), ("tan", None)]),
     }
     expected = [
         ("colours", "colour", "primary", 5, 2, 1, False),
@@ -64,10 +64,12 @@ def test_only_a_higher_version_replaces_a_row(spark):
 def test_blocks_give_what_one_window_per_key_gives(spark, block):
     chance = random.Random(1)
     places = [(key, place) for key in "abc" for place in chance.sample(range(-200, 200), 60)]
-    rows = table(spark, "key string, place int, value int", [(*at, chance.choice([None, None, at[1]])) for at in places])
+    cells = [(key, place, chance.choice([None, None, place])) for key, place in places]
+    rows = table(spark, "key string, place int, value int", cells)
     ordering, whole = Ordering(["key"], "place", F.expr(block)), Window.partitionBy("key").orderBy("place")
 
-    found = ordering.numbered(ordering.following(ordering.previous(rows, "value", "before"), "value", "after"), "number")
+    with_neighbours = ordering.following(ordering.previous(rows, "value", "before"), "value", "after")
+    found = ordering.numbered(with_neighbours, "number")
     expected = rows.select(
         "*",
         F.last("value", ignorenulls=True).over(whole.rowsBetween(Window.unboundedPreceding, -1)),

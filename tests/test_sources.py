@@ -76,7 +76,8 @@ def test_csv_written_by_python_is_read_back(spark, records, line_end, quoting):
 def test_csv_records_of_the_wrong_length_and_blank_lines(spark):
     content = '\N{BYTE ORDER MARK}\r\n"a",b\n\nshort\n \n1,2,3\n5" nail, x \n""\n'
     found = csv_records(objects(spark, "csv", content, "", None), ["a", "b"])
-    assert_same_rows(found.where(found[REASON].isNull()).select("a", "b"), [("short", None), ('5" nail', " x "), (None, None)])
+    readable = found.where(found[REASON].isNull()).select("a", "b")
+    assert_same_rows(readable, [("short", None), ('5" nail', " x "), (None, None)])
     assert_same_rows(found.dropna(subset=REASON).select(UNREAD, REASON), [("1,2,3", "too_many_cells")])
 
 
@@ -152,7 +153,8 @@ def test_a_pdf_that_cannot_be_read_faithfully_raises(pdf):
 def test_a_folder_of_pdf_files(spark, tmp_path, warehouse, target_dir):
     folder = tmp_path / "documents"
     (folder / "later").mkdir(parents=True)
-    for name, content in {"a.pdf": CARD_PDF, "later/b.PDF": CARD_PDF, "broken.pdf": b"hello", "c.txt": CARD_PDF}.items():
+    files = {"a.pdf": CARD_PDF, "later/b.PDF": CARD_PDF, "broken.pdf": b"hello", "c.txt": CARD_PDF}
+    for name, content in files.items():
         (folder / name).write_bytes(content)
 
     cards = scans.extract_pdf_tables(spark, str(folder), target_dir)
@@ -208,7 +210,8 @@ def test_a_live_crawl_asks_once_and_falls_back_on_the_crawl_before(spark, tmp_pa
     second = Service([[(429, ""), fine(0, "3")], [(500, "")], [(429, "")] * 9])
     stores = deliveries.load_stores_from_api(spark, second, target_dir)
 
-    assert_same_rows(stores.select("store_code", "locality", "staff_numbers"), [("ST-0", "online", 3), ("ST-1", "Berlin", 2)])
+    expected = [("ST-0", "online", 3), ("ST-1", "Berlin", 2)]
+    assert_same_rows(stores.select("store_code", "locality", "staff_numbers"), expected)
     failures = warehouse.read(scans.DEAD_LETTERS).select("store_number", "reason")
     assert_same_rows(failures, [(2, "connection"), (1, "http_error"), (2, "rate_limited")])
     assert Counter(log.read_text().split()) == {"0": 3, "1": 2, "2": 6}
@@ -231,7 +234,8 @@ def test_the_http_client_sends_its_key_and_backs_off(monkeypatch):
     monkeypatch.setattr(service_client.request, "urlopen", open_url)
     monkeypatch.setattr(HttpStoreService, "wait", lambda _, seconds: waits.append(seconds))
     # The key is made up.
-    service = HttpStoreService("https://stores.example/{}", "https://stores.example/count", headers={"x-api-key": "abc"})
+    headers = {"x-api-key": "abc"}
+    service = HttpStoreService("https://stores.example/{}", "https://stores.example/count", headers=headers)
 
     assert service.store_count() == 451
     assert list(ask(service, 7)) == [(1, 429, "slow down"), (2, 429, "slow down"), (3, 200, "{}")]

@@ -45,7 +45,8 @@ def sales_by_time_of_day(spark: SparkSession, source: StarSource) -> DataFrame:
 
 def products_by_revenue(spark: SparkSession, source: StarSource) -> DataFrame:
     """List every product that was ordered, highest revenue first."""
-    totals = open_star(spark, source).orders_with({PRODUCTS: ["product_price"]}).groupBy("product_code").agg(total_sales())
+    orders = open_star(spark, source).orders_with({PRODUCTS: ["product_price"]})
+    totals = orders.groupBy("product_code").agg(total_sales())
     return as_floats(totals.orderBy(F.desc_nulls_first("total_sales"), "product_code"), "total_sales")
 
 
@@ -54,7 +55,8 @@ def orders_by_size(spark: SparkSession, source: StarSource, bulk_from: int = 100
     units = F.col("product_quantity")
     size = F.when(units < 0, "return").when(units == 0, "empty").when(units < bulk_from, "regular")
     size = size.when(units >= bulk_from, "bulk").otherwise("unknown").alias("order_size")
-    return open_star(spark, source)[ORDERS].groupBy(size).agg(F.count("*").alias("order_count"), F.sum(units).alias("units"))
+    orders = open_star(spark, source)[ORDERS]
+    return orders.groupBy(size).agg(F.count("*").alias("order_count"), F.sum(units).alias("units"))
 
 
 def catalogue_averages(spark: SparkSession, source: StarSource) -> DataFrame:

@@ -57,7 +57,11 @@ def cohort_retention(spark: SparkSession, source: StarSource) -> DataFrame:
         .where("months_since_join >= 0")
         .join(sizes, "cohort_month")
         .selectExpr(
-            "cohort_month", "months_since_join", "cohort_size", "active_users", "active_users / cohort_size AS retention"
+            "cohort_month",
+            "months_since_join",
+            "cohort_size",
+            "active_users",
+            "active_users / cohort_size AS retention",
         )
     )
 
@@ -87,7 +91,8 @@ def approx_customers_per_store(spark: SparkSession, source: StarSource, target_d
 
 def similar_users(spark: SparkSession, source: StarSource, max_distance: int = 2) -> DataFrame:
     """Find pairs of accounts with one birth date and country whose names are at most `max_distance` edits apart."""
-    users, block, names = open_star(spark, source)[USERS], ["date_of_birth", "country_code"], ["first_name", "last_name"]
+    users = open_star(spark, source)[USERS]
+    block, names = ["date_of_birth", "country_code"], ["first_name", "last_name"]
     return close_pairs(users, "user_uuid", block, names, max_distance).withColumnRenamed("distance", "name_distance")
 
 
@@ -112,7 +117,9 @@ def linked_customer_groups(spark: SparkSession, source: StarSource) -> DataFrame
     return lookup(members, sizes, "group_id").select("user_uuid", "group_id", "group_users", "group_cards")
 
 
-def frequent_baskets(spark: SparkSession, source: StarSource, min_baskets: int = 5, min_share: float = 0.0005) -> DataFrame:
+def frequent_baskets(
+    spark: SparkSession, source: StarSource, min_baskets: int = 5, min_share: float = 0.0005
+) -> DataFrame:
     """Find the sets of products bought together in at least `min_baskets` sales and `min_share` of all sales."""
     lines = open_star(spark, source).orders_with({PRODUCTS: []}).where("product_quantity > 0")
     return frequent_itemsets(lines.select("date_uuid", "product_code"), min_baskets, min_share).selectExpr(

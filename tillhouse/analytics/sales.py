@@ -52,7 +52,7 @@ def sales_wide_table(spark: SparkSession, source: StarSource, target_dir: str |
         CARDS: ["card_provider"],
         PRODUCTS: ["category", "weight_category", "product_price"],
     }
-    wide = open_star(spark, source).orders_with(attributes).withColumns({"sale_year": sale_year(), "revenue": revenue()})
+    wide = open_star(spark, source).orders_with(attributes).select("*", sale_year(), revenue().alias("revenue"))
     stored = Warehouse(spark, target_dir).replace(WIDE_SALES, wide.selectExpr(*WIDE_SALES_COLUMNS), ["sale_year"])
     return stored.selectExpr(*WIDE_SALES_COLUMNS)
 
@@ -129,7 +129,8 @@ def monthly_sales_growth(spark: SparkSession, source: StarSource) -> DataFrame:
 def store_productivity(spark: SparkSession, source: StarSource) -> DataFrame:
     """Compare all stores, idle ones included, by revenue per member of staff, and rank them within their type."""
     star = open_star(spark, source)
-    sold = star.orders_with({PRODUCTS: ["product_price"]}).groupBy("store_code").agg(F.count("*").alias("orders"), total_sales())
+    orders = star.orders_with({PRODUCTS: ["product_price"]})
+    sold = orders.groupBy("store_code").agg(F.count("*").alias("orders"), total_sales())
     sales = F.coalesce("total_sales", F.lit(0))
     return (
         star[STORES]
@@ -183,7 +184,10 @@ def approx_order_value_quantiles(
         open_star(spark, source)
         .orders_with({STORES: ["store_type"], PRODUCTS: ["product_price"]})
         .groupBy("store_type")
-        .agg(F.count(revenue()).alias("value_count"), F.percentile_approx(revenue(), list(levels), accuracy).alias("found"))
+        .agg(
+            F.count(revenue()).alias("value_count"),
+            F.percentile_approx(revenue(), list(levels), accuracy).alias("found"),
+        )
         .selectExpr("store_type", "value_count", "posexplode(found) AS (place, order_value)")
         .withColumn("quantile_level", F.get(F.lit(list(levels)), "place").cast("decimal(3,2)"))
         .select("store_type", "quantile_level", "value_count", "order_value")

@@ -74,7 +74,8 @@ SELECT cohort_month, CAST(date_diff('month', cohort_month, {SALE_MONTH}) AS INTE
        count(DISTINCT user_uuid) AS active_users, count(DISTINCT user_uuid) / cohort_size AS retention
 FROM fact_orders {_DATES}
 JOIN (SELECT user_uuid, CAST(date_trunc('month', join_date) AS DATE) AS cohort_month,
-             count(*) OVER (PARTITION BY date_trunc('month', join_date)) AS cohort_size FROM dim_users) USING (user_uuid)
+             count(*) OVER (PARTITION BY date_trunc('month', join_date)) AS cohort_size
+      FROM dim_users) USING (user_uuid)
 WHERE months_since_join >= 0 GROUP BY cohort_month, months_since_join, cohort_size""")
 
 NEXT_EVENT_GAP = over_star(f"""
@@ -147,7 +148,8 @@ GROUP BY ALL ORDER BY 2 DESC NULLS FIRST, 1""")
 
 ORDERS_BY_SIZE = over_star("""
 SELECT CASE WHEN product_quantity IS NULL THEN 'unknown' WHEN product_quantity >= 100 THEN 'bulk'
-            WHEN product_quantity > 0 THEN 'regular' WHEN product_quantity = 0 THEN 'empty' ELSE 'return' END AS order_size,
+            WHEN product_quantity > 0 THEN 'regular' WHEN product_quantity = 0 THEN 'empty'
+            ELSE 'return' END AS order_size,
        count(*) AS order_count, CAST(sum(product_quantity) AS BIGINT) AS units
 FROM fact_orders GROUP BY ALL""")
 
@@ -155,7 +157,8 @@ CATALOGUE_AVERAGES = over_star("""
 SELECT category, avg(product_price) AS mean_price, avg(weight_in_kg) AS mean_kg FROM dim_products GROUP BY ALL""")
 
 CARDS_PER_PROVIDER = over_star("""
-SELECT card_provider, count(*) AS cards, count(datetime_expiry_date) AS cards_with_expiry FROM dim_cards GROUP BY ALL""")
+SELECT card_provider, count(*) AS cards, count(datetime_expiry_date) AS cards_with_expiry
+FROM dim_cards GROUP BY ALL""")
 
 SALES_PER_DAY_OF_MONTH = over_star("SELECT day, count(*) AS sale_count FROM dim_dates GROUP BY ALL ORDER BY day")
 

@@ -49,7 +49,8 @@ SALES_AT_HISTORIC_PRICES = over_star(f"""
 SELECT {SALE_MONTH} AS sale_month, count(*) AS order_count, {TOTAL_SALES} AS catalogue_sales,
        CAST(sum(product_quantity * CAST(historic_price AS DECIMAL(30, 2))) AS DOUBLE) AS historic_sales
 FROM fact_orders JOIN dim_dates USING (date_uuid) JOIN dim_products USING (product_code)
-JOIN (SELECT product_code, product_price AS historic_price, valid_from, valid_to FROM ({_VERSIONS})) USING (product_code)
+JOIN (SELECT product_code, product_price AS historic_price, valid_from, valid_to
+      FROM ({_VERSIONS})) USING (product_code)
 WHERE coalesce(valid_from <= complete_timestamp, true) AND coalesce(complete_timestamp < valid_to, true)
 GROUP BY ALL""")
 

@@ -77,6 +77,10 @@ def without_currency(value: str) -> str:
     return f"CASE WHEN {value} LIKE '£%' THEN replace({value}, '£', '') ELSE {value} END"
 
 
+def price(value: str) -> str:
+    return f"TRY_CAST({valid(without_currency(value), NUMBER)} AS DECIMAL(12, 2))"
+
+
 def _kg_per(unit: str) -> str:
     return f"""CAST(CASE lower({unit}) WHEN 'kg' THEN '1' WHEN 'g' THEN '0.001' WHEN 'ml' THEN '0.001'
                     WHEN 'oz' THEN '0.0283495231' ELSE '0' END AS DOUBLE)"""

@@ -21,9 +21,9 @@ def predict_product_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predict a category for each product that the updates add, from what the catalogue's names teach."""
     columns = ["product_code", "product_name", "category"]
     catalogue = materialize(ExtractStar(spark, source_dir)[PRODUCTS].select(*columns), "catalogue")
-    updates = accepted(assess_product_updates(PRODUCT_UPDATES.read(spark, source_dir))).select(*columns, *PRODUCT_VERSION)
+    updates = accepted(assess_product_updates(PRODUCT_UPDATES.read(spark, source_dir)))
     new_products = (
-        latest_per_key(updates, ["product_code"], PRODUCT_VERSION)
+        latest_per_key(updates.select(*columns, *PRODUCT_VERSION), ["product_code"], PRODUCT_VERSION)
         .join(catalogue, "product_code", "left_anti")
         .selectExpr("product_code", "product_name", "category AS stated_category")
     )

@@ -41,7 +41,8 @@ def forecast_category_demand(spark: SparkSession, source: StarSource, cutoff: da
         F.array(*(F.expr(f"coalesce(sum(if(years_back = {back}, orders, 0)), 0)") for back in range(3))).alias("years"),
     ).first()
 
-    categories = history.groupBy("category").agg(F.try_divide(recent_orders, F.lit(overall.recent_orders)).alias("share"))
+    share = F.try_divide(recent_orders, F.lit(overall.recent_orders))
+    categories = history.groupBy("category").agg(share.alias("share"))
     seasons = history.groupBy(F.month("sale_month").alias("season")).agg(F.sum("orders").alias("season_orders"))
     # One extra order per calendar month keeps a month without history from a forecast of zero.
     season_share = (F.coalesce("season_orders", F.lit(0)) + 1) / ((overall.orders or 0) + 12)

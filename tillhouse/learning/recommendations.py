@@ -32,7 +32,9 @@ _TIE_BLOCKS = 256
 _PLACES_PER_STRETCH = 10_000
 
 
-def recommend_products(spark: SparkSession, source: StarSource, k: int = 10, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def recommend_products(
+    spark: SparkSession, source: StarSource, k: int = 10, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """Recommend to each customer `k` products that others bought before `cutoff` and they did not."""
     purchases = (
         open_star(spark, source)
@@ -66,7 +68,8 @@ def _bestsellers(listed: DataFrame) -> DataFrame:
     buyers = listed.groupBy("list", "product_code").agg(F.count("*").alias("buyers"))
     totals = buyers.groupBy("list").agg(F.sum("buyers").alias("total"))
     overall = totals.select(F.max("total")).scalar()
-    ranked = Ordering(["list"], "order", block).numbered(buyers.withColumn("order", F.struct(block, "product_code")), "rank")
+    by_popularity = Ordering(["list"], "order", block)
+    ranked = by_popularity.numbered(buyers.withColumn("order", F.struct(block, "product_code")), "rank")
     return lookup(ranked, materialize(totals, "bestsellers"), "list").select(
         F.concat_ws("#", "list", "rank").alias("place"),
         "product_code",

@@ -47,9 +47,10 @@ def predict_repeat_purchase(spark: SparkSession, source: StarSource, cutoff: dat
 
 
 def _standing_on(day: Column) -> Column:
-    """A customer's habits before `day`, and whether they bought in the year from it. Null if they had not bought yet."""
+    """A customer's habits before `day`, and whether they bought in the year from it; null before their first sale."""
     days_ago = F.when(F.col("sale_date") < day, F.datediff(day, "sale_date"))
-    habits = [F.min(days_ago), F.max(days_ago), F.count(days_ago), F.count_if(days_ago <= 365), F.count_if(days_ago <= 730)]
+    recent_visits = [F.count_if(days_ago <= days) for days in (365, 730)]
+    habits = [F.min(days_ago), F.max(days_ago), F.count(days_ago), *recent_visits]
     bought_again = F.bool_or((F.col("sale_date") >= day) & (F.col("sale_date") < F.add_months(day, 12)))
     standing = F.struct(F.array(*map(F.log1p, habits)).alias("habits"), bought_again.alias("bought_again"))
     return F.when(F.count(days_ago) > 0, standing)

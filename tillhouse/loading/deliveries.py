@@ -29,7 +29,8 @@ def load_products_from_bucket(spark: SparkSession, source: Objects, target_dir:
     """Replace the product dimension from the CSV files in object storage. Refused objects are quarantined too."""
     warehouse, objects = Warehouse(spark, target_dir), open_objects(spark, source)
     raw = stack([csv_records(objects, PRODUCTS.source.columns), refused(objects)])
-    return warehouse.publish(_write(warehouse, PRODUCTS, raw, BUCKET_OBJECTS, ["uri", UNREAD])).read(star_name(PRODUCTS))
+    written = _write(warehouse, PRODUCTS, raw, BUCKET_OBJECTS, ["uri", UNREAD])
+    return warehouse.publish(written).read(star_name(PRODUCTS))
 
 
 def load_dates_from_bucket(spark: SparkSession, source: Objects, target_dir: str | None = None) -> DataFrame:

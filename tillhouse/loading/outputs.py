@@ -45,6 +45,6 @@ def write_outcome(
         belongs = F.col(PART) == label
         for field, value in fields.items():
             # A source column that happens to have a note's name keeps its value in the accepted rows.
-            values[field] = F.when(belongs, value).otherwise(F.col(field)) if field in columns else F.when(belongs, value)
+            values[field] = F.when(belongs, value).otherwise(F.col(field) if field in columns else None)
     parts = {label: (table, list(notes.get(label, columns))) for label, table in names.items()}
     return warehouse.write_parts(rows.withColumn(PART, part).withColumns(values).drop(*BOOKKEEPING, "_cell"), parts)

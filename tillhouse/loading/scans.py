@@ -106,7 +106,8 @@ def extract_pdf_tables(
 ) -> DataFrame:
     """Stack the card tables of a folder of PDF files. Page texts are stored, and unreadable files quarantined."""
     warehouse = Warehouse(spark, target_dir)
-    pages = read_pdf_pages(spark, pdf_dir, extractor).withColumn(PART, F.expr("if(error IS NULL, 'read', 'unreadable')"))
+    pages = read_pdf_pages(spark, pdf_dir, extractor)
+    pages = pages.withColumn(PART, F.expr("if(error IS NULL, 'read', 'unreadable')"))
     parts = {
         "read": (PDF_PAGES, ["document", "page_no", "page_text"]),
         "unreadable": (quarantine_of(PDF_PAGES), ["document", "error"]),

@@ -47,7 +47,8 @@ PRODUCTS_AS_DELIVERED = "SELECT * FROM products"
 _ROUTED = """
 SELECT *, CASE WHEN object_key ILIKE '%.csv' THEN 'csv' WHEN object_key ILIKE '%.json' THEN 'json' END AS file_format
 FROM (SELECT uri, content,
-             CASE lower(part.scheme) WHEN 's3' THEN part.host WHEN 'https' THEN split_part(part.host, '.', 1) END AS bucket,
+             CASE lower(part.scheme) WHEN 's3' THEN part.host
+                                     WHEN 'https' THEN split_part(part.host, '.', 1) END AS bucket,
              CASE WHEN bucket IS NOT NULL THEN ltrim(part.path, '/') END AS object_key
       FROM (SELECT *, regexp_extract(uri, '^([^:?#]*)://([^/?#]*)([^?#]*)', ['scheme', 'host', 'path']) AS part
             FROM bucket_objects))"""
@@ -87,7 +88,8 @@ SELECT uri, bucket, object_key, file_format,
        CASE WHEN file_format IS NOT NULL THEN coalesce(records, 0) END AS record_count
 FROM ({_ROUTED})
 LEFT JOIN (SELECT uri, count(*) AS records
-           FROM (SELECT uri FROM ({CSV_RECORDS}) UNION ALL SELECT uri FROM ({JSON_RECORDS})) GROUP BY uri) USING (uri)"""
+           FROM (SELECT uri FROM ({CSV_RECORDS}) UNION ALL SELECT uri FROM ({JSON_RECORDS}))
+           GROUP BY uri) USING (uri)"""
 
 _SETTLED_REQUESTS = """
 SELECT crawl_id, store_number, CAST(count(attempt) AS INTEGER) AS attempts,
@@ -117,7 +119,7 @@ FROM (SELECT *, first(cells) OVER (PARTITION BY document_id, page_no ORDER BY li
       FROM (SELECT *, list_transform(string_split(line, '|'),
                           lambda cell: regexp_replace(cell, '^[{ASCII_SPACE}]+|[{ASCII_SPACE}]+$', '', 'g')) AS cells
             FROM (SELECT document_id, page_no, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
-                  FROM (SELECT DISTINCT document_id, page_no, string_split(page_text, chr(10)) AS lines FROM card_pages))
+                  FROM (SELECT DISTINCT *, string_split(page_text, chr(10)) AS lines FROM card_pages))
             WHERE contains(line, '|')))
 WHERE cells <> header"""
 

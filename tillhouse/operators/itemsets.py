@@ -48,7 +48,7 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, min_share: float) -
         if level.isEmpty():
             return stack(levels).withColumn("support", F.try_divide("basket_count", F.lit(baskets)))
         levels.append(level)
-        # The join only saves work, so a hash will do as its key: a rare set that slips through has no frequent superset.
+        # The join only saves work, so a hash will do: a rare set that slips through has no frequent superset.
         label = F.xxhash64("items").alias("label")
         growing = lookup(candidates.select("*", label), level.select(label), "label", "left_semi").drop("label")
 

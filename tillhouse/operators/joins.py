@@ -62,7 +62,8 @@ def _join(
     salts, is_hot = SALTS_PER_PARTITION * shuffle_width(rows), is_among(key, hot)
     salt = F.pmod(source_slice() + F.pmod(fingerprint(scatter_by), salts), salts).cast("int")
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    rows, table = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0)), table.withColumn(_SALT, F.explode(every_salt))
+    rows = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
+    table = table.withColumn(_SALT, F.explode(every_salt))
     return rows.join(table, [key, _SALT], how).drop(_SALT)
 
 

@@ -31,7 +31,9 @@ def tally(label: str, tables: Mapping[str, Mapping[str, DataFrame]]) -> DataFram
     return stack(marked).groupBy("row_no").agg(*counts).select(F.get(F.lit(names), "row_no").alias(label), *measures)
 
 
-def column_statistics(rows: DataFrame, statistics: Mapping[str, str], columns: Sequence[str] | None = None) -> DataFrame:
+def column_statistics(
+    rows: DataFrame, statistics: Mapping[str, str], columns: Sequence[str] | None = None
+) -> DataFrame:
     """One row per column: its name, its type, and each statistic, given as a SQL aggregate of `{column}`."""
     columns = list(rows.columns if columns is None else columns)
     types = dict(rows.dtypes)

@@ -42,7 +42,8 @@ class Ordering:
         rows = rows.withColumn(_BLOCK, self.block)
         in_block = F.row_number().over(self._inside_block(F.asc))
         carried = self._carried(rows, F.count("*"), F.sum, F.asc)
-        return self._joined(rows.withColumn(alias, in_block), carried, alias, F.col(alias) + F.coalesce(_CARRY, F.lit(0)))
+        position = F.col(alias) + F.coalesce(_CARRY, F.lit(0))
+        return self._joined(rows.withColumn(alias, in_block), carried, alias, position)
 
     def _nearest(self, rows: DataFrame, value: str, alias: str, direction: Direction, outermost: Callable) -> DataFrame:
         def last_known(column: str) -> Column:
@@ -57,7 +58,9 @@ class Ordering:
     def _inside_block(self, direction: Direction) -> WindowSpec:
         return Window.partitionBy(*self.keys, _BLOCK).orderBy(direction(self.order))
 
-    def _carried(self, rows: DataFrame, summary: Column, fold: Callable[[str], Column], direction: Direction) -> DataFrame:
+    def _carried(
+        self, rows: DataFrame, summary: Column, fold: Callable[[str], Column], direction: Direction
+    ) -> DataFrame:
         """For each block, the summaries of the blocks before it, folded into one value."""
         earlier_blocks = _before(Window.partitionBy(*self.keys).orderBy(direction(_BLOCK)))
         summaries = rows.groupBy(*self.keys, _BLOCK).agg(summary.alias(_CARRY)).where(F.isnotnull(_BLOCK))

@@ -31,13 +31,16 @@ def close_pairs(rows: DataFrame, key: str, block: Sequence[str], fields: Sequenc
     alike = spellings.where("count > 1").selectExpr("spelling AS left", "spelling AS right")
     pairs = materialize(near.unionByName(alike).distinct(), "spellings")
     for side, member in (("left", "a"), ("right", "b")):
-        pairs = pair_up(members.select(F.col("spelling").alias(side), row_of([key, *columns]).alias(member)), pairs, side)
+        spelt_so = members.select(F.col("spelling").alias(side), row_of([key, *columns]).alias(member))
+        pairs = pair_up(spelt_so, pairs, side)
 
     distance = " + ".join(f"levenshtein(a.{name}, b.{name})" for name in fields)
     return (
         pairs.where(f"left != right OR a.{key} < b.{key}")
         .where(" AND ".join(f"a.{name} = b.{name}" for name in block))
-        .selectExpr(f"least(a.{key}, b.{key}) AS {key}_a", f"greatest(a.{key}, b.{key}) AS {key}_b", f"{distance} AS distance")
+        .selectExpr(
+            f"least(a.{key}, b.{key}) AS {key}_a", f"greatest(a.{key}, b.{key}) AS {key}_b", f"{distance} AS distance"
+        )
         .where(F.col("distance") <= max_distance)
     )
 

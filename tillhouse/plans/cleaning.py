@@ -91,7 +91,8 @@ def screen_cards(rows: DataFrame) -> DataFrame:
 
 def screen_stores(rows: DataFrame) -> DataFrame:
     repairs = {"staff_numbers": digits_to_int("staff_numbers"), "continent": recode("continent", CONTINENT_FIXES)}
-    rows = require(with_web_store_placeholders(rows).withColumns(repairs), lat=has_usable_lat(), locality=has_locality())
+    rows = with_web_store_placeholders(rows).withColumns(repairs)
+    rows = require(rows, lat=has_usable_lat(), locality=has_locality())
     return screen_dates(rows, "opening_date")
 
 
@@ -113,7 +114,10 @@ def _is_web_store() -> Column:
 
 
 def screen_products(rows: DataFrame) -> DataFrame:
-    repairs = {"weight_in_kg": weight_to_kg("weight"), "removed": replace_text("removed", AVAILABLE_MISSPELT, AVAILABLE)}
+    repairs = {
+        "weight_in_kg": weight_to_kg("weight"),
+        "removed": replace_text("removed", AVAILABLE_MISSPELT, AVAILABLE),
+    }
     rows = rows.withColumns(repairs)
     rows = require(
         rows,

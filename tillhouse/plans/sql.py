@@ -4,6 +4,8 @@ The extracts are expected as views under their own names. The functions take ano
 their place, written as a table name or as a query in brackets.
 """
 
+from typing import NamedTuple
+
 from tillhouse.functions import sql as cell
 from tillhouse.sources.extracts import ORDER_KEYS, PRODUCT_COLUMNS, USER_COLUMNS
 
@@ -113,10 +115,9 @@ def typed_stores(cleaned: str) -> str:
 
 
 def typed_products(cleaned: str) -> str:
-    price = cell.valid(cell.without_currency("product_price"), cell.NUMBER)
     return f"""
     SELECT * REPLACE ({cell.valid("product_code", cell.PRODUCT_CODE)} AS product_code,
-                      TRY_CAST({price} AS DECIMAL(12, 2)) AS product_price,
+                      {cell.price("product_price")} AS product_price,
                       {cell.valid("ean", cell.DIGITS)} AS ean,
                       {cell.uuid("uuid")} AS uuid),
            CASE WHEN weight_in_kg < 2 THEN 'Light' WHEN weight_in_kg < 40 THEN 'Mid_Sized'
@@ -177,14 +178,24 @@ SELECT * FROM fact_orders
 SEMI JOIN dim_dates USING (date_uuid) SEMI JOIN dim_users USING (user_uuid) SEMI JOIN dim_cards USING (card_number)
 SEMI JOIN dim_stores USING (store_code) SEMI JOIN dim_products USING (product_code)"""
 
-# For each warehouse table: its extract, its key, and its rows when cleaned, typed and keyed.
+
+class Stages(NamedTuple):
+    """A warehouse table's extract and primary key, and its rows after each step."""
+
+    source: str
+    key: str | None
+    cleaned: str
+    typed: str
+    built: str
+
+
 STAGES = {
-    "dim_users": ("legacy_users", "user_uuid", CLEAN_USERS, TYPED_USERS, DIM_USERS),
-    "dim_card_details": ("card_details", "card_number", CLEAN_CARDS, TYPED_CARDS, DIM_CARDS),
-    "dim_store_details": ("store_details", "store_code", CLEAN_STORES, TYPED_STORES, DIM_STORES),
-    "dim_products": ("products", "product_code", CLEAN_PRODUCTS, TYPED_PRODUCTS, DIM_PRODUCTS),
-    "dim_date_times": ("date_events", "date_uuid", CLEAN_SALE_TIMES, TYPED_SALE_TIMES, DIM_DATES),
-    "orders_table": ("orders_table", None, CLEAN_ORDERS, TYPED_ORDERS, FACT_ORDERS),
+    "dim_users": Stages("legacy_users", "user_uuid", CLEAN_USERS, TYPED_USERS, DIM_USERS),
+    "dim_card_details": Stages("card_details", "card_number", CLEAN_CARDS, TYPED_CARDS, DIM_CARDS),
+    "dim_store_details": Stages("store_details", "store_code", CLEAN_STORES, TYPED_STORES, DIM_STORES),
+    "dim_products": Stages("products", "product_code", CLEAN_PRODUCTS, TYPED_PRODUCTS, DIM_PRODUCTS),
+    "dim_date_times": Stages("date_events", "date_uuid", CLEAN_SALE_TIMES, TYPED_SALE_TIMES, DIM_DATES),
+    "orders_table": Stages("orders_table", None, CLEAN_ORDERS, TYPED_ORDERS, FACT_ORDERS),
 }
 
 

@@ -43,6 +43,11 @@ class Table:
     discarded: Sequence[str] = ()
     repeats_rejected: bool = False
 
+    @property
+    def fitted_columns(self) -> list[str]:
+        """The text columns whose width in a database is taken from their values."""
+        return [name for name, cell_rule in self.cell_rules.items() if cell_rule.fitted]
+
     def clean(self, raw: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
         """Every raw row, tracked, repaired, and marked if cleaning rejects it."""
         rows = self.clean_each(raw, origin)

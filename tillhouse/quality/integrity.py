@@ -78,7 +78,9 @@ def sale_date_conflicts(spark: SparkSession, source: StarSource) -> DataFrame:
         "after_card_expired": month_of(day) > month_of("datetime_expiry_date"),
     }
     findings = [
-        F.struct(F.lit(name).alias("rule_name"), F.count(met).alias("checked_orders"), F.count_if(met).alias("conflicts"))
+        F.struct(
+            F.lit(name).alias("rule_name"), F.count(met).alias("checked_orders"), F.count_if(met).alias("conflicts")
+        )
         for name, met in rules.items()
     ]
     return (

@@ -28,7 +28,8 @@ def quarantine_rejects(spark: SparkSession, source_dir: str, target_dir: str | N
 
 def reject_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give the percentage of each extract's rows that is accepted or lost for each reason, orphans aside."""
-    fates = {table.source.name: table.assess(raw).select(REASON) for table, raw in read_extracts(spark, source_dir).items()}
+    raw = read_extracts(spark, source_dir)
+    fates = {table.source.name: table.assess(rows).select(REASON) for table, rows in raw.items()}
     return (
         stack_labelled("source_table", fates)
         .groupBy("source_table", F.coalesce(REASON, F.lit("accepted")).alias("outcome"))

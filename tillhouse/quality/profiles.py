@@ -26,7 +26,7 @@ def column_profile(spark: SparkSession, source: StarSource) -> DataFrame:
 def max_text_length(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure the width that each fitted text column needs, over all typed rows."""
     widths = {
-        table.name: text_widths(accepted(table.typed(raw)), [name for name, rule in table.cell_rules.items() if rule.fitted])
+        table.name: text_widths(accepted(table.typed(raw)), table.fitted_columns)
         for table, raw in read_extracts(spark, source_dir).items()
     }
     return stack_labelled("table_name", widths)

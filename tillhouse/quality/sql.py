@@ -2,7 +2,7 @@
 
 from tillhouse.functions import sql as cell
 from tillhouse.plans import sql as tables
-from tillhouse.plans.sql import FACT_ORDERS, HAS_ALL_KEYS, SALE_YEAR, STAGES, TOTAL_SALES, TYPED_ORDERS, over_star, union_all
+from tillhouse.plans.sql import FACT_ORDERS, HAS_ALL_KEYS, STAGES, TYPED_ORDERS, over_star, union_all
 
 _ORDER_PARENTS = {
     "date_uuid": "dim_dates",
@@ -18,7 +18,7 @@ REJECTED_KEYS = union_all(
     f"SELECT '{source}' AS source_table, reason, {key} AS row_key FROM ({screened}) WHERE reason IS NOT NULL"
     for source, key, screened in [
         ("legacy_users", "user_uuid", tables.SCREENED_USERS),
-        ("card_details", "raw_number", tables.screened_cards("(SELECT *, card_number AS raw_number FROM card_details)")),
+        ("card_details", "raw_key", tables.screened_cards("(SELECT *, card_number AS raw_key FROM card_details)")),
         ("store_details", "store_code", tables.screened_stores()),
         ("products", "product_code", tables.screened_products()),
         ("date_events", "date_uuid", tables.screened_sale_times()),
@@ -55,7 +55,8 @@ _CHECKED_CELLS = {
 INVALID_VALUES = union_all(
     f"""SELECT '{table}' AS table_name, '{name}' AS column_name, CAST(cell AS VARCHAR) AS invalid_value,
                count(*) AS row_count
-        FROM (SELECT {cell.without_currency(name) if name == "product_price" else name} AS cell FROM ({STAGES[table][2]}))
+        FROM (SELECT {cell.without_currency(name) if name == "product_price" else name} AS cell
+              FROM ({STAGES[table].cleaned}))
         WHERE cell IS NOT NULL AND {typed} IS NULL GROUP BY cell"""
     for table, columns in _CHECKED_CELLS.items()
     for name, typed in columns.items()
@@ -70,7 +71,7 @@ DUPLICATE_KEYS = union_all(
 
 def _repeated(name: str) -> str:
     key, typed = _DIMENSIONS[name]
-    return f"(SELECT count(*) FROM (SELECT 1 FROM ({typed}) WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1))"
+    return f"(SELECT count({key}) FROM (SELECT {key} FROM ({typed}) GROUP BY {key} HAVING count(*) > 1))"
 
 
 def _primary_key_check(name: str) -> str:
@@ -108,10 +109,11 @@ SELECT * FROM (
 WHERE missing_keys <> ''""")
 
 UNKNOWN_PRODUCTS = over_star("""
-SELECT product_code, count(*) AS order_count FROM fact_orders ANTI JOIN dim_products USING (product_code) GROUP BY ALL""")
+SELECT product_code, count(*) AS order_count
+FROM fact_orders ANTI JOIN dim_products USING (product_code) GROUP BY ALL""")
 
 _KEY_OUTCOMES = union_all(
-    f"""SELECT '{STAGES[name][0]}',
+    f"""SELECT '{STAGES[name].source}',
                CASE WHEN {key} IS NULL THEN 'null_key'
                     WHEN count(DISTINCT whole) OVER (PARTITION BY {key}) > 1 THEN 'conflicting_key'
                     WHEN row_number() OVER (PARTITION BY {key}) > 1 THEN 'duplicate' ELSE 'accepted' END
@@ -129,7 +131,8 @@ COLUMN_PROFILE = union_all(
     f"""SELECT '{name}' AS table_name, column_name,
                replace(replace(lower(figures.kind), 'varchar', 'string'), 'timestamp', 'timestamp_ntz') AS data_type,
                figures.total AS row_count, figures.total - figures.known AS null_count
-        FROM (UNPIVOT (SELECT {{kind: typeof(first(COLUMNS(*))), total: count(*), known: count(COLUMNS(*))}} FROM ({built}))
+        FROM (UNPIVOT (SELECT {{kind: typeof(first(COLUMNS(*))), total: count(*), known: count(COLUMNS(*))}}
+                       FROM ({built}))
               ON COLUMNS(*) INTO NAME column_name VALUE figures)"""
     for name, (_, _, _, _, built) in STAGES.items()
 )
@@ -144,7 +147,7 @@ _FITTED_COLUMNS = {
 }
 TEXT_WIDTHS = union_all(
     f"""SELECT '{table}' AS table_name, '{name}' AS column_name,
-               CAST(coalesce(max(length({name})), 255) AS INTEGER) AS max_length FROM ({STAGES[table][3]})"""
+               CAST(coalesce(max(length({name})), 255) AS INTEGER) AS max_length FROM ({STAGES[table].typed})"""
     for table, columns in _FITTED_COLUMNS.items()
     for name in columns
 )
@@ -154,13 +157,14 @@ SELECT CASE WHEN NOT ({HAS_ALL_KEYS}) THEN 'null_key'
             WHEN {_unknown("product_code")} THEN 'no_product' WHEN {_unknown("date_uuid")} THEN 'no_date'
             WHEN {_unknown("store_code")} THEN 'no_store' WHEN {_unknown("user_uuid")} THEN 'no_user'
             WHEN {_unknown("card_number")} THEN 'no_card' ELSE 'published' END AS outcome,
-       count(*) AS order_count, CAST(sum(product_quantity) AS BIGINT) AS total_quantity, {TOTAL_SALES} AS total_sales
+       count(*) AS order_count, CAST(sum(product_quantity) AS BIGINT) AS total_quantity,
+       {tables.TOTAL_SALES} AS total_sales
 FROM ({TYPED_ORDERS}) LEFT JOIN dim_products USING (product_code) GROUP BY outcome""")
 
 _SALE_DAY = "CAST(complete_timestamp AS DATE)"
 SALE_DATE_CONFLICTS = over_star(
     union_all(
-        f"""SELECT '{rule}' AS rule_name, {SALE_YEAR} AS sale_year, count(*) AS checked_orders,
+        f"""SELECT '{rule}' AS rule_name, {tables.SALE_YEAR} AS sale_year, count(*) AS checked_orders,
                    count(*) FILTER ({comparison} {boundary}) AS conflicts
             FROM fact_orders JOIN dim_dates USING (date_uuid) JOIN {_ORDER_PARENTS[key]} USING ({key})
             WHERE {boundary} IS NOT NULL GROUP BY sale_year"""

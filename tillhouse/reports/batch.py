@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.loading.building import build_missing
 from tillhouse.operators.profiling import tally
-from tillhouse.plans.star import StoredStar
+from tillhouse.plans.star import Star, StoredStar
 from tillhouse.plans.tables import DATES, ORDERS, PRODUCTS, STORES
 from tillhouse.reports import sales, stores
 from tillhouse.session import side_by_side

@@ -74,7 +74,7 @@ def csv_records(objects: DataFrame, columns: Sequence[str]) -> DataFrame:
                 REASON: F.when(too_long, "too_many_cells"),
             }
         )
-        .selectExpr("uri", *(f"picked[{place}] AS {quoted(name)}" for place, name in enumerate(columns)), UNREAD, REASON)
+        .selectExpr("uri", *(f"picked[{at}] AS {quoted(name)}" for at, name in enumerate(columns)), UNREAD, REASON)
     )
 
 

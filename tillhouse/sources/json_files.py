@@ -36,12 +36,16 @@ def records_in(document: ColumnOrName, columns: Sequence[str]) -> Column:
     by_column = parse_json(document, "map<string, map<string, string>>")
     return F.when(
         F.rlike(document, F.lit(r"\A\s*\[")),
-        with_value(by_record, lambda records: F.when(F.forall(records, F.isnotnull), records)),
+        with_value(by_record, lambda records: F.when(_no_nulls(records), records)),
     ).otherwise(
-        with_value(by_column, lambda table: F.when(F.forall(F.map_values(table), F.isnotnull), _by_label(table, columns)))
+        with_value(by_column, lambda table: F.when(_no_nulls(F.map_values(table)), _by_label(table, columns)))
     )
 
 
+def _no_nulls(members: Column) -> Column:
+    return F.forall(members, F.isnotnull)
+
+
 def _by_label(table: Column, columns: Sequence[str]) -> Column:
     """Line the columns up by row label.
 

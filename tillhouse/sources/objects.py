@@ -31,7 +31,8 @@ def route(objects: DataFrame) -> DataFrame:
     extension = F.regexp_extract("object_key", rf"(?i)\.({'|'.join(FORMATS)})\z", 1)
     status = F.when(F.isnull("bucket"), "bad_scheme").when(F.isnull("file_format"), "bad_extension").otherwise("ok")
     return (
-        objects.withColumns({"bucket": F.when(known, F.concat(s3_bucket, https_bucket)), "object_key": F.when(known, key)})
+        objects.withColumn("bucket", F.when(known, F.concat(s3_bucket, https_bucket)))
+        .withColumn("object_key", F.when(known, key))
         .withColumn("file_format", F.nullif(F.lower(extension), F.lit("")))
         .withColumn("status", status)
     )

@@ -35,4 +35,5 @@ def read_pdf_pages(spark: SparkSession, folder: str, extractor: PageExtractor =
                 yield pd.DataFrame(pages_of(path, content), columns=["document", "page_no", "page_text", "error"])
 
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.[pP][dD][fF]", recursiveFileLookup=True)
-    return files.select("path", "content").mapInPandas(extract, "document string, page_no int, page_text string, error string")
+    schema = "document string, page_no int, page_text string, error string"
+    return files.select("path", "content").mapInPandas(extract, schema)

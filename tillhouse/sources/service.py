@@ -32,7 +32,8 @@ def crawl(spark: SparkSession, service: StoreService, crawl_id: int, concurrency
 
     def record(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            answers = [(crawl_id, number, *answer) for number in batch["id"].tolist() for answer in ask(service, number)]
+            numbers = batch["id"].tolist()
+            answers = [(crawl_id, number, *answer) for number in numbers for answer in ask(service, number)]
             yield pd.DataFrame(answers, columns=schema.names)
 
     return spark.range(service.store_count(), numPartitions=concurrency).mapInPandas(record, schema)
@@ -59,7 +60,8 @@ def settle_requests(answers: DataFrame) -> DataFrame:
         .when(status >= 400, "http_error")
         .when(F.isnull("store"), "bad_body")
     )
-    return attempts.withColumn("store", F.when(status < 400, parse_json("final.body", text_record(STORE_COLUMNS)))).select(
+    store = F.when(status < 400, parse_json("final.body", text_record(STORE_COLUMNS)))
+    return attempts.withColumn("store", store).select(
         *REQUEST,
         reason.alias("reason"),
         (waits + answered.cast("int")).alias("attempts"),

@@ -54,7 +54,8 @@ class HttpStoreService:
 
     def _get(self, url: str) -> Answer:
         try:
-            with request.urlopen(request.Request(url, headers=dict(self.headers)), timeout=self.timeout_seconds) as answer:
+            question = request.Request(url, headers=dict(self.headers))
+            with request.urlopen(question, timeout=self.timeout_seconds) as answer:
                 return answer.status, answer.read().decode(errors="replace")
         except HTTPError as refusal:
             return refusal.code, str(refusal.reason)

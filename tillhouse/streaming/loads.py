@@ -18,7 +18,9 @@ from tillhouse.streaming.runner import BatchOutput, Pace, first_arrivals, read_s
 DELIVERED_SALE_TIMES = "staged/delivered_sale_times"
 
 
-def stream_orders_load(spark: SparkSession, source_dir: str, target_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_orders_load(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Append arriving orders to the fact table, and those with a null or unknown key to its quarantine."""
     warehouse, name = Warehouse(spark, target_dir), star_name(ORDERS)
     build_missing(warehouse, source_dir, DIMENSIONS)
@@ -31,7 +33,9 @@ def stream_orders_load(spark: SparkSession, source_dir: str, target_dir: str | N
     return run_stream(warehouse, "orders_load", orders, write_batch, pace).read(name)
 
 
-def stream_clean_users(spark: SparkSession, source_dir: str, target_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_clean_users(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Append arriving users to the staged table, cleaned, and without exact repeats of any earlier row."""
     warehouse, name = Warehouse(spark, target_dir), staged_name(USERS)
 
@@ -42,7 +46,9 @@ def stream_clean_users(spark: SparkSession, source_dir: str, target_dir: str | N
     return run_stream(warehouse, "clean_users", users, write_batch, pace).read(name)
 
 
-def stream_bucket_dates(spark: SparkSession, source_dir: str, target_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_bucket_dates(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Append the cleaned sale times of each arriving JSON object, with its uri, to a staged table."""
     warehouse = Warehouse(spark, target_dir)
 
@@ -51,7 +57,8 @@ def stream_bucket_dates(spark: SparkSession, source_dir: str, target_dir: str |
         return BatchOutput(append=written)
 
     records = json_records(read_stream(spark, BUCKET_OBJECTS, source_dir, pace), DATES.source.columns)
-    return run_stream(warehouse, "bucket_dates", DATES.clean_each(records), write_batch, pace).read(DELIVERED_SALE_TIMES)
+    cleaned = DATES.clean_each(records)
+    return run_stream(warehouse, "bucket_dates", cleaned, write_batch, pace).read(DELIVERED_SALE_TIMES)
 
 
 def stream_product_upsert(

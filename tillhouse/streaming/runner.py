@@ -48,7 +48,8 @@ def read_stream(spark: SparkSession, extract: Extract, source_dir: str, pace: Pa
     """An extract's files as they arrive, with its declared schema. No file is skipped for its age."""
     options = {"maxBytesPerTrigger": pace.bytes_per_batch, "maxFileAge": "36500d"}
     # A plain path would have to be a folder. As a pattern it may be a single file as well.
-    return spark.readStream.schema(extract.schema).options(**options).parquet(f"{source_dir}/{{{extract.name}}}.parquet")
+    pattern = f"{source_dir}/{{{extract.name}}}.parquet"
+    return spark.readStream.schema(extract.schema).options(**options).parquet(pattern)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -67,7 +68,11 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 
 def run_stream(
-    warehouse: Warehouse, name: str, stream: DataFrame, write_batch: Callable[[DataFrame, Edition], BatchOutput], pace: Pace
+    warehouse: Warehouse,
+    name: str,
+    stream: DataFrame,
+    write_batch: Callable[[DataFrame, Edition], BatchOutput],
+    pace: Pace,
 ) -> Edition:
     """Publish what `write_batch` writes for each batch, given the warehouse as it then stands."""
     progress = f"_streams/{name}"

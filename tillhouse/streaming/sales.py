@@ -24,7 +24,9 @@ ARRIVED_TIMES = "arrived/sale_times"
 _SALE_TIME = ("date_uuid", "complete_timestamp")
 
 
-def stream_daily_sales(spark: SparkSession, source_dir: str, target_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_daily_sales(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the orders and revenue per day, for the web store and the physical stores, up to date."""
     warehouse = Warehouse(spark, target_dir)
     attributes = {STORES: [sales_channel()], PRODUCTS: ["product_price"], DATES: [sale_date()]}
@@ -38,7 +40,9 @@ def stream_daily_sales(spark: SparkSession, source_dir: str, target_dir: str | N
     return as_floats(run_stream(warehouse, "daily_sales", orders, write_batch, pace).read(DAILY_SALES), "total_sales")
 
 
-def stream_sales_speed(spark: SparkSession, source_dir: str, target_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_sales_speed(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each year's mean time between sales current, in whatever order sale times arrive and repeat."""
     warehouse = Warehouse(spark, target_dir)
 
@@ -54,7 +58,9 @@ def stream_sales_speed(spark: SparkSession, source_dir: str, target_dir: str | N
     return spans.withColumn("mean_gap_seconds", mean_gap_seconds())
 
 
-def stream_order_times(spark: SparkSession, source_dir: str, target_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_order_times(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Pair each order with every time of its sale, whichever of the two arrives first.
 
     A partner may come at any time, so nothing that has arrived can be forgotten. A stream-stream

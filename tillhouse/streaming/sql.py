@@ -5,7 +5,8 @@ from tillhouse.loading.sql import JSON_RECORDS
 from tillhouse.plans import sql as tables
 from tillhouse.plans.sql import SALE_YEAR, SALES_CHANNEL, TOTAL_SALES, over_star
 
-_SALE_TIMES = f"SELECT DISTINCT date_uuid, complete_timestamp FROM ({tables.TYPED_SALE_TIMES}) WHERE date_uuid IS NOT NULL"
+_SALE_TIMES = f"""
+SELECT DISTINCT date_uuid, complete_timestamp FROM ({tables.TYPED_SALE_TIMES}) WHERE date_uuid IS NOT NULL"""
 
 LOADED_ORDERS = over_star(tables.PUBLISHED_ORDERS)
 

@@ -18,9 +18,18 @@ from tillhouse.sources.extracts import CARD_DETAILS, DATE_EVENTS, LEGACY_USERS,
 from tillhouse.trials.repairs import DATE_COLUMNS
 from tillhouse.trials.values import raw_cells, tried
 
-_UUIDS = {ORDERS: ["date_uuid", "user_uuid"], DATE_EVENTS: ["date_uuid"], LEGACY_USERS: ["user_uuid"], PRODUCTS: ["uuid"]}
+_UUIDS = {
+    ORDERS: ["date_uuid", "user_uuid"],
+    DATE_EVENTS: ["date_uuid"],
+    LEGACY_USERS: ["user_uuid"],
+    PRODUCTS: ["uuid"],
+}
 _NAMES = {LEGACY_USERS: ["first_name", "last_name"], STORE_DETAILS: ["locality", "store_type", "continent"]}
-_NUMBERS = {PRODUCTS: ["product_price"], STORE_DETAILS: ["longitude", "latitude"], DATE_EVENTS: ["year", "month", "day"]}
+_NUMBERS = {
+    PRODUCTS: ["product_price"],
+    STORE_DETAILS: ["longitude", "latitude"],
+    DATE_EVENTS: ["year", "month", "day"],
+}
 
 
 def validate_text(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,5 +109,7 @@ def cast_boolean(spark: SparkSession, source_dir: str) -> DataFrame:
     return tried(raw_cells(spark, source_dir, {PRODUCTS: ["removed"]}), flag, "typed_value")
 
 
-def _validated(spark: SparkSession, source_dir: str, columns: Mapping[Extract, Sequence[str]], pattern: str) -> DataFrame:
+def _validated(
+    spark: SparkSession, source_dir: str, columns: Mapping[Extract, Sequence[str]], pattern: str
+) -> DataFrame:
     return tried(raw_cells(spark, source_dir, columns), partial(null_unless_matches, pattern=pattern), "valid_value")

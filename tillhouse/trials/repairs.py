@@ -86,7 +86,8 @@ def weight_to_kg(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def multipack_to_kg(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the weights that look like multipacks, as a pack and as loaded. The two differ for '12x100g'."""
-    return weight_to_kg(spark, source_dir).withColumn("pack_kg", measures.multipack_to_kg("weight")).dropna(subset="pack_kg")
+    weights = weight_to_kg(spark, source_dir)
+    return weights.withColumn("pack_kg", measures.multipack_to_kg("weight")).dropna(subset="pack_kg")
 
 
 def weight_class(spark: SparkSession, source_dir: str) -> DataFrame:

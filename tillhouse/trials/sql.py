@@ -23,7 +23,7 @@ def _per_clean_cell(columns: str, typed: str) -> str:
     return union_all(
         f"""SELECT '{table}.{name}' AS source_column, CAST(cell AS VARCHAR) AS clean_value, {typed} AS typed_value,
                    count(*) AS row_count
-            FROM (SELECT {name} AS cell FROM ({STAGES[table][2]})) GROUP BY cell"""
+            FROM (SELECT {name} AS cell FROM ({STAGES[table].cleaned})) GROUP BY cell"""
         for table, name in (column.split(".") for column in columns.split())
     )
 
@@ -39,11 +39,13 @@ _TEXTS = """legacy_users.first_name legacy_users.last_name
             store_details.locality store_details.store_type store_details.continent"""
 _NUMBERS = """products.product_price store_details.longitude store_details.latitude
               date_events.year date_events.month date_events.day"""
-_NAMES = "(SELECT * FROM (SELECT unnest([first_name, last_name]) AS raw_name FROM legacy_users) WHERE raw_name IS NOT NULL)"
+_NAMES = "(FROM (SELECT unnest([first_name, last_name]) AS raw_name FROM legacy_users) WHERE raw_name IS NOT NULL)"
 _ISO_DATE = r"([1-9]\d{3}|0[1-9]\d\d|00[1-9]\d|000[1-9])-\d\d?-\d\d?"
 
 PARSED_DATES = _per_raw_cell(_DATES, f"{cell.mixed_date('raw_value')} AS parsed_date")
-PARSED_EXPIRIES = _per_value("card_details", "expiry_date", f"{cell.expiry_month('expiry_date')} AS datetime_expiry_date")
+PARSED_EXPIRIES = _per_value(
+    "card_details", "expiry_date", f"{cell.expiry_month('expiry_date')} AS datetime_expiry_date"
+)
 ASSEMBLED_TIMESTAMPS = f"""
 SELECT date_uuid, year, month, day, "timestamp", {cell.SALE_TIMESTAMP} AS complete_timestamp FROM date_events"""
 NORMALIZED_NAMES = _per_value(_NAMES, "raw_name", f"{cell.normalized_name('raw_name')} AS clean_name")
@@ -58,7 +60,9 @@ RECODED_VALUES = _per_raw_cell(
             ELSE raw_value END AS clean_value""",
 )
 UNMARKED_CARD_NUMBERS = _per_value("card_details", "card_number", "replace(card_number, '?', '') AS clean_value")
-RESPELT_STATES = _per_value("products", "removed", "replace(removed, 'Still_avaliable', 'Still_available') AS clean_value")
+RESPELT_STATES = _per_value(
+    "products", "removed", "replace(removed, 'Still_avaliable', 'Still_available') AS clean_value"
+)
 HEADCOUNTS = _per_value(f"({STORE_RECORDS})", "staff_numbers", f"{cell.digits('staff_numbers')} AS headcount")
 BARE_PRICES = _per_value("products", "product_price", f"{cell.without_currency('product_price')} AS clean_value")
 WEIGHTS_IN_KG = _per_value("products", "weight", f"{cell.kilograms('weight')} AS weight_in_kg")
@@ -88,7 +92,8 @@ FROM ({STORE_RECORDS}) WHERE store_number = 0"""
 FETCHED_STORES_WITHOUT_JUNK = f"""
 SELECT * FROM ({STORE_RECORDS}) WHERE store_number = 0 OR NOT {cell.fits("lat", "[A-Za-z0-9]+")}"""
 FETCHED_STORES_WITH_A_LOCALITY = f"""
-SELECT * FROM ({STORE_RECORDS}) WHERE store_number = 0 OR locality <> 'NULL' AND {cell.fits("locality", cell.PLACE_NAME)}"""
+SELECT * FROM ({STORE_RECORDS})
+WHERE store_number = 0 OR locality <> 'NULL' AND {cell.fits("locality", cell.PLACE_NAME)}"""
 
 VALID_TEXTS = _validated(_TEXTS, cell.TEXT)
 VALID_NUMBERS = _validated(_NUMBERS, cell.NUMBER)
@@ -150,7 +155,7 @@ TYPED_MEASURES = union_all(
     for columns, number in {
         "dim_store_details.longitude dim_store_details.latitude": cell.valid("cell", cell.NUMBER),
         "dim_products.weight_in_kg": "cell",
-        "dim_products.product_price": f"TRY_CAST({cell.valid(cell.without_currency('cell'), cell.NUMBER)} AS DECIMAL(12, 2))",
+        "dim_products.product_price": cell.price("cell"),
     }.items()
 )
 TYPED_STATES = f"""
