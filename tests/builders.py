@@ -16,13 +16,13 @@ from pyspark.sql.types import StructType
 
 from tillhouse.sources import extracts
 
-_SCHEMAS = {
+SCHEMAS = {
     extract.name: to_arrow_schema(extract.schema)
     for extract in vars(extracts).values()
     if isinstance(extract, extracts.Extract)
 }
-_SCHEMAS["orders_table"] = pa.unify_schemas(
-    [_SCHEMAS["orders_table"], pa.schema(dict.fromkeys(["first_name", "last_name", "col_1"], pa.string()))]
+SCHEMAS["orders_table"] = pa.unify_schemas(
+    [SCHEMAS["orders_table"], pa.schema(dict.fromkeys(["first_name", "last_name", "col_1"], pa.string()))]
 )
 
 
@@ -119,7 +119,7 @@ def answer(crawl: int, number: int, attempt: int = 1, status: int | None = 200,
 
 def deliver(folder: Path | str, extract_name: str, rows: Sequence[dict]) -> None:
     """Add one file to an extract. Cells that the extract does not know become extra text columns."""
-    schema = _SCHEMAS[extract_name]
+    schema = SCHEMAS[extract_name]
     for name in dict.fromkeys(name for row in rows for name in row if name not in schema.names):
         schema = schema.append(pa.field(name, pa.string()))
     files = Path(folder) / f"{extract_name}.parquet"
@@ -131,7 +131,7 @@ def deliver(folder: Path | str, extract_name: str, rows: Sequence[dict]) -> None
 
 def write_extracts(folder: Path, **rows: Sequence[dict]) -> str:
     """A source folder with all extracts. Those without given rows are empty."""
-    for name in _SCHEMAS:
+    for name in SCHEMAS:
         deliver(folder, name, rows.pop(name, []))
     assert not rows, f"unknown extracts: {list(rows)}"
     return str(folder)

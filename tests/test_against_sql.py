@@ -1,8 +1,10 @@
 """Every job that SQL can state gives the same columns, types and rows as DuckDB does for that SQL."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import write_extracts
+from tests import awkward
+from tests.builders import SCHEMAS, deliver, write_extracts
 from tests.comparing import assert_matches_sql
 from tillhouse.analytics import breakdowns, customers, gaps
 from tillhouse.analytics import sales as sales_analytics
@@ -178,9 +180,15 @@ ORDERED = {
 }
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def source_dir(request) -> str:
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module")
+def source_dir(sample_dir, tmp_path_factory) -> str:
+    """The sample data with the awkward rows as a second file of each extract."""
+    folder = write_extracts(tmp_path_factory.mktemp("mixed"), **awkward.EXTRACTS)
+    taken = {store["store_number"] for store in awkward.EXTRACTS["store_details"]}
+    for name in awkward.EXTRACTS:
+        rows = pq.read_table(f"{sample_dir}/{name}.parquet", columns=SCHEMAS[name].names).to_pylist()
+        deliver(folder, name, [row for row in rows if name != "store_details" or row["store_number"] not in taken])
+    return folder
 
 
 @pytest.mark.parametrize("job", SQL_OF)

@@ -37,7 +37,8 @@ def assert_equal_tables(actual, expected) -> None:
 
 def test_hot_values_and_hot_nulls_are_found(numbers):
     rows = numbers.selectExpr("if(id % 3 = 0, -1, id) AS a", "if(id % 3 = 1, NULL, id) AS b", "id % 50 AS c")
-    assert hot_keys(rows, ["a", "b", "c"]) == {"a": [-1], "b": [None], "c": []}
+    a_third = pytest.approx(1 / 3, abs=0.1)
+    assert hot_keys(rows, ["a", "b", "c"]) == {"a": {-1: a_third}, "b": {None: a_third}, "c": {}}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

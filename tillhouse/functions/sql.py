@@ -32,6 +32,11 @@ def valid(value: str, pattern: str) -> str:
     return f"CASE WHEN regexp_full_match({value}, '{pattern}') THEN {value} END"
 
 
+def lower(value: str) -> str:
+    """By Unicode's full rules a dotted capital I keeps its dot, which DuckDB drops."""
+    return f"lower(replace({value}, 'İ', 'i' || chr(775)))"
+
+
 def uuid(value: str) -> str:
     return valid(f"lower(trim({value}, ' '))", UUID)
 

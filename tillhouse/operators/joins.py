@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import fingerprint
-from tillhouse.operators.skew import hot_keys, is_among, is_small, shuffle_width, source_slice
+from tillhouse.operators.skew import Shares, hot_keys, is_among, is_small, shuffle_width, source_slice
 
-# Salts are hashed to partitions like any key, so it takes several per partition to reach them evenly.
-SALTS_PER_PARTITION = 8
+# Salts are hashed to partitions like any key, so it takes many per partition to reach them evenly.
+SALTS_PER_PARTITION = 32
 
 _SALT = "_salt"
 
@@ -24,7 +26,7 @@ def star_join(
 
     `how` is inner, left, left_semi or left_anti. No broadcast is forced. Dimensions that Spark
     estimates to be small come first, and Spark broadcasts them. The others are shuffled, and keys
-    that are hot in `fact` are then spread over all partitions. A `stand_in` with about the same
+    that are hot in `fact` are then split, each by its share. A `stand_in` with about the same
     keys is sampled for them instead, if one is given.
     """
     large = [key for key, dimension in dimensions.items() if not is_small(dimension)]
@@ -36,7 +38,7 @@ def star_join(
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Like `star_join`, with one table. Hot rows are scattered by all their cells, so select what is needed first."""
-    hot = [] if is_small(table) else hot_keys(rows, [key])[key]
+    hot = {} if is_small(table) else hot_keys(rows, [key])[key]
     return _join(rows, table, key, how, hot, scatter_by=rows.columns)
 
 
@@ -52,21 +54,31 @@ def pair_up(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 def _join(
-    rows: DataFrame, table: DataFrame, key: str, how: str, hot: Sequence | None, scatter_by: Sequence[str]
+    rows: DataFrame, table: DataFrame, key: str, how: str, hot: Shares | None, scatter_by: Sequence[str]
 ) -> DataFrame:
-    """Copy the table's rows of hot keys to every salt, and give each hot row one of the salts."""
+    """For a hot key, copy its row of `table` to each of its salts, and give each of its `rows` one of them."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies that are made of hot rows")
     if not hot:
         return rows.join(table, key, how)
-    salts, is_hot = SALTS_PER_PARTITION * shuffle_width(rows), is_among(key, hot)
-    salt = F.pmod(source_slice() + F.pmod(fingerprint(scatter_by), salts), salts).cast("int")
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    rows = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
-    table = table.withColumn(_SALT, F.explode(every_salt))
+    one_salt = F.pmod(source_slice() + F.pmod(fingerprint(scatter_by), _SALT), _SALT)
+    every_salt = F.explode(F.sequence(F.lit(0), F.col(_SALT) - 1))
+    all_salts = SALTS_PER_PARTITION * shuffle_width(rows)
+    salts = {value: math.ceil(share * all_salts) for value, share in hot.items()}
+    rows = _with_salt_count(rows, key, salts).withColumn(_SALT, one_salt)
+    table = _with_salt_count(table, key, salts).withColumn(_SALT, every_salt)
     return rows.join(table, [key, _SALT], how).drop(_SALT)
 
 
+def _with_salt_count(rows: DataFrame, key: str, salts: Mapping[object, int]) -> DataFrame:
+    """Add the number of salts that each row's key has, which is one unless the key is hot."""
+    counts = pa.table({"_hot": list(salts), _SALT: list(salts.values())})
+    counts = rows.sparkSession.createDataFrame(counts, f"_hot {dict(rows.dtypes)[key]}, {_SALT} bigint")
+    # There are fewer hot keys than partitions.
+    with_counts = rows.join(F.broadcast(counts), F.equal_null(key, "_hot"), "left")
+    return with_counts.drop("_hot").fillna({_SALT: 1})
+
+
 def stack(fragments: Iterable[DataFrame]) -> DataFrame:
     """Put tables under each other by column name. Repeated rows stay, and absent columns are null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), fragments)

@@ -91,7 +91,7 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     return (
         rows.where(F.isnotnull(key))
         .groupBy(F.col(key).alias("key_value"))
-        .agg(F.count("*").alias("row_count"), F.count_distinct(fingerprint(rows.columns)).alias("distinct_rows"))
+        .agg(F.count("*").alias("row_count"), F.count_distinct(row_of(rows.columns)).alias("distinct_rows"))
         .where("row_count > 1")
     )
 

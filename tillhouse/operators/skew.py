@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 SAMPLE_FRACTION = 0.01
 # Fewer sightings than this in the sample say nothing about a key.
 MIN_SIGHTINGS = 10
-# A key with a smaller share than this is left to Spark's adaptive execution. It also bounds a list of hot keys.
-MIN_SHARE = 0.001
+
+# The hot values of a column, each with its share of the rows.
+Shares = dict[object, float]
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -33,34 +34,34 @@ def source_slice() -> Column:
     return F.spark_partition_id()
 
 
-def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:
+def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, Shares]:
     """For each column, the values (null included) that alone exceed one shuffle partition's fair share.
 
-    One pass over a sample serves all columns, and small tables are not read at all. The answer
-    only decides how work is divided: a result never depends on it.
+    So a column has fewer hot values than there are partitions, however large the table. One pass
+    over a sample serves all columns, and small tables are not read at all. The answer only decides
+    how work is divided: a result never depends on it.
     """
-    found: dict[str, list] = {name: [] for name in columns}
+    found: dict[str, Shares] = {name: {} for name in columns}
     if not columns or is_small(rows.select(*columns)):
         return found
 
-    # Grouping set i counts the values of column i; the empty set counts the whole sample.
+    # A grouping set per column counts its values. The empty set counts the whole sample, and so has the most.
     counts = (
         rows.select(*columns)
         .sample(SAMPLE_FRACTION, seed=0)
         .groupingSets([*([name] for name in columns), []], *columns)
         .agg(F.count("*").alias("_sightings"), F.array(*map(F.grouping, columns)).alias("_pooled"))
     )
-    share = max(1 / shuffle_width(rows), MIN_SHARE)
-    most_hot = len(columns) * int(1 / share) + 1
-    leaders = counts.where(F.col("_sightings") >= MIN_SIGHTINGS).orderBy(F.desc("_sightings")).take(most_hot)
-    for leader in leaders:
-        if 0 in leader["_pooled"] and leader["_sightings"] > share * leaders[0]["_sightings"]:
-            name = columns[leader["_pooled"].index(0)]
-            found[name].append(leader[name])
+    shares = counts.withColumn("_share", F.col("_sightings") / counts.select(F.max("_sightings")).scalar())
+    is_hot = (F.col("_share") > 1 / shuffle_width(rows)) & (F.col("_sightings") >= MIN_SIGHTINGS)
+    for hot in shares.where(is_hot).collect():
+        for name, pooled in zip(columns, hot["_pooled"]):
+            if not pooled:
+                found[name][hot[name]] = hot["_share"]
     return found
 
 
-def is_among(key: str, values: Sequence) -> Column:
+def is_among(key: str, values: Collection) -> Column:
     """Whether the key is one of `values`, where None stands for a null key. Never null itself."""
     known = [value for value in values if value is not None]
     listed = F.isnotnull(key) & F.col(key).isin(known) if known else F.lit(False)

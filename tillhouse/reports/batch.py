@@ -36,13 +36,13 @@ def report_table(report_name: str) -> str:
 def run_all_reports(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Run every report on one state of the stored star, and replace the stored reports together.
 
-    `source_dir` is a warehouse, or a folder of extracts from which the target's missing tables are
-    built first. Returns each report's name, number and row count.
+    `source_dir` is a warehouse, or a folder of extracts from which the typed tables are first built
+    in scratch space. Returns each report's name, number and row count.
     """
     warehouse = Warehouse(spark, target_dir)
     edition = Warehouse(spark, source_dir).current()
     if not edition.tables:
-        edition = build_missing(warehouse, source_dir, [ORDERS, STORES, PRODUCTS, DATES])
+        edition = build_missing(Warehouse(spark), source_dir, [ORDERS, STORES, PRODUCTS, DATES])
     star = StoredStar(edition)
     star.keep(sales.monthly_totals, sales.store_type_totals)
 

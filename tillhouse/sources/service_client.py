@@ -7,7 +7,7 @@ import time
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from http.client import HTTPException
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 from urllib import request
 from urllib.error import HTTPError
 
@@ -19,6 +19,7 @@ BACKOFF_BASE = 2
 Answer = tuple[int | None, str | None]
 
 
+@runtime_checkable
 class StoreService(Protocol):
     """A source of store records, numbered from 0. It must be picklable."""
 

@@ -50,7 +50,7 @@ ASSEMBLED_TIMESTAMPS = f"""
 SELECT date_uuid, year, month, day, "timestamp", {cell.SALE_TIMESTAMP} AS complete_timestamp FROM date_events"""
 NORMALIZED_NAMES = _per_value(_NAMES, "raw_name", f"{cell.normalized_name('raw_name')} AS clean_name")
 FOLDED_CHARACTERS = _per_value(
-    f"(SELECT unnest(regexp_extract_all(lower(raw_name), '[^[:ascii:]]')) AS character FROM {_NAMES})",
+    f"(SELECT unnest(regexp_extract_all({cell.lower('raw_name')}, '[^[:ascii:]]')) AS character FROM {_NAMES})",
     "character",
     f"{cell.folded('character')} AS folded",
 )
@@ -105,15 +105,14 @@ VALID_PRODUCT_CODES = _validated("products.product_code orders_table.product_cod
 VALID_UUIDS = _validated(_UUIDS, f"(?i) *{cell.UUID} *")
 VALID_ISO_DATES = _validated(_DATES, _ISO_DATE)
 
-AS_UUIDS = _per_raw_cell(_UUIDS, "lower(trim(raw_value, ' ')) AS typed_value")
+AS_UUIDS = _per_raw_cell(_UUIDS, f"trim({cell.lower('raw_value')}, ' ') AS typed_value")
 AS_BOUNDED_TEXT = _per_raw_cell(_TEXTS, "left(raw_value, 255) AS typed_value")
 AS_SMALLINTS = _per_raw_cell("orders_table.product_quantity", "TRY_CAST(raw_value AS SMALLINT) AS typed_value")
 AS_DATES = f"""
 SELECT source_column, raw_value, TRY_CAST(raw_value AS DATE) AS typed_value, row_count
 FROM ({VALID_ISO_DATES}) WHERE valid_value IS NOT NULL"""
-AS_DOUBLES = _per_raw_cell(
-    _NUMBERS, "if(isfinite(TRY_CAST(raw_value AS DOUBLE)), TRY_CAST(raw_value AS DOUBLE), NULL) AS typed_value"
-)
+_DOUBLE = "if(contains(raw_value, '_'), NULL, TRY_CAST(raw_value AS DOUBLE))"
+AS_DOUBLES = _per_raw_cell(_NUMBERS, f"if(isfinite({_DOUBLE}), {_DOUBLE}, NULL) AS typed_value")
 AS_FLAGS = _per_raw_cell(
     "products.removed", "CASE raw_value WHEN 'Removed' THEN true WHEN 'Still_available' THEN false END AS typed_value"
 )
