@@ -4,8 +4,11 @@ import re
 
 import pytest
 
-from tillhouse.analytics import customers, gaps
+from tests.comparing import assert_matches_sql
+from tillhouse.analytics import breakdowns, customers, gaps
 from tillhouse.analytics import sales as analytics
+from tillhouse.analytics.sql import PRICED_ORDERS
+from tillhouse.changes.upserts import upsert_products
 from tillhouse.loading.building import build_missing
 from tillhouse.plans.tables import CARDS, DATES, ORDERS, PRODUCTS, STORES, TABLES
 from tillhouse.quality import integrity
@@ -14,6 +17,7 @@ from tillhouse.sources.csv_files import csv_records
 from tillhouse.sources.extracts import BUCKET_OBJECTS
 from tillhouse.sources.json_files import json_records
 from tillhouse.sources.objects import refused
+from tillhouse.storage.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -59,6 +63,21 @@ def test_a_report_on_the_stored_star_reads_only_what_it_needs(spark, awkward_dir
     ]
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_large_dimension_is_stored_in_buckets_and_not_shuffled_again(spark, sample_dir, tmp_path, plan_of):
+    warehouse = Warehouse(spark, str(tmp_path / "the shop's warehouse"))
+    build_missing(warehouse, sample_dir, [ORDERS, DATES, PRODUCTS])
+    joined = breakdowns.priced_orders(spark, warehouse.root.location)
+    assert_matches_sql(joined, PRICED_ORDERS, sample_dir)
+
+    upsert_products(spark, sample_dir, warehouse.root.location)
+    plan = plan_of(breakdowns.priced_orders(spark, warehouse.root.location))
+    assert plan.count("Bucketed: true") == 2 and plan.count("hashpartitioning") == 2
+    for part in ("accepted", "rejected", "nulled"):
+        assert len(list(tmp_path.glob(f"*/star/{DATES.name}/*/*={part}/*.parquet"))) <= 8
+    assert spark.catalog.listTables() == []
+
+
 def test_all_ten_keys_are_checked_with_one_scan_per_table(spark, sample_dir, plan_of):
     plan = plan_of(integrity.integrity_report(spark, sample_dir))
     assert len(columns_read(plan)) == len(TABLES) and "Join" not in plan

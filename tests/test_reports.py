@@ -4,6 +4,8 @@ import pytest
 
 from tests.builders import one_of_each, order, product, sale, store, write_extracts
 from tests.comparing import assert_same_rows
+from tillhouse.loading.building import build_missing
+from tillhouse.plans.tables import TABLES
 from tillhouse.reports import sales
 from tillhouse.reports.batch import REPORTS, report_table, run_all_reports
 from tillhouse.storage.warehouse import Warehouse
@@ -56,11 +58,12 @@ IN_ANY_ORDER = {
 
 @pytest.fixture(scope="module")
 def reported(spark, tmp_path_factory) -> Warehouse:
-    """A warehouse whose reports were run from the extracts, and then again from its own tables."""
-    target_dir = str(tmp_path_factory.mktemp("reported"))
-    run_all_reports(spark, write_extracts(tmp_path_factory.mktemp("source"), **EXTRACTS), target_dir)
-    run_all_reports(spark, target_dir, target_dir)
-    return Warehouse(spark, target_dir)
+    """A warehouse with the typed tables, whose reports have been run twice."""
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("reported")))
+    build_missing(warehouse, write_extracts(tmp_path_factory.mktemp("source"), **EXTRACTS), TABLES)
+    for _ in range(2):
+        run_all_reports(spark, warehouse.root.location, warehouse.root.location)
+    return warehouse
 
 
 @pytest.mark.parametrize("report", REPORTS)

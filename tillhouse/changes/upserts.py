@@ -78,5 +78,5 @@ def write_product_merge(edition: Edition, updates: DataFrame) -> tuple[Written,
 def _write_merged(edition: Edition, table: Table, incoming: Written, version: tuple[str, ...]) -> Written:
     warehouse, name = edition.warehouse, star_name(table)
     merged = upsert(edition.read(name), warehouse.load(incoming[incoming_name(table)]), table.key, version)
-    files = warehouse.write(name, merged)[name]
+    files = warehouse.write(name, merged, bucket_key=edition.tables[name].bucket_key)[name]
     return {name: files.without(ACTION), merge_log_name(table): files}

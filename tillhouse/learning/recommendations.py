@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.learning import DEFAULT_CUTOFF
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.sequences import Ordering
 from tillhouse.operators.skew import shuffle_width
 from tillhouse.plans.star import StarSource, open_star, sale_date
@@ -28,7 +28,7 @@ PRIOR_PURCHASES = 5.0
 _OVERALL = "*"
 # Equally popular products are ordered by hash, in this many blocks, so that no tie is sorted in one task.
 _TIE_BLOCKS = 256
-# One task asks a list for at most this many places at a time on behalf of one customer.
+# The most places of a list that one task reads for one customer.
 _PLACES_PER_STRETCH = 10_000
 
 
@@ -48,34 +48,39 @@ def recommend(purchases: DataFrame, k: int) -> DataFrame:
     """For rows of (user_uuid, product_code, category), give (user_uuid, list_rank, product_code, score)."""
     owned = materialize(purchases.select("user_uuid", "product_code", "category").distinct(), "owned")
     listed = owned.withColumn("list", F.explode(F.array("category", F.lit(_OVERALL))))
-    candidates = lookup(_places_to_read(listed, k), materialize(_bestsellers(listed), "bestsellers"), "place")
+    candidates = lookup(_places_to_read(listed, k), _bestsellers(listed), "place")
 
     # The overall list stands for the categories in which the customer has bought nothing yet.
-    taste = F.when(F.col("list") != _OVERALL, F.col("owned") * F.col("share_of_list")).otherwise(0)
+    score = F.col("taste") * F.col("share_of_list") + PRIOR_PURCHASES * F.col("share_of_all")
     best_first = Window.partitionBy("user_uuid").orderBy(F.desc("score"), "product_code")
     return (
-        candidates.groupBy("user_uuid", "product_code")
-        .agg(F.max(taste + PRIOR_PURCHASES * F.col("share_of_all")).alias("score"))
-        .join(owned, ["user_uuid", "product_code"], "left_anti")
+        stack([candidates.withColumn("score", score), owned.withColumn("is_owned", F.lit(True))])
+        .groupBy("user_uuid", "product_code")
+        .agg(F.max("score").alias("score"), F.max("is_owned").alias("is_owned"))
+        .where("is_owned IS NULL")
         .select("user_uuid", F.row_number().over(best_first).alias("list_rank"), "product_code", "score")
         .where(F.col("list_rank") <= k)
     )
 
 
+def _place() -> Column:
+    return F.concat_ws("#", "list", "rank").alias("place")
+
+
 def _bestsellers(listed: DataFrame) -> DataFrame:
     """The product at each place of each list, with its share of that list's and of all purchases."""
+    buyers = materialize(listed.groupBy("list", "product_code").agg(F.count("*").alias("buyers")), "bestsellers")
+    totals = materialize(buyers.groupBy("list").agg(F.sum("buyers").alias("total")), "bestsellers")
     block = F.struct(-F.col("buyers"), F.pmod(F.hash("product_code"), _TIE_BLOCKS))
-    buyers = listed.groupBy("list", "product_code").agg(F.count("*").alias("buyers"))
-    totals = buyers.groupBy("list").agg(F.sum("buyers").alias("total"))
-    overall = totals.select(F.max("total")).scalar()
     by_popularity = Ordering(["list"], "order", block)
     ranked = by_popularity.numbered(buyers.withColumn("order", F.struct(block, "product_code")), "rank")
-    return lookup(ranked, materialize(totals, "bestsellers"), "list").select(
-        F.concat_ws("#", "list", "rank").alias("place"),
+    places = lookup(ranked, totals, "list").select(
+        _place(),
         "product_code",
         F.expr("buyers / total AS share_of_list"),
-        (F.col("buyers") / overall).alias("share_of_all"),
+        (F.col("buyers") / totals.select(F.max("total")).scalar()).alias("share_of_all"),
     )
+    return materialize(places, "bestsellers")
 
 
 def _places_to_read(listed: DataFrame, k: int) -> DataFrame:
@@ -87,6 +92,5 @@ def _places_to_read(listed: DataFrame, k: int) -> DataFrame:
         .repartition(shuffle_width(listed), "user_uuid", "first")
     )
     last = F.least(F.col("owned") + k, F.col("first") + _PLACES_PER_STRETCH - 1)
-    return stretches.withColumn("rank", F.explode(F.sequence("first", last))).select(
-        "user_uuid", "list", "owned", F.concat_ws("#", "list", "rank").alias("place")
-    )
+    taste = F.when(F.col("list") == _OVERALL, 0).otherwise(F.col("owned")).alias("taste")
+    return stretches.withColumn("rank", F.explode(F.sequence("first", last))).select("user_uuid", taste, _place())

@@ -1,4 +1,7 @@
-"""Building single tables of the star: clean, type and key one source, and replace its table."""
+"""Building single tables of the star: clean, type and key one source, and replace its table.
+
+Every raw row that is not in the table goes to its quarantine, and nulled values are listed.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.loading.outputs import write_outcome
+from tillhouse.loading.outputs import write_star_table
 from tillhouse.plans.star import star_name
 from tillhouse.plans.tables import CARDS, DATES, ORDERS, PRODUCTS, STORES, USERS, Table
 from tillhouse.session import side_by_side
@@ -43,25 +46,20 @@ def build_fact_orders(spark: SparkSession, source_dir: str, target_dir: str | No
     return _build_from_extract(spark, ORDERS, source_dir, target_dir)
 
 
-def write_built(warehouse: Warehouse, table: Table, raw: DataFrame) -> Written:
-    """Write the typed, keyed table, with every other raw row in its quarantine."""
-    return write_outcome(warehouse, star_name(table), table.assess(raw), table.source.name, table.key)
-
-
 def build_missing(warehouse: Warehouse, source_dir: str, tables: Sequence[Table]) -> Edition:
     """Build those of `tables` that the warehouse does not hold yet, and return its state afterwards."""
-
-    def build(table: Table) -> Written:
-        return write_built(warehouse, table, table.source.read(warehouse.spark, source_dir))
-
     edition = warehouse.current()
     missing = [table for table in tables if star_name(table) not in edition]
     if not missing:
         return edition
-    return warehouse.publish(combined(side_by_side(warehouse.spark, build, missing)), based_on=edition)
+    writes = side_by_side(warehouse.spark, lambda table: _write_from_extract(warehouse, table, source_dir), missing)
+    return warehouse.publish(combined(writes), based_on=edition)
 
 
 def _build_from_extract(spark: SparkSession, table: Table, source_dir: str, target_dir: str | None) -> DataFrame:
     warehouse = Warehouse(spark, target_dir)
-    written = write_built(warehouse, table, table.source.read(spark, source_dir))
-    return warehouse.publish(written).read(star_name(table))
+    return warehouse.publish(_write_from_extract(warehouse, table, source_dir)).read(star_name(table))
+
+
+def _write_from_extract(warehouse: Warehouse, table: Table, source_dir: str) -> Written:
+    return write_star_table(warehouse, table, table.assess(table.source.read(warehouse.spark, source_dir)))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.loading.outputs import write_outcome
+from tillhouse.loading.outputs import write_star_table
 from tillhouse.loading.scans import PAGE_ID, RAW_STORES, paged_table_scan, write_requests
 from tillhouse.operators.joins import stack
 from tillhouse.operators.merging import latest_per_key
@@ -57,4 +57,4 @@ def load_cards_from_documents(spark: SparkSession, source_dir: str, target_dir:
 
 
 def _write(warehouse: Warehouse, table: Table, raw: DataFrame, delivery: Extract, origin: Sequence[str]) -> Written:
-    return write_outcome(warehouse, star_name(table), table.assess(raw, origin), delivery.name, table.key, origin)
+    return write_star_table(warehouse, table, table.assess(raw, origin), delivery, origin)

@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.screening import BOOKKEEPING, NULLED, REASON, data_columns, quarantine_columns
+from tillhouse.operators.skew import is_small
+from tillhouse.plans.star import star_name
+from tillhouse.plans.tables import Table
+from tillhouse.sources.extracts import Extract
 from tillhouse.storage.warehouse import PART, Warehouse, Written
 
 
@@ -21,8 +25,26 @@ def nulled_values_of(name: str) -> str:
     return f"nulled_values/{name}"
 
 
+def write_star_table(
+    warehouse: Warehouse, table: Table, rows: DataFrame, source: Extract | None = None, origin: Sequence[str] = ()
+) -> Written:
+    """`write_outcome` for the assessed rows of a star table, from its own extract or another `source`.
+
+    Settling its key has just partitioned a dimension by that key. One that is too large to
+    broadcast keeps those partitions as buckets, so that no later join shuffles it again.
+    """
+    bucketed = not table.foreign_keys and not is_small(rows.select(table.key))
+    return write_outcome(warehouse, star_name(table), rows, (source or table.source).name, table.key, origin, bucketed)
+
+
 def write_outcome(
-    warehouse: Warehouse, name: str, rows: DataFrame, source_name: str, key: str, origin: Sequence[str] = ()
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    source_name: str,
+    key: str,
+    origin: Sequence[str] = (),
+    bucketed: bool = False,
 ) -> Written:
     """Write the accepted rows, the quarantine and, for typed rows, the nulled values. Nothing is published.
 
@@ -40,11 +62,13 @@ def write_outcome(
         names["nulled"] = nulled_values_of(name)
         part = F.when(F.isnull("_cell"), part).otherwise("nulled")
 
-    values = {}
+    # Only accepted rows keep the key column, so that a task puts all its other rows into one bucket.
+    values = {key: F.when(F.col(PART) == "accepted", F.col(key))} if bucketed else {}
     for label, fields in notes.items():
         belongs = F.col(PART) == label
         for field, value in fields.items():
             # A source column that happens to have a note's name keeps its value in the accepted rows.
             values[field] = F.when(belongs, value).otherwise(F.col(field) if field in columns else None)
+    routed = rows.withColumn(PART, part).withColumns(values).drop(*BOOKKEEPING, "_cell")
     parts = {label: (table, list(notes.get(label, columns))) for label, table in names.items()}
-    return warehouse.write_parts(rows.withColumn(PART, part).withColumns(values).drop(*BOOKKEEPING, "_cell"), parts)
+    return warehouse.write_parts(routed, parts, key if bucketed else None)

@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import casts, patterns
-from tillhouse.functions.columns import ColumnOrName, built_once
+from tillhouse.functions.columns import ColumnOrName, built_once, row_of
 from tillhouse.functions.text import matches, strip_currency
 from tillhouse.operators.screening import NULLED, REASON
 
 DEFAULT_TEXT_WIDTH = 255
 
+_UNTYPED = "_untyped"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -62,17 +64,19 @@ def conform(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     The bookkeeping of tracked rows gains a list of the values that became null, for rows in good standing.
     """
     text_columns = {name.lower() for name, kind in rows.dtypes if kind == "string"}
-    columns = {name: rule.apply(name, name in text_columns) for name, rule in rules.items()}
-    if REASON in rows.columns:
-        columns[NULLED] = F.concat(*(_loss(name, rule, name in text_columns) for name, rule in rules.items()))
-    return rows.withColumns(columns)
+    typed = {name: rule.apply(name, name in text_columns) for name, rule in rules.items()}
+    if REASON not in rows.columns:
+        return rows.withColumns(typed)
+    losses = F.concat(*(_loss(name, rule) for name, rule in rules.items()))
+    return rows.withColumns({**typed, _UNTYPED: row_of(rules)}).withColumn(NULLED, losses).drop(_UNTYPED)
 
 
 @built_once
-def _loss(name: str, rule: Rule, is_text: bool) -> Column:
-    lost = F.isnull(rule.apply(name, is_text)) & F.isnotnull(name) & F.isnull(REASON)
-    entry = F.struct(F.lit(name).alias("column_name"), rule.prepare(name).cast("string").alias("invalid_value"))
-    return F.when(lost, F.array(entry)).otherwise(F.array())
+def _loss(name: str, rule: Rule) -> Column:
+    """A list that holds the cell's value if typing lost it, and is empty otherwise."""
+    before = f"{_UNTYPED}.{name}"
+    entry = F.struct(F.lit(name).alias("column_name"), rule.prepare(before).cast("string").alias("invalid_value"))
+    return F.when(F.isnull(name) & F.isnotnull(before) & F.isnull(REASON), F.array(entry)).otherwise(F.array())
 
 
 def nulled_values(rows: DataFrame) -> DataFrame:

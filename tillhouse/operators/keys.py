@@ -2,6 +2,7 @@
 
 A primary key is settled by one rule. Rows without the key go, identical rows count once, and a
 key whose rows still differ is withdrawn altogether, because nothing says which row is right.
+The rows of a key are compared by 64-bit fingerprint, which overlooks one conflict in 10^19.
 """
 
 from __future__ import annotations
@@ -31,14 +32,13 @@ MISSING_KEYS = "missing_keys"
 def unique_rows(rows: DataFrame, key: str) -> DataFrame:
     """The rows that remain when `key` is settled, for callers that need no quarantine.
 
-    This is one aggregation, so copies collapse before the shuffle. Rows of a key are compared by
-    fingerprint, which lets Spark leave out of the shuffle every column that the caller does not use.
+    This is one aggregation, so copies collapse before the shuffle, and Spark leaves out of the
+    shuffle every column that the caller does not use.
     """
-    content = fingerprint(name for name in rows.columns if name != key) if len(rows.columns) > 1 else F.lit(0)
     cells = [F.expr(f"first({quoted(name)}) AS {quoted(name)}") for name in rows.columns if name != key]
     return (
         rows.where(F.isnotnull(key))
-        .withColumn("_content", content)
+        .withColumn("_content", fingerprint(rows.columns))
         .groupBy(key)
         .agg(F.expr("min(_content) = max(_content) AS _agree"), *cells)
         .where("_agree")
@@ -61,7 +61,7 @@ def settle_primary_key(rows: DataFrame, key: str) -> DataFrame:
     if hot:
         rows = _cut_down_hot_keys(rows, key, hot)
 
-    content = row_of(data_columns(rows))
+    content = fingerprint(data_columns(rows))
     in_order = Window.partitionBy(key, "_slice").orderBy(RAW)
     whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rules = {
@@ -74,7 +74,7 @@ def settle_primary_key(rows: DataFrame, key: str) -> DataFrame:
 
 def _cut_down_hot_keys(rows: DataFrame, key: str, hot: Sequence) -> DataFrame:
     """Reject the hot keys whose rows differ, and leave the others one copy per source partition."""
-    content = row_of(data_columns(rows))
+    content = fingerprint(data_columns(rows))
     verdicts = (
         rows.where(F.isnull(REASON) & is_among(key, hot))
         .groupBy(key)

@@ -11,9 +11,10 @@ class Folder:
     """A folder behind Hadoop's file system interface. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.location = str(location).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._hadoop_path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
+        path = self._hadoop_path(str(location))
+        self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location: str = self._system.makeQualified(path).toString()
 
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"

@@ -16,6 +16,8 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.skew import shuffle_width
+from tillhouse.storage.buckets import read_buckets, write_buckets
 from tillhouse.storage.files import Folder
 from tillhouse.storage.scratch import scratch_folder
 
@@ -30,15 +32,17 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class TableFiles:
-    """The folders that hold a table's rows, relative to the warehouse, and its schema as JSON."""
+    """The folders that hold a table's rows, relative to the warehouse, its schema as JSON, and any bucketing."""
 
     folders: list[str]
     schema: dict
+    bucket_key: str | None = None
+    buckets: int = 0
 
     def without(self, *columns: str) -> TableFiles:
         """The same files, read without some of their columns."""
         kept = [column for column in self.schema["fields"] if column["name"] not in columns]
-        return TableFiles(self.folders, {**self.schema, "fields": kept})
+        return TableFiles(self.folders, {**self.schema, "fields": kept}, self.bucket_key, self.buckets)
 
 
 Written = dict[str, TableFiles]
@@ -88,26 +92,43 @@ class Warehouse:
 
     def load(self, files: TableFiles) -> DataFrame:
         """Read written files, published or not."""
-        return self.spark.read.schema(StructType.fromJson(files.schema)).parquet(*map(self.root.path, files.folders))
+        schema, paths = StructType.fromJson(files.schema), [self.root.path(folder) for folder in files.folders]
+        if files.bucket_key:
+            return read_buckets(self.spark, schema, *paths, files.bucket_key, files.buckets)
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Written:
-        """Write a table without publishing it."""
-        folder = self.root.new_folder(f"{name}/run")
-        rows.write.mode("append").partitionBy(*partition_by).parquet(self.root.path(folder))
-        return {name: TableFiles([folder], rows.schema.toNullable().jsonValue())}
+    def write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), bucket_key: str | None = None
+    ) -> Written:
+        """Write a table without publishing it.
 
-    def write_parts(self, rows: DataFrame, parts: Mapping[str, tuple[str, Sequence[str]]]) -> Written:
+        Name a `bucket_key` only for rows that were last shuffled by it. Each partition then becomes a bucket as it is.
+        """
+        folder = self.root.new_folder(f"{name}/run")
+        writer, buckets = rows.write.mode("append").partitionBy(*partition_by), 0
+        if bucket_key:
+            buckets = shuffle_width(rows)
+            write_buckets(self.spark, writer, self.root.path(folder), bucket_key, buckets)
+        else:
+            writer.parquet(self.root.path(folder))
+        return {name: TableFiles([folder], rows.schema.toNullable().jsonValue(), bucket_key, buckets)}
+
+    def write_parts(
+        self, rows: DataFrame, parts: Mapping[str, tuple[str, Sequence[str]]], bucket_key: str | None = None
+    ) -> Written:
         """Write several tables in one pass over `rows`, without publishing them.
 
         The column `PART` labels each row, and `parts` gives each label's table name and columns.
         """
         first_name, _ = next(iter(parts.values()))
-        folder = self.write(first_name, rows, [PART])[first_name].folders[0]
-        written, schema = {}, rows.schema.toNullable()
+        whole = self.write(first_name, rows, [PART], bucket_key)[first_name]
+        written, schema = {}, StructType.fromJson(whole.schema)
         for label, (name, columns) in parts.items():
-            part = f"{folder}/{PART}={label}"
-            self.root.make(part)
-            written[name] = TableFiles([part], StructType([schema[column] for column in columns]).jsonValue())
+            folder = f"{whole.folders[0]}/{PART}={label}"
+            self.root.make(folder)
+            part_schema = StructType([schema[column] for column in columns]).jsonValue()
+            bucketing = (bucket_key, whole.buckets) if bucket_key in columns else ()
+            written[name] = TableFiles([folder], part_schema, *bucketing)
         return written
 
     def publish(

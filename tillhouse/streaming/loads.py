@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.changes.upserts import write_product_merge
 from tillhouse.loading.building import build_missing
-from tillhouse.loading.outputs import write_outcome
+from tillhouse.loading.outputs import write_outcome, write_star_table
 from tillhouse.operators.keys import reject_orphans
 from tillhouse.plans.star import StoredStar, staged_name, star_name
 from tillhouse.plans.tables import DATES, DIMENSIONS, ORDERS, PRODUCTS, USERS
@@ -22,15 +22,15 @@ def stream_orders_load(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Append arriving orders to the fact table, and those with a null or unknown key to its quarantine."""
-    warehouse, name = Warehouse(spark, target_dir), star_name(ORDERS)
+    warehouse = Warehouse(spark, target_dir)
     build_missing(warehouse, source_dir, DIMENSIONS)
 
     def write_batch(orders: DataFrame, edition: Edition) -> BatchOutput:
         rows = reject_orphans(ORDERS.assess(orders), StoredStar(edition).dimensions_by_key())
-        return BatchOutput(append=write_outcome(warehouse, name, rows, ORDERS.source.name, ORDERS.key))
+        return BatchOutput(append=write_star_table(warehouse, ORDERS, rows))
 
     orders = read_stream(spark, ORDERS.source, source_dir, pace)
-    return run_stream(warehouse, "orders_load", orders, write_batch, pace).read(name)
+    return run_stream(warehouse, "orders_load", orders, write_batch, pace).read(star_name(ORDERS))
 
 
 def stream_clean_users(
