@@ -1,5 +1,7 @@
 """Every job that SQL can state gives the same columns, types and rows as DuckDB does for that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -191,9 +193,21 @@ def source_dir(sample_dir, tmp_path_factory) -> str:
     return folder
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, source_dir, request) -> dict:
+    """The outcome of each selected job. They run a few at a time, since one alone leaves most cores idle."""
+
+    def compare(job) -> None:
+        assert_matches_sql(job(spark, source_dir), SQL_OF[job], source_dir, ordered=job in ORDERED)
+
+    selected = [test.callspec.params["job"] for test in request.session.items if test.originalname == "test_job"]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {job: pool.submit(compare, job) for job in selected}
+
+
 @pytest.mark.parametrize("job", SQL_OF)
-def test_job(spark, source_dir, job):
-    assert_matches_sql(job(spark, source_dir), SQL_OF[job], source_dir, ordered=job in ORDERED)
+def test_job(comparisons, job):
+    comparisons[job].result()
 
 
 def test_quarantine(spark, source_dir):

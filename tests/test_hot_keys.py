@@ -41,6 +41,11 @@ def test_hot_values_and_hot_nulls_are_found(numbers):
     assert hot_keys(rows, ["a", "b", "c"]) == {"a": {-1: a_third}, "b": {None: a_third}, "c": {}}
 
 
+def test_the_same_rows_always_give_the_same_shares(numbers):
+    rows = numbers.selectExpr("id % 3 AS key")
+    assert hot_keys(rows, ["key"]) == hot_keys(rows, ["key"])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("hot", ["7", "-7", "NULL"], ids=["known", "orphan", "null"])
 def test_a_star_join_spreads_a_hot_key(spark, numbers, how, hot):

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from tillhouse.learning import DEFAULT_CUTOFF
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.sequences import Ordering
-from tillhouse.operators.skew import shuffle_width
 from tillhouse.plans.star import StarSource, open_star, sale_date
 from tillhouse.plans.tables import DATES, PRODUCTS, USERS
+from tillhouse.session import shuffle_width
 from tillhouse.storage.scratch import materialize
 
 # A customer's taste starts as everybody's, with the weight of this many purchases.

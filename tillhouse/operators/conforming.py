@@ -14,8 +14,6 @@ from tillhouse.functions.columns import ColumnOrName, built_once, row_of
 from tillhouse.functions.text import matches, strip_currency
 from tillhouse.operators.screening import NULLED, REASON
 
-DEFAULT_TEXT_WIDTH = 255
-
 _UNTYPED = "_untyped"
 
 
@@ -42,7 +40,7 @@ class Rule:
         return F.when(matches(text, self.pattern), self.convert(text))
 
 
-NAME = Rule("name", patterns.TEXT, partial(casts.to_text, width=DEFAULT_TEXT_WIDTH))
+NAME = Rule("name", patterns.TEXT, partial(casts.to_text, width=casts.DEFAULT_TEXT_WIDTH))
 LABEL = Rule("label", patterns.TEXT, fitted=True)
 STATE = Rule("state", patterns.TEXT)
 NUMBER_AS_TEXT = Rule("number_as_text", patterns.NUMBER, fitted=True)

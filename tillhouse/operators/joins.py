@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import fingerprint
-from tillhouse.operators.skew import Shares, hot_keys, is_among, is_small, shuffle_width, source_slice
+from tillhouse.operators.skew import Shares, hot_keys, is_among, is_small, source_slice
+from tillhouse.session import shuffle_width
 
 # Salts are hashed to partitions like any key, so it takes many per partition to reach them evenly.
 SALTS_PER_PARTITION = 32
@@ -24,10 +25,10 @@ def star_join(
 ) -> DataFrame:
     """Join `fact` to each dimension on the column that the dimension is listed under.
 
-    `how` is inner, left, left_semi or left_anti. No broadcast is forced. Dimensions that Spark
-    estimates to be small come first, and Spark broadcasts them. The others are shuffled, and keys
-    that are hot in `fact` are then split, each by its share. A `stand_in` with about the same
-    keys is sampled for them instead, if one is given.
+    `how` is inner, left, left_semi or left_anti. Dimensions that Spark estimates to be small come
+    first, and Spark broadcasts them of its own accord. The others are shuffled, and keys that are
+    hot in `fact` are then split, each by its share. They are looked for in a sample of `fact`, or
+    of a `stand_in` that has about the same keys and is cheaper to compute.
     """
     large = [key for key, dimension in dimensions.items() if not is_small(dimension)]
     hot = hot_keys(stand_in or fact, large)

@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.casts import DEFAULT_TEXT_WIDTH
 from tillhouse.functions.columns import quoted
-from tillhouse.operators.conforming import DEFAULT_TEXT_WIDTH
 from tillhouse.operators.joins import stack
 
 # A sketch of 2^14 registers estimates a distinct count with a standard error below 1%.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import row_of
 from tillhouse.operators.joins import lookup, pair_up
-from tillhouse.operators.skew import shuffle_width
+from tillhouse.session import shuffle_width
 from tillhouse.storage.scratch import materialize
 
 

@@ -7,22 +7,22 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_width
+
 SAMPLE_FRACTION = 0.01
 # Fewer sightings than this in the sample say nothing about a key.
 MIN_SIGHTINGS = 10
+# Size estimates come from compressed files, in which a repeated key takes about this many times less room.
+COPY_COMPRESSION = 10
 
 # The hot values of a column, each with its share of the rows.
 Shares = dict[object, float]
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate lets it hand all of `rows` to every task, so that no key can hurt."""
+def is_small(rows: DataFrame, margin: int = 1) -> bool:
+    """Whether Spark's size estimate, times `margin`, lets it hand all of `rows` to every task."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
-def shuffle_width(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * margin <= limit
 
 
 def source_slice() -> Column:
@@ -42,13 +42,13 @@ def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, Shares]:
     how work is divided: a result never depends on it.
     """
     found: dict[str, Shares] = {name: {} for name in columns}
-    if not columns or is_small(rows.select(*columns)):
+    if not columns or is_small(rows.select(*columns), COPY_COMPRESSION):
         return found
 
     # A grouping set per column counts its values. The empty set counts the whole sample, and so has the most.
     counts = (
         rows.select(*columns)
-        .sample(SAMPLE_FRACTION, seed=0)
+        .sample(fraction=SAMPLE_FRACTION, seed=0)
         .groupingSets([*([name] for name in columns), []], *columns)
         .agg(F.count("*").alias("_sightings"), F.array(*map(F.grouping, columns)).alias("_pooled"))
     )

@@ -16,7 +16,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.skew import shuffle_width
+from tillhouse.session import shuffle_width
 from tillhouse.storage.buckets import read_buckets, write_buckets
 from tillhouse.storage.files import Folder
 from tillhouse.storage.scratch import scratch_folder

@@ -11,8 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import casts, patterns
+from tillhouse.functions.casts import DEFAULT_TEXT_WIDTH
 from tillhouse.functions.text import null_unless_matches
-from tillhouse.operators.conforming import DEFAULT_TEXT_WIDTH
 from tillhouse.plans.cleaning import AVAILABLE, REMOVED
 from tillhouse.sources.extracts import CARD_DETAILS, DATE_EVENTS, LEGACY_USERS, ORDERS, PRODUCTS, STORE_DETAILS, Extract
 from tillhouse.trials.repairs import DATE_COLUMNS
