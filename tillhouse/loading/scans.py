@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,11 +122,11 @@ def write_requests(warehouse: Warehouse, source: str | StoreService) -> Written:
 
     A live crawl is first added to the warehouse's stored answers, so no later step repeats a request.
     """
-    if isinstance(source, StoreService):
+    if isinstance(source, str | PathLike):
+        answers = STORE_RESPONSES.read(warehouse.spark, source)
+    else:
         fresh = crawl(warehouse.spark, source, crawl_id=time.time_ns() // 1_000_000)
         answers = warehouse.publish(append=warehouse.write(STORE_ANSWERS, fresh)).read(STORE_ANSWERS)
-    else:
-        answers = STORE_RESPONSES.read(warehouse.spark, source)
     requests = settle_requests(answers).withColumn(PART, F.expr("if(reason IS NULL, 'fetched', 'failed')"))
     parts = {"fetched": (RAW_STORES, RECORD_COLUMNS), "failed": (DEAD_LETTERS, DEAD_LETTER_COLUMNS)}
     return warehouse.write_parts(requests, parts)

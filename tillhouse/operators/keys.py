@@ -47,6 +47,7 @@ def unique_rows(rows: DataFrame, key: str) -> DataFrame:
 
 
 def reject_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Reject tracked rows that lack any of the keys, as null_key."""
     return require(rows, null_key=all_present(keys))
 
 
@@ -96,15 +97,18 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def with_missing_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def with_missing_keys(
+    fact: DataFrame, dimensions: Mapping[str, DataFrame], stand_in: DataFrame | None = None
+) -> DataFrame:
     """Add `missing_keys`: the key columns whose value is not in its dimension, joined by commas.
 
-    It is empty text when all are found. Each dimension must be unique in its key.
+    It is empty text when all are found. Each dimension must be unique in its key. For `stand_in`,
+    see `star_join`.
     """
     markers = {key: rows.selectExpr(key, f"true AS _has_{key}") for key, rows in dimensions.items()}
     absent = ", ".join(f"if(_has_{key}, NULL, '{key}')" for key in dimensions)
     columns = [*map(quoted, fact.columns), f"concat_ws(',', {absent}) AS {MISSING_KEYS}"]
-    return star_join(fact, markers, "left").selectExpr(*columns)
+    return star_join(fact, markers, "left", stand_in).selectExpr(*columns)
 
 
 def reject_orphans(rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:

@@ -61,6 +61,7 @@ ORDER_LEFTOVERS = ("first_name", "last_name", "1", "col_1")
 
 
 def screen_users(rows: DataFrame) -> DataFrame:
+    """A user must be complete, with a plausible country and two readable dates. Names get one spelling."""
     rows = require(rows, **{INCOMPLETE: all_present(data_columns(rows), NULL_TOKEN)})
     repairs = {
         "country_code": recode("country_code", COUNTRY_CODE_FIXES),
@@ -76,6 +77,7 @@ def screen_users(rows: DataFrame) -> DataFrame:
 
 
 def screen_cards(rows: DataFrame) -> DataFrame:
+    """A card needs an MM/YY expiry, a number of digits once stray marks are gone, a date and a known provider."""
     repairs = {
         "card_number": remove_text("card_number", CARD_NUMBER_NOISE),
         "datetime_expiry_date": expiry_month("expiry_date"),
@@ -90,6 +92,7 @@ def screen_cards(rows: DataFrame) -> DataFrame:
 
 
 def screen_stores(rows: DataFrame) -> DataFrame:
+    """A store must not be junk, and needs a locality and an opening date. Its headcount becomes a number."""
     repairs = {"staff_numbers": digits_to_int("staff_numbers"), "continent": recode("continent", CONTINENT_FIXES)}
     rows = with_web_store_placeholders(rows).withColumns(repairs)
     rows = require(rows, lat=has_usable_lat(), locality=has_locality())
@@ -114,6 +117,7 @@ def _is_web_store() -> Column:
 
 
 def screen_products(rows: DataFrame) -> DataFrame:
+    """A product must be complete, readable weight included, with a known state, a plain category and a date."""
     repairs = {
         "weight_in_kg": weight_to_kg("weight"),
         "removed": replace_text("removed", AVAILABLE_MISSPELT, AVAILABLE),
@@ -129,6 +133,7 @@ def screen_products(rows: DataFrame) -> DataFrame:
 
 
 def screen_sale_times(rows: DataFrame) -> DataFrame:
+    """A sale time's parts must make a real moment. The parts themselves stay as they were written."""
     return require(
         rows.withColumn("complete_timestamp", assemble_timestamp("year", "month", "day", "timestamp")),
         year=matches("year", patterns.YEAR),

@@ -52,7 +52,7 @@ class Star(ABC):
 
     def orders_with(self, attributes: Attributes, how: str = "inner") -> DataFrame:
         """The orders that match each listed dimension, with the listed attributes added."""
-        orders, *_ = self.tables(ORDERS, *attributes)
+        orders = self.tables(ORDERS, *attributes)[0].selectExpr(*ORDERS.source.columns)
         return star_join(orders, self._selected(attributes), how, stand_in=self.order_keys())
 
     def enrich(self, rows: DataFrame, attributes: Attributes, how: str = "inner") -> DataFrame:
@@ -132,6 +132,7 @@ def total_units() -> Column:
 
 
 def as_floats(rows: DataFrame, *amounts: str) -> DataFrame:
+    """Turn exact amounts into floats for output."""
     return rows.withColumns({name: F.col(name).cast("double") for name in amounts})
 
 

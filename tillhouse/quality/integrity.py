@@ -51,7 +51,8 @@ def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_orders(spark: SparkSession, source: StarSource) -> DataFrame:
     """List the orders that would break a foreign key, naming every key that its dimension lacks."""
     star = open_star(spark, source)
-    return with_missing_keys(star[ORDERS], star.dimensions_by_key()).where(F.col(MISSING_KEYS) != "")
+    checked = with_missing_keys(star[ORDERS], star.dimensions_by_key(), star.order_keys())
+    return checked.where(F.col(MISSING_KEYS) != "")
 
 
 def unknown_keys(spark: SparkSession, source: StarSource, parent: Table = PRODUCTS) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import percent_of
 from tillhouse.operators.conforming import nulled_values
 from tillhouse.operators.joins import stack, stack_labelled
-from tillhouse.operators.screening import REASON, accepted, all_present, rejected
+from tillhouse.operators.screening import REASON, all_present, rejected
 from tillhouse.plans.star import ExtractStar, as_floats, total_sales
 from tillhouse.plans.tables import CARDS, DATES, DIMENSIONS, ORDERS, PRODUCTS, STORES, USERS, read_extracts
 from tillhouse.storage.warehouse import Warehouse
@@ -47,7 +47,7 @@ def audit_invalid_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Account for every raw order: the orders, units and revenue that reach the star, and what loses the rest."""
-    orders = accepted(ORDERS.typed(ORDERS.source.read(spark, source_dir)))
+    orders = ORDERS.conform(ORDERS.source.read(spark, source_dir).select(*ORDERS.source.columns))
     attributes = {table: [F.lit(True).alias(f"in_{table.name}")] for table in _ORPHAN_OUTCOMES}
     attributes[PRODUCTS].append(F.col("product_price"))
 

@@ -33,7 +33,7 @@ def online_vs_offline(spark: SparkSession, source: StarSource) -> DataFrame:
     return (
         orders.groupBy("store_code")
         .agg(total_units(), F.count("*").alias("orders"))
-        .join(stores, "store_code")
+        .join(stores.select("store_code", "locality"), "store_code")
         .groupBy(sales_channel())
         .agg(F.sum("product_quantity").alias("product_quantity_count"), F.sum("orders").alias("number_of_sales"))
     )

@@ -15,11 +15,13 @@ from pyspark.sql.types import StructType
 
 
 def write_buckets(spark: SparkSession, writer: DataFrameWriter, path: str, key: str, buckets: int) -> None:
+    """Finish a prepared write. Each task writes one file for every bucket that it has rows of."""
     with _catalog_entry(spark) as name:
         writer.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path)
 
 
 def read_buckets(spark: SparkSession, schema: StructType, path: str, key: str, buckets: int) -> DataFrame:
+    """Read a folder from `write_buckets`, given the same key and number of buckets."""
     with _catalog_entry(spark) as name:
         layout = f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS"
         spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION {path!r}")

@@ -18,6 +18,7 @@ def cells_of(source_name: str, rows: DataFrame, columns: Sequence[str]) -> DataF
 
 
 def raw_cells(spark: SparkSession, source_dir: str, columns: Mapping[Extract, Sequence[str]]) -> DataFrame:
+    """`cells_of` for columns of several extracts."""
     return stack(cells_of(extract.name, extract.read(spark, source_dir), names) for extract, names in columns.items())
 
 
