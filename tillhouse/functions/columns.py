@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Hashable, Iterable
 from functools import lru_cache, wraps
 
@@ -52,6 +53,11 @@ def fingerprint(names: Iterable[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in map(quoted, names))})")
 
 
+def constant(value: object, data_type: str) -> Column:
+    """A list or dictionary as one literal. It reaches the JVM in a single call, however many items it has."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with a costly `value` computed once per row however often `use` mentions it."""
     return F.get(F.transform(F.array(value), use), 0)

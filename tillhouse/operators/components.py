@@ -11,19 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import Store, materialize
 
 
-def smallest_connected(edges: DataFrame) -> DataFrame:
+def smallest_connected(edges: DataFrame, store: Store = materialize) -> DataFrame:
     """For edges in two columns, give (node, root): the smallest node that each node is connected to.
 
-    Roots themselves are not listed.
+    Roots themselves are not listed. Each pass is written by `store`.
     """
     links = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    links = materialize(links.distinct(), "links")
+    links = store(links.distinct())
     while not _all_stars(links):
-        links = materialize(_large_star(links), "links")
-        links = materialize(_small_star(links), "links")
+        links = store(_large_star(links))
+        links = store(_small_star(links))
     return links
 
 

@@ -6,7 +6,6 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,14 +32,16 @@ def star_join(
     large = [key for key, dimension in dimensions.items() if not is_small(dimension)]
     hot = hot_keys(stand_in or fact, large)
     for key in sorted(dimensions, key=lambda name: name in large):
-        fact = _join(fact, dimensions[key], key, how, hot.get(key), scatter_by=[key])
+        fact = salted_join(fact, dimensions[key], key, how, hot.get(key), scatter_by=[key])
     return fact
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Like `star_join`, with one table. Hot rows are scattered by all their cells, so select what is needed first."""
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", scatter_by: Sequence[str] | None = None
+) -> DataFrame:
+    """Like `star_join`, with one table. Hot rows are scattered by the columns in `scatter_by`, or else by all."""
     hot = {} if is_small(table) else hot_keys(rows, [key])[key]
-    return _join(rows, table, key, how, hot, scatter_by=rows.columns)
+    return salted_join(rows, table, key, how, hot, scatter_by or rows.columns)
 
 
 def pair_up(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -54,7 +55,7 @@ def pair_up(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _join(
+def salted_join(
     rows: DataFrame, table: DataFrame, key: str, how: str, hot: Shares | None, scatter_by: Sequence[str]
 ) -> DataFrame:
     """For a hot key, copy its row of `table` to each of its salts, and give each of its `rows` one of them."""
@@ -73,8 +74,9 @@ def _join(
 
 def _with_salt_count(rows: DataFrame, key: str, salts: Mapping[object, int]) -> DataFrame:
     """Add the number of salts that each row's key has, which is one unless the key is hot."""
-    counts = pa.table({"_hot": list(salts), _SALT: list(salts.values())})
-    counts = rows.sparkSession.createDataFrame(counts, f"_hot {dict(rows.dtypes)[key]}, {_SALT} bigint")
+    key_type = rows.schema[key].dataType
+    entries = (F.struct(F.lit(value).cast(key_type), F.lit(count).cast("bigint")) for value, count in salts.items())
+    counts = rows.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(*entries))).toDF("_hot", _SALT)
     # There are fewer hot keys than partitions.
     with_counts = rows.join(F.broadcast(counts), F.equal_null(key, "_hot"), "left")
     return with_counts.drop("_hot").fillna({_SALT: 1})

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +32,15 @@ class Folder:
         found = self._system.globStatus(self._resolve(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def names(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern, in order."""
+        found = self._system.globStatus(self._resolve(pattern)) or []
+        return sorted(status.getPath().toString().removeprefix(f"{self.location}/") for status in found)
+
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._system.rename(self._resolve(name), self._resolve(new_name)):
+            raise OSError(f"could not rename {self.path(name)}")
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._resolve(name))
         try:
@@ -61,5 +72,14 @@ class Folder:
             self._system.deleteOnExit(self._resolve(name))
         return name
 
+    @contextmanager
+    def passing_folder(self, label: str) -> Iterator[str]:
+        """Make a folder with a fresh name that lasts as long as the `with` block, and give its path."""
+        name = self.new_folder(label)
+        try:
+            yield self.path(name)
+        finally:
+            self._system.delete(self._resolve(name), True)
+
     def _resolve(self, name: str):
         return self._hadoop_path(self.path(name))

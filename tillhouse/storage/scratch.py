@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import temporary_settings
 from tillhouse.storage.files import Folder
 
+# Writes rows to the shared folder and returns the written copy.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, label: str, temporary: bool = False) -> str:
     """A new, empty folder that every executor can reach."""
@@ -21,7 +28,25 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
 
     The copy outlives any executor, ends the lineage, and tells the planner its true size.
     """
-    path = f"{scratch_folder(rows.sparkSession, label, temporary=True)}/rows"
+    return _stored(rows, f"{scratch_folder(rows.sparkSession, label, temporary=True)}/rows")
+
+
+@contextmanager
+def working_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Give a function like `materialize` whose tables are removed when the `with` block ends.
+
+    Inside the block each step also frees its shuffle files as soon as it is written, so a job of
+    many steps needs the disk of its largest. A result leaves the block through `materialize`.
+    """
+    numbers = itertools.count()
+    with (
+        Folder(spark, _shared_location(spark)).passing_folder(f"tillhouse/{label}") as folder,
+        temporary_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}),
+    ):
+        yield lambda rows: _stored(rows, f"{folder}/{next(numbers)}")
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
