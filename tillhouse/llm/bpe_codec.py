@@ -15,12 +15,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 
 from tillhouse.llm.batches import as_strings, offsets_of
+from tillhouse.llm.bpe_words import WordCutter
 
-# The pattern by which byte-level tokenizers cut a text into words.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Longer words are matched in stretches, side by side. The seams are verified like any other pair.
 STRETCH_BYTES = 256
 
@@ -51,10 +49,7 @@ class Codec:
             if whole and left in reachable and right in reachable:
                 reachable.add(merged)
         self._edges, self._node_tokens = _trie({token: spellings[token] for token in reachable | special.keys()})
-
-        self._words = regex.compile(WORD_PATTERN)
-        longest_first = sorted(special.values(), key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._cutter = WordCutter(special.values())
 
     @classmethod
     def from_file(cls, path: str) -> Codec:
@@ -76,14 +71,10 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A word is worked out once, however often the batch holds it."""
-        words, ends = [], [0]
-        for text in as_strings(texts):
-            for place, part in enumerate(self._special.split(text)):
-                words += [part] if place % 2 else self._words.findall(part)
-            ends.append(len(words))
-        distinct = pa.array(words, pa.string()).dictionary_encode()
+        words, offsets = self._cutter.cut(as_strings(texts))
+        distinct = words.dictionary_encode()
         by_word = self._encode_words(distinct.dictionary).take(distinct.indices)
-        return pa.ListArray.from_arrays(by_word.offsets.take(ends), by_word.values)
+        return pa.ListArray.from_arrays(by_word.offsets.take(offsets), by_word.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list. Null and unknown ids spell nothing, and broken UTF-8 gives U+FFFD."""

@@ -91,7 +91,7 @@ def fit_languages(
 
 
 def identify_languages(
-    documents: DataFrame, model: LanguageModel, max_distance: float = 0.6, text_column: str = "text"
+    documents: DataFrame, model: LanguageModel, max_distance: float = 0.7, text_column: str = "text"
 ) -> DataFrame:
     """Add `lang_pred`, the cosine to its nearest centroid as `score`, `distance` and `rejected`.
 

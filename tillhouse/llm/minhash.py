@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName, to_column
-from tillhouse.llm.batches import as_bytes, with_computed
+from tillhouse.llm.batches import with_computed
 from tillhouse.llm.carrying import Carrier, seniority
 from tillhouse.llm.linking import connect_buckets, with_smallest_id
-from tillhouse.llm.shingles import shingle_hashes
+from tillhouse.llm.shingles import chained_hashes
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import Store, materialize, working_tables
 
@@ -49,9 +49,14 @@ class MinHasher:
         noise = hashlib.shake_128(str(self.seed).encode()).digest(16 * self.bands * self.band_slots)
         return np.frombuffer(noise, "<u8").reshape(2, -1, 1) | np.uint64(1)
 
-    def sign(self, text: bytes) -> bytes:
-        """For each permutation, the upper four bytes of the smallest permuted shingle."""
-        shingles, (factors, shifts) = shingle_hashes(text, self.shingle_words), self._coefficients
+    def sign(self, texts: pa.Array) -> pa.Array:
+        """Each text's signature: for each permutation, the upper four bytes of its smallest permuted shingle."""
+        distinct = texts.cast(pa.string()).fill_null("").dictionary_encode()
+        signatures = map(self._minima, chained_hashes(distinct.dictionary, self.shingle_words))
+        return pa.array(signatures, pa.binary()).take(distinct.indices)
+
+    def _minima(self, shingles: np.ndarray) -> bytes:
+        factors, shifts = self._coefficients
         smallest = np.full(len(factors), np.iinfo(np.uint64).max)
         for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
             permuted = factors * shingles[start : start + _SHINGLES_AT_ONCE]
@@ -71,9 +76,8 @@ def with_signatures(
     inputs = [f"text{number}" for number in range(len(columns))]
 
     def sign(batch: pa.RecordBatch) -> list[pa.Array]:
-        texts = [as_bytes(batch[name]) for name in inputs]
-        signatures = {text: hasher.sign(text) for text in set().union(*texts)}
-        return [pa.array([signatures[text] for text in column], pa.binary()) for column in texts]
+        signatures = hasher.sign(pa.concat_arrays([batch[name].cast(pa.string()) for name in inputs]))
+        return [signatures.slice(number * len(batch), len(batch)) for number in range(len(inputs))]
 
     carrier = Carrier(rows, **dict(zip(inputs, columns.values())))
     signed = with_computed(carrier.rows, sign, ", ".join(f"{name} binary" for name in columns))
@@ -101,10 +105,6 @@ def near_duplicate_classes(
     shingles reaches `threshold`. Classes depend on texts alone, so ids may be null or repeated;
     `class_id` is null only if all ids of the class are. Other columns are ignored.
     """
-
-    def sign(batch: pa.RecordBatch) -> list[pa.Array]:
-        return [pa.array(map(hasher.sign, as_bytes(batch["text"])), pa.binary())]
-
     rows = Carrier(documents, id=id_column, text=text_column).rows
     text = F.coalesce("text", F.lit(""))
     texts = rows.select("id", text.alias("text"), F.unhex(F.substring(F.sha2(text, 256), 1, 32)).alias("node"))
@@ -112,14 +112,14 @@ def near_duplicate_classes(
     bands = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(hasher.bands)]
 
     with working_tables(documents.sparkSession, "minhash") as store:
-        signed = with_computed(texts, sign, "signature binary", ["text"])
+        signed = with_computed(texts, lambda batch: [hasher.sign(batch["text"])], "signature binary", ["text"])
         banded = store(signed.select("id", "node", F.array(*bands).alias("buckets")))
         candidates = store(_candidates(banded, store))
         wanted = store(candidates.select("holder").distinct())
         held = texts.join(wanted, seniority() == F.col("holder"), "left_semi")
         fetched = store(held.select("node", "text").dropDuplicates(["node"]))
-        members = candidates.drop("holder").join(fetched, "node")
-        members = members.withColumns({"weight": 1 + F.octet_length("text") / _BYTES_PER_WEIGHT, "resident": F.lit(True)})
+        members = candidates.drop("holder").join(fetched, "node").withColumn("resident", F.lit(True))
+        members = members.withColumn("weight", 1 + F.octet_length("text") / _BYTES_PER_WEIGHT)
         roots = connect_buckets(members, partial(_JaccardTest, hasher.shingle_words, threshold), store)
         classes = materialize(with_smallest_id(banded.drop("buckets"), roots, store).select("id", "smallest_id"))
     return classes.toDF(id_column, "class_id")
@@ -136,8 +136,13 @@ def _candidates(banded: DataFrame, store: Store) -> DataFrame:
     buckets = entries.groupBy("bucket").agg(
         F.count("*").alias("members"), F.min(mark).alias("least_mark"), F.bit_xor(mark).alias("all_marks")
     )
-    shared = buckets.where("members > 1").groupBy("members", "least_mark", "all_marks").agg(F.min("bucket").alias("bucket"))
-    return lookup(entries, store(shared.select("bucket")), "bucket", "left_semi")
+    alike = buckets.where("members > 1").groupBy("members", "least_mark", "all_marks")
+    return lookup(entries, store(alike.agg(F.min("bucket").alias("bucket")).select("bucket")), "bucket", "left_semi")
+
+
+def _distinct(shingles: np.ndarray) -> np.ndarray:
+    ordered = np.sort(shingles)
+    return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])]
 
 
 class _JaccardTest:
@@ -146,7 +151,7 @@ class _JaccardTest:
     def __init__(self, shingle_words: int, threshold: float, rows: pa.RecordBatch):
         texts = rows["text"].dictionary_encode()
         self._threshold, self._text_of = threshold, texts.indices.to_numpy()
-        self._sets = [np.unique(shingle_hashes(text, shingle_words)) for text in as_bytes(texts.dictionary)]
+        self._sets = [_distinct(shingles) for shingles in chained_hashes(texts.dictionary, shingle_words)]
         self._sizes = np.array([len(shingles) for shingles in self._sets])
         counts = (np.bincount((shingles % _PARITY_BITS).astype(int), minlength=_PARITY_BITS) for shingles in self._sets)
         self._parities = np.array([np.packbits(count % 2).view(np.uint64) for count in counts])

@@ -1,21 +1,45 @@
-"""Word shingles, from which both kinds of fingerprint are made."""
+"""Word shingles, from which both kinds of fingerprint are made.
+
+Words lie between ASCII white space, and only A-Z are lower-cased. A shingle is a run of so many
+words, and a text of fewer words is one shingle. Repeats are included.
+"""
 
 from __future__ import annotations
 
-from itertools import islice, repeat
+from itertools import islice, pairwise, repeat
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
+from tillhouse.llm.batches import as_bytes
+
 SEED = 42
 
+# Odd, and near 2^64 divided by the golden ratio, so that it mixes bits upwards.
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
-def shingle_hashes(text: bytes, length: int) -> np.ndarray:
-    """The XXH64 of every run of `length` words, joined by spaces, repeats included.
 
-    Words lie between ASCII white space, and only A-Z are lower-cased. A text of fewer words is
-    one shingle, and a text without words has none.
-    """
+def spelt_hashes(text: bytes, length: int) -> np.ndarray:
+    """The XXH64 of each shingle with its words joined by spaces. A text without words has none."""
     words = text.lower().split()
     runs = zip(*(islice(words, shift, None) for shift in range(min(length, len(words)))))
-    return np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(SEED)), np.uint64)
+    digests = map(xxhash.xxh64_digest, map(b" ".join, runs), repeat(SEED))
+    return np.frombuffer(b"".join(digests), ">u8").astype(np.uint64)
+
+
+def chained_hashes(texts: pa.Array, length: int) -> list[np.ndarray]:
+    """For each text, a hash of each shingle that is made from its words' hashes, which is several times faster.
+
+    A text that is null or has no words has one shingle, which no other text has.
+    """
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts.fill_null(""))))
+    distinct = words.flatten().dictionary_encode()
+    digests = map(xxhash.xxh64_digest, as_bytes(distinct.dictionary))
+    by_length = [np.frombuffer(b"".join(digests), "<u8")[distinct.indices.to_numpy()]]
+    for shift in range(1, length):
+        mixed = by_length[-1][:-1] * _MIXER
+        by_length.append((mixed ^ (mixed >> np.uint64(32))) + by_length[0][shift:])
+    spans = ((start, end, min(end - start, length) - 1) for start, end in pairwise(words.offsets.to_pylist()))
+    return [by_length[more_words][start : end - more_words] for start, end, more_words in spans]

@@ -19,7 +19,7 @@ from tillhouse.llm.batches import as_bytes, with_computed
 from tillhouse.llm.carrying import Carrier, identity
 from tillhouse.llm.linking import connect_buckets, with_roots, with_smallest_id
 from tillhouse.llm.pigeonhole import BITS, bit_products, plan_partitions
-from tillhouse.llm.shingles import shingle_hashes
+from tillhouse.llm.shingles import spelt_hashes
 from tillhouse.storage.scratch import Store, materialize, working_tables
 
 _SHINGLES_AT_ONCE = np.iinfo(np.uint16).max
@@ -99,7 +99,7 @@ def connect_codes(codes: DataFrame, max_distance: int, store: Store = materializ
 
 def _fingerprinted(rows: DataFrame, shingle_words: int) -> DataFrame:
     def fingerprint(batch: pa.RecordBatch) -> list[pa.Array]:
-        majorities = [_majority_bits(shingle_hashes(text, shingle_words)) for text in as_bytes(batch["text"])]
+        majorities = [_majority_bits(spelt_hashes(text, shingle_words)) for text in as_bytes(batch["text"])]
         return [pa.array(np.packbits(majorities).view(np.int64))]
 
     return with_computed(rows, fingerprint, "node bigint", ["text"])
