@@ -52,7 +52,8 @@ def reworded(text: str, changes: int, seed: object) -> str:
 def shingles(text: str | None, length: int) -> list[str]:
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
     found = re.findall(r"[^\x20\x09-\x0D]+", lowered)
-    return [" ".join(found[start : start + length]) for start in range(max(len(found) - length + 1, min(len(found), 1)))]
+    count = max(len(found) - length + 1, 1) if found else 0
+    return [" ".join(found[start : start + length]) for start in range(count)]
 
 
 def smallest_linked[Item](items: Mapping[int, Item], linked: Callable[[Item, Item], bool]) -> dict[int, int]:

@@ -48,6 +48,12 @@ def test_every_plane_of_unicode_is_cut_as_the_library_cuts_it(codec, library):
     assert codec.encode(pa.array(texts)).to_pylist() == expected_ids(library, texts)
 
 
+def test_the_seams_in_long_words_leave_no_trace(codec, library):
+    texts = [prose(100_000, 2).replace(" ", ""), "b" + "a" * 9999, " " + "=" * 5001, "1" + "0" * 3002, "日本語" * 2000]
+    texts += [texts[0][:length] for length in range(100, 1100, 7)]
+    assert codec.encode(pa.array(texts)).to_pylist() == expected_ids(library, texts)
+
+
 def test_only_words_whose_proposal_fails_are_merged(codec, library, monkeypatch):
     merged, merge = [], Codec._merge
 
@@ -87,8 +93,8 @@ def test_other_kinds_of_tokenizer_are_refused():
 
 
 def test_odd_rows_go_there_and_back(spark, codec, library):
-    long_word = prose(3000, 1).replace(" ", "")
-    rows = [(None, None), (1, ""), (2, "twice"), (2, "twice"), (3, prose(200_000, 0)), (4, long_word), (5, "a" * 99_999)]
+    long_text, long_word = prose(200_000, 0), prose(3000, 1).replace(" ", "")
+    rows = [(None, None), (1, ""), (2, "twice"), (2, "twice"), (3, long_text), (4, long_word), (5, "a" * 99_999)]
     found = bpe.decode(bpe.encode(with_clashing_columns(documents(spark, rows)), codec), codec).collect()
     assert_same_rows([row[:2] for row in found], rows)
     assert [row.token_ids for row in found] == expected_ids(library, [row.text for row in found])

@@ -39,10 +39,11 @@ def test_held_out_documents_get_their_language_and_are_kept(spark, sample_dir):
 
 
 def test_the_labels_of_held_out_documents_are_not_learnt(spark, tmp_path):
-    def label(doc_id: int) -> str:
-        return "soft" if zlib.crc32(str(doc_id).encode()) % 5 else "secret"
+    def example(doc_id: int) -> tuple:
+        syllables, label = (SOFT, "soft") if zlib.crc32(str(doc_id).encode()) % 5 else (HARD, "secret")
+        return doc_id, speech(syllables, 20, doc_id), label
 
-    rows = [(doc_id, speech(SOFT if label(doc_id) == "soft" else HARD, 20, doc_id), label(doc_id)) for doc_id in range(50)]
+    rows = map(example, range(50))
     table(spark, EXAMPLES, rows).write.parquet(str(tmp_path / "documents.parquet"))
     found = document_languages(spark, str(tmp_path)).collect()
     assert {row.lang_pred for row in found} == {"soft"} and all(row.rejected == row.held_out for row in found)
@@ -59,7 +60,8 @@ def test_odd_rows(spark, model):
     expected = {None: ("und", True), "": ("und", True), "12 !\u0301": ("und", True), mostly_hard: ("hard", False)}
     expected |= {"MINO, lala!": ("soft", False), "la": ("soft", False)}
     texts = [*expected, "la"]
-    found = identify_languages(with_clashing_columns(documents(spark, [(None, text) for text in texts])), model).collect()
+    rows = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
+    found = identify_languages(rows, model).collect()
     assert_same_rows([(row.text, row.lang_pred, row.rejected) for row in found], [(t, *expected[t]) for t in texts])
     assert all(row.score == 0 for row in found if row.lang_pred == "und")
     assert_clashing_columns_survive(found)

@@ -8,6 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from tests.builders import table
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
@@ -60,15 +61,17 @@ def test_a_block_is_found_wherever_it_is_shifted_to(spark):
     first, *later = remove_repeated_chunks(documents(spark, rows)).orderBy("doc_id").collect()
     assert tuple(first) == (*rows[0], 0)
     for row in later:
-        assert row.removed_lines >= 50 and {*words(row.doc_id, row.doc_id), *words(3, -row.doc_id)} <= {*row.text.split()}
+        assert row.removed_lines >= 50
+        assert {*words(row.doc_id, row.doc_id), *words(3, -row.doc_id)} <= {*row.text.split()}
 
 
 def test_odd_rows(spark):
     long = "\n".join(map(str, range(100_000)))
-    rows = [(1, None), (2, ""), (3, "a\nb"), (3, "a\nb"), (None, "a\nb"), (4, "alone"), (5, "alone"), (6, long), (7, long)]
+    rows = [(1, None), (2, ""), (3, "a\nb"), (3, "a\nb"), (None, "a\nb"), (4, "alone"), (5, "alone")]
+    rows += [(6, long), (7, long)]
     ties = [(8, "c\nd", "one"), (8, "c\nd", "other")]
-    table = spark.createDataFrame([(*row, None) for row in rows] + ties, "doc_id long, text string, removed_lines string")
-    found = remove_repeated_chunks(with_clashing_columns(table)).collect()
+    given = table(spark, "doc_id bigint, text string, removed_lines string", [(*row, None) for row in rows] + ties)
+    found = remove_repeated_chunks(with_clashing_columns(given)).collect()
     changed = [(None, "", 2), (7, "", 100_000), (8, "", 2), (8, "c\nd", 0)]
     unchanged = [(*row, 0) for row in rows if row[0] not in (None, 7)]
     assert_same_rows([(row.doc_id, row.text, row.removed_lines) for row in found], changed + unchanged)

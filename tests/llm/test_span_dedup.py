@@ -36,7 +36,8 @@ def test_every_sentence_under_a_later_span_goes(spark):
 def test_a_passage_goes_and_the_text_around_it_stays(spark):
     passage, before, after = sentences(6, "passage"), sentences(2, "before"), sentences(2, "after")
     respaced = passage.replace(" ", " \t")
-    rows = [(1, passage), (2, f"{before} {passage} {after}"), (3, f"Zoë. {respaced}\nNext line"), (4, "Yes. No. So. " * 2)]
+    rows = [(1, passage), (2, f"{before} {passage} {after}"), (3, f"Zoë. {respaced}\nNext line")]
+    rows.append((4, "Yes. No. So. " * 2))
     assert_same_rows(
         remove_repeated_spans(documents(spark, rows)),
         [

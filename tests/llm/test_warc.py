@@ -71,9 +71,8 @@ def test_odd_pages_come_back_whole_or_as_revisits(spark, tmp_path):
     wanted = [expected(page_id, html, original) for (page_id, _, html), original in pages.items()]
     for whole_file_bytes in (0, 1 << 30):
         records = read_archives(spark, folder, whole_file_bytes)
-        found = records.select(
-            page_id_of("record_id"), "record_type", page_id_of("refers_to"), "payload", "payload_bytes", "payload_digest"
-        )
+        links = page_id_of("record_id"), "record_type", page_id_of("refers_to")
+        found = records.select(*links, "payload", "payload_bytes", "payload_digest")
         assert_same_rows(found, [*wanted, expected(2, None, None)])
     addresses = {"about:blank", "u", "https://a.example/%C3%BC%20x%0D%0AInjected:%201"}
     assert {row.target_uri for row in records.select("target_uri").collect()} == addresses
@@ -82,7 +81,8 @@ def test_odd_pages_come_back_whole_or_as_revisits(spark, tmp_path):
 @pytest.mark.usefixtures("nothing_is_small")
 def test_a_payload_on_a_third_of_the_pages_is_stored_once_and_small_ones_every_time(spark, tmp_path):
     html = "CASE id % 3 WHEN 0 THEN 'common' WHEN 1 THEN 'ab' ELSE concat('page ', id) END AS html"
-    write_archives(spark.range(6000).selectExpr("id AS page_id", "'u' AS url", html), f"{tmp_path}/a", min_revisit_bytes=3)
+    pages = spark.range(6000).selectExpr("id AS page_id", "'u' AS url", html)
+    write_archives(pages, f"{tmp_path}/a", min_revisit_bytes=3)
     counts = read_archives(spark, f"{tmp_path}/a").groupBy("record_type", page_id_of("refers_to")).count()
     assert_same_rows(counts, [("response", None, 4001), ("revisit", 0, 1999)])
 

@@ -13,7 +13,8 @@
 | `mixing`         | Repeat or leave out documents to give sources their weights    |
 | `bpe`            | Turn texts into token ids and back                             |
 
-`queries` applies each of them to a folder of tables. Nothing else in the library imports this package.
+Ids are whole numbers. `queries` applies each operator to a folder of tables.
+Nothing else in the library imports this package.
 """
 
 import sys

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from tillhouse.llm.batches import as_strings, offsets_of
 from tillhouse.llm.bpe_words import WordCutter
 
-# Longer words are matched in stretches, side by side. The seams are verified like any other pair.
+# Long words are worked on in stretches, side by side. The seams are verified like any other pair.
 STRETCH_BYTES = 256
 
 _NEVER = np.iinfo(np.int32).max
@@ -88,23 +88,22 @@ class Codec:
         lengths = pc.binary_length(words).to_numpy()
         bounds = offsets_of(lengths)
         data = np.frombuffer(words.buffers()[2] or b"", np.uint8, bounds[-1])
-        byte_owners = np.repeat(np.arange(len(words)), lengths)
-
-        places, tokens = self._propose(data, bounds)
-        owners = byte_owners[places]
-        pairs = np.flatnonzero(owners[1:] == owners[:-1])
-        compatible = self._stay_apart(tokens[pairs], tokens[pairs + 1], np.full(len(pairs), _NEVER))
-        failed = np.zeros(len(words), bool)
-        failed[owners[pairs[~compatible]]] = True
-
-        verified, again = ~failed[owners], failed[byte_owners]
-        parts = [(owners[verified], tokens[verified]), *self._merge(byte_owners[again], self._byte_tokens[data[again]])]
-        owners, tokens = map(np.concatenate, zip(*parts))
-        in_order = tokens[np.argsort(owners, kind="stable")].astype(np.int32)
-        return pa.ListArray.from_arrays(offsets_of(np.bincount(owners, minlength=len(words))), in_order)
-
-    def _propose(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Cover each word with the longest token at each step. Gives the places and the tokens."""
+        owners = np.repeat(np.arange(len(words)), lengths)
+
+        token_at, unverified, stretch = self._propose(data, bounds), np.ones(len(words), bool), STRETCH_BYTES
+        while unverified.any() and (failed := self._failing(token_at, owners, unverified)).any():
+            places = np.flatnonzero(failed[owners])
+            # A long word is cut between its present tokens, each time more rarely and far from the last seams.
+            into_word = np.maximum.accumulate(np.where(token_at[places] >= 0, places, 0)) - bounds[owners[places]]
+            pieces = bounds[owners[places]] + (into_word + stretch // 2) // stretch
+            token_at[places] = self._merge(pieces, self._byte_tokens[data[places]])
+            unverified, stretch = failed & (lengths > stretch // 2), 2 * stretch
+
+        places = np.flatnonzero(token_at >= 0)
+        return pa.ListArray.from_arrays(np.searchsorted(places, bounds), token_at[places].astype(np.int32))
+
+    def _propose(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Cover each word with the longest token at each step. Gives the token that starts at each byte, or -1."""
         long_words = np.flatnonzero(np.diff(bounds) > STRETCH_BYTES)
         seams = [np.arange(bounds[word] + STRETCH_BYTES, bounds[word + 1], STRETCH_BYTES) for word in long_words]
         bounds = np.sort(np.concatenate([bounds, *seams]))
@@ -121,8 +120,15 @@ class Codec:
                 walking, nodes = walking[more], nodes[more]
             starts = starts + token_lengths[token_at[starts]]
             starts, ends = starts[starts < ends], ends[starts < ends]
-        places = np.flatnonzero(token_at >= 0)
-        return places, token_at[places]
+        return token_at
+
+    def _failing(self, token_at: np.ndarray, owners: np.ndarray, among: np.ndarray) -> np.ndarray:
+        """Which of the words in `among` have two neighbouring tokens that BPE would not leave so."""
+        places = np.flatnonzero((token_at >= 0) & among[owners])
+        pairs = np.flatnonzero(owners[places[1:]] == owners[places[:-1]])
+        left, right = places[pairs], places[pairs + 1]
+        compatible = self._stay_apart(token_at[left], token_at[right], np.full(len(pairs), _NEVER))
+        return np.bincount(owners[left[~compatible]], minlength=len(among)) > 0
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray, deadline: np.ndarray) -> np.ndarray:
         """Whether no merge ranked before `deadline` reaches across the seam between each two tokens.
@@ -143,9 +149,13 @@ class Codec:
             deadline = birth + splits_right
         return apart
 
-    def _merge(self, owners: np.ndarray, tokens: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Exact BPE of many words: in each turn every word applies its earliest merge. Gives (owners, tokens) parts."""
-        finished, ranks, stale = [], np.full(len(tokens), _NEVER), np.ones(len(tokens), bool)
+    def _merge(self, owners: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Exact BPE of many words, from a token per byte to what `_propose` gives.
+
+        In each turn, every word applies its earliest merge.
+        """
+        token_at, places = np.full(len(tokens), -1), np.arange(len(tokens))
+        ranks, stale = np.full(len(tokens), _NEVER), np.ones(len(tokens), bool)
         while len(tokens):
             joined = owners[1:] == owners[:-1]
             pairs = np.flatnonzero(joined & (stale[1:] | stale[:-1]))
@@ -153,15 +163,15 @@ class Codec:
             starts = np.flatnonzero(np.concatenate([[True], ~joined]))
             earliest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(tokens)))
             going = earliest < _NEVER
-            finished.append((owners[~going], tokens[~going]))
+            token_at[places[~going]] = tokens[~going]
 
             due = _every_other_in_runs(np.flatnonzero(going & (ranks == earliest)))
             tokens[due], ranks[due], going[due + 1] = self._merged[ranks[due]], _NEVER, False
             stale = np.zeros(len(tokens), bool)
             stale[due] = True
             kept = np.flatnonzero(going)
-            owners, tokens, ranks, stale = owners[kept], tokens[kept], ranks[kept], stale[kept]
-        return finished
+            places, owners, tokens, ranks, stale = places[kept], owners[kept], tokens[kept], ranks[kept], stale[kept]
+        return token_at
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         ranks = self._pairs.get_indexer(left * self._size + right)

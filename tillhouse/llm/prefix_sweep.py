@@ -40,10 +40,10 @@ def join_prefixes(points: DataFrame, prefixes: DataFrame, longest_only: bool = F
 
     so_far = Window.orderBy("key", F.desc("step")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     swept = events.repartitionById(len(bounds) + 1, "range")
-    swept = swept.withColumn("height", F.sum("step").over(so_far.partitionBy("range"))).where("step >= 0 AND height > 0")
+    swept = swept.withColumn("height", F.sum("step").over(so_far.partitionBy("range")))
     # A push writes the top slot of the stack. A point reads what was last written to each slot.
     lowest = F.when((F.col("step") == 0) & F.lit(not longest_only), 1).otherwise(F.col("height"))
-    slots = swept.withColumn("slot", F.explode(F.sequence(lowest, "height")))
+    slots = swept.where("step >= 0 AND height > 0").withColumn("slot", F.explode(F.sequence(lowest, "height")))
     held = F.last("prefix", ignorenulls=True).over(so_far.partitionBy("range", "slot"))
     return slots.withColumn("prefix", held).where("step = 0").select("point", "prefix")
 

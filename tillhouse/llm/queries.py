@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import bpe, hamming_search, language_id, line_dedup, mixing, simhash, span_dedup, url_filter, warc
+from tillhouse.llm import (
+    bpe,
+    hamming_search,
+    language_id,
+    line_dedup,
+    minhash,
+    mixing,
+    simhash,
+    span_dedup,
+    url_filter,
+    warc,
+)
 from tillhouse.storage.scratch import scratch_folder
 
 # The standing site rules, as (verdict, host, path).
@@ -49,6 +60,11 @@ def without_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame
     return span_dedup.remove_repeated_spans(read_table(spark, source_dir, "documents").select("doc_id", "text"))
 
 
+def similar_documents(spark: SparkSession, source_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Give each document the first of those that it is linked to by a Jaccard similarity of `threshold`."""
+    return minhash.near_duplicate_classes(read_table(spark, source_dir, "documents"), threshold)
+
+
 def nearest_embeddings(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """For every twentieth vector, find the `k` among all whose signs differ from its own in the fewest places."""
     vectors = read_table(spark, source_dir, "embeddings")

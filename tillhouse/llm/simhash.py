@@ -68,9 +68,9 @@ def drop_near_duplicates(
 
 
 def connect_codes(codes: DataFrame, max_distance: int, store: Store = materialize) -> DataFrame:
-    """For one column of 64-bit codes, (node, root): the smallest code that each reaches in steps of `max_distance` bits.
+    """(node, root): the smallest code that each code reaches in steps of at most `max_distance` bits.
 
-    Roots themselves are not listed.
+    `codes` has one column of 64-bit numbers. Roots themselves are not listed.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}")

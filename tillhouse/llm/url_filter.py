@@ -55,7 +55,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, url_col
 def _canonical(rules: DataFrame) -> DataFrame:
     """One verdict per host and path. What no URL's host or path can hold fits nothing, and is left out."""
     given = Carrier(rules, verdict="verdict", host="host", path="path").rows
-    given = given.select("verdict", _lower_ascii(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"))
+    given = given.withColumns({"host": _lower_ascii(F.col("host")), "path": F.coalesce("path", F.lit(""))})
     usable = F.col("verdict").isin(ALLOW, BLOCK) & F.col("host").rlike(r"\A[^/?#]+\z") & ~F.col("path").rlike("[?#]")
     verdict = F.when(F.bool_or(F.col("verdict") == BLOCK), BLOCK).otherwise(ALLOW)
     return given.where(usable).groupBy("host", "path").agg(verdict.alias("verdict"))
@@ -66,7 +66,7 @@ def _decisions(addresses: DataFrame, rules: DataFrame, store: Store) -> DataFram
 
     One sweep finds the rule hosts around each address, and a second the longest rule path under each of them.
     """
-    by_host = addresses.select(F.concat(_reversed("host"), "path").alias("key"), F.struct("host", "path").alias("point"))
+    by_host = addresses.select(F.concat(_reversed("host"), "path").alias("key"), F.struct("*").alias("point"))
     sites = rules.select(_reversed("host").alias("key"), F.col("host").alias("prefix")).distinct()
     within = store(join_prefixes(by_host, sites))
 
