@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import awkward
 from tests.builders import write_extracts
@@ -55,3 +56,16 @@ def nothing_is_small(spark):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with temporary_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plans of all writes from now on."""
+    plans, start = [], DataFrameWriter.__init__
+
+    def recording(writer, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        start(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return plans

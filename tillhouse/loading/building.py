@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.loading.outputs import write_star_table
+from tillhouse.loading.outputs import noting_inputs, write_star_table
 from tillhouse.plans.star import star_name
 from tillhouse.plans.tables import CARDS, DATES, ORDERS, PRODUCTS, STORES, USERS, Table
 from tillhouse.session import side_by_side
@@ -62,4 +62,6 @@ def _build_from_extract(spark: SparkSession, table: Table, source_dir: str, targ
 
 
 def _write_from_extract(warehouse: Warehouse, table: Table, source_dir: str) -> Written:
-    return write_star_table(warehouse, table, table.assess(table.source.read(warehouse.spark, source_dir)))
+    raw = table.source.read(warehouse.spark, source_dir)
+    written = write_star_table(warehouse, table, table.assess(raw))
+    return noting_inputs(warehouse, written, star_name(table), raw) if table is ORDERS else written

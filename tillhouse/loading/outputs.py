@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.screening import BOOKKEEPING, NULLED, REASON, data_columns, quarantine_columns
-from tillhouse.operators.skew import is_small
 from tillhouse.plans.star import star_name
 from tillhouse.plans.tables import Table
 from tillhouse.sources.extracts import Extract
-from tillhouse.storage.warehouse import PART, Warehouse, Written
+from tillhouse.storage.warehouse import PART, TableFiles, Warehouse, Written
+
+_INPUTS = "_inputs.json"
 
 
 def quarantine_of(name: str) -> str:
@@ -30,11 +33,22 @@ def write_star_table(
 ) -> Written:
     """`write_outcome` for the assessed rows of a star table, from its own extract or another `source`.
 
-    Settling its key has just partitioned a dimension by that key. One that is too large to
-    broadcast keeps those partitions as buckets, so that no later join shuffles it again.
+    Settling its key has just partitioned a dimension by that key, and a bucketed one keeps those partitions.
     """
-    bucketed = not table.foreign_keys and not is_small(rows.select(table.key))
-    return write_outcome(warehouse, star_name(table), rows, (source or table.source).name, table.key, origin, bucketed)
+    source_name = (source or table.source).name
+    return write_outcome(warehouse, star_name(table), rows, source_name, table.key, origin, table.bucketed)
+
+
+def noting_inputs(warehouse: Warehouse, written: Written, name: str, raw: DataFrame) -> Written:
+    """Record with table `name` that it was made from exactly the files of `raw`, so that a stream can go on from it."""
+    note = f"{written[name].folders[0]}/{_INPUTS}"
+    warehouse.root.create_text(note, json.dumps(raw.inputFiles()))
+    return written | {name: replace(written[name], origin=note)}
+
+
+def noted_inputs(warehouse: Warehouse, files: TableFiles) -> list[str] | None:
+    """The files that `noting_inputs` recorded for a table, if it did."""
+    return json.loads(warehouse.root.read_text(files.origin)) if files.origin.endswith(_INPUTS) else None
 
 
 def write_outcome(

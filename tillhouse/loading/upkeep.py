@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.storage.warehouse import Warehouse
 
 _LISTING = pa.schema({"table_name": pa.string(), "folder": pa.string()})
+_REPLACED = pa.schema({"folder": pa.string(), "last_edition": pa.int64()})
 
 
 def list_tables(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -17,6 +18,23 @@ def list_tables(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(in_use, _LISTING))
 
 
+def list_replaced_folders(spark: SparkSession, warehouse_dir: str, keep: int = 1) -> DataFrame:
+    """List the folders that were once published and that none of the `keep` newest editions needs.
+
+    Hand them to the storage's own expiry to free their space; this job deletes nothing. Folders of
+    runs that are still being written, or that a refresh may resume from, are never listed.
+    """
+    if keep < 1:
+        raise ValueError("the current edition must be kept")
+    warehouse = Warehouse(spark, warehouse_dir)
+    newest = warehouse.current().number
+    last_use: dict[str, int] = {}
+    for edition in map(warehouse.edition, range(1, newest + 1)):
+        last_use |= {folder: edition.number for name in edition.tables for folder in edition.folders(name)}
+    replaced = [{"folder": folder, "last_edition": last} for folder, last in last_use.items() if last <= newest - keep]
+    return spark.createDataFrame(pa.Table.from_pylist(replaced, _REPLACED))
+
+
 def show_table(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame:
     """Read any published table, such as quarantine/star/orders_table."""
     return Warehouse(spark, warehouse_dir).read(name)

@@ -18,6 +18,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return rows.groupBy(*keys).agg(F.max_by(row_of(rows.columns), row_of(version)).alias("_latest")).select("_latest.*")
 
 
+def patched(stored: DataFrame, changes: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
+    """For each key its latest row in either table. Stored rows that no change touches pass straight through."""
+    touched = changes.select(key).distinct()
+    contenders = stored.join(touched, key, "left_semi").unionByName(changes)
+    return stored.join(touched, key, "left_anti").unionByName(latest_per_key(contenders, [key], version))
+
+
 def upsert(stored: DataFrame, changes: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     """The stored rows after applying `changes`, with an `action` of inserted, updated or kept.
 

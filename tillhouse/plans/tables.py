@@ -30,7 +30,8 @@ class Table:
 
     `key` names a row in the quarantine, and is the primary key unless the table has `foreign_keys`.
     `reshape` adds or removes columns once they are typed. `discarded` columns reach no output.
-    `repeats_rejected` means that cleaning keeps only one of several identical raw rows.
+    `repeats_rejected` means that cleaning keeps only one of several identical raw rows. A `bucketed`
+    dimension is stored hashed by its key, so that joins read it in place.
     """
 
     name: str
@@ -42,6 +43,7 @@ class Table:
     foreign_keys: Sequence[str] = ()
     discarded: Sequence[str] = ()
     repeats_rejected: bool = False
+    bucketed: bool = False
 
     @property
     def fitted_columns(self) -> list[str]:
@@ -102,6 +104,7 @@ USERS = Table(
     name="dim_users",
     source=extracts.LEGACY_USERS,
     key="user_uuid",
+    bucketed=True,
     row_rules=cleaning.screen_users,
     repeats_rejected=True,
     cell_rules={
@@ -118,9 +121,12 @@ CARDS = Table(
     name="dim_card_details",
     source=extracts.CARD_DETAILS,
     key="card_number",
+    bucketed=True,
     row_rules=cleaning.screen_cards,
     cell_rules={"card_number": rule.CARD_NUMBER, "expiry_date": rule.EXPIRY, "date_payment_confirmed": rule.DATE},
 )
+# Of two deliveries of a card, the one that was confirmed later is the renewal.
+CARD_VERSION = ("date_payment_confirmed",)
 
 STORES = Table(
     name="dim_store_details",
@@ -145,6 +151,7 @@ PRODUCTS = Table(
     name="dim_products",
     source=extracts.PRODUCTS,
     key="product_code",
+    bucketed=True,
     row_rules=cleaning.screen_products,
     reshape=_with_product_classes,
     cell_rules={
@@ -162,6 +169,7 @@ DATES = Table(
     name="dim_date_times",
     source=extracts.DATE_EVENTS,
     key="date_uuid",
+    bucketed=True,
     row_rules=cleaning.screen_sale_times,
     cell_rules={
         "date_uuid": rule.UUID,

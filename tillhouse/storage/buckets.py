@@ -6,8 +6,9 @@ an external table, which is dropped at once; dropping it leaves the files alone.
 
 from __future__ import annotations
 
+import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -20,8 +21,11 @@ def write_buckets(spark: SparkSession, writer: DataFrameWriter, path: str, key:
         writer.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path)
 
 
-def read_buckets(spark: SparkSession, schema: StructType, path: str, key: str, buckets: int) -> DataFrame:
-    """Read a folder from `write_buckets`, given the same key and number of buckets."""
+def read_buckets(spark: SparkSession, schema: StructType, paths: Sequence[str], key: str, buckets: int) -> DataFrame:
+    """Read folders from `write_buckets`, given the same key and number of buckets."""
+    # A table has one location, so several folders are named by a pattern.
+    shared = os.path.commonprefix(paths)
+    path = paths[0] if len(paths) == 1 else f"{shared}{{{','.join(own.removeprefix(shared) for own in paths)}}}"
     with _catalog_entry(spark) as name:
         layout = f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS"
         spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION {path!r}")

@@ -11,11 +11,12 @@ from __future__ import annotations
 import json
 import threading
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.merging import patched
 from tillhouse.session import shuffle_width
 from tillhouse.storage.buckets import read_buckets, write_buckets
 from tillhouse.storage.files import Folder
@@ -32,17 +33,36 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class TableFiles:
-    """The folders that hold a table's rows, relative to the warehouse, its schema as JSON, and any bucketing."""
+    """The folders that hold a table's rows, relative to the warehouse, its schema as JSON, and its layout.
+
+    `origin` says what started the table, for jobs that would add to it. `version` are columns that are
+    stored but not shown. Of the rows in `folders` and `patches` that share a `patch_key`, readers
+    see the one with the highest version.
+    """
 
     folders: list[str]
     schema: dict
     bucket_key: str | None = None
     buckets: int = 0
+    partition_by: list[str] = field(default_factory=list)
+    origin: str = ""
+    version: list[dict] = field(default_factory=list)
+    patch_key: str | None = None
+    patches: list[str] = field(default_factory=list)
+
+    @property
+    def version_names(self) -> list[str]:
+        return [column["name"] for column in self.version]
 
     def without(self, *columns: str) -> TableFiles:
         """The same files, read without some of their columns."""
         kept = [column for column in self.schema["fields"] if column["name"] not in columns]
-        return TableFiles(self.folders, {**self.schema, "fields": kept}, self.bucket_key, self.buckets)
+        return replace(self, schema={**self.schema, "fields": kept})
+
+    def with_version(self) -> TableFiles:
+        """The same files, read with their version columns. These are null in rows that were never changed."""
+        shown = self.without(*self.version_names).schema["fields"]
+        return replace(self, schema={**self.schema, "fields": shown + self.version})
 
 
 Written = dict[str, TableFiles]
@@ -63,14 +83,18 @@ class Edition:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str) -> DataFrame:
+    def files(self, name: str) -> TableFiles:
         if name not in self:
             raise LookupError(f"no table {name} has been published in {self.warehouse.root.location}")
-        return self.warehouse.load(self.tables[name])
+        return self.tables[name]
+
+    def read(self, name: str) -> DataFrame:
+        return self.warehouse.load(self.files(name))
 
     def folders(self, name: str) -> list[str]:
-        """Where other tools find the table's Parquet files."""
-        return [self.warehouse.root.path(folder) for folder in self.tables[name].folders]
+        """Where the table's Parquet files are. Other tools should read a patched table only after `compact`."""
+        files = self.files(name)
+        return [self.warehouse.root.path(folder) for folder in files.folders + files.patches]
 
 
 class Warehouse:
@@ -82,36 +106,53 @@ class Warehouse:
 
     def current(self) -> Edition:
         newest = self.root.last_match("_editions/*.json")
-        if newest is None:
-            return Edition(self)
-        saved = json.loads(self.root.read_text(f"_editions/{newest}"))
-        return Edition(self, saved["number"], written_from_json(saved["tables"]), saved["marks"])
+        return self.edition(int(newest.removesuffix(".json"))) if newest else Edition(self)
+
+    def edition(self, number: int) -> Edition:
+        """The warehouse as it stood after its `number`th change."""
+        if not self.root.exists(_edition_file(number)):
+            raise LookupError(f"{self.root.location} has no edition {number}")
+        saved = json.loads(self.root.read_text(_edition_file(number)))
+        return Edition(self, number, written_from_json(saved["tables"]), saved["marks"])
 
     def read(self, name: str) -> DataFrame:
         return self.current().read(name)
 
     def load(self, files: TableFiles) -> DataFrame:
         """Read written files, published or not."""
-        schema, paths = StructType.fromJson(files.schema), [self.root.path(folder) for folder in files.folders]
+        stored = files.with_version() if files.patches else files
+        schema, paths = StructType.fromJson(stored.schema), [self.root.path(folder) for folder in files.folders]
         if files.bucket_key:
-            return read_buckets(self.spark, schema, *paths, files.bucket_key, files.buckets)
-        return self.spark.read.schema(schema).parquet(*paths)
+            rows = read_buckets(self.spark, schema, paths, files.bucket_key, files.buckets)
+        else:
+            rows = self.spark.read.schema(schema).parquet(*paths)
+        if not files.patches:
+            return rows
+        patches = self.spark.read.schema(schema).parquet(*map(self.root.path, files.patches))
+        return patched(rows, patches, files.patch_key, files.version_names).to(StructType.fromJson(files.schema))
 
     def write(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), bucket_key: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        bucket_key: str | None = None,
+        buckets: int = 0,
     ) -> Written:
         """Write a table without publishing it.
 
-        Name a `bucket_key` only for rows that were last shuffled by it. Each partition then becomes a bucket as it is.
+        Name a `bucket_key` only for rows that were last shuffled by it, into `buckets` partitions or else
+        the session's number. Each partition then becomes a bucket as it is.
         """
         folder = self.root.new_folder(f"{name}/run")
-        writer, buckets = rows.write.mode("append").partitionBy(*partition_by), 0
+        writer = rows.write.mode("append").partitionBy(*partition_by)
         if bucket_key:
-            buckets = shuffle_width(rows)
+            buckets = buckets or shuffle_width(rows)
             write_buckets(self.spark, writer, self.root.path(folder), bucket_key, buckets)
         else:
             writer.parquet(self.root.path(folder))
-        return {name: TableFiles([folder], rows.schema.toNullable().jsonValue(), bucket_key, buckets)}
+        schema = rows.schema.toNullable().jsonValue()
+        return {name: TableFiles([folder], schema, bucket_key, buckets, list(partition_by))}
 
     def write_parts(
         self, rows: DataFrame, parts: Mapping[str, tuple[str, Sequence[str]]], bucket_key: str | None = None
@@ -153,7 +194,7 @@ class Warehouse:
                 grown = {name: _appended(name, latest.tables.get(name), files) for name, files in append.items()}
                 tables, notes = latest.tables | replace | grown, {**latest.marks, **(marks or {})}
                 saved = {"number": latest.number + 1, "tables": written_to_json(tables), "marks": notes}
-                if self.root.create_text(f"_editions/{saved['number']:012d}.json", json.dumps(saved)):
+                if self.root.create_text(_edition_file(saved["number"]), json.dumps(saved)):
                     return Edition(self, saved["number"], tables, notes)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -161,9 +202,17 @@ class Warehouse:
         return self.publish(self.write(name, rows, partition_by)).read(name)
 
     def compact(self, name: str) -> Edition:
-        """Rewrite a table that many appends have left in many folders."""
+        """Rewrite a table that appends or patches have left in many folders. Its layout stays."""
         edition = self.current()
-        return self.publish(self.write(name, edition.read(name)), based_on=edition)
+        return self.publish(self.rewrite(name, edition.files(name)), based_on=edition)
+
+    def rewrite(self, name: str, files: TableFiles) -> Written:
+        """Write the rows of some files into one folder of the same layout, without publishing it."""
+        rows = self.load(files.with_version())
+        if files.bucket_key:
+            rows = rows.repartition(files.buckets, files.bucket_key)
+        folders = self.write(name, rows, files.partition_by, files.bucket_key, files.buckets)[name].folders
+        return {name: replace(files, folders=folders, patches=[])}
 
 
 def combined(writes: Iterable[Written]) -> Written:
@@ -178,9 +227,15 @@ def written_from_json(saved: Mapping[str, dict]) -> Written:
     return {name: TableFiles(**files) for name, files in saved.items()}
 
 
+def _edition_file(number: int) -> str:
+    return f"_editions/{number:012d}.json"
+
+
 def _appended(name: str, earlier: TableFiles | None, added: TableFiles) -> TableFiles:
     if earlier is None:
         return added
     if earlier.schema != added.schema:
         raise ValueError(f"the rows added to {name} do not have its columns")
-    return TableFiles(earlier.folders + added.folders, earlier.schema)
+    if (earlier.bucket_key, earlier.buckets) != (added.bucket_key, added.buckets):
+        raise ValueError(f"the rows added to {name} do not have its buckets")
+    return replace(earlier, folders=earlier.folders + added.folders)
