@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import fingerprint, quoted, row_of
-from tillhouse.operators.joins import stack, star_join
+from tillhouse.operators.joins import lookup, stack, star_join
 from tillhouse.operators.screening import (
     DUPLICATE,
     RAW,
@@ -24,9 +24,15 @@ from tillhouse.operators.screening import (
     thin_out,
     travelling_light,
 )
-from tillhouse.operators.skew import hot_keys, is_among, source_slice
+from tillhouse.operators.skew import hot_keys, is_among, is_small, source_slice
+from tillhouse.session import side_by_side
+from tillhouse.storage.scratch import materialize
 
 MISSING_KEYS = "missing_keys"
+# The reason of an orphan is this, followed by its missing keys.
+ORPHAN = "orphan:"
+
+_COMBINATION = "_combination"
 
 
 def unique_rows(rows: DataFrame, key: str) -> DataFrame:
@@ -102,18 +108,47 @@ def with_missing_keys(
 ) -> DataFrame:
     """Add `missing_keys`: the key columns whose value is not in its dimension, joined by commas.
 
-    It is empty text when all are found. Each dimension must be unique in its key. For `stand_in`,
-    see `star_join`.
+    It is empty text when all are found. Each dimension must be unique in its key. A `stand_in` has at
+    least the fact's combinations of keys and is cheaper to compute.
+
+    A large dimension meets only the fact's distinct keys, and the fact meets the few that it lacks.
+    However many those are, the fact's rows are shuffled at most once.
     """
-    markers = {key: rows.selectExpr(key, f"true AS _has_{key}") for key, rows in dimensions.items()}
-    absent = ", ".join(f"if(_has_{key}, NULL, '{key}')" for key in dimensions)
-    columns = [*map(quoted, fact.columns), f"concat_ws(',', {absent}) AS {MISSING_KEYS}"]
-    return star_join(fact, markers, "left", stand_in).selectExpr(*columns)
+    keys = stand_in or fact
+    large = [key for key, rows in dimensions.items() if not is_small(rows.select(key))]
+
+    def lacking(key: str) -> DataFrame:
+        return materialize(keys.select(key).distinct().join(dimensions[key], key, "left_anti"), "lacking")
+
+    lacked = dict(zip(large, side_by_side(fact.sparkSession, lacking, large)))
+    markers = {key: lacked.get(key, rows).selectExpr(key, f"true AS _in_{key}") for key, rows in dimensions.items()}
+    many = {key: rows for key, rows in lacked.items() if not is_small(markers[key])}
+    marked = star_join(fact, {key: rows for key, rows in markers.items() if key not in many}, "left", keys)
+    if many:
+        combination = F.unhex(F.md5(F.to_json(row_of(many))))
+        found = _combinations_with(keys.withColumn(_COMBINATION, combination), many)
+        marked = lookup(marked.withColumn(_COMBINATION, combination), found, _COMBINATION, "left", [_COMBINATION])
+
+    def is_absent(key: str) -> str:
+        return f"{key} IS NULL OR _in_{key}" if key in lacked else f"_in_{key} IS NULL"
+
+    absent = ", ".join(f"if({is_absent(key)}, '{key}', NULL)" for key in dimensions)
+    return marked.selectExpr(*map(quoted, fact.columns), f"concat_ws(',', {absent}) AS {MISSING_KEYS}")
+
+
+def _combinations_with(keys: DataFrame, values: Mapping[str, DataFrame]) -> DataFrame:
+    """The combinations of keys that hold any of the `values`, with a marker for each key column that does."""
+    hits = stack(
+        lookup(keys.select(key, _COMBINATION), rows, key, "left_semi").selectExpr(_COMBINATION, f"true AS _in_{key}")
+        for key, rows in values.items()
+    )
+    markers = [F.max(f"_in_{key}").alias(f"_in_{key}") for key in values]
+    return materialize(hits.groupBy(_COMBINATION).agg(*markers), "lacking")
 
 
 def reject_orphans(rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Reject tracked rows with a key that its dimension lacks, for a reason like 'orphan:user_uuid'."""
-    orphan = F.when(F.col(MISSING_KEYS) != "", F.concat(F.lit("orphan:"), MISSING_KEYS))
+    orphan = F.when(F.col(MISSING_KEYS) != "", F.concat(F.lit(ORPHAN), MISSING_KEYS))
     checked = travelling_light(rows, lambda light: with_missing_keys(light, dimensions))
     return checked.withColumn(REASON, F.coalesce(REASON, orphan)).drop(MISSING_KEYS)
 
