@@ -7,7 +7,7 @@ from datetime import date
 import numpy as np
 import pytest
 
-from tests.builders import one_of_each, order, sale, table, user, write_extracts
+from tests.builders import one_of_each, order, product, sale, table, user, write_extracts
 from tests.comparing import assert_same_rows, sql_rows
 from tillhouse.analytics.customers import approx_customers_per_store
 from tillhouse.analytics.sales import approx_order_value_quantiles
@@ -181,3 +181,26 @@ def test_the_source_profile_is_exact_but_for_distinct_values(spark, sample_dir):
                      FROM (SELECT CAST("{column}" AS VARCHAR) AS cell FROM {source})"""
         ((*exact, distinct),) = sql_rows(counts, sample_dir)
         assert figures == [*exact, pytest.approx(distinct, rel=0.03)]
+
+
+def test_a_word_beyond_the_commonest_quarter_million_still_decides(spark):
+    def names(count: int, name: str, category: str):
+        return spark.range(count).selectExpr(f"{name} AS product_name", f"'{category}' AS category")
+
+    common = names(60, "array_join(transform(sequence(1, 10000), i -> concat('w', id % 30 * 10000 + i)), ' ')", "food")
+    examples = common.union(names(1, "'zither'", "music"))
+    assert_same_rows(with_predicted_category(names(1, "'Zither'", "?"), examples), [("Zither", "?", "music")])
+
+
+def test_a_business_that_multiplies_is_forecast_to_go_on(spark, tmp_path):
+    sales = [sale(1, "2022-6-1 10:00:00"), sale(2, "2023-6-1 10:00:00")]
+    extracts = one_of_each(date_events=sales, orders_table=[order(1)] * 10 + [order(2)] * 100)
+    forecast = forecast_category_demand(spark, write_extracts(tmp_path, **extracts)).collect()
+    assert sum(row.forecast_orders for row in forecast) == pytest.approx(190)
+
+
+def test_a_quantile_of_huge_values_is_one_of_them(spark, tmp_path):
+    products = [product(1, product_price="£9999999999.99"), product(2)]
+    extracts = one_of_each(products=products, orders_table=[order(units=32767), order(product=2), order(product=2)])
+    found = sorted(approx_order_value_quantiles(spark, write_extracts(tmp_path, **extracts)).collect())
+    assert [str(row.order_value) for row in found] == ["10.00", "327669999999672.33", "327669999999672.33"]

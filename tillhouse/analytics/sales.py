@@ -20,6 +20,7 @@ from tillhouse.plans.star import (
     total_units,
 )
 from tillhouse.plans.tables import CARDS, DATES, PRODUCTS, STORES, USERS
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 WIDE_SALES = "marts/sales"
@@ -42,6 +43,9 @@ WIDE_SALES_COLUMNS = (
     "revenue",
 )
 
+# Spark's quantile sketch holds floats, which keep the pence of amounts below this.
+_EXACT_AS_FLOAT = 10**13
+
 
 def sales_wide_table(spark: SparkSession, source: StarSource, target_dir: str | None = None) -> DataFrame:
     """Flatten the star into one table for analysts, stored in one folder per year."""
@@ -180,15 +184,26 @@ def approx_order_value_quantiles(
     spark: SparkSession, source: StarSource, levels: Sequence[float] = (0.5, 0.9, 0.99), accuracy: int = 10_000
 ) -> DataFrame:
     """Estimate quantiles of order value per store type, with a rank error of about 1 / `accuracy`."""
-    return (
-        open_star(spark, source)
-        .orders_with({STORES: ["store_type"], PRODUCTS: ["product_price"]})
-        .groupBy("store_type")
-        .agg(
-            F.count(revenue()).alias("value_count"),
-            F.percentile_approx(revenue(), list(levels), accuracy).alias("found"),
-        )
+    orders = open_star(spark, source).orders_with({STORES: ["store_type"], PRODUCTS: ["product_price"]})
+    values = orders.select(F.col("store_type").alias("sold_in"), revenue().alias("value"))
+    estimates = materialize(
+        values.groupBy(F.col("sold_in").alias("store_type"))
+        .agg(F.count("value").alias("value_count"), F.percentile_approx("value", list(levels), accuracy).alias("found"))
         .selectExpr("store_type", "value_count", "posexplode(found) AS (place, order_value)")
         .withColumn("quantile_level", F.get(F.lit(list(levels)), "place").cast("decimal(3,2)"))
-        .select("store_type", "quantile_level", "value_count", "order_value")
+        .select("store_type", "quantile_level", "value_count", "order_value"),
+        "quantiles",
     )
+    is_blurred = F.abs("order_value") >= _EXACT_AS_FLOAT
+    blurred = estimates.where(is_blurred)
+    return estimates if blurred.isEmpty() else estimates.where(~is_blurred).union(_sharpened(blurred, values))
+
+
+def _sharpened(estimates: DataFrame, values: DataFrame) -> DataFrame:
+    """Replace each estimate by the best of the few real values that are the same as floats."""
+    quantile = ["store_type", "quantile_level", "value_count"]
+    up_to = values.join(estimates, F.expr("sold_in <=> store_type AND double(value) <= double(order_value)"))
+    counts = up_to.groupBy(*quantile, F.expr("if(double(value) = double(order_value), value, NULL) AS real")).count()
+    rank = F.sum("count").over(Window.partitionBy(*quantile).orderBy("real"))
+    best = F.expr("coalesce(min(if(rank >= quantile_level * value_count, real, NULL)), max(real))")
+    return counts.withColumn("rank", rank).groupBy(*quantile).agg(best)

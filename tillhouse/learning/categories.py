@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.changes.upserts import PRODUCT_VERSION, assess_product_updates
+from tillhouse.functions.columns import constant, quoted
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.merging import latest_per_key
 from tillhouse.operators.screening import accepted
 from tillhouse.plans.star import ExtractStar
@@ -16,6 +17,9 @@ from tillhouse.plans.tables import PRODUCTS
 from tillhouse.sources.extracts import PRODUCT_UPDATES
 from tillhouse.storage.scratch import materialize
 
+# Every word counts this much in every category before any example is seen.
+SMOOTHING = 0.1
+
 
 def predict_product_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predict a category for each product that the updates add, from what the catalogue's names teach."""
@@ -33,21 +37,46 @@ def predict_product_category(spark: SparkSession, source_dir: str) -> DataFrame:
 def with_predicted_category(products: DataFrame, examples: DataFrame) -> DataFrame:
     """Add `predicted_category` by naive Bayes on the words of `product_name`, whatever their case.
 
+    Every word of every example counts: the counts stay a table, and names are scored by joining it.
     A name without any known word gets the commonest category. Without examples the prediction is null.
     """
-    if examples.isEmpty():
-        return products.withColumn("predicted_category", F.lit(None).cast("string"))
-    stages = [
-        StringIndexer(inputCol="category", outputCol="label"),
-        CountVectorizer(inputCol="words", outputCol="features", binary=True),
-        NaiveBayes(smoothing=0.1),
+    counts = examples.select("category", F.explode(_words()).alias("word")).groupBy("word", "category").count()
+    counts = materialize(counts, "words")
+    # How much more likely a word is in a category that has it than it would be if it had never been seen there.
+    lifts = F.map_from_entries(F.collect_list(F.struct("category", F.log1p(F.col("count") / SMOOTHING))))
+    vocabulary = materialize(counts.groupBy("word").agg(lifts.alias("lifts")), "words")
+    categories = _category_terms(examples, counts, vocabulary.count())
+
+    def score(category: Column) -> Column:
+        def add(total: Column, word_lifts: Column) -> Column:
+            return total + category["unseen"] + F.coalesce(word_lifts[category["name"]], F.lit(0.0))
+
+        # Rounding hides the order in which the words were added up.
+        return F.struct(F.round(F.aggregate("known", category["prior"], add), 9), category["name"].alias("name"))
+
+    named = materialize(products.withColumn("_wording", F.array_join(_words(), " ")), "names")
+    words = named.select("_wording").distinct().withColumn("word", F.explode(F.split("_wording", " ")))
+    evidence = lookup(words, vocabulary, "word").groupBy("_wording").agg(F.collect_list("lifts").alias("known"))
+    best = F.array_max(F.transform(categories, score))["name"]
+    predicted = materialize(evidence.select("_wording", best.alias("_best")), "predictions")
+    commonest = F.get(categories, 0)["name"]
+    return lookup(named, predicted, "_wording", "left").select(
+        *map(quoted, products.columns), F.coalesce("_best", commonest).alias("predicted_category")
+    )
+
+
+def _category_terms(examples: DataFrame, counts: DataFrame, vocabulary_size: int) -> Column:
+    """The categories, commonest first, with the logarithms of their prior and of the chance of an unseen word."""
+    words = counts.groupBy("category").agg(F.sum("count").alias("words"))
+    sizes = examples.groupBy("category").count().join(words, "category").orderBy(F.desc("count"), "category")
+    terms = [
+        {"name": name, "prior": math.log(names), "unseen": -math.log(words / SMOOTHING + vocabulary_size)}
+        for name, names, words in sizes.collect()
     ]
-    categories, vocabulary, classifier = Pipeline(stages=stages).fit(_with_words(examples)).stages
-    predicted = F.get(F.lit(categories.labels), F.col("prediction").cast("int")).alias("predicted_category")
-    return classifier.transform(vocabulary.transform(_with_words(products))).select(*products.columns, predicted)
+    return constant(terms, "array<struct<name: string, prior: double, unseen: double>>")
 
 
-def _with_words(products: DataFrame) -> DataFrame:
-    """Going through upper case makes 'ß' and 'SS' agree. A name without words counts as one empty word."""
-    words = F.regexp_extract_all(F.lower(F.upper("product_name")), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return products.withColumn("words", F.when(F.size(words) > 0, words).otherwise(F.lit([""])))
+def _words() -> Column:
+    """Upper case makes 'ß' and 'SS' agree. A name without words counts as one empty word."""
+    words = F.regexp_extract_all(F.upper("product_name"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.when(F.size(words) > 0, F.array_distinct(words)).otherwise(F.lit([""]))

@@ -14,8 +14,6 @@ from tillhouse.storage.scratch import materialize
 
 # How much a year counts, for a category's share, compared with the year after it.
 YEARLY_DECAY = 0.5
-# The most that demand is expected to rise or fall in a year, as a share of the year before.
-MAX_GROWTH = 0.5
 
 
 def forecast_category_demand(spark: SparkSession, source: StarSource, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
@@ -63,4 +61,4 @@ def forecast_category_demand(spark: SparkSession, source: StarSource, cutoff: da
 def _next_total(last: int, second_last: int, third_last: int) -> float:
     """Last year's orders plus the mean yearly change, over as much of the three years as has sales."""
     change = (last - third_last) / 2 if third_last else last - second_last if second_last else 0
-    return last + max(-MAX_GROWTH * last, min(change, MAX_GROWTH * last))
+    return max(last + change, 0)
