@@ -2,7 +2,8 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from functools import cache
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import Window
@@ -142,6 +143,17 @@ def test_close_pairs_are_exactly_those_of_comparing_everyone(spark, limit):
     assert_same_rows(found, [pair for pair in distances if pair[2] <= limit])
 
 
+def test_close_pairs_among_very_long_and_repetitive_names(spark):
+    endings = ["smith", "smyth", "smythe", "jones", ""]
+    starts = ["x" * 255, "x" * 254, "x" * 252, "abc" * 85, "bca" * 85, *("y" * length for length in range(32, 37))]
+    people = [(number, 0, *names) for number, names in enumerate(product(starts, endings))]
+    distance = cache(_edit_distance)
+    distances = [(a[0], b[0], distance(a[2], b[2]) + distance(a[3], b[3])) for a, b in combinations(people, 2)]
+    rows = table(spark, "id int, town int, first string, last string", people)
+    found = close_pairs(rows, "id", ["town"], ["first", "last"], 2)
+    assert_same_rows(found, [pair for pair in distances if pair[2] <= 2])
+
+
 def test_profiles_tell_empty_text_from_missing_values(spark):
     rows = table(spark, "a string, `b.c` string, n bigint", [("", None, 1), ("NULL", None, 1), ("Zoë", None, None)])
     assert_same_rows(quick_profile(rows, "NULL"), [("a", 3, 0, 1, 3), ("b.c", 3, 3, 0, 0), ("n", 3, 1, 0, 1)])

@@ -12,14 +12,20 @@ from tillhouse.operators.joins import lookup, pair_up
 from tillhouse.session import shuffle_width
 from tillhouse.storage.scratch import materialize
 
+# The variants of a text grow with a power of its length, so longer ones are paired by their segments.
+LONGEST_VARIED = 40
+
+_SIDES = ("left", "right")
+
 
 def close_pairs(rows: DataFrame, key: str, block: Sequence[str], fields: Sequence[str], max_distance: int) -> DataFrame:
     """All pairs of rows that agree in `block` and whose `fields` are at most `max_distance` edits apart in total.
 
     Gives (<key>_a, <key>_b, distance) with the smaller key first. Rows with a null in any of these
     columns are ignored. The search runs on distinct spellings: those with no possible partner are
-    set aside, and the rest meet only if deleting a few characters from both makes them equal.
-    Hashes only propose pairs; each pair is verified on the values themselves.
+    set aside, and the rest meet only if deleting a few characters from both makes them equal,
+    or, if they are long, by sharing a segment. Hashes only propose pairs; each pair is verified
+    on the values themselves.
     """
     columns = [*block, *fields]
     members = rows.dropna(subset=columns).select(F.xxhash64(*columns).alias("spelling"), key, *columns)
@@ -27,7 +33,10 @@ def close_pairs(rows: DataFrame, key: str, block: Sequence[str], fields: Sequenc
     text = F.concat_ws("\n", *fields).alias("text")
     spellings = members.groupBy("spelling", F.xxhash64(*block).alias("block"), text).count()
 
-    near = _sharing_a_variant(_with_possible_partner(spellings.drop("count"), max_distance), max_distance)
+    signed = materialize(_with_shared_segments(spellings.drop("count"), max_distance), "segments")
+    short = signed.where(F.length("text") <= LONGEST_VARIED + max_distance).drop("segment")
+    long = signed.where(F.length("text") > LONGEST_VARIED)
+    near = _sharing_a_variant(short, max_distance).union(_close_by_segment(long, max_distance))
     alike = spellings.where("count > 1").selectExpr("spelling AS left", "spelling AS right")
     pairs = materialize(near.unionByName(alike).distinct(), "spellings")
     for side, member in (("left", "a"), ("right", "b")):
@@ -45,8 +54,8 @@ def close_pairs(rows: DataFrame, key: str, block: Sequence[str], fields: Sequenc
     )
 
 
-def _with_possible_partner(spellings: DataFrame, edits: int) -> DataFrame:
-    """Keep the spellings that share a segment with another one. This takes counting only, no pairing.
+def _with_shared_segments(spellings: DataFrame, edits: int) -> DataFrame:
+    """Each spelling with each `segment` that another one has too. This takes counting only, no pairing.
 
     If the shorter of two close texts is cut into `edits` + 1 segments, one of them appears intact
     and nearly in place in the other (Li et al., "Pass-Join", 2011).
@@ -59,7 +68,7 @@ def _with_possible_partner(spellings: DataFrame, edits: int) -> DataFrame:
     ]
     signed = spellings.select("*", F.explode(F.array_distinct(F.array(*segments))).alias("segment"))
     shared = materialize(signed.groupBy("segment").count().where("count > 1").select("segment"), "segments")
-    return lookup(signed, shared, "segment", "left_semi").drop("segment")
+    return lookup(signed, shared, "segment", "left_semi")
 
 
 def _segment(number: int, of: int, shorter_by: int, shift: int) -> Column:
@@ -69,6 +78,13 @@ def _segment(number: int, of: int, shorter_by: int, shift: int) -> Column:
     return F.expr(f"xxhash64(block, {length}, {number}, substring(text, {start} + {shift + 1}, {end} - {start}))")
 
 
+def _close_by_segment(signed: DataFrame, edits: int) -> DataFrame:
+    """(left, right) for different spellings that share a segment and are within `edits` of each other."""
+    left, right = (signed.selectExpr("segment", f"spelling AS {side}", f"text AS {side}_text") for side in _SIDES)
+    is_close = F.levenshtein("left_text", "right_text", edits) >= 0
+    return pair_up(left, right, "segment").where((F.col("left") < F.col("right")) & is_close).select(*_SIDES)
+
+
 def _sharing_a_variant(spellings: DataFrame, edits: int) -> DataFrame:
     """(left, right) for different spellings that become equal when up to `edits` characters go from each."""
     # A spelling grows into hundreds of variants, so even a small input is spread over all partitions.
@@ -77,7 +93,8 @@ def _sharing_a_variant(spellings: DataFrame, edits: int) -> DataFrame:
         # Cutting just past the end leaves the text as it is. Later cuts never lie before earlier ones.
         variants = variants.withColumn("cut", F.explode(F.sequence("cut", F.length("text") + 1)))
         variants = variants.withColumn("text", F.overlay("text", F.lit(""), "cut", 1))
-    variants = variants.select(F.xxhash64("block", "text"), "spelling")
+    # Deleting any letter of a run gives the same variant.
+    variants = variants.select(F.xxhash64("block", "text"), "spelling").distinct()
     # Spark's size estimate overlooks that growth, and without the hint it might broadcast the variants.
     met = variants.toDF("variant", "left").join(variants.toDF("variant", "right").hint("merge"), "variant")
     return met.where("left < right").select("left", "right")
