@@ -9,10 +9,14 @@ from tillhouse.analytics import breakdowns, customers, gaps
 from tillhouse.analytics import sales as analytics
 from tillhouse.analytics.sql import PRICED_ORDERS
 from tillhouse.changes.upserts import upsert_products
+from tillhouse.loading import deliveries
 from tillhouse.loading.building import build_missing
+from tillhouse.plans.star import star_name
 from tillhouse.plans.tables import CARDS, DATES, ORDERS, PRODUCTS, STORES, TABLES
 from tillhouse.quality import integrity
+from tillhouse.quality.sql import ORPHAN_ORDERS
 from tillhouse.reports import sales
+from tillhouse.session import temporary_settings
 from tillhouse.sources.csv_files import csv_records
 from tillhouse.sources.extracts import BUCKET_OBJECTS
 from tillhouse.sources.json_files import json_records
@@ -105,3 +109,23 @@ def test_top_products_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
 )
 def test_large_tables_are_never_broadcast_or_crossed(spark, sample_dir, plan_of, job):
     assert not re.search("Broadcast|Cartesian", plan_of(job(spark, sample_dir)))
+
+
+def test_a_small_table_has_the_layout_of_its_definition_and_keeps_it_when_compacted(awkward_dir, warehouse):
+    build_missing(warehouse, awkward_dir, [DATES, STORES])
+    edition = warehouse.compact(star_name(DATES))
+    assert [edition.files(star_name(table)).bucket_key for table in (DATES, STORES)] == ["date_uuid", None]
+
+
+@pytest.mark.parametrize(("broadcast_limit", "shuffles"), [("-1", 1), ("60k", 0)])
+def test_the_orphan_check_shuffles_the_orders_at_most_once(spark, sample_dir, plan_of, broadcast_limit, shuffles):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        orphans = integrity.orphan_orders(spark, sample_dir)
+        assert len(re.findall(r"\) Exchange\nInput .*product_quantity", plan_of(orphans))) == shuffles
+        assert_matches_sql(orphans, ORPHAN_ORDERS, sample_dir)
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_delivery_is_parsed_once_before_its_keys_are_looked_at(spark, sample_dir, written_plans):
+    deliveries.load_dates_from_bucket(spark, sample_dir)
+    assert ["from_json" in plan for plan in written_plans] == [True, False]

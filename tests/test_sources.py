@@ -3,25 +3,27 @@
 import csv
 import io
 import json
-import zlib
+import random
 from collections import Counter
 from urllib.error import HTTPError, URLError
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 
 from tests.builders import store, table
 from tests.comparing import assert_same_rows
 from tillhouse.loading import deliveries, scans
 from tillhouse.loading.outputs import quarantine_of
 from tillhouse.operators.screening import REASON
+from tillhouse.session import temporary_settings
 from tillhouse.sources import service_client
-from tillhouse.sources.csv_files import MISSING_VALUE_TOKENS, UNREAD, csv_records, read_large_csv
+from tillhouse.sources.csv_files import MISSING_VALUE_TOKENS, UNREAD, csv_records
 from tillhouse.sources.json_files import json_records
+from tillhouse.sources.large_csv import read_large_csv
 from tillhouse.sources.objects import hadoop_path, read_objects, route
 from tillhouse.sources.pages import page_tables
-from tillhouse.sources.pdf_text import page_texts
 from tillhouse.sources.service import settle_requests
 from tillhouse.sources.service_client import HttpStoreService, ask
 
@@ -87,9 +89,32 @@ def test_a_very_long_csv_cell_is_read_whole(spark):
     assert record.a == cell.replace('""', '"')
 
 
+def large_csv(spark, folder, content: str, columns, part_bytes: int = 1 << 20):
+    (folder / "shop").mkdir()
+    (folder / "shop" / "0.csv").write_bytes(content.encode())
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": str(part_bytes)}):
+        return read_large_csv(spark, "s3://shop/0.csv", columns, mount=f"{folder}/")
+
+
 def test_a_large_csv_file_has_the_same_missing_values(spark, tmp_path):
-    (tmp_path / "large.csv").write_text('a,b.c\nN/A,"x ""y"""\n001,None\n')
-    assert_same_rows(read_large_csv(spark, str(tmp_path)), [(None, 'x "y"'), ("001", None)])
+    found = large_csv(spark, tmp_path, 'a,b.c\nN/A,"x ""y"""\n001,None\n', ["a", "b.c"])
+    assert_same_rows(found.select("a", "`b.c`"), [(None, 'x "y"'), ("001", None)])
+
+
+def test_a_large_csv_file_may_be_split_anywhere_even_inside_quotes(spark, tmp_path):
+    chance, file = random.Random(5), io.StringIO(newline="")
+    records = [["".join(chance.choices(',"\r\n\n\\ aé', k=chance.randint(0, 9))) for _ in "ab"] for _ in range(150)]
+    csv.writer(file).writerows([*records, ("1,2\n" * 200, "looks like records"), "too long"])
+    content = f'\N{BYTE ORDER MARK}\n"B",a\r\n5" nail,x\n\n{file.getvalue()}short'
+    found = large_csv(spark, tmp_path, content, ["a", "b"], part_bytes=150)
+    assert_same_rows(found, csv_records(objects(spark, "csv", content), ["a", "b"]))
+
+
+def test_a_large_csv_file_that_is_cut_off_or_missing_raises(spark, tmp_path):
+    with pytest.raises(ValueError, match="cut off"):
+        large_csv(spark, tmp_path, 'a\n1\n"open\n2\n', ["a"])
+    with pytest.raises(AnalysisException):
+        deliveries.load_large_catalogue_file(spark, "s3://shop/absent.csv", mount=f"{tmp_path}/")
 
 
 _JSON_CELLS = st.none() | st.integers() | st.text('"\\{}[],:\né NUL', max_size=4)
@@ -113,58 +138,47 @@ def test_an_unreadable_json_document_gives_no_record_at_all(spark):
     assert_same_rows(found.select("a", REASON), [(None, "unreadable_document")] * len(unreadable))
 
 
+def test_json_that_closes_a_bracket_of_its_own_is_unreadable(spark):
+    tails = ['], "x": [1', '], "complete": true} ', '}, "x": {"y": 1', ', "x": 1']
+    found = json_records(objects(spark, "json", *('[{"a": "1"}]' + tail for tail in tails)), ["a"])
+    assert_same_rows(found.select("a", REASON), [(None, "unreadable_document")] * len(tails))
+
+    rows = [(1, number, 1, 200, '{"store_code": "A-1"}' + tail) for number, tail in enumerate(tails)]
+    answers = table(spark, "crawl_id bigint, store_number bigint, attempt int, status_code int, body string", rows)
+    assert_same_rows(settle_requests(answers).select("reason"), [("bad_body",)] * len(tails))
+
+
 def test_pages_are_stacked_by_their_own_headers(spark):
     texts = ["Title\n a | b \n1|2\na|b\n3|\r\n4|5|6\nPage 1", "b|x|b\r\nNULL|7|8", "Nothing", None]
     found = page_tables(table(spark, "page int, page_text string", enumerate(texts)), ["page"], ["a", "b"])
     assert_same_rows(found, [(0, 3, "1", "2"), (0, 5, "3", None), (0, 6, "4", "5"), (1, 2, None, "NULL")])
 
 
-def _pdf(first_page: bytes, second_page: bytes) -> bytes:
-    """Two pages whose objects are stored in the opposite order, the second one deflated."""
-    bodies = [
-        b"<< /Type /Catalog /Pages 2 0 R >>",
-        b"<< /Type /Pages /Kids [5 0 R 3 0 R] /Count 2 >>",
-        b"<< /Type /Page /Parent 2 0 R /Contents [4 0 R] >>",
-        b"<< /Filter /FlateDecode >>\nstream\n" + zlib.compress(second_page) + b"\nendstream",
-        b"<< /Type /Page /Parent 2 0 R /Contents 6 0 R >>",
-        b"<< >>\nstream\n" + first_page + b"\nendstream",
+def test_cells_are_placed_under_their_headings_on_every_page(spark, tmp_path, warehouse, target_dir):
+    header = [(200, "card_number"), (50, "expiry_date"), (300, "note"), (400, "card_provider")]
+    lines = [
+        [(50, "Cards")],
+        header,
+        [(50, "09/26"), (200.2, " 001"), (300, "new"), (400, "Discover")],
+        [(200, "002"), (400, "Maestro")],
+        header,
+        [(120, "Page 3")],
     ]
-    numbered = b"".join(b"%d 0 obj\n%b\nendobj\n" % entry for entry in enumerate(bodies, start=1))
-    return b"%PDF-1.4\n" + numbered + b"trailer\n<< /Root 1 0 R >>\n%%EOF\n"
-
-
-CARD_PDF = _pdf(
-    rb"BT /F1 9 Tf 12 TL 50 700 Td (Cards \(new\) \243) Tj (Nothing else) ' ET",
-    b"BT 1 0 0 1 200 680 Tm [(09/) -20 (26)] TJ -150 0 Td <303031> Tj ET\n"
-    b"BT 50 700 Td (card_number) Tj 150 0 Td (expiry_date) Tj ET",
-)
-
-
-def test_pdf_text_is_put_in_reading_order():
-    assert page_texts(CARD_PDF) == ["Cards (new) £\nNothing else", "card_number|expiry_date\n001|09/26"]
-
-
-@pytest.mark.parametrize("pdf", [b"hello", CARD_PDF[:-40], CARD_PDF.replace(b"/Root", b"/Encrypt 9 0 R /Root")])
-def test_a_pdf_that_cannot_be_read_faithfully_raises(pdf):
-    with pytest.raises(ValueError, match="PDF"):
-        page_texts(pdf)
-
-
-def test_a_folder_of_pdf_files(spark, tmp_path, warehouse, target_dir):
+    table_page = [(x, 700 - 12 * row + x / 1000, text) for row, line in enumerate(lines) for x, text in line]
+    pages = json.dumps([[], [(50, 700, "Nothing here")], table_page[::-1]])
     folder = tmp_path / "documents"
     (folder / "later").mkdir(parents=True)
-    files = {"a.pdf": CARD_PDF, "later/b.PDF": CARD_PDF, "broken.pdf": b"hello", "c.txt": CARD_PDF}
-    for name, content in files.items():
-        (folder / name).write_bytes(content)
+    for name, content in {"a.pdf": pages, "later/b.PDF": pages, "broken.pdf": "hello", "c.txt": pages}.items():
+        (folder / name).write_text(content)
 
-    cards = scans.extract_pdf_tables(spark, str(folder), target_dir)
-    assert_same_rows(cards.drop("document"), [(2, 2, "001", "09/26", None, None)] * 2)
+    def extractor(content: bytes) -> list:
+        return [map(tuple, page) for page in json.loads(content)]
+
+    cards = scans.extract_pdf_tables(spark, str(folder), extractor, target_dir).drop("document")
+    assert_same_rows(cards, [(3, 3, "001", "09/26", "Discover", None), (3, 4, "002", None, "Maestro", None)] * 2)
     (unreadable,) = warehouse.read(quarantine_of(scans.PDF_PAGES)).collect()
     assert unreadable.document.endswith("broken.pdf")
 
-    custom = scans.extract_pdf_tables(spark, str(folder), extractor=lambda content: [f"card_number|\n{len(content)}|"])
-    assert Counter(row.card_number for row in custom.collect()) == {str(len(CARD_PDF)): 2, "5": 1}
-
 
 def test_the_first_answer_that_is_not_throttled_decides(spark):
     statuses = {1: [429, 429, 200, 500], 2: [404, 200], 3: [429] * 5 + [200], 4: [429, None], 5: [204]}

@@ -21,7 +21,8 @@ def parse_json(text: ColumnOrName, data_type: str) -> Column:
     """The text as `data_type`; null unless it is exactly one whole JSON document of that shape.
 
     On its own, `from_json` returns the readable start of a cut-off document and ignores trailing
-    text. An envelope exposes both: its last field is reached only after a complete document.
+    text. An envelope exposes both: its last field is reached only after a complete document. A text
+    could close that envelope itself, but not also a second one with the other kind of bracket.
     """
 
     def unwrapped(envelope: Column) -> Column:
@@ -30,4 +31,5 @@ def parse_json(text: ColumnOrName, data_type: str) -> Column:
 
     wrapped = F.concat(F.lit('{"documents": ['), text, F.lit('], "complete": true}'))
     envelope_type = f"documents array<{data_type}>, complete boolean, error string"
-    return with_value(F.from_json(wrapped, envelope_type, _STRICT), unwrapped)
+    stays_inside = F.json_object_keys(F.concat(F.lit('{"document": '), text, F.lit("}"))).isNotNull()
+    return F.when(stays_inside, with_value(F.from_json(wrapped, envelope_type, _STRICT), unwrapped))

@@ -18,8 +18,11 @@ from tillhouse.plans.tables import CARDS, DATES, PRODUCTS, STORES, Table
 from tillhouse.sources.csv_files import UNREAD, csv_records
 from tillhouse.sources.extracts import BUCKET_OBJECTS, CARD_PAGES, STORE_RESPONSES, Extract
 from tillhouse.sources.json_files import json_records
-from tillhouse.sources.objects import Objects, open_objects, refused
+from tillhouse.sources.large_csv import read_large_csv
+from tillhouse.sources.objects import DEFAULT_MOUNT, Objects, open_objects, refused
+from tillhouse.sources.pages import Pages
 from tillhouse.sources.service_client import StoreService
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse, Written
 
 LINE_ID = (*PAGE_ID, "line_no")
@@ -33,6 +36,15 @@ def load_products_from_bucket(spark: SparkSession, source: Objects, target_dir:
     return warehouse.publish(written).read(star_name(PRODUCTS))
 
 
+def load_large_catalogue_file(
+    spark: SparkSession, address: str, target_dir: str | None = None, mount: str = DEFAULT_MOUNT
+) -> DataFrame:
+    """Replace the product dimension from one CSV object of any size, which many tasks read side by side."""
+    warehouse, raw = Warehouse(spark, target_dir), read_large_csv(spark, address, PRODUCTS.source.columns, mount)
+    written = _write(warehouse, PRODUCTS, raw, BUCKET_OBJECTS, ["uri", UNREAD])
+    return warehouse.publish(written).read(star_name(PRODUCTS))
+
+
 def load_dates_from_bucket(spark: SparkSession, source: Objects, target_dir: str | None = None) -> DataFrame:
     """Replace the date dimension from the JSON files in object storage. Unusable objects are quarantined too."""
     warehouse, objects = Warehouse(spark, target_dir), open_objects(spark, source)
@@ -49,12 +61,13 @@ def load_stores_from_api(spark: SparkSession, source: str | StoreService, target
     return warehouse.publish(requests | written).read(star_name(STORES))
 
 
-def load_cards_from_documents(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def load_cards_from_documents(spark: SparkSession, source: Pages, target_dir: str | None = None) -> DataFrame:
     """Replace the card dimension from the tables in the card documents."""
     warehouse = Warehouse(spark, target_dir)
-    written = _write(warehouse, CARDS, paged_table_scan(spark, source_dir), CARD_PAGES, LINE_ID)
+    written = _write(warehouse, CARDS, paged_table_scan(spark, source), CARD_PAGES, LINE_ID)
     return warehouse.publish(written).read(star_name(CARDS))
 
 
 def _write(warehouse: Warehouse, table: Table, raw: DataFrame, delivery: Extract, origin: Sequence[str]) -> Written:
-    return write_star_table(warehouse, table, table.assess(raw, origin), delivery, origin)
+    """The parsed rows are stored first, so that the search for hot keys does not parse them again."""
+    return write_star_table(warehouse, table, table.assess(materialize(raw, "parsed"), origin), delivery, origin)

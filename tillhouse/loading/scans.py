@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tillhouse.loading.outputs import quarantine_of, write_outcome
 from tillhouse.operators.joins import stack
 from tillhouse.operators.screening import track
-from tillhouse.sources import pdf_text
 from tillhouse.sources.csv_files import UNREAD, csv_record_count, csv_records
 from tillhouse.sources.extracts import (
     BUCKET_OBJECTS,
@@ -26,8 +25,8 @@ from tillhouse.sources.extracts import (
 )
 from tillhouse.sources.json_files import json_records, records_in
 from tillhouse.sources.objects import Objects, has_format, open_objects, route
-from tillhouse.sources.pages import page_tables
-from tillhouse.sources.pdf_files import PageExtractor, read_pdf_pages
+from tillhouse.sources.pages import Pages, page_tables
+from tillhouse.sources.pdf_files import PageExtractor, placed_tables, read_pdf_pages
 from tillhouse.sources.service import DEAD_LETTER_COLUMNS, RECORD_COLUMNS, crawl, settle_requests
 from tillhouse.sources.service_client import StoreService
 from tillhouse.storage.warehouse import PART, Warehouse, Written
@@ -91,10 +90,10 @@ def rest_dead_letters(spark: SparkSession, source: str | StoreService, target_di
     return warehouse.publish(write_requests(warehouse, source)).read(DEAD_LETTERS)
 
 
-def paged_table_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+def paged_table_scan(spark: SparkSession, source: Pages) -> DataFrame:
     """Stack the card tables on all pages of all documents. A page delivered twice counts once."""
-    pages = CARD_PAGES.read(spark, source_dir).select(*CARD_PAGES.columns).distinct()
-    return page_tables(pages, PAGE_ID, CARD_COLUMNS)
+    pages = CARD_PAGES.checked(source) if isinstance(source, DataFrame) else CARD_PAGES.read(spark, source)
+    return page_tables(pages.select(*CARD_PAGES.columns).distinct(), PAGE_ID, CARD_COLUMNS)
 
 
 def all_card_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -103,18 +102,21 @@ def all_card_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def extract_pdf_tables(
-    spark: SparkSession, pdf_dir: str, target_dir: str | None = None, extractor: PageExtractor = pdf_text.page_texts
+    spark: SparkSession, documents: str | DataFrame, extractor: PageExtractor, target_dir: str | None = None
 ) -> DataFrame:
-    """Stack the card tables of a folder of PDF files. Page texts are stored, and unreadable files quarantined."""
+    """Stack the card tables of PDF files: a folder, or rows of (path, content).
+
+    `extractor` wraps the PDF library of your choice. The placed texts are stored, and unreadable files quarantined.
+    """
     warehouse = Warehouse(spark, target_dir)
-    pages = read_pdf_pages(spark, pdf_dir, extractor)
+    pages = read_pdf_pages(spark, documents, extractor)
     pages = pages.withColumn(PART, F.expr("if(error IS NULL, 'read', 'unreadable')"))
     parts = {
-        "read": (PDF_PAGES, ["document", "page_no", "page_text"]),
+        "read": (PDF_PAGES, ["document", "page_no", "pieces"]),
         "unreadable": (quarantine_of(PDF_PAGES), ["document", "error"]),
     }
     stored = warehouse.publish(warehouse.write_parts(pages, parts)).read(PDF_PAGES)
-    return page_tables(stored, ["document", "page_no"], CARD_COLUMNS)
+    return placed_tables(stored, ["document", "page_no"], CARD_COLUMNS)
 
 
 def write_requests(warehouse: Warehouse, source: str | StoreService) -> Written:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName, quoted, to_column, with_value
@@ -54,28 +54,19 @@ def csv_records(objects: DataFrame, columns: Sequence[str]) -> DataFrame:
     Header names match ignoring case. A record with more cells than its header is marked as
     rejected (too_many_cells), and keeps its text in `UNREAD`.
     """
-    wanted = F.lit([name.lower() for name in columns])
-    positions = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
-    too_long = F.size("cells") > F.col("width")
-    picked = F.transform("positions", lambda position: _unquoted(F.get("cells", position)))
-    return (
-        route(objects)
-        .where(has_format("csv"))
-        .select("uri", _records("content").alias("records"))
-        .withColumn("header", F.transform(_cells(F.get("records", 0)), lambda cell: F.lower(_unquoted(cell))))
-        .select("uri", "records", F.size("header").alias("width"), positions.alias("positions"))
+    files = route(objects).where(has_format("csv")).select("uri", _records("content").alias("records"))
+    records = (
+        _with_layout(files, F.get("records", 0), columns)
         .selectExpr("uri", "width", "positions", "posexplode_outer(records) AS (record_no, record)")
         .where("record_no > 0")
-        .withColumn("cells", _cells("record"))
-        .withColumns(
-            {
-                "picked": F.transform(picked, lambda cell: null_if_token(cell, MISSING_VALUE_TOKENS)),
-                UNREAD: F.when(too_long, F.col("record")),
-                REASON: F.when(too_long, "too_many_cells"),
-            }
-        )
-        .selectExpr("uri", *(f"picked[{at}] AS {quoted(name)}" for at, name in enumerate(columns)), UNREAD, REASON)
     )
+    return _mapped(records, columns)
+
+
+def under_header(records: DataFrame, header: str, columns: Sequence[str]) -> DataFrame:
+    """Like `csv_records`, for rows of (uri, record) that share one header record."""
+    layout = _with_layout(records.sparkSession.range(1), F.lit(header), columns).first()
+    return _mapped(records.withColumns({"width": F.lit(layout.width), "positions": F.lit(layout.positions)}), columns)
 
 
 def csv_record_count(content: ColumnOrName) -> Column:
@@ -88,13 +79,28 @@ def csv_record_count(content: ColumnOrName) -> Column:
     return with_value(F.transform(records, lambda record: F.size(_cells(record))), fitting)
 
 
-def read_large_csv(spark: SparkSession, path: str, line_breaks_in_cells: bool = False) -> DataFrame:
-    """Read CSV files of any size that share one header, with Spark's own source, as text cells.
+def _with_layout(rows: DataFrame, header: Column, columns: Sequence[str]) -> DataFrame:
+    """Add the header's `width`, and the `positions` of the wanted columns in it."""
+    wanted = F.lit([name.lower() for name in columns])
+    positions = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
+    named = rows.withColumn("header", F.transform(_cells(header), lambda cell: F.lower(_unquoted(cell))))
+    return named.select(*rows.columns, F.size("header").alias("width"), positions.alias("positions"))
 
-    Unless cells may hold line breaks, each file is split over many tasks.
-    """
-    rows = spark.read.csv(path, header=True, escape='"', multiLine=line_breaks_in_cells)
-    return rows.withColumns({name: null_if_token(quoted(name), MISSING_VALUE_TOKENS) for name in rows.columns})
+
+def _mapped(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    too_long = F.size("cells") > F.col("width")
+    picked = F.transform("positions", lambda position: _unquoted(F.get("cells", position)))
+    return (
+        records.withColumn("cells", _cells("record"))
+        .withColumns(
+            {
+                "picked": F.transform(picked, lambda cell: null_if_token(cell, MISSING_VALUE_TOKENS)),
+                UNREAD: F.when(too_long, F.col("record")),
+                REASON: F.when(too_long, "too_many_cells"),
+            }
+        )
+        .selectExpr("uri", *(f"picked[{at}] AS {quoted(name)}" for at, name in enumerate(columns)), UNREAD, REASON)
+    )
 
 
 def _records(content: ColumnOrName) -> Column:

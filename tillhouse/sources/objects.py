@@ -15,6 +15,7 @@ from tillhouse.sources.extracts import BUCKET_OBJECTS
 Objects = str | DataFrame
 
 FORMATS = ("csv", "json")
+DEFAULT_MOUNT = "s3a://"
 
 # s3://bucket/key or https://bucket.host/key, with any query string or fragment left out.
 _ADDRESS = r"\A(?:[sS]3://([^/?#]*)|[hH][tT][tT][pP][sS]://([^./?#]*)[^/?#]*)/*([^?#]*)"
@@ -47,7 +48,7 @@ def refused(objects: DataFrame) -> DataFrame:
     return route(objects).where("status != 'ok'").select("uri", F.col("status").alias(REASON))
 
 
-def hadoop_path(uri: str, mount: str = "s3a://") -> str:
+def hadoop_path(uri: str, mount: str = DEFAULT_MOUNT) -> str:
     """Where Spark finds the object at an address. Raises ValueError for an address that `route` refuses."""
     address = re.match(_ADDRESS, uri)
     if not address:
@@ -58,11 +59,11 @@ def hadoop_path(uri: str, mount: str = "s3a://") -> str:
     return f"{mount}{s3_bucket or https_bucket}/{key}"
 
 
-def read_objects(spark: SparkSession, uris: Sequence[str], mount: str = "s3a://") -> DataFrame:
+def read_objects(spark: SparkSession, uris: Sequence[str], mount: str = DEFAULT_MOUNT) -> DataFrame:
     """Fetch objects as (uri, content), on the executors. Keys may hold wildcards.
 
     `mount` is the location under which each bucket is a folder. Every file becomes one cell, so
-    this scales with the number of files; `csv_files.read_large_csv` is for single huge files.
+    this scales with the number of files; `large_csv.read_large_csv` is for single huge files.
     """
     files = spark.read.load([hadoop_path(uri, mount) for uri in uris], "binaryFile")
     mount_folder = re.sub(r"\A\w+:", "", mount).lstrip("/")

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import ColumnOrName, quoted
 from tillhouse.functions.text import ASCII_SPACE
 
+# A source folder, or rows of (document_id, page_no, page_text).
+Pages = str | DataFrame
+
 
 def page_tables(pages: DataFrame, page_id: Sequence[str], columns: Sequence[str], separator: str = "|") -> DataFrame:
     """Stack the tables in `page_text` by column name: the page's id, `line_no` and a text cell per column.

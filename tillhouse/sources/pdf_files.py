@@ -1,39 +1,91 @@
-"""A folder of PDF files as a table of pages."""
+"""Tables in PDF files. A PDF library of the caller's choice finds the texts, and their places make the cells."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillhouse.sources import pdf_text
+from tillhouse.functions.columns import with_value
+from tillhouse.functions.text import ASCII_SPACE
 
-PageExtractor = Callable[[bytes], list[str]]
+# Turns a file's bytes into its pages, each as pieces of text (x, y, text), with y growing upwards.
+PageExtractor = Callable[[bytes], Iterable[Iterable[tuple[float, float, str]]]]
 
-# Sent along with the tasks, so the executors do not need this package.
-cloudpickle.register_pickle_by_value(pdf_text)
+# Places that are less than this many points apart are the same.
+TOLERANCE = 1.0
 
 
-def read_pdf_pages(spark: SparkSession, folder: str, extractor: PageExtractor = pdf_text.page_texts) -> DataFrame:
-    """(document, page_no, page_text, error) for every page of every PDF file under `folder`.
+def read_pdf_pages(spark: SparkSession, documents: str | DataFrame, extractor: PageExtractor) -> DataFrame:
+    """(document, page_no, pieces, error) for every page of the PDF files under a folder, or in rows of (path, content).
 
-    `extractor` runs on the executors and turns a file's bytes into the text of its pages, with '|'
-    between table cells. A file for which it raises gives one row, with only the error.
+    `extractor` runs on the executors. A file for which it raises gives one row, with only the error.
     """
+    placed = pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64(), "text": pa.string()}))
+    schema = pa.schema({"document": pa.string(), "page_no": pa.int32(), "pieces": placed, "error": pa.string()})
 
-    def pages_of(path: str, content: bytes) -> list[tuple]:
+    def pages_of(path: str, content: bytes | None) -> list[dict]:
         try:
-            return [(path, number, text, None) for number, text in enumerate(extractor(content), start=1)]
+            pages = enumerate(extractor(content or b""), start=1)
+            return [{"document": path, "page_no": number, "pieces": list(pieces)} for number, pieces in pages]
         except Exception as error:
-            return [(path, None, None, repr(error))]
+            return [{"document": path, "error": repr(error)}]
 
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                yield pd.DataFrame(pages_of(path, content), columns=["document", "page_no", "page_text", "error"])
+            for file in batch.to_pylist():
+                yield pa.RecordBatch.from_pylist(pages_of(**file), schema)
 
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.[pP][dD][fF]", recursiveFileLookup=True)
-    schema = "document string, page_no int, page_text string, error string"
-    return files.select("path", "content").mapInPandas(extract, schema)
+    if not isinstance(documents, DataFrame):
+        documents = spark.read.load(documents, "binaryFile", pathGlobFilter="*.[pP][dD][fF]", recursiveFileLookup=True)
+    return documents.select("path", "content").mapInArrow(extract, from_arrow_schema(schema))
+
+
+def placed_tables(pages: DataFrame, page_id: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Stack the tables in `pieces` by column name: the page's id, `line_no` from the top, and a text cell per column.
+
+    The highest line that names a column is the header. A cell is the text that starts at its heading's
+    left edge, so a blank cell is null and moves no other. Titles, footers and repeated headers give no row.
+    """
+    trimmed = F.transform("pieces", lambda piece: piece.withField("text", F.btrim(piece["text"], F.lit(ASCII_SPACE))))
+    lines = with_value(F.sort_array(F.filter(trimmed, lambda piece: piece["text"] != "")), _lines)
+    rows = with_value(lines, lambda known: _table_rows(known, F.lit(list(columns))))
+    picked = [F.col("cells")[place].alias(name) for place, name in enumerate(columns)]
+    return pages.select(*page_id, F.inline(rows)).select(*page_id, "line_no", *picked)
+
+
+def _lines(pieces: Column) -> Column:
+    """The pieces of each line, from the top of the page down."""
+
+    def tops(levels: Column) -> Column:
+        return F.filter(levels, lambda y, above: (above == 0) | (F.get(levels, above - 1) - y >= TOLERANCE))
+
+    def line(top: Column) -> Column:
+        return F.filter(pieces, lambda piece: (piece["y"] <= top) & (piece["y"] > top - TOLERANCE))
+
+    return F.transform(with_value(F.sort_array(F.array_distinct(pieces["y"]), asc=False), tops), line)
+
+
+def _table_rows(lines: Column, wanted: Column) -> Column:
+    def under(header_no: Column) -> Column:
+        header = F.get(lines, header_no - 1)
+
+        def text_under(line: Column, heading: Column) -> Column:
+            return F.get(F.filter(line, lambda piece: F.abs(piece["x"] - heading["x"]) < TOLERANCE), 0)["text"]
+
+        def row(line: Column, above: Column) -> Column:
+            def described(cells: Column) -> Column:
+                is_row = (above >= header_no) & F.exists(cells, F.isnotnull) & (cells != header["text"])
+                places = F.transform(wanted, lambda name: F.array_position(header["text"], name).cast("int") - 1)
+                picked = F.transform(places, lambda place: F.get(cells, place))
+                return F.when(is_row, F.struct((above + 1).alias("line_no"), picked.alias("cells")))
+
+            return with_value(F.transform(header, lambda heading: text_under(line, heading)), described)
+
+        return F.filter(F.transform(lines, row), F.isnotnull)
+
+    names_a_column = F.transform(lines, lambda line: F.arrays_overlap(line["text"], wanted))
+    return with_value(F.array_position(names_a_column, True).cast("int"), under)
