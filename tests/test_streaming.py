@@ -1,6 +1,7 @@
 """Batch boundaries, arrival order, restarts and crashes must not change what a stream leaves behind."""
 
 import random
+import re
 import threading
 import time
 from pathlib import Path
@@ -9,15 +10,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.builders import deliver, order, sale, user, write_extracts
-from tests.comparing import assert_matches_sql, rows_of
+from tests.builders import deliver, one_of_each, order, product, sale, update, user, write_extracts
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tillhouse.changes import upserts
+from tillhouse.loading.building import build_fact_orders
 from tillhouse.loading.outputs import quarantine_of
+from tillhouse.loading.refresh import refresh_warehouse
+from tillhouse.loading.staging import clean_users
 from tillhouse.plans.sql import CLEAN_USERS
 from tillhouse.plans.star import staged_name, star_name
-from tillhouse.plans.tables import ORDERS, USERS
+from tillhouse.plans.tables import ORDERS, PRODUCTS, USERS
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import loads, sales, sql
-from tillhouse.streaming.runner import Pace
+from tillhouse.streaming.runner import ForeignTable, Pace
 
 FILE_BY_FILE = Pace(bytes_per_batch=1)
 
@@ -120,3 +125,64 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path, warehouse, target_
             query.processAllAvailable()
             query.stop()
         running.join()
+
+
+def test_refreshes_and_the_order_stream_take_turns_without_repeating_an_order(spark, tmp_path, target_dir):
+    source_dir = write_extracts(tmp_path / "the shop's files", **one_of_each())
+
+    def streamed_units() -> list[int]:
+        return sorted(row.product_quantity for row in loads.stream_orders_load(spark, source_dir, target_dir).collect())
+
+    refresh_warehouse(spark, source_dir, target_dir)
+    deliver(source_dir, "orders_table", [order(units=2)])
+    assert streamed_units() == [1, 2]
+
+    deliver(source_dir, "orders_table", [order(units=3)])
+    refresh_warehouse(spark, source_dir, target_dir)
+    deliver(source_dir, "orders_table", [order(units=3), order(units=4)])
+    assert streamed_units() == [1, 2, 3, 3, 4]
+
+    build_fact_orders(spark, write_extracts(tmp_path / "copy", **one_of_each()), target_dir)
+    with pytest.raises(ForeignTable):
+        streamed_units()
+
+
+def test_the_user_stream_refuses_a_table_that_a_batch_job_loaded(spark, tmp_path, warehouse, target_dir):
+    source_dir = write_extracts(tmp_path / "source", legacy_users=[user()])
+    clean_users(spark, source_dir, target_dir)
+    with pytest.raises(ForeignTable, match="staged/dim_users"):
+        loads.stream_clean_users(spark, source_dir, target_dir)
+    assert warehouse.read(staged_name(USERS)).count() == 1
+
+
+def test_a_late_batch_of_updates_rewrites_no_product(spark, tmp_path, warehouse, target_dir, monkeypatch):
+    monkeypatch.setattr(upserts, "MAX_PATCHES", 3)
+    source_dir, name = write_extracts(tmp_path / "source", products=[product(1), product(2)]), star_name(PRODUCTS)
+    copies = []
+    for update_id, changed_at in enumerate(["2023-01-01", "2020-01-01", "2021-01-01", "2022-01-01"], start=1):
+        deliver(source_dir, "product_updates", [update(update_id, changed_at, product_price=f"£{update_id}")])
+        products = loads.stream_product_upsert(spark, source_dir, target_dir)
+        assert_same_rows(products.selectExpr("int(product_price)", "update_id"), [(1, 1), (10, None)])
+        assert len(warehouse.read(name).columns) == 12
+        copies.append(len(list(Path(target_dir, name).iterdir())))
+    assert copies == [1, 1, 2, 2]
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_late_batch_neither_shuffles_the_index_nor_reads_orders_that_it_cannot_match(
+    spark, tmp_path, target_dir, written_plans
+):
+    source_dir = write_extracts(tmp_path / "source", orders_table=[order(1)], date_events=[sale(1), sale(2)])
+    sales.stream_order_times(spark, source_dir, target_dir)
+
+    def plans_after(extract: str, rows: list[dict], matches: int) -> list[str]:
+        deliver(source_dir, extract, rows)
+        written_plans.clear()
+        assert sales.stream_order_times(spark, source_dir, target_dir).count() == matches
+        return list(written_plans)
+
+    plans = plans_after("orders_table", [order(2), order(3)], 2)
+    (lookup,) = (plan for plan in plans if "LeftSemi" in plan)
+    assert lookup.count("Bucketed: true") == 2 and "Exchange" not in lookup
+    assert not re.search(r"(EqualTo|In)\(batch", plans[-1])
+    assert re.search(r"(EqualTo|In)\(batch", plans_after("date_events", [sale(3)], 3)[-1])

@@ -6,6 +6,8 @@ new copy and publishes it in one step, so readers see the old table or the new o
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +19,17 @@ from tillhouse.operators.keys import reject_null_keys
 from tillhouse.operators.merging import ACTION, upsert
 from tillhouse.operators.screening import require, track
 from tillhouse.plans.star import star_name
-from tillhouse.plans.tables import CARDS, PRODUCTS, Table
+from tillhouse.plans.tables import CARD_VERSION, CARDS, PRODUCTS, Table
 from tillhouse.sources.extracts import CARD_PAGES, PRODUCT_UPDATES
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Edition, Warehouse, Written
 
 # The latest change wins; of simultaneous ones, the one sent last.
 PRODUCT_VERSION = ("changed_at", "update_id")
-CARD_VERSION = ("date_payment_confirmed",)
+# A stream patches the dimension this many times before it writes a new copy.
+MAX_PATCHES = 32
+
+_PRODUCT_VERSION_COLUMNS = [PRODUCT_UPDATES.schema[name].jsonValue() for name in PRODUCT_VERSION]
 
 
 def incoming_name(table: Table) -> str:
@@ -43,8 +49,8 @@ def upsert_products(spark: SparkSession, source_dir: str, target_dir: str | None
     """
     warehouse = Warehouse(spark, target_dir)
     edition = build_missing(warehouse, source_dir, [PRODUCTS])
-    incoming, merged = write_product_merge(edition, PRODUCT_UPDATES.read(spark, source_dir))
-    log = warehouse.publish(incoming | merged, based_on=edition).read(merge_log_name(PRODUCTS))
+    merged = write_product_merge(edition, PRODUCT_UPDATES.read(spark, source_dir))
+    log = warehouse.publish(merged, based_on=edition).read(merge_log_name(PRODUCTS))
     applied = F.when(F.col(ACTION) != "kept", F.col("update_id"))
     return log.withColumn("applied", applied).drop(*PRODUCT_VERSION).withColumnRenamed("applied", "update_id")
 
@@ -53,10 +59,8 @@ def upsert_cards(spark: SparkSession, source_dir: str, target_dir: str | None =
     """Merge new and renewed cards from the card documents. Returns the dimension with each row's action."""
     warehouse = Warehouse(spark, target_dir)
     edition = build_missing(warehouse, source_dir, [CARDS])
-    cards = CARDS.assess(paged_table_scan(spark, source_dir), LINE_ID)
-    incoming = write_outcome(warehouse, incoming_name(CARDS), cards, CARD_PAGES.name, CARDS.key, LINE_ID)
-    merged = _write_merged(edition, CARDS, incoming, CARD_VERSION)
-    return warehouse.publish(incoming | merged, based_on=edition).read(merge_log_name(CARDS))
+    merged = write_card_merge(edition, paged_table_scan(spark, source_dir))
+    return warehouse.publish(merged, based_on=edition).read(merge_log_name(CARDS))
 
 
 def assess_product_updates(updates: DataFrame) -> DataFrame:
@@ -65,18 +69,42 @@ def assess_product_updates(updates: DataFrame) -> DataFrame:
     return reject_null_keys(PRODUCTS.conform(PRODUCTS.row_rules(rows)), [PRODUCTS.key])
 
 
-def write_product_merge(edition: Edition, updates: DataFrame) -> tuple[Written, Written]:
+def write_product_merge(edition: Edition, updates: DataFrame) -> Written:
     """Write the usable updates with their quarantine, and then the dimension with them merged in.
 
-    The dimension keeps each row's version, so that a late change in a later merge cannot overwrite it.
+    The dimension keeps each row's version out of sight, so that a late change in a later merge cannot overwrite it.
+    """
+    incoming, name = _write_updates(edition.warehouse, updates), star_name(PRODUCTS)
+    merged = _write_merged(edition, PRODUCTS, incoming, PRODUCT_VERSION)
+    return incoming | merged | {name: replace(merged[name].without(*PRODUCT_VERSION), version=_PRODUCT_VERSION_COLUMNS)}
+
+
+def write_product_patch(edition: Edition, updates: DataFrame) -> tuple[Written, Written]:
+    """Write the usable updates with their quarantine, and give the dimension with them as one more patch.
+
+    No stored product is read or written, until there are `MAX_PATCHES` to fold in.
     """
+    incoming, name = _write_updates(edition.warehouse, updates), star_name(PRODUCTS)
+    patches = edition.files(name).patches + incoming[incoming_name(PRODUCTS)].folders
+    files = replace(edition.files(name), version=_PRODUCT_VERSION_COLUMNS, patch_key=PRODUCTS.key, patches=patches)
+    return incoming, edition.warehouse.rewrite(name, files) if len(patches) >= MAX_PATCHES else {name: files}
+
+
+def write_card_merge(edition: Edition, printed_cards: DataFrame) -> Written:
+    """Write the usable cards of some documents with their quarantine, and then the dimension with them merged in."""
+    cards = CARDS.assess(materialize(printed_cards, "parsed"), LINE_ID)
+    incoming = write_outcome(edition.warehouse, incoming_name(CARDS), cards, CARD_PAGES.name, CARDS.key, LINE_ID)
+    return incoming | _write_merged(edition, CARDS, incoming, CARD_VERSION)
+
+
+def _write_updates(warehouse: Warehouse, updates: DataFrame) -> Written:
     assessed = assess_product_updates(updates)
-    incoming = write_outcome(edition.warehouse, incoming_name(PRODUCTS), assessed, PRODUCT_UPDATES.name, PRODUCTS.key)
-    return incoming, _write_merged(edition, PRODUCTS, incoming, PRODUCT_VERSION)
+    return write_outcome(warehouse, incoming_name(PRODUCTS), assessed, PRODUCT_UPDATES.name, PRODUCTS.key)
 
 
 def _write_merged(edition: Edition, table: Table, incoming: Written, version: tuple[str, ...]) -> Written:
     warehouse, name = edition.warehouse, star_name(table)
-    merged = upsert(edition.read(name), warehouse.load(incoming[incoming_name(table)]), table.key, version)
-    files = warehouse.write(name, merged, bucket_key=edition.tables[name].bucket_key)[name]
+    stored, changes = warehouse.load(edition.files(name).with_version()), warehouse.load(incoming[incoming_name(table)])
+    merged = upsert(stored, changes, table.key, version)
+    files = warehouse.write(name, merged, bucket_key=table.key if table.bucketed else None)[name]
     return {name: files.without(ACTION), merge_log_name(table): files}

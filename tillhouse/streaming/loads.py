@@ -2,44 +2,65 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.changes.upserts import write_product_merge
+from tillhouse.changes.upserts import write_product_patch
+from tillhouse.functions.columns import quoted
 from tillhouse.loading.building import build_missing
-from tillhouse.loading.outputs import write_outcome, write_star_table
+from tillhouse.loading.outputs import noted_inputs, write_outcome, write_star_table
 from tillhouse.operators.keys import reject_orphans
 from tillhouse.plans.star import StoredStar, staged_name, star_name
 from tillhouse.plans.tables import DATES, DIMENSIONS, ORDERS, PRODUCTS, USERS
 from tillhouse.sources.extracts import BUCKET_OBJECTS, PRODUCT_UPDATES
 from tillhouse.sources.json_files import json_records
+from tillhouse.storage.files import Folder
 from tillhouse.storage.warehouse import Edition, Warehouse
-from tillhouse.streaming.runner import BatchOutput, Pace, first_arrivals, read_stream, run_stream
+from tillhouse.streaming.runner import BatchOutput, Pace, first_arrivals, read_stream, require_own, run_stream
 
 DELIVERED_SALE_TIMES = "staged/delivered_sale_times"
 
+# Spark spells the start of a file's address in several ways.
+_SCHEME = r"\A[\w+.-]+:/+"
+
 
 def stream_orders_load(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Append arriving orders to the fact table, and those with a null or unknown key to its quarantine."""
+    """Append arriving orders to the fact table, and those with a null or unknown key to its quarantine.
+
+    Files that a refresh from the same folder has loaded are skipped. A fact table from any other source is refused.
+    """
     warehouse = Warehouse(spark, target_dir)
-    build_missing(warehouse, source_dir, DIMENSIONS)
+    _loaded_order_files(build_missing(warehouse, source_dir, DIMENSIONS), source_dir)
 
     def write_batch(orders: DataFrame, edition: Edition) -> BatchOutput:
-        rows = reject_orphans(ORDERS.assess(orders), StoredStar(edition).dimensions_by_key())
+        if loaded := _loaded_order_files(edition, source_dir):
+            orders = orders.join(spark.createDataFrame(pa.table({"_file": loaded})), "_file", "left_anti")
+        rows = reject_orphans(ORDERS.assess(orders.drop("_file")), StoredStar(edition).dimensions_by_key())
         return BatchOutput(append=write_star_table(warehouse, ORDERS, rows))
 
     orders = read_stream(spark, ORDERS.source, source_dir, pace)
+    orders = orders.withColumn("_file", F.regexp_replace("_metadata.file_path", _SCHEME, ""))
     return run_stream(warehouse, "orders_load", orders, write_batch, pace).read(star_name(ORDERS))
 
 
 def stream_clean_users(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Append arriving users to the staged table, cleaned, and without exact repeats of any earlier row."""
+    """Append arriving users to the staged table, cleaned, and without exact repeats of any earlier row.
+
+    A staged table that another job has loaded is refused, because it does not say which raw rows it has seen.
+    """
     warehouse, name = Warehouse(spark, target_dir), staged_name(USERS)
+    require_own(warehouse.current(), name, "clean_users")
 
-    def write_batch(users: DataFrame, _: Edition) -> BatchOutput:
+    def write_batch(users: DataFrame, edition: Edition) -> BatchOutput:
+        require_own(edition, name, "clean_users")
         return BatchOutput(append=write_outcome(warehouse, name, USERS.clean_each(users), USERS.source.name, USERS.key))
 
     users = first_arrivals(read_stream(spark, USERS.source, source_dir, pace))
@@ -64,13 +85,29 @@ def stream_bucket_dates(
 def stream_product_upsert(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Merge arriving catalogue updates into the product dimension. An older change never overwrites a newer one."""
+    """Merge arriving catalogue updates into the product dimension. An older change never overwrites a newer one.
+
+    A batch writes only its own updates. Returns the dimension with the update that each row comes from.
+    """
     warehouse = Warehouse(spark, target_dir)
     build_missing(warehouse, source_dir, [PRODUCTS])
 
     def write_batch(updates: DataFrame, edition: Edition) -> BatchOutput:
-        incoming, merged = write_product_merge(edition, updates)
-        return BatchOutput(replace=merged, append=incoming)
+        incoming, patched = write_product_patch(edition, updates)
+        return BatchOutput(replace=patched, append=incoming)
 
     updates = read_stream(spark, PRODUCT_UPDATES, source_dir, pace)
-    return run_stream(warehouse, "product_upsert", updates, write_batch, pace).read(star_name(PRODUCTS))
+    edition = run_stream(warehouse, "product_upsert", updates, write_batch, pace)
+    products = warehouse.load(edition.files(star_name(PRODUCTS)).with_version())
+    return products.select(*map(quoted, products.drop("changed_at").columns), "changed_at")
+
+
+def _loaded_order_files(edition: Edition, source_dir: str) -> list[str]:
+    """The files of the source folder that a batch job has put into the fact table."""
+    warehouse, name = edition.warehouse, star_name(ORDERS)
+    inputs = noted_inputs(warehouse, edition.files(name)) if name in edition else None
+    files = [re.sub(_SCHEME, "", file) for file in inputs or []]
+    extract = re.sub(_SCHEME, "", Folder(warehouse.spark, ORDERS.source.path(source_dir)).location)
+    if inputs is None or not all(unquote(file).startswith(extract) for file in files):
+        require_own(edition, name, "orders_load")
+    return files

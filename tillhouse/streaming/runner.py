@@ -7,7 +7,7 @@ crash. The batch's number is published in the same step as its tables, so a repe
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,10 @@ _STATE_ON_DISK = {
 }
 
 
+class ForeignTable(RuntimeError):
+    """A stream was to add to a table that may hold its rows already."""
+
+
 @dataclass(frozen=True)
 class Pace:
     """How a stream takes its input.
@@ -67,6 +71,12 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     )
 
 
+def require_own(edition: Edition, table: str, stream_name: str) -> None:
+    """Raise `ForeignTable` if the table exists and was started, or since replaced, by anything but this stream."""
+    if table in edition and edition.files(table).origin != _progress_of(stream_name):
+        raise ForeignTable(f"{table} was loaded by another job, and the stream would repeat its rows")
+
+
 def run_stream(
     warehouse: Warehouse,
     name: str,
@@ -75,13 +85,14 @@ def run_stream(
     pace: Pace,
 ) -> Edition:
     """Publish what `write_batch` writes for each batch, given the warehouse as it then stands."""
-    progress = f"_streams/{name}"
+    progress = _progress_of(name)
     if progress in warehouse.current().marks and not warehouse.root.exists(progress):
         raise RuntimeError(f"the progress in {warehouse.root.path(progress)} is gone; starting over would repeat rows")
 
     def publish(batch: DataFrame, edition: Edition, marks: dict[str, int]) -> Edition:
         output = write_batch(batch, edition)
-        return warehouse.publish(output.replace, output.append, marks, based_on=edition)
+        added = {table: replace(files, origin=progress) for table, files in output.append.items()}
+        return warehouse.publish(output.replace, added, marks, based_on=edition)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         edition = warehouse.current()
@@ -102,3 +113,7 @@ def run_stream(
         return edition
     # No file has arrived yet. An empty batch gives readers the tables, without rows.
     return publish(warehouse.spark.createDataFrame([], stream.schema), edition, {})
+
+
+def _progress_of(stream_name: str) -> str:
+    return f"_streams/{stream_name}"

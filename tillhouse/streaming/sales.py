@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.changes.summary import write_running_totals
 from tillhouse.loading.building import build_missing
-from tillhouse.operators.joins import lookup, pair_up, stack_labelled
+from tillhouse.operators.joins import pair_up, stack, stack_labelled
 from tillhouse.operators.screening import accepted
 from tillhouse.plans.star import StoredStar, as_floats, sale_date, sales_channel
 from tillhouse.plans.tables import DATES, ORDERS, PRODUCTS, STORES
 from tillhouse.reports.sales import mean_gap_seconds, yearly_spans
+from tillhouse.session import shuffle_width
+from tillhouse.storage.scratch import Store, working_tables
 from tillhouse.storage.warehouse import PART, Edition, Warehouse
 from tillhouse.streaming.runner import BatchOutput, Pace, first_arrivals, read_stream, run_stream
 
@@ -20,6 +22,8 @@ YEARLY_SPANS = "summaries/yearly_spans"
 TIMED_ORDERS = "marts/timed_orders"
 ARRIVED_ORDERS = "arrived/orders"
 ARRIVED_TIMES = "arrived/sale_times"
+# Per sale and batch, its times, and a row without a time if the batch had orders of it.
+SALE_INDEX = "arrived/sale_index"
 
 _SALE_TIME = ("date_uuid", "complete_timestamp")
 
@@ -65,16 +69,22 @@ def stream_order_times(
 
     A partner may come at any time, so nothing that has arrived can be forgotten. A stream-stream
     join would hold the whole fact table in the state store, a hot sale in one partition of it.
-    Arrivals are kept in Parquet tables instead, and each batch scans them for its own keys.
+    Arrivals are kept in Parquet instead, with a narrow index in buckets that a batch reads in place.
+    Earlier orders are read only for a time that comes after them, and only from the batches that had them.
     """
     warehouse = Warehouse(spark, target_dir)
-    parts = {"order": (ARRIVED_ORDERS, ORDERS.source.columns), "time": (ARRIVED_TIMES, _SALE_TIME)}
+    parts = {"order": (ARRIVED_ORDERS, [*ORDERS.source.columns, "batch"]), "time": (ARRIVED_TIMES, _SALE_TIME)}
 
     def write_batch(arrivals: DataFrame, edition: Edition) -> BatchOutput:
-        arrived = warehouse.write_parts(arrivals, parts)
-        matches = _new_matches(warehouse.load(arrived[ARRIVED_ORDERS]), warehouse.load(arrived[ARRIVED_TIMES]), edition)
-        matches = matches.selectExpr(*ORDERS.source.columns, "complete_timestamp")
-        return BatchOutput(append=arrived | warehouse.write(TIMED_ORDERS, matches))
+        arrived = warehouse.write_parts(arrivals.withColumn("batch", F.lit(edition.number).cast("bigint")), parts)
+        orders, times = warehouse.load(arrived[ARRIVED_ORDERS]), warehouse.load(arrived[ARRIVED_TIMES])
+        buckets = edition.files(SALE_INDEX).buckets if SALE_INDEX in edition else shuffle_width(orders)
+        entries = stack([times, orders.select("date_uuid", "batch")]).distinct().repartition(buckets, "date_uuid")
+        index = warehouse.write(SALE_INDEX, entries, bucket_key="date_uuid", buckets=buckets)
+        with working_tables(spark, "matches") as store:
+            matches = _new_matches(orders, warehouse.load(index[SALE_INDEX]), edition, store)
+            matched = warehouse.write(TIMED_ORDERS, matches.select(*ORDERS.source.columns, "complete_timestamp"))
+        return BatchOutput(append=arrived | index | matched)
 
     orders = ORDERS.build(read_stream(spark, ORDERS.source, source_dir, pace))
     arrivals = stack_labelled(PART, {"order": orders, "time": _sale_times(spark, source_dir, pace)})
@@ -86,12 +96,18 @@ def _sale_times(spark: SparkSession, source_dir: str, pace: Pace) -> DataFrame:
     return typed.select(*_SALE_TIME).where("date_uuid IS NOT NULL")
 
 
-def _new_matches(orders: DataFrame, times: DataFrame, before: Edition) -> DataFrame:
+def _new_matches(orders: DataFrame, entries: DataFrame, before: Edition, store: Store) -> DataFrame:
     """The batch's orders with all their times, and earlier orders with the times that are new."""
-    if ARRIVED_ORDERS not in before:
-        return pair_up(orders, times.distinct(), "date_uuid")
-    sales = orders.select("date_uuid").union(times.select("date_uuid")).distinct()
-    known_times = lookup(before.read(ARRIVED_TIMES), sales, "date_uuid", "left_semi")
-    return pair_up(orders, times.unionByName(known_times).distinct(), "date_uuid").unionByName(
-        pair_up(before.read(ARRIVED_ORDERS), times.distinct().subtract(known_times.distinct()), "date_uuid")
-    )
+    times = entries.select(*_SALE_TIME).dropna()
+    if SALE_INDEX not in before:
+        return pair_up(orders, times, "date_uuid")
+    known = store(before.read(SALE_INDEX).join(entries, "date_uuid", "left_semi"))
+    known_times = known.select(*_SALE_TIME).dropna()
+    matches = pair_up(orders, times.union(known_times).distinct(), "date_uuid")
+
+    new_times = times.subtract(known_times)
+    waiting = known.dropna(subset="batch").join(new_times, "date_uuid", "left_semi")
+    if batches := [batch for (batch,) in waiting.select("batch").distinct().collect()]:
+        earlier = before.read(ARRIVED_ORDERS).where(F.col("batch").isin(batches))
+        matches = matches.unionByName(pair_up(earlier, new_times, "date_uuid"))
+    return matches
