@@ -13,6 +13,7 @@ from tillhouse.functions.dates import seconds_between
 from tillhouse.operators.sequences import Ordering
 from tillhouse.plans.star import StarSource, open_star, sale_date, sale_year
 from tillhouse.plans.tables import DATES, STORES
+from tillhouse.storage.scratch import materialize
 
 
 def next_event_gap(spark: SparkSession, source: StarSource) -> DataFrame:
@@ -52,5 +53,7 @@ def store_sales_speed(spark: SparkSession, source: StarSource) -> DataFrame:
 def _with_gaps(seconds: DataFrame, *keys: str) -> DataFrame:
     """Add `sale_year`, and the `gap` to the next second with a sale under the same keys in that year."""
     in_time = Ordering([*keys, "sale_year"], "complete_timestamp", sale_date())
-    seconds = in_time.following(seconds.select("*", sale_year()), "complete_timestamp", "next_sale")
+    # The seconds are read twice, within their days and from day to day.
+    seconds = materialize(seconds, "seconds").select("*", sale_year())
+    seconds = in_time.following(seconds, "complete_timestamp", "next_sale")
     return seconds.withColumn("gap", seconds_between("complete_timestamp", "next_sale"))

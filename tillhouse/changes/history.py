@@ -23,9 +23,6 @@ from tillhouse.storage.warehouse import Warehouse
 
 PRICE_HISTORY = "history/product_prices"
 
-# A store's crawls are compared in runs of at most this many.
-CRAWLS_PER_BLOCK = 2**20
-
 
 def product_price_history(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Store each product's price and availability as versions from `valid_from` up to `valid_to`.
@@ -100,13 +97,17 @@ def sales_at_historic_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def store_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log every value that differs between two consecutive successful fetches of a store."""
-    crawls = Ordering(["store_number"], "crawl_id", F.expr(f"crawl_id DIV {CRAWLS_PER_BLOCK}"))
     fetches = store_records(STORE_RESPONSES.read(spark, source_dir)).select(
         "store_number", "crawl_id", row_of(["crawl_id", *STORE_COLUMNS]).alias("new")
     )
+    fetches = materialize(fetches, "fetches")
+    # About as many blocks as a block has crawls, whether the ids are counters or times.
+    span = "(double(max(crawl_id)) - min(crawl_id)) / sqrt(greatest(approx_count_distinct(crawl_id), 1))"
+    block_width = fetches.selectExpr(span).first()[0] or 1
+    crawls = Ordering(["store_number"], "crawl_id", F.floor(F.col("crawl_id") / block_width))
     cells = ", ".join(f"'{name}', old.crawl_id, old.{name}, new.{name}" for name in STORE_COLUMNS)
     return (
-        crawls.previous(materialize(fetches, "fetches"), "new", "old")
+        crawls.previous(fetches, "new", "old")
         .where("old IS NOT NULL")
         .selectExpr(
             "store_number",

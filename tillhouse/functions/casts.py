@@ -7,7 +7,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions import patterns
 from tillhouse.functions.columns import ColumnOrName, to_column
+from tillhouse.functions.text import matches
 
 MONEY = "decimal(12,2)"
 DEFAULT_TEXT_WIDTH = 255
@@ -15,6 +17,11 @@ DEFAULT_TEXT_WIDTH = 255
 
 def to_uuid(text: ColumnOrName) -> Column:
     """Spark has no UUID type, so a UUID is held in its one canonical spelling."""
+    return F.when(matches(text, patterns.UUID), canonical_uuid(text))
+
+
+def canonical_uuid(text: ColumnOrName) -> Column:
+    """`to_uuid` for text that is already known to be a UUID."""
     return F.lower(F.trim(text))
 
 

@@ -49,7 +49,7 @@ EAN = Rule("ean", patterns.DIGITS, fitted=True)
 EXPIRY = Rule("expiry", patterns.EXPIRY, fitted=True)
 STORE_CODE = Rule("store_code", patterns.STORE_CODE, fitted=True)
 PRODUCT_CODE = Rule("product_code", patterns.PRODUCT_CODE, fitted=True)
-UUID = Rule("uuid", patterns.UUID, casts.to_uuid)
+UUID = Rule("uuid", patterns.UUID, casts.canonical_uuid)
 DATE = Rule("date", patterns.ISO_DATE, casts.to_date)
 SMALLINT = Rule("smallint", patterns.NUMBER, casts.to_smallint)
 DOUBLE = Rule("double", patterns.NUMBER, casts.to_double)

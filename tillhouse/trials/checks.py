@@ -8,11 +8,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions import casts, patterns
 from tillhouse.functions.casts import DEFAULT_TEXT_WIDTH
-from tillhouse.functions.text import null_unless_matches
+from tillhouse.functions.text import null_unless_matches, strip_currency
 from tillhouse.plans.cleaning import AVAILABLE, REMOVED
 from tillhouse.sources.extracts import CARD_DETAILS, DATE_EVENTS, LEGACY_USERS, ORDERS, PRODUCTS, STORE_DETAILS, Extract
 from tillhouse.trials.repairs import DATE_COLUMNS
@@ -38,8 +39,9 @@ def validate_text(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_number(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show which prices, coordinates and date parts are plain decimal numbers."""
-    return _validated(spark, source_dir, _NUMBERS, patterns.NUMBER)
+    """Show which prices, coordinates and date parts are plain decimal numbers, a price's currency sign aside."""
+    cells = raw_cells(spark, source_dir, _NUMBERS)
+    return tried(cells, lambda value: null_unless_matches(_bare(value), patterns.NUMBER), "valid_value")
 
 
 def validate_card_number(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,7 +80,7 @@ def validate_iso_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cast_uuid(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show the canonical spelling of each UUID."""
+    """Show the canonical spelling of each UUID, and null for what is none."""
     return tried(raw_cells(spark, source_dir, _UUIDS), casts.to_uuid, "typed_value")
 
 
@@ -100,7 +102,7 @@ def cast_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cast_double(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show each price, coordinate and date part as a float."""
-    return tried(raw_cells(spark, source_dir, _NUMBERS), casts.to_double, "typed_value")
+    return tried(raw_cells(spark, source_dir, _NUMBERS), lambda value: casts.to_double(_bare(value)), "typed_value")
 
 
 def cast_boolean(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -109,6 +111,11 @@ def cast_boolean(spark: SparkSession, source_dir: str) -> DataFrame:
     return tried(raw_cells(spark, source_dir, {PRODUCTS: ["removed"]}), flag, "typed_value")
 
 
+def _bare(value: str) -> Column:
+    is_price = F.col("source_column") == f"{PRODUCTS.name}.product_price"
+    return F.when(is_price, strip_currency(value)).otherwise(F.col(value))
+
+
 def _validated(
     spark: SparkSession, source_dir: str, columns: Mapping[Extract, Sequence[str]], pattern: str
 ) -> DataFrame:

@@ -37,8 +37,11 @@ _DATES = """legacy_users.date_of_birth legacy_users.join_date card_details.date_
 _UUIDS = "orders_table.date_uuid orders_table.user_uuid date_events.date_uuid legacy_users.user_uuid products.uuid"
 _TEXTS = """legacy_users.first_name legacy_users.last_name
             store_details.locality store_details.store_type store_details.continent"""
-_NUMBERS = """products.product_price store_details.longitude store_details.latitude
-              date_events.year date_events.month date_events.day"""
+# The columns of numbers, each group with the text that is read as the number.
+_NUMBERS = {
+    "products.product_price": cell.without_currency("raw_value"),
+    "store_details.longitude store_details.latitude date_events.year date_events.month date_events.day": "raw_value",
+}
 _NAMES = "(FROM (SELECT unnest([first_name, last_name]) AS raw_name FROM legacy_users) WHERE raw_name IS NOT NULL)"
 _ISO_DATE = r"([1-9]\d{3}|0[1-9]\d\d|00[1-9]\d|000[1-9])-\d\d?-\d\d?"
 
@@ -96,7 +99,9 @@ SELECT * FROM ({STORE_RECORDS})
 WHERE store_number = 0 OR locality <> 'NULL' AND {cell.fits("locality", cell.PLACE_NAME)}"""
 
 VALID_TEXTS = _validated(_TEXTS, cell.TEXT)
-VALID_NUMBERS = _validated(_NUMBERS, cell.NUMBER)
+VALID_NUMBERS = union_all(
+    _per_raw_cell(columns, f"{cell.valid(text, cell.NUMBER)} AS valid_value") for columns, text in _NUMBERS.items()
+)
 VALID_CARD_NUMBERS = _validated("card_details.card_number orders_table.card_number", cell.DIGITS)
 VALID_ARTICLE_NUMBERS = _validated("products.ean", cell.DIGITS)
 VALID_EXPIRIES = _validated("card_details.expiry_date", cell.EXPIRY)
@@ -105,14 +110,16 @@ VALID_PRODUCT_CODES = _validated("products.product_code orders_table.product_cod
 VALID_UUIDS = _validated(_UUIDS, f"(?i) *{cell.UUID} *")
 VALID_ISO_DATES = _validated(_DATES, _ISO_DATE)
 
-AS_UUIDS = _per_raw_cell(_UUIDS, f"trim({cell.lower('raw_value')}, ' ') AS typed_value")
+AS_UUIDS = _per_raw_cell(_UUIDS, f"{cell.uuid('raw_value')} AS typed_value")
 AS_BOUNDED_TEXT = _per_raw_cell(_TEXTS, "left(raw_value, 255) AS typed_value")
 AS_SMALLINTS = _per_raw_cell("orders_table.product_quantity", "TRY_CAST(raw_value AS SMALLINT) AS typed_value")
 AS_DATES = f"""
 SELECT source_column, raw_value, TRY_CAST(raw_value AS DATE) AS typed_value, row_count
 FROM ({VALID_ISO_DATES}) WHERE valid_value IS NOT NULL"""
-_DOUBLE = "if(contains(raw_value, '_'), NULL, TRY_CAST(raw_value AS DOUBLE))"
-AS_DOUBLES = _per_raw_cell(_NUMBERS, f"if(isfinite({_DOUBLE}), {_DOUBLE}, NULL) AS typed_value")
+_DOUBLE = "if(isfinite(TRY_CAST({0} AS DOUBLE)) AND NOT contains({0}, '_'), TRY_CAST({0} AS DOUBLE), NULL)"
+AS_DOUBLES = union_all(
+    _per_raw_cell(columns, f"{_DOUBLE.format(text)} AS typed_value") for columns, text in _NUMBERS.items()
+)
 AS_FLAGS = _per_raw_cell(
     "products.removed", "CASE raw_value WHEN 'Removed' THEN true WHEN 'Still_available' THEN false END AS typed_value"
 )
