@@ -11,9 +11,9 @@ from tests.comparing import assert_matches_sql
 from tillhouse.analytics import breakdowns, customers, gaps
 from tillhouse.analytics import sales as sales_analytics
 from tillhouse.analytics import sql as analytics_sql
-from tillhouse.changes import history, summary, upserts
+from tillhouse.changes import history, readmission, summary, upserts
 from tillhouse.changes import sql as changes_sql
-from tillhouse.loading import building, conforming, databases, deliveries, refresh, scans, staging
+from tillhouse.loading import building, conforming, databases, deliveries, mixed, refresh, scans, staging
 from tillhouse.loading import sql as loading_sql
 from tillhouse.plans import sql as tables_sql
 from tillhouse.quality import integrity, losses, profiles
@@ -22,6 +22,7 @@ from tillhouse.reports import batch
 from tillhouse.reports import sales as sales_reports
 from tillhouse.reports import sql as reports_sql
 from tillhouse.reports import stores as store_reports
+from tillhouse.storage.database import in_process_database
 from tillhouse.streaming import loads as load_streams
 from tillhouse.streaming import sales as sales_streams
 from tillhouse.streaming import sql as streaming_sql
@@ -65,7 +66,8 @@ SQL_OF = {
     deliveries.load_dates_from_bucket: loading_sql.DATES_FROM_BUCKET,
     deliveries.load_stores_from_api: loading_sql.STORES_FROM_SERVICE,
     deliveries.load_cards_from_documents: loading_sql.CARDS_FROM_DOCUMENTS,
-    databases.export_star_to_database: loading_sql.EXPORTED_TABLES,
+    mixed.refresh_from_sources: changes_sql.MIXED_REFRESH_COUNTS,
+    readmission.readmit_orphan_orders: changes_sql.READMITTED_ORDERS,
     integrity.integrity_report: quality_sql.INTEGRITY_REPORT,
     integrity.check_primary_key: quality_sql.PRIMARY_KEY_CHECKS,
     integrity.check_foreign_key: quality_sql.PRODUCT_KEY_CHECKS,
@@ -215,6 +217,12 @@ def test_quarantine(spark, source_dir):
     assert_matches_sql(rejects, quality_sql.REJECTED_KEYS, source_dir)
 
 
+def test_export(spark, source_dir):
+    with in_process_database(spark) as database:
+        exported = databases.export_star_to_database(spark, source_dir, database)
+    assert_matches_sql(exported, loading_sql.EXPORTED_TABLES, source_dir)
+
+
 def test_monthly_summary(spark, source_dir, target_dir):
     stored = summary.add_to_monthly_sales(spark, source_dir, target_dir, "everything")
     assert_matches_sql(stored, changes_sql.MONTHLY_SALES, source_dir)
@@ -225,6 +233,7 @@ def test_monthly_summary(spark, source_dir, target_dir):
     [
         conforming.conform_star,
         refresh.refresh_warehouse,
+        mixed.refresh_from_sources,
         batch.run_all_reports,
         integrity.integrity_report,
         profiles.column_profile,

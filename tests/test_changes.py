@@ -7,10 +7,10 @@ import pytest
 
 from tests.builders import one_of_each, order, product, sale, update, write_extracts
 from tests.comparing import assert_same_rows, rows_of
-from tillhouse.changes import history, summary, upserts
+from tillhouse.changes import history, readmission, summary, upserts
 from tillhouse.loading.outputs import quarantine_of
 from tillhouse.plans.star import star_name
-from tillhouse.plans.tables import CARDS, PRODUCTS
+from tillhouse.plans.tables import CARDS, ORDERS, PRODUCTS
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -74,3 +74,20 @@ def test_the_monthly_summary_takes_each_delivery_once_even_after_a_crash(spark,
     results = [rows_of(summary.add_to_monthly_sales(spark, late, target_dir, "tuesday")) for _ in range(2)]
     for rows in results:
         assert_same_rows(rows, [(date(2021, 1, 1), "ST-1", 3, 50.0), (date(2021, 2, 1), "ST-1", 1, None)])
+
+
+def test_orphans_join_the_fact_table_once_when_their_keys_arrive(spark, tmp_path, warehouse, target_dir):
+    page = "card_number|expiry_date|card_provider|date_payment_confirmed\n002|09/26|Maestro|2020-01-02"
+    early = order(card=2, product=2, units=10**6)
+    extracts = one_of_each(
+        orders_table=[order(), early, early, order(user=9, product=2), order(store_code="?")],
+        product_updates=[update(1, "2023-01-01", 2)],
+        card_pages=[{"document_id": 1, "page_no": 1, "page_text": page}],
+    )
+    source_dir = write_extracts(tmp_path / "source", **extracts)
+    for readmitted in ([(None, None, True)] * 2, []):
+        tried = readmission.readmit_orphan_orders(spark, source_dir, target_dir)
+        assert_same_rows(tried.select(tried.columns[-3:]), [*readmitted, (1, "user_uuid", False)])
+        assert warehouse.read(star_name(ORDERS)).count() == 3
+        held = warehouse.read(quarantine_of(star_name(ORDERS)))
+        assert_same_rows(held.select("reason"), [("null_key",), ("orphan:user_uuid",)])

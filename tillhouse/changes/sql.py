@@ -1,7 +1,16 @@
 """The merged tables and histories, stated again as DuckDB SQL. The tests compare the two."""
 
-from tillhouse.loading.sql import CARDS_FROM_DOCUMENTS, STORE_RECORDS
+from tillhouse.loading.sql import (
+    CARDS_FROM_DOCUMENTS,
+    CSV_RECORDS,
+    JSON_RECORDS,
+    PAGE_ROWS,
+    STORE_RECORDS,
+    STORES_FROM_SERVICE,
+)
+from tillhouse.plans import sql as tables
 from tillhouse.plans.sql import SALE_MONTH, TOTAL_SALES, kept, over_star, screened_products, typed_products, union_all
+from tillhouse.quality.sql import ORPHAN_ORDERS
 from tillhouse.sources.extracts import STORE_COLUMNS
 
 USABLE_UPDATES = f"""
@@ -29,6 +38,43 @@ WITH taken AS (
     WHERE stored.card_number IS NULL OR printed.date_payment_confirmed > stored.date_payment_confirmed)
 SELECT * FROM taken UNION ALL SELECT *, 'kept' FROM dim_cards ANTI JOIN taken USING (card_number)""")
 
+READMITTED_ORDERS = f"""
+SELECT * EXCLUDE (supplied, lacking) REPLACE (nullif(lacking, '') AS missing_keys), lacking = '' AS readmitted
+FROM (SELECT *, coalesce(array_to_string(
+          list_filter(string_split(missing_keys, ','), lambda name: name NOT IN supplied), ','), '') AS lacking
+      FROM (SELECT *, [if(card_number IN (SELECT card_number FROM ({UPSERTED_CARDS})), 'card_number', ''),
+                       if(product_code IN (SELECT product_code FROM ({UPSERTED_PRODUCTS})), 'product_code', '')
+                      ] AS supplied
+            FROM ({ORPHAN_ORDERS})))"""
+
+_MIXED_ROWS = {
+    "dim_users": "legacy_users",
+    "dim_card_details": f"(FROM card_details UNION ALL BY NAME ({PAGE_ROWS}))",
+    "dim_store_details": f"(SELECT DISTINCT store_number FROM ({STORE_RECORDS}))",
+    "dim_products": f"(FROM products UNION ALL BY NAME SELECT * EXCLUDE (uri) FROM ({CSV_RECORDS}))",
+    "dim_date_times": f"(FROM date_events UNION ALL BY NAME SELECT * EXCLUDE (uri) FROM ({JSON_RECORDS}))",
+    "orders_table": "orders_table",
+}
+_MIXED_DIMENSIONS = {
+    "dim_users": tables.DIM_USERS,
+    "dim_card_details": f"SELECT * EXCLUDE (action) FROM ({UPSERTED_CARDS})",
+    "dim_store_details": STORES_FROM_SERVICE,
+    "dim_products": tables.keyed(typed_products(kept(screened_products(_MIXED_ROWS["dim_products"]))), "product_code"),
+    "dim_date_times": tables.keyed(
+        tables.typed_sale_times(kept(tables.screened_sale_times(_MIXED_ROWS["dim_date_times"]))), "date_uuid"
+    ),
+}
+MIXED_STAR = _MIXED_DIMENSIONS | {
+    "orders_table": f"SELECT * FROM ({tables.FACT_ORDERS})"
+    + "".join(f" SEMI JOIN ({rows}) USING ({tables.STAGES[name].key})" for name, rows in _MIXED_DIMENSIONS.items())
+}
+MIXED_REFRESH_COUNTS = union_all(
+    f"""SELECT '{name}' AS table_name, *, rows_read - rows_published AS rows_quarantined
+        FROM (SELECT (SELECT count(*) FROM {_MIXED_ROWS[name]}) AS rows_read, count(*) AS rows_published
+              FROM ({rows}))"""
+    for name, rows in MIXED_STAR.items()
+)
+
 _VERSIONS = f"""
 WITH entries AS (
     SELECT product_code, product_price, is_removed, changed_at FROM ({USABLE_UPDATES})
