@@ -69,7 +69,8 @@ def test_a_stream_survives_crashes_on_either_side_of_publishing(spark, tmp_path,
     assert_matches_sql(stream(spark, source_dir, target_dir, FILE_BY_FILE), expected, source_dir)
 
 
-def test_orders_and_times_meet_whichever_comes_first(spark, tmp_path, target_dir):
+def test_orders_and_times_meet_whichever_comes_first(spark, tmp_path, target_dir, monkeypatch):
+    monkeypatch.setattr(sales, "MAX_INDEX_FOLDERS", 2)
     source_dir = write_extracts(tmp_path / "source")
     arrivals = [
         ("orders_table", [order(1), order(1)], 0),

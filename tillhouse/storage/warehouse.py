@@ -191,8 +191,8 @@ class Warehouse:
                 for name in [*replace, *append] if based_on else []:
                     if latest.tables.get(name) != based_on.tables.get(name):
                         raise ConcurrentChange(f"{name} changed after edition {based_on.number}; run the job again")
-                grown = {name: _appended(name, latest.tables.get(name), files) for name, files in append.items()}
-                tables, notes = latest.tables | replace | grown, {**latest.marks, **(marks or {})}
+                tables, notes = latest.tables | replace, {**latest.marks, **(marks or {})}
+                tables |= {name: _appended(name, tables.get(name), files) for name, files in append.items()}
                 saved = {"number": latest.number + 1, "tables": written_to_json(tables), "marks": notes}
                 if self.root.create_text(_edition_file(saved["number"]), json.dumps(saved)):
                     return Edition(self, saved["number"], tables, notes)

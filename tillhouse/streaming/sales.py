@@ -24,6 +24,8 @@ ARRIVED_ORDERS = "arrived/orders"
 ARRIVED_TIMES = "arrived/sale_times"
 # Per sale and batch, its times, and a row without a time if the batch had orders of it.
 SALE_INDEX = "arrived/sale_index"
+# The index is read as one catalog table, whose location names all its folders.
+MAX_INDEX_FOLDERS = 64
 
 _SALE_TIME = ("date_uuid", "complete_timestamp")
 
@@ -84,7 +86,9 @@ def stream_order_times(
         with working_tables(spark, "matches") as store:
             matches = _new_matches(orders, warehouse.load(index[SALE_INDEX]), edition, store)
             matched = warehouse.write(TIMED_ORDERS, matches.select(*ORDERS.source.columns, "complete_timestamp"))
-        return BatchOutput(append=arrived | index | matched)
+        is_scattered = SALE_INDEX in edition and len(edition.folders(SALE_INDEX)) >= MAX_INDEX_FOLDERS
+        gathered = warehouse.rewrite(SALE_INDEX, edition.files(SALE_INDEX)) if is_scattered else {}
+        return BatchOutput(replace=gathered, append=arrived | index | matched)
 
     orders = ORDERS.build(read_stream(spark, ORDERS.source, source_dir, pace))
     arrivals = stack_labelled(PART, {"order": orders, "time": _sale_times(spark, source_dir, pace)})
