@@ -13,7 +13,7 @@ from tillhouse.analytics import sales as sales_analytics
 from tillhouse.analytics import sql as analytics_sql
 from tillhouse.changes import history, readmission, summary, upserts
 from tillhouse.changes import sql as changes_sql
-from tillhouse.loading import building, conforming, databases, deliveries, mixed, refresh, scans, staging
+from tillhouse.loading import building, conforming, databases, deliveries, mixed, mixed_sql, refresh, scans, staging
 from tillhouse.loading import sql as loading_sql
 from tillhouse.plans import sql as tables_sql
 from tillhouse.quality import integrity, losses, profiles
@@ -66,7 +66,7 @@ SQL_OF = {
     deliveries.load_dates_from_bucket: loading_sql.DATES_FROM_BUCKET,
     deliveries.load_stores_from_api: loading_sql.STORES_FROM_SERVICE,
     deliveries.load_cards_from_documents: loading_sql.CARDS_FROM_DOCUMENTS,
-    mixed.refresh_from_sources: changes_sql.MIXED_REFRESH_COUNTS,
+    mixed.refresh_from_sources: mixed_sql.MIXED_REFRESH_COUNTS,
     readmission.readmit_orphan_orders: changes_sql.READMITTED_ORDERS,
     integrity.integrity_report: quality_sql.INTEGRITY_REPORT,
     integrity.check_primary_key: quality_sql.PRIMARY_KEY_CHECKS,
