@@ -3,7 +3,7 @@
 from tillhouse.changes.sql import UPSERTED_CARDS
 from tillhouse.loading.sql import CSV_RECORDS, JSON_RECORDS, PAGE_ROWS, STORE_RECORDS, STORES_FROM_SERVICE
 from tillhouse.plans import sql as tables
-from tillhouse.plans.sql import kept, screened_products, typed_products
+from tillhouse.plans.sql import kept, screened_products, typed_products, union_all
 
 _MIXED_ROWS = {
     "dim_users": "legacy_users",
