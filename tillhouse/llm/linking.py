@@ -28,14 +28,15 @@ BLOCK_WEIGHT = 512
 Verifier = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
-def connect_buckets(members: DataFrame, verifier: Verifier, store: Store) -> DataFrame:
+def connect_buckets(members: DataFrame, verifier: Verifier, store: Store, first_share: float = 1.0) -> DataFrame:
     """(node, root) for every node that a chain of verified pairs connects to a smaller one.
 
     `members` has `bucket`, `node`, `weight`, `resident` and whatever `verifier` reads. Two members of a
-    bucket are candidates unless neither is resident.
+    bucket are candidates unless neither is resident. The blocks of the first pass have `first_share` of
+    the usual weight: smaller ones copy hardly more rows, and even out the tasks where verifying is costly.
     """
     sizes = members.groupBy("bucket").agg(F.sum("weight").alias("load"), F.min("node").alias("shared"))
-    crowded = store(sizes.where(F.col("load") > BLOCK_WEIGHT).select("bucket", "shared", _blocks("load", "blocks")))
+    crowded = store(sizes.select("bucket", "shared", _blocks("load", "blocks", first_share)).where("blocks > 1"))
     placed = lookup(members, crowded, "bucket", "left")
     own_block = F.array(_block_among(F.coalesce("blocks", F.lit(1))))
     blocks = F.when(F.col("node") == F.col("shared"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_block)
@@ -81,8 +82,8 @@ def _remaining_tiles(grouped: DataFrame, store: Store) -> DataFrame:
     return paired.where("own != other").select(*grouped.columns, tile.alias("tile"))
 
 
-def _blocks(load: str, name: str) -> Column:
-    return F.ceil(F.col(load) / BLOCK_WEIGHT).alias(name)
+def _blocks(load: str, name: str, share: float = 1.0) -> Column:
+    return F.ceil(F.col(load) / (share * BLOCK_WEIGHT)).alias(name)
 
 
 def _block_among(blocks: Column) -> Column:

@@ -120,7 +120,8 @@ def near_duplicate_classes(
         fetched = store(held.select("node", "text").dropDuplicates(["node"]))
         members = candidates.drop("holder").join(fetched, "node").withColumn("resident", F.lit(True))
         members = members.withColumn("weight", 1 + F.octet_length("text") / _BYTES_PER_WEIGHT)
-        roots = connect_buckets(members, partial(_JaccardTest, hasher.shingle_words, threshold), store)
+        verifier = partial(_JaccardTest, hasher.shingle_words, threshold)
+        roots = connect_buckets(members, verifier, store, first_share=0.25)
         classes = materialize(with_smallest_id(banded.drop("buckets"), roots, store).select("id", "smallest_id"))
     return classes.toDF(id_column, "class_id")
 
