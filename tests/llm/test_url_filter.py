@@ -4,7 +4,6 @@ import random
 import re
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import table

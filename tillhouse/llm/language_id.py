@@ -61,7 +61,8 @@ def fit_languages(
     """Learn from a sample of at most `max_examples` distinct texts per language, each read whole.
 
     The id only serves to draw the sample, and may be null or repeated. Rows without a language or
-    without a letter teach nothing. With no other rows the model knows no language.
+    without a letter teach nothing. With no other rows the model knows no language. More languages than
+    `MAX_CENTROIDS` has room for raise ValueError.
     """
     kinds = _character_kinds()
 

@@ -104,13 +104,16 @@ def _links(tiled: DataFrame, verifier: Verifier) -> DataFrame:
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[pa.RecordBatch] = []
+    """The same rows in batches that end where a tile does."""
+    held, open_tile = [], None
     for batch in batches:
         tiles = batch["tile"].to_numpy()
-        if last_start := np.searchsorted(tiles, tiles[-1]):
+        last_start = np.searchsorted(tiles, tiles[-1])
+        if tiles[-1] != open_tile and (held or last_start):
             yield pa.concat_batches([*held, batch.slice(0, last_start)])
             held = []
         held.append(batch.slice(last_start))
+        open_tile = tiles[-1]
     if held:
         yield pa.concat_batches(held)
 

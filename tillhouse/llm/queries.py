@@ -109,7 +109,10 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Predict each document's language, with a model that has not seen those marked `held_out`."""
+    """Predict each document's language, with a model that has not seen those marked `held_out`.
+
+    A document without an id belongs to no fold: its `held_out` is null, and it is not learnt from either.
+    """
     held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
     documents = read_table(spark, source_dir, "documents").select("doc_id", held_out.alias("held_out"), "text", "lang")
     model = language_id.fit_languages(documents.where("NOT held_out"))
