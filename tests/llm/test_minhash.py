@@ -58,6 +58,14 @@ def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, hasher, bl
     assert_same_rows(near_duplicate_classes(documents(spark, zip(sets, texts)), hasher=hasher), expected.items())
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_third_of_the_rows_may_be_copies_and_another_third_near_copies(spark):
+    copied, varied = prose(30, "copied"), prose(100, "varied")
+    rows = [(doc_id, [copied, f"{varied} {doc_id}", prose(6, doc_id)][doc_id % 3]) for doc_id in range(7500)]
+    found = near_duplicate_classes(documents(spark, rows), hasher=MinHasher(bands=3, band_slots=1))
+    assert_same_rows(found, [(doc_id, doc_id if doc_id % 3 == 2 else doc_id % 3) for doc_id, _ in rows])
+
+
 def test_classes_of_odd_rows_and_at_the_threshold(spark):
     long, nine, eight = prose(100_000, "long"), prose(9, "nine"), prose(8, "eight")
     rows = {

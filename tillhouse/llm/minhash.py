@@ -13,7 +13,7 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName, to_column
@@ -22,6 +22,7 @@ from tillhouse.llm.carrying import Carrier, seniority
 from tillhouse.llm.linking import connect_buckets, with_smallest_id
 from tillhouse.llm.shingles import chained_hashes
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.skew import hot_keys, is_among
 from tillhouse.storage.scratch import Store, materialize, working_tables
 
 _SLOT_BYTES = 4
@@ -117,8 +118,8 @@ def near_duplicate_classes(
         candidates = store(_candidates(banded, store))
         wanted = store(candidates.select("holder").distinct())
         held = texts.join(wanted, seniority() == F.col("holder"), "left_semi")
-        fetched = store(held.select("node", "text").dropDuplicates(["node"]))
-        members = candidates.drop("holder").join(fetched, "node").withColumn("resident", F.lit(True))
+        fetched = store(held.select("node", "text").dropDuplicates(["node"]).join(candidates, "node"))
+        members = fetched.select("node", "text", F.explode("buckets").alias("bucket"), F.lit(True).alias("resident"))
         members = members.withColumn("weight", 1 + F.octet_length("text") / _BYTES_PER_WEIGHT)
         verifier = partial(_JaccardTest, hasher.shingle_words, threshold)
         roots = connect_buckets(members, verifier, store, first_share=0.25)
@@ -127,18 +128,20 @@ def near_duplicate_classes(
 
 
 def _candidates(banded: DataFrame, store: Store) -> DataFrame:
-    """(bucket, node, holder) for the distinct texts that share a band, each with the id of a row that holds it.
-
-    Near copies share most bands. Of the buckets that have the same members, one is enough.
-    """
+    """(node, holder, buckets) for the distinct texts that share a band, each with the id of a row that holds it."""
     distinct = store(banded.groupBy("node", "buckets").agg(F.min(seniority()).alias("holder")))
     entries = distinct.select(F.explode("buckets").alias("bucket"), "node", "holder")
+    # The bands meet in one shuffle. A hot one is plainly shared, so its entries stay spread out.
+    is_hot = is_among("bucket", hot_keys(entries, ["bucket"])["bucket"])
+    company = F.count("*").over(Window.partitionBy("bucket", F.when(is_hot, F.col("node"))))
+    shared = store(entries.withColumn("is_shared", is_hot | (company > 1)).where("is_shared"))
+
+    # Near copies share most bands. Of the buckets that have the same members, one is enough.
     mark = F.xxhash64("node")
-    buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("members"), F.min(mark).alias("least_mark"), F.bit_xor(mark).alias("all_marks")
-    )
-    alike = buckets.where("members > 1").groupBy("members", "least_mark", "all_marks")
-    return lookup(entries, store(alike.agg(F.min("bucket").alias("bucket")).select("bucket")), "bucket", "left_semi")
+    members = F.struct(F.count("*"), F.min(mark), F.bit_xor(mark)).alias("members")
+    needed = shared.groupBy("bucket").agg(members).groupBy("members").agg(F.min("bucket").alias("bucket"))
+    kept = lookup(shared, store(needed.select("bucket")), "bucket", "left_semi")
+    return kept.groupBy("node", "holder").agg(F.collect_list("bucket").alias("buckets"))
 
 
 def _distinct(shingles: np.ndarray) -> np.ndarray:
