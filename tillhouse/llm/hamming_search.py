@@ -17,14 +17,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName, to_column
 from tillhouse.llm.carrying import Carrier
-from tillhouse.operators.joins import lookup, salted_join
-from tillhouse.operators.skew import hot_keys
+from tillhouse.operators.joins import SALTS_PER_PARTITION, lookup, salted_join
+from tillhouse.operators.skew import Shares
 from tillhouse.session import shuffle_width
-from tillhouse.storage.scratch import materialize, working_tables
+from tillhouse.storage.scratch import Store, materialize, working_tables
 
 _WORD = 64
 # A key holds a segment's bits below its number.
 _WIDEST_SEGMENT = 48
+# No key with so few entries is worth splitting.
+_FEW_ENTRIES = 32
+
+# The first bit of each segment, and the one after its last.
+Spans = list[tuple[int, int]]
 
 
 def sign_code(vector: ColumnOrName, bits: int) -> Column:
@@ -67,30 +72,51 @@ def nearest_codes(
     items, queries = (_codes(rows, bits, id_column, code_column) for rows in (items, queries))
     with working_tables(items.sparkSession, "search") as store:
         # Of the items that share a code, only those with the k smallest ids can be anybody's neighbour.
-        items, queries = store(_first(items, k, "code", "id")), store(queries.distinct())
-        count = items.count()
-        spans = _segment_spans(bits, segments or math.ceil(bits / math.log2(max(count, 4))))
-        index = store(items.select("id", F.col("code").alias("other"), F.inline(_keys(spans))).select("key", "id", "other"))
-        hot = hot_keys(index, ["key"])["key"]
-        distance = sum(F.bit_count(F.expr(f"code[{word}] ^ other[{word}]")) for word in range(math.ceil(bits / _WORD)))
-        hit = F.struct(distance.alias("distance"), "id").alias("hit")
-
-        no_hits = F.array().cast(f"array<struct<distance: int, id: {dict(items.dtypes)['id']}>>")
-        searching = queries.select("code", no_hits.alias("hits"), F.lit(bits).alias("reach")).distinct()
-        answered = searching.limit(0)
-        for radius in itertools.count():
-            # Spark's size estimate does not see that probes multiply, so it must not pick a broadcast from it.
-            probes = _probes(searching, spans, radius).hint("merge")
-            found = salted_join(index, probes, "key", "inner", hot, scatter_by=["id"]).where(distance <= F.col("reach"))
-            known = searching.select("code", F.explode_outer("hits"))
-            best = store(_best(found.select("code", hit).union(known), min(k, max(count, 1)), bits))
-            covered = F.col("reach") < len(spans) * (radius + 1)
-            answered, searching = answered.union(best.where(covered)), best.where(~covered)
-            if not count or searching.isEmpty():
-                break
+        holders = store(_first(items, k, "code", "id").groupBy("code").agg(F.collect_list("id").alias("ids")))
+        queries = store(queries.distinct())
+        answers = _search(holders, queries.select("code").distinct(), k, bits, segments, store)
         spelt = F.col("code").cast("string")
-        listed = lookup(queries.select("id", spelt), answered.select(spelt, "hits"), "code").select("id", F.posexplode("hits"))
-        return materialize(listed.selectExpr("id AS query_id", "pos + 1 AS rank", "col.id AS neighbour_id", "col.distance"))
+        answered = lookup(queries.select("id", spelt), answers.select(spelt, "hits"), "code")
+        listed = answered.selectExpr("id AS query_id", "posexplode(hits) AS (place, hit)")
+        return materialize(listed.selectExpr("query_id", "place + 1 AS rank", "hit.id AS neighbour_id", "hit.distance"))
+
+
+def _search(holders: DataFrame, wanted: DataFrame, k: int, bits: int, segments: int | None, store: Store) -> DataFrame:
+    """The `hits` of each wanted code among distinct codes that come with their `ids`."""
+    codes, ids = holders.selectExpr("count(*)", "coalesce(sum(size(ids)), 0)").first()
+    no_hits = F.array().cast("array<struct<distance: int, id: bigint>>")
+    searching = wanted.withColumns({"hits": no_hits, "reach": F.lit(bits)})
+    if not codes:
+        return searching
+
+    spans = _segment_spans(bits, segments or math.ceil(bits / math.log2(max(codes, 4))))
+    keyed = holders.select(F.col("code").alias("other"), "ids", F.inline(_keys(spans)))
+    index = store(keyed.drop("segment", "width"))
+    crowded = _crowded_keys(index, codes * len(spans))
+    distance = sum(F.bit_count(F.expr(f"code[{word}] ^ other[{word}]")) for word in range(math.ceil(bits / _WORD)))
+    is_hit = (distance <= F.col("reach")) & (F.col("step") == _first_step(spans))
+
+    answered = searching.limit(0)
+    for radius in itertools.count():
+        # Spark's size estimate does not see that probes multiply, so it must not pick a broadcast from it.
+        probes = _probes(searching, spans, radius).hint("merge")
+        found = salted_join(index, probes, "key", "inner", crowded, scatter_by=["other"]).where(is_hit)
+        hits = found.withColumn("id", F.explode("ids")).select("code", F.struct(distance.alias("distance"), "id"))
+        known = searching.select("code", F.explode_outer("hits").alias("hit"))
+        best = store(_best(known.union(hits), min(k, ids), bits))
+        covered = F.col("reach") < len(spans) * (radius + 1)
+        answered, searching = answered.union(best.where(covered)), best.where(~covered)
+        if searching.isEmpty():
+            return answered
+
+
+def _crowded_keys(index: DataFrame, entries: int) -> Shares:
+    """The keys that exceed a shuffle partition's fair share, which are fewer than the partitions.
+
+    They get one salt per fair share. Every further salt would copy their probes, and send on k more hits for each.
+    """
+    sizes = index.groupBy("key").count().where(F.col("count") > max(entries / shuffle_width(index), _FEW_ENTRIES))
+    return {key: size / entries / SALTS_PER_PARTITION for key, size in sizes.collect()}
 
 
 def _codes(rows: DataFrame, bits: int, id_column: str, code_column: str) -> DataFrame:
@@ -100,36 +126,54 @@ def _codes(rows: DataFrame, bits: int, id_column: str, code_column: str) -> Data
         for start in range(0, bits, _WORD)
     ]
     usable = Carrier(rows, id=id_column, code=code_column).rows.dropna(subset=["id", "code"])
-    return usable.select("id", F.array(*words).alias("code"))
+    return usable.select(F.col("id").cast("bigint"), F.array(*words).alias("code"))
 
 
-def _segment_spans(bits: int, segments: int) -> list[tuple[int, int]]:
+def _segment_spans(bits: int, segments: int) -> Spans:
     segments = min(max(segments, math.ceil(bits / _WIDEST_SEGMENT)), bits)
     return list(itertools.pairwise(bits * number // segments for number in range(segments + 1)))
 
 
-def _keys(spans: list[tuple[int, int]]) -> Column:
+def _segment(code: str, start: int, end: int) -> str:
+    """SQL for some consecutive bits of a code."""
+    word, shift = divmod(start, _WORD)
+    value = f"shiftrightunsigned({code}[{word}], {shift})"
+    if shift + end - start > _WORD:
+        value += f" | shiftleft({code}[{word + 1}], {_WORD - shift})"
+    return f"(({value}) & {(1 << end - start) - 1}L)"
+
+
+def _keys(spans: Spans) -> Column:
     """The (segment, width, key) of each segment of `code`."""
-    entries = []
-    for number, (start, end) in enumerate(spans):
-        (word, shift), width = divmod(start, _WORD), end - start
-        value = f"shiftrightunsigned(code[{word}], {shift})"
-        if shift + width > _WORD:
-            value += f" | shiftleft(code[{word + 1}], {_WORD - shift})"
-        key = f"(({value}) & {(1 << width) - 1}L) | {number << _WIDEST_SEGMENT}L"
-        entries.append(f"struct({number} AS segment, {width} AS width, {key} AS key)")
-    return F.expr(f"array({', '.join(entries)})")
-
-
-def _probes(searching: DataFrame, spans: list[tuple[int, int]], radius: int) -> DataFrame:
-    """The keys that differ from a query's in exactly `radius` bits, in the segments that its reach still calls for."""
+    entries = (
+        f"({number}, {end - start}, {_segment('code', start, end)} | {number << _WIDEST_SEGMENT}L)"
+        for number, (start, end) in enumerate(spans)
+    )
+    return F.expr(f"array({', '.join(entries)})").cast("array<struct<segment: int, width: int, key: bigint>>")
+
+
+def _first_step(spans: Spans) -> Column:
+    """The first `step` of the search at which `code` meets `other`. Only that one reports the pair."""
+    steps = (
+        f"bit_count({_segment('code', *span)} ^ {_segment('other', *span)}) * {len(spans)} + {number}"
+        for number, span in enumerate(spans)
+    )
+    return F.expr(f"array_min(array({', '.join(steps)}))")
+
+
+def _probes(searching: DataFrame, spans: Spans, radius: int) -> DataFrame:
+    """The keys that differ from a query's in exactly `radius` bits, as far as its reach calls for them.
+
+    Once a probe's `step` is done, every code within that many bits has been found.
+    """
     spread = searching.select("code", "reach").repartition(shuffle_width(searching), "code")
-    needed = (len(spans) * radius + F.col("segment") <= F.col("reach")) & (F.col("width") >= radius)
-    probes = spread.select("*", F.inline(_keys(spans)), F.lit(-1).alias("bit")).where(needed)
+    probes = spread.select("*", F.inline(_keys(spans)), F.lit(-1).alias("bit"))
+    probes = probes.withColumn("step", len(spans) * radius + F.col("segment"))
+    probes = probes.where((F.col("step") <= F.col("reach")) & (F.col("width") >= radius))
     for left in range(radius, 0, -1):
         probes = probes.withColumn("bit", F.explode(F.sequence(F.col("bit") + 1, F.col("width") - left)))
         probes = probes.withColumn("key", F.expr("key ^ shiftleft(1L, bit)"))
-    return probes.select("key", "code", "reach")
+    return probes.select("key", "code", "reach", "step")
 
 
 def _best(hits: DataFrame, k: int, bits: int) -> DataFrame:
