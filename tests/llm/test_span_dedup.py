@@ -49,6 +49,20 @@ def test_a_passage_goes_and_the_text_around_it_stays(spark):
     )
 
 
+def test_a_passage_is_found_at_any_place_in_text_without_stops(spark):
+    passages = [prose(43, ("passage", number)) for number in range(60)]
+    rows = [(-1, " ".join(f"{prose(5, number)} {passage}" for number, passage in enumerate(passages)))]
+    surroundings = [(prose(shift, ("before", shift)), prose(shift % 11, ("after", shift))) for shift in range(60)]
+    rows += [(shift, f"{before} {passages[shift]} {after}") for shift, (before, after) in enumerate(surroundings)]
+    rows.append((60, prose(500, "unrepeated")))
+
+    first, *later, unrepeated = remove_repeated_spans(documents(spark, rows)).orderBy("doc_id").collect()
+    assert (first.text, unrepeated.text) == (rows[0][1], rows[-1][1])
+    for row, (before, after) in zip(later, surroundings, strict=True):
+        assert row.text.startswith(before) and row.text.endswith(after)
+        assert len(row.text.split()) - len(f"{before} {after}".split()) <= 2 * SpanShape().clause_words
+
+
 def test_spans_may_be_counted_in_sentences_alone(spark):
     shape = SpanShape(sentences=2, min_words=1, ample_words=10**9)
     found = remove_repeated_spans(documents(spark, [(1, "A. B. C."), (2, 'X? B. C. "Y." A. C.')]), shape)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from tillhouse.llm.carrying import Carrier, attach, first_places, identity
 
 # A sentence ends at a line break, at a full-width stop, or at a stop before white space. Closing marks belong to it.
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])|["'”’»)\]]*\s)\s*""")
+_WORD = re.compile(r"\S+")
 _RANGES = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
@@ -25,11 +29,16 @@ class SpanShape:
 
     It has `sentences` sentences. Very short ones repeat by chance, so it goes on until it has
     `min_words` words. Very long ones would hide a passage, so it ends early once it has `ample_words`.
+
+    Transcripts and lists run on without stops. So a sentence of more than `run_on_words` counts as
+    several, of at most `clause_words` each. With the defaults, any 43 words that such sentences share hold a span.
     """
 
     sentences: int = 3
     min_words: int = 20
     ample_words: int = 30
+    run_on_words: int = 32
+    clause_words: int = 8
 
 
 def remove_repeated_spans(
@@ -66,15 +75,37 @@ def remove_repeated_spans(
     return carrier.restore(edited, "removed_sentences", "removed_ranges")
 
 
+def _sentences(text: str, shape: SpanShape) -> Iterator[tuple[int, list[str]]]:
+    """Where each sentence starts, and its words. Even an empty text has one."""
+    indent = len(text) - len(text.lstrip())
+    inner_ends = [end for found in _SENTENCE_END.finditer(text, indent) if (end := found.end()) < len(text)]
+    for start, end in pairwise([0, *inner_ends, len(text)]):
+        words = text[start:end].split()
+        if len(words) <= max(shape.run_on_words, shape.clause_words):
+            yield start, words
+            continue
+        places = [found.start() for found in _WORD.finditer(text, start, end)]
+        for first, beyond in pairwise([0, *_clause_starts(words, shape.clause_words), len(words)]):
+            yield places[first] if first else start, words[first:beyond]
+
+
+def _clause_starts(words: list[str], window: int) -> list[int]:
+    """The word with the smallest hash in every window, so a passage is divided alike wherever it stands.
+
+    This is winnowing (Schleimer, Wilkerson and Aiken, "Winnowing: Local Algorithms for Document Fingerprinting", 2003).
+    """
+    hashes = np.fromiter((xxhash.xxh32_intdigest(word.encode()) for word in words[1:]), np.uint32)
+    smallest = sliding_window_view(hashes, window).argmin(axis=1)
+    return np.unique(smallest + np.arange(1, len(smallest) + 1)).tolist()
+
+
 class _Spans:
     """A text's sentences, and the span that starts at each of them as long as enough text follows."""
 
     def __init__(self, text: str, shape: SpanShape):
         self._text = text
-        indent = len(text) - len(text.lstrip())
-        inner_ends = [end for found in _SENTENCE_END.finditer(text, indent) if (end := found.end()) < len(text)]
-        self._bounds = [0, *inner_ends, len(text)]
-        self._words = [text[start:end].split() for start, end in zip(self._bounds, self._bounds[1:])]
+        starts, self._words = zip(*_sentences(text, shape))
+        self._bounds = [*starts, len(text)]
 
         before = offsets_of([len(words) for words in self._words])
         enough, ample = (np.searchsorted(before, before[:-1] + words) for words in (shape.min_words, shape.ample_words))
