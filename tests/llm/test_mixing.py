@@ -87,3 +87,11 @@ def test_weights_are_dealt_in_code_point_order_with_null_last(spark):
     sources = table(spark, "source string", [(None,), ("a",), ("a",), ("Z",), ("\uffff",), ("😀",)])
     expected = [("Z", 3.0), ("a", 1.0), ("\uffff", 2.0), ("😀", 3.0), (None, 1.0)]
     assert_same_rows(cycled_weights(sources, (3, 1, 2)), expected)
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_many_sources_are_numbered_by_many_tasks(spark):
+    weights = cycled_weights(spark.range(20_000).selectExpr("concat('site', id) AS source"), (3, 1, 2))
+    found = weights.selectExpr("source", "weight", "spark_partition_id() AS task").collect()
+    assert [row.weight for row in sorted(found)] == [(3, 1, 2)[place % 3] for place in range(20_000)]
+    assert max(Counter(row.task for row in found).values()) < 10_000

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import constant
 from tillhouse.llm.carrying import Carrier
+from tillhouse.llm.key_ranges import BEYOND, range_bounds, range_of
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sequences import Ordering
 from tillhouse.storage.scratch import Store, materialize, working_tables
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -49,10 +51,16 @@ class Recipe:
 
 
 def cycled_weights(documents: DataFrame, cycle: Sequence[float], source_column: str = "source") -> DataFrame:
-    """(source, weight), dealing out `cycle` again and again to the sources in code point order, null last."""
+    """(source, weight), dealing out `cycle` again and again to the sources in code point order, null last.
+
+    The sources are numbered range by range, so no task sorts them all.
+    """
     sources = Carrier(documents, source=source_column).rows.select("source").distinct()
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return sources.withColumn("weight", constant(list(cycle), "array<double>")[place % len(cycle)])
+    spelt = F.coalesce(F.col("source").cast("string").cast("binary"), F.lit(BEYOND))
+    sources = materialize(sources.withColumn("key", spelt), "sources")
+    in_order = Ordering([], "key", range_of(F.col("key"), range_bounds(sources.select("key"))))
+    weight = constant(list(cycle), "array<double>")[(F.col("place") - 1) % len(cycle)]
+    return in_order.numbered(sources, "place").select("source", weight.alias("weight"))
 
 
 def plan_mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:

@@ -8,19 +8,10 @@ swept side by side, and a prefix is given to every range that its interval touch
 
 from __future__ import annotations
 
-import base64
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import constant
-from tillhouse.session import shuffle_width
-
-SAMPLES_PER_RANGE = 32
-BOUND_BYTES = 256
-
-# No text in UTF-8 holds this byte, so it sorts after every continuation of a prefix.
-_BEYOND = b"\xff"
+from tillhouse.llm.key_ranges import BEYOND, range_bounds, range_of
 
 
 def join_prefixes(points: DataFrame, prefixes: DataFrame, longest_only: bool = False) -> DataFrame:
@@ -30,11 +21,11 @@ def join_prefixes(points: DataFrame, prefixes: DataFrame, longest_only: bool = F
     not null, and distinct on each side. Both sides are read three times, so give stored tables.
     """
     points, prefixes = (rows.withColumn("key", F.col("key").cast("binary")) for rows in (points, prefixes))
-    bounds = _range_bounds(points.select("key").union(prefixes.select("key")))
-    start, end = F.col("key"), F.concat("key", F.lit(_BEYOND))
+    bounds = range_bounds(points.select("key").union(prefixes.select("key")))
+    start, end = F.col("key"), F.concat("key", F.lit(BEYOND))
 
-    visits = points.select(_range_of(start, bounds).alias("range"), "key", F.lit(0).alias("step"), "point")
-    touched = prefixes.withColumn("range", F.explode(F.sequence(_range_of(start, bounds), _range_of(end, bounds))))
+    visits = points.select(range_of(start, bounds).alias("range"), "key", F.lit(0).alias("step"), "point")
+    touched = prefixes.withColumn("range", F.explode(F.sequence(range_of(start, bounds), range_of(end, bounds))))
     pushes_and_pops = touched.select("range", "prefix", F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)))
     events = visits.unionByName(pushes_and_pops.toDF("range", "prefix", "key", "step"), allowMissingColumns=True)
 
@@ -46,23 +37,3 @@ def join_prefixes(points: DataFrame, prefixes: DataFrame, longest_only: bool = F
     slots = swept.where("step >= 0 AND height > 0").withColumn("slot", F.explode(F.sequence(lowest, "height")))
     held = F.last("prefix", ignorenulls=True).over(so_far.partitionBy("range", "slot"))
     return slots.withColumn("prefix", held).where("step = 0").select("point", "prefix")
-
-
-def _range_bounds(keys: DataFrame) -> list[bytes]:
-    """Keys that cut the key space into one range per shuffle partition. They divide work, and decide no result."""
-    ranges = shuffle_width(keys)
-    stride = max(keys.count() // (ranges * SAMPLES_PER_RANGE), 1)
-    sample = keys.where(F.pmod(F.xxhash64("key"), F.lit(stride)) == 0).select(F.substring("key", 1, BOUND_BYTES))
-    ordered = sorted(bytes(key) for (key,) in sample.collect())
-    return sorted({ordered[len(ordered) * cut // ranges] for cut in range(1, ranges) if ordered})
-
-
-def _range_of(key: Column, bounds: list[bytes]) -> Column:
-    """How many of the bounds are at most `key`, by binary search."""
-    table = constant([base64.b64encode(bound).decode() for bound in bounds], "array<binary>")
-    strides = constant([1 << power for power in reversed(range(len(bounds).bit_length()))], "array<int>")
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(table, passed + stride - 1) <= key, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
