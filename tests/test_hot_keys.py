@@ -86,6 +86,15 @@ def test_a_huge_group_of_copies_is_rejected_in_parallel(numbers):
     assert_balanced(marked)
 
 
+@pytest.mark.parametrize("hot", ["-1", "NULL"])
+def test_a_huge_group_of_copies_is_found_from_its_key_alone(numbers, hot):
+    keys = numbers.selectExpr(f"if(id % 3 = 0, {hot}, id) AS key")
+    marked = reject_copies(track(keys), F.lit(True), "key")
+    assert marked.where(F.isnotnull(REASON)).count() == ROWS // 3 - 1
+    assert_balanced(marked)
+    reject_copies(track(keys.withColumn("cell", F.raise_error("read too soon").cast("string"))), F.lit(True), "key")
+
+
 def test_histories_of_a_hot_product(spark, tmp_path):
     def day(number: int) -> str:
         return f"2021-{number % 12 + 1:02d}-{number % 23 + 1:02d} {number % 5:02d}:00:00"

@@ -60,13 +60,14 @@ def patch(rows: DataFrame, where: Column, values: Mapping[str, object]) -> DataF
     return rows.withColumns({name: F.when(where, value).otherwise(F.col(name)) for name, value in values.items()})
 
 
-def reject_copies(rows: DataFrame, among: Column) -> DataFrame:
+def reject_copies(rows: DataFrame, among: Column, key: str | None = None) -> DataFrame:
     """Of the rows that arrived identical and meet `among`, reject all but one as duplicates.
 
-    This reason replaces any other, because only one of the copies stands for the row.
+    This reason replaces any other, because only one of the copies stands for the row. Copies share
+    their `key`, so if one is named, the search for huge groups of them reads only that column.
     """
     rows = rows.withColumn("_content", F.xxhash64(RAW))
-    if hot_keys(rows, ["_content"])["_content"]:
+    if any(hot_keys(rows, [key or "_content"]).values()):
         rows = thin_out(rows, ["_content", RAW], among)
         among = among & ~F.col(REASON).eqNullSafe(DUPLICATE)
     return _reject_all_but_first(rows, ["_content", RAW], among, F.when(~among, source_slice())).drop("_content")

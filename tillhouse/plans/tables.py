@@ -54,7 +54,7 @@ class Table:
         """Every raw row, tracked, repaired, and marked if cleaning rejects it."""
         rows = self.clean_each(raw, origin)
         if self.repeats_rejected:
-            return reject_copies(rows, among=~F.col(REASON).eqNullSafe(cleaning.INCOMPLETE))
+            return reject_copies(rows, among=~F.col(REASON).eqNullSafe(cleaning.INCOMPLETE), key=self.key)
         return rows
 
     def clean_each(self, raw: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
