@@ -23,24 +23,29 @@ from tillhouse.llm.line_dedup import remove_repeated_chunks
 from tillhouse.llm.queries import without_repeated_lines
 
 
-def chunks_of(text: str) -> list[tuple[str, ...]]:
-    lines = text.split("\n")
+def chunks_of(lines: list[str]) -> list[tuple[int, int]]:
     hashes = [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines]
     rotated = [(value << 1 | value >> 63) % 2**64 for value in [0, *hashes]]
     rolling = [(own ^ older ^ 2**63) for own, older in zip(hashes, rotated)]
     cuts = [at + 1 for at in range(1, len(lines) - 2) if rolling[at - 1] > rolling[at] < rolling[at + 1]]
-    return [tuple(lines[start:end]) for start, end in pairwise([0, *cuts, len(lines)])]
+    return list(pairwise([0, *cuts, len(lines)]))
+
+
+def pairs_of(lines: list[str]) -> list[tuple[int, int]]:
+    filled = [at for at, line in enumerate(lines) if line.strip(" \t\r")]
+    return [(first, last + 1) for first, last in pairwise(filled) if lines[first] == lines[last]]
 
 
 def one_by_one(rows: list[tuple[int, str]]) -> list[tuple]:
-    seen, results = set(), []
+    first_ends, results = {}, []
     for doc_id, text in sorted(rows):
-        kept = []
-        for chunk in chunks_of(text):
-            if chunk not in seen or sum(bool(line.strip(" \t\r")) for line in chunk) < 2:
-                kept += chunk
-            seen.add(chunk)
-        results.append((doc_id, "\n".join(kept), text.count("\n") + 1 - len(kept)))
+        lines, gone = text.split("\n"), set()
+        for start, end in sorted({*chunks_of(lines), *pairs_of(lines)}):
+            block = tuple(lines[start:end])
+            is_copy = first_ends.setdefault(block, (doc_id, end)) <= (doc_id, start)
+            if is_copy and sum(bool(line.strip(" \t\r")) for line in block) >= 2:
+                gone.update(range(start, end))
+        results.append((doc_id, "\n".join(line for at, line in enumerate(lines) if at not in gone), len(gone)))
     return results
 
 
@@ -65,6 +70,24 @@ def test_a_block_is_found_wherever_it_is_shifted_to(spark):
         assert {*words(row.doc_id, row.doc_id), *words(3, -row.doc_id)} <= {*row.text.split()}
 
 
+def test_a_run_of_one_line_keeps_only_its_first_two(spark):
+    rows = [
+        (1, "top\n" + "again\n" * 100 + "bottom"),
+        (2, "head\n" + "again\n" * 101 + "foot"),
+        (3, "\n".join(["bare"] * 101)),
+        (4, "\n\n".join(["spaced"] * 100)),
+        (5, "thrice\nthrice\nthrice"),
+    ]
+    expected = [
+        (1, "top\nagain\nagain\nbottom", 98),
+        (2, "head\nfoot", 101),
+        (3, "bare\nbare", 99),
+        (4, "spaced\n\nspaced\n", 195),
+        (5, "thrice\nthrice\nthrice", 0),
+    ]
+    assert_same_rows(remove_repeated_chunks(documents(spark, rows)), expected)
+
+
 def test_odd_rows(spark):
     long = "\n".join(map(str, range(100_000)))
     rows = [(1, None), (2, ""), (3, "a\nb"), (3, "a\nb"), (None, "a\nb"), (4, "alone"), (5, "alone")]

@@ -3,6 +3,8 @@
 A text is cut wherever a rolling hash over its line hashes has a local minimum (Bjørner, Blass and
 Gurevich, "Content-dependent chunking for differential compression", 2010). A cut depends only on
 the few lines around it, so a block is cut in the same places wherever it stands.
+
+A run of equal lines has no minimum, so each pair of neighbours in it is compared as well.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import with_value
 from tillhouse.llm.carrying import Carrier, attach, first_places, identity
 
-# A chunk with fewer lines that are not blank is never removed.
+# A block with fewer lines that are not blank is never removed.
 MIN_LINES = 2
 
 
@@ -26,10 +28,11 @@ def remove_repeated_chunks(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Remove all but the first occurrence of each multi-line chunk, and add `removed_lines`.
+    """Remove all but the first occurrence of each multi-line block, and add `removed_lines`.
 
     `window` is the number of lines under the rolling hash. Chunks have three lines on average.
-    Hashes only tell which chunks are in doubt; those are then compared byte for byte.
+    Hashes only tell which blocks are in doubt; those are then compared byte for byte. A block that
+    overlaps its first occurrence is no copy of it, so a long run of one line keeps its first two.
 
     First means smallest id, null last, then earliest in the text; a tie of ids is broken by a hash
     of the row. Rows that are equal in every column are one document and get the same result. Null
@@ -38,40 +41,72 @@ def remove_repeated_chunks(
     Other columns pass through, and one named `removed_lines` is replaced.
     """
     carrier = Carrier(documents, id=id_column, text=text_column)
-    chunks = line_chunks(F.col("text"), window)
+    blocks = line_blocks(F.col("text"), window)
 
-    listed = carrier.rows.select(*identity(), "text").select("seniority", "variant", F.inline(chunks))
-    hashed = listed.where("removable").withColumn("hash", _chunk_hash(F.col("content")))
+    listed = carrier.rows.select(*identity(), "text").select("seniority", "variant", F.inline(blocks))
+    hashed = listed.withColumn("hash", _chunk_hash(F.col("content")))
     sole = first_places(hashed, "hash", sole=True).withColumnRenamed("places", "sole")
 
     # Both later steps read this join, so Spark shuffles the texts once.
     marked = attach(carrier.rows, sole)
-    in_doubt = with_value(chunks, lambda all_chunks: _pick(all_chunks, _removable_except(all_chunks, "sole")))
+    in_doubt = with_value(blocks, lambda all_blocks: _blocks_except(all_blocks, F.col("sole")))
     doubtful = marked.select(*identity(), "text", "sole").select("seniority", "variant", F.inline(in_doubt))
     judged = attach(marked, first_places(doubtful, "content"))
 
     # As the output of a generator, the edit is not computed again for a filter on it.
-    edited = judged.select("id", "carried", F.inline(F.transform(F.array(chunks), _without_repeats)))
+    edited = judged.select("id", "carried", F.inline(F.transform(F.array(blocks), _without_repeats)))
     if drop_emptied:
         edited = edited.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     return carrier.restore(edited, "removed_lines")
 
 
-def line_chunks(text: Column, window: int = 2) -> Column:
-    """A text's chunks as an array of (place, content, lines, removable). Joined by line feeds they are the text."""
+def line_blocks(text: Column, window: int = 2) -> Column:
+    """What is compared of a text, as an array of (place, line_numbers, content): pairs in order, then chunks."""
+
+    def blocks_of(lines: Column) -> Column:
+        def ends_alike(numbers: Column) -> Column:
+            return lines[numbers[0]] == lines[F.element_at(numbers, -1)]
+
+        def offered(filled: Column) -> Column:
+            def is_further_block(chunk: Column) -> Column:
+                own = _pick(filled, chunk)
+                return _exceeds_pair(own) | ((F.size(F.array_remove(own, False)) == MIN_LINES) & ~ends_alike(chunk))
+
+            return F.concat(F.filter(_pairs(filled), ends_alike), F.filter(_chunks(lines, window), is_further_block))
+
+        def describe(numbers: Column, place: Column) -> Column:
+            content = F.concat_ws("\n", _pick(lines, numbers))
+            return F.struct(place.alias("place"), numbers.alias("line_numbers"), content.alias("content"))
+
+        not_blank = F.transform(lines, lambda line: F.btrim(line, F.lit(" \t\r")) != "")
+        return F.transform(with_value(not_blank, offered), describe)
+
+    return with_value(F.split(text, "\n"), blocks_of)
+
+
+def _chunks(lines: Column, window: int) -> Column:
+    """The line numbers of each content-defined chunk."""
+
+    def cut(bounds: Column) -> Column:
+        return F.transform(F.slice(bounds, 2, F.size(bounds)), lambda end, place: F.sequence(bounds[place], end - 1))
+
+    rolling = with_value(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _roll(hashes, window))
+    return with_value(with_value(rolling, _bounds), cut)
+
 
-    def cut(lines: Column, bounds: Column) -> Column:
-        def chunk(start: Column, place: Column) -> Column:
-            own_lines = _pick(lines, F.sequence(start, bounds[place + 1] - 1))
-            return with_value(own_lines, lambda own: _describe(own, place))
+def _pairs(filled: Column) -> Column:
+    """The line numbers from each line that is not blank up to the next such line."""
 
-        return F.transform(F.slice(bounds, 1, F.size(bounds) - 1), chunk)
+    def link(ends: Column) -> Column:
+        return F.transform(F.slice(ends, 2, F.size(ends)), lambda last, place: F.sequence(ends[place], last))
 
-    def chunks_of(lines: Column) -> Column:
-        rolling = with_value(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _roll(hashes, window))
-        return with_value(with_value(rolling, _bounds), lambda bounds: cut(lines, bounds))
+    return with_value(F.filter(_numbers(filled), lambda line: filled[line]), link)
 
-    return with_value(F.split(text, "\n"), chunks_of)
+
+def _exceeds_pair(filled: Column) -> Column:
+    """Whether a chunk holds a pair and more. One that is just a pair would be taken for a copy of itself."""
+    count = F.size(F.array_remove(filled, False))
+    return (count > MIN_LINES) | ((count == MIN_LINES) & ~(filled[0] & F.element_at(filled, -1)))
 
 
 def _roll(hashes: Column, window: int) -> Column:
@@ -97,32 +132,42 @@ def _bounds(rolling: Column) -> Column:
     return F.concat(F.array(F.lit(0)), F.filter(F.transform(rolling, after), F.isnotnull), F.array(F.size(rolling)))
 
 
-def _describe(lines: Column, place: Column) -> Column:
-    return F.struct(
-        place.alias("place"),
-        F.concat_ws("\n", lines).alias("content"),
-        F.size(lines).alias("lines"),
-        (F.size(F.filter(lines, lambda line: F.btrim(line, F.lit(" \t\r")) != "")) >= MIN_LINES).alias("removable"),
-    )
-
-
 def _chunk_hash(content: Column) -> Column:
     return F.xxhash64(content)
 
 
-def _removable_except(chunks: Column, *place_lists: str) -> Column:
+def _blocks_except(blocks: Column, *place_lists: Column) -> Column:
     spared = F.concat(*(F.coalesce(places, F.array()) for places in place_lists))
-    return F.array_except(F.filter(chunks, lambda chunk: chunk["removable"])["place"], spared)
+    return _pick(blocks, F.array_except(blocks["place"], spared))
+
+
+def _overlapping_copies(blocks: Column, firsts: Column) -> Column:
+    """The places of blocks that share a line with their own first occurrence. Only the next pair can."""
+
+    def overlaps(place: Column) -> Column:
+        first, following = blocks[place - 1], F.get(blocks, place)
+        shares_a_line = following["line_numbers"][0] == F.element_at(first["line_numbers"], -1)
+        return shares_a_line & (following["content"] == first["content"])
+
+    return F.filter(F.transform(firsts, lambda place: place + 1), overlaps)
+
+
+def _without_repeats(blocks: Column) -> Column:
+    firsts = F.col("places")
+    repeats = _blocks_except(blocks, F.col("sole"), firsts, _overlapping_copies(blocks, firsts))
+
+    def edit(lines: Column) -> Column:
+        def result(kept: Column) -> Column:
+            removed = F.coalesce(F.size(lines) - F.size(kept), F.lit(0)).cast("bigint")
+            return F.struct(F.array_join(_pick(lines, kept), "\n").alias("text"), removed.alias("removed_lines"))
+
+        return with_value(F.array_except(_numbers(lines), F.flatten(repeats["line_numbers"])), result)
 
+    return with_value(F.split("text", "\n"), edit)
 
-def _without_repeats(chunks: Column) -> Column:
-    def edit(repeats: Column) -> Column:
-        kept = _pick(chunks, F.array_except(chunks["place"], repeats))
-        removed = F.aggregate(_pick(chunks, repeats)["lines"], F.lit(0), lambda total, lines: total + lines)
-        text = F.array_join(kept["content"], "\n")
-        return F.struct(text.alias("text"), F.coalesce(removed, F.lit(0)).cast("bigint").alias("removed_lines"))
 
-    return with_value(_removable_except(chunks, "sole", "places"), edit)
+def _numbers(items: Column) -> Column:
+    return F.transform(items, lambda _, number: number)
 
 
 def _pick(items: Column, places: Column) -> Column:
