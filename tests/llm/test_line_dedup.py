@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 import xxhash
@@ -33,7 +33,7 @@ def chunks_of(lines: list[str]) -> list[tuple[int, int]]:
 
 def pairs_of(lines: list[str]) -> list[tuple[int, int]]:
     filled = [at for at, line in enumerate(lines) if line.strip(" \t\r")]
-    return [(first, last + 1) for first, last in pairwise(filled) if lines[first] == lines[last]]
+    return [(first, last + 1) for first, last in pairwise(filled)]
 
 
 def one_by_one(rows: list[tuple[int, str]]) -> list[tuple]:
@@ -66,7 +66,7 @@ def test_a_block_is_found_wherever_it_is_shifted_to(spark):
     first, *later = remove_repeated_chunks(documents(spark, rows)).orderBy("doc_id").collect()
     assert tuple(first) == (*rows[0], 0)
     for row in later:
-        assert row.removed_lines >= 50
+        assert row.removed_lines == 60
         assert {*words(row.doc_id, row.doc_id), *words(3, -row.doc_id)} <= {*row.text.split()}
 
 
@@ -88,6 +88,24 @@ def test_a_run_of_one_line_keeps_only_its_first_two(spark):
     assert_same_rows(remove_repeated_chunks(documents(spark, rows)), expected)
 
 
+def test_a_short_block_goes_whole_from_the_top_middle_and_bottom(spark):
+    rows, expected = [], []
+    for length, above, below in product([2, 3, 4, 6, 8], [0, 1, 4], [0, 1, 4]):
+        block = [f"shared {len(rows)} {line}" for line in range(length)]
+        for is_copy in (False, True):
+            doc_id = len(rows)
+            own = [f"own {doc_id} {line}" for line in range(above + below)]
+            rows.append((doc_id, "\n".join([*own[:above], *block, *own[above:]])))
+            expected.append((doc_id, "\n".join(own), length) if is_copy else (*rows[-1], 0))
+    assert_same_rows(remove_repeated_chunks(documents(spark, rows)), expected)
+
+
+def test_a_pair_goes_with_the_blank_lines_inside_it_and_single_lines_stay(spark):
+    rows = [(1, "a\nb\n\nc\nd\nb\n\nc\ne"), (2, "f\nb\n\nc\ng"), (3, "h\nb\n\ni\n\nc\nj")]
+    expected = [(1, "a\nb\n\nc\nd\ne", 3), (2, "f\ng", 3), (*rows[2], 0)]
+    assert_same_rows(remove_repeated_chunks(documents(spark, rows)), expected)
+
+
 def test_odd_rows(spark):
     long = "\n".join(map(str, range(100_000)))
     rows = [(1, None), (2, ""), (3, "a\nb"), (3, "a\nb"), (None, "a\nb"), (4, "alone"), (5, "alone")]

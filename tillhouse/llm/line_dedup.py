@@ -4,7 +4,9 @@ A text is cut wherever a rolling hash over its line hashes has a local minimum (
 Gurevich, "Content-dependent chunking for differential compression", 2010). A cut depends only on
 the few lines around it, so a block is cut in the same places wherever it stands.
 
-A run of equal lines has no minimum, so each pair of neighbours in it is compared as well.
+Chunks alone miss short blocks, the edges of long ones, and runs of equal lines, which have no minimum.
+So every pair is compared as well: two successive lines that are not blank, with any blank ones between.
+Pairs cover a repeated block from its first to its last such line, wherever the cuts fall.
 """
 
 from __future__ import annotations
@@ -64,15 +66,9 @@ def line_blocks(text: Column, window: int = 2) -> Column:
     """What is compared of a text, as an array of (place, line_numbers, content): pairs in order, then chunks."""
 
     def blocks_of(lines: Column) -> Column:
-        def ends_alike(numbers: Column) -> Column:
-            return lines[numbers[0]] == lines[F.element_at(numbers, -1)]
-
         def offered(filled: Column) -> Column:
-            def is_further_block(chunk: Column) -> Column:
-                own = _pick(filled, chunk)
-                return _exceeds_pair(own) | ((F.size(F.array_remove(own, False)) == MIN_LINES) & ~ends_alike(chunk))
-
-            return F.concat(F.filter(_pairs(filled), ends_alike), F.filter(_chunks(lines, window), is_further_block))
+            chunks = F.filter(_chunks(lines, window), lambda chunk: with_value(_pick(filled, chunk), _exceeds_pair))
+            return F.concat(_pairs(filled), chunks)
 
         def describe(numbers: Column, place: Column) -> Column:
             content = F.concat_ws("\n", _pick(lines, numbers))
