@@ -1,11 +1,13 @@
 """The models are judged on sales that they have not seen, and the estimates against exact figures."""
 
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import one_of_each, order, product, sale, table, user, write_extracts
 from tests.comparing import assert_same_rows, sql_rows
@@ -155,6 +157,31 @@ def test_recommendations_equal_scoring_every_product(spark, monkeypatch):
     assert_same_rows(found.drop("product_code"), expected)
 
 
+def purchases_of(spark, customers: int):
+    """Customers who own from one to nine of 200 products."""
+    items = spark.range(customers).selectExpr("id", "explode(sequence(0, id % 9)) AS visit")
+    return items.withColumn("item", F.expr("pmod(hash(id, visit), 1 + pmod(hash(visit, id), 200))")).selectExpr(
+        "concat('u', id) AS user_uuid", "concat('p', item) AS product_code", "concat('c', item % 4) AS category"
+    )
+
+
+def test_the_candidates_of_ordinary_customers_are_not_shuffled(spark, capsys):
+    found = recommendations.recommend(purchases_of(spark, 1000), 20)
+    assert len(found.collect()) == 20_000
+    found.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert 0 < sum(map(float, shuffled)) < 10_000
+
+
+@pytest.mark.parametrize("head", [0, 9], ids=["nobody within the head", "some within the head"])
+def test_recommendations_do_not_depend_on_where_the_heads_of_the_lists_end(spark, monkeypatch, head):
+    purchases = purchases_of(spark, 90)
+    expected = sorted(recommendations.recommend(purchases, 5).collect())
+    monkeypatch.setattr(recommendations, "_HEAD_PLACES", head)
+    monkeypatch.setattr(recommendations, "_PLACES_PER_STRETCH", 4)
+    assert sorted(recommendations.recommend(purchases, 5).collect()) == expected
+
+
 def test_customer_estimates_are_close(spark, large_sample_dir):
     exact = {row[:2]: row[2:] for row in sql_rows(CUSTOMERS_PER_STORE, large_sample_dir)}
     found = approx_customers_per_store(spark, large_sample_dir).collect()

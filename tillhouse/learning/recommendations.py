@@ -30,6 +30,8 @@ _OVERALL = "*"
 _TIE_BLOCKS = 256
 # The most places of a list that one task reads for one customer.
 _PLACES_PER_STRETCH = 10_000
+# The places at the head of a list. A customer who needs later ones is spread over tasks, with the same result.
+_HEAD_PLACES = 500
 
 
 def recommend_products(
@@ -45,26 +47,30 @@ def recommend_products(
 
 
 def recommend(purchases: DataFrame, k: int) -> DataFrame:
-    """For rows of (user_uuid, product_code, category), give (user_uuid, list_rank, product_code, score)."""
+    """For rows of (user_uuid, product_code, its category), give (user_uuid, list_rank, product_code, score).
+
+    Most customers need only the heads of the lists, which are few enough to be handed to every task.
+    Their candidates are made, scored and ranked in one place, and never shuffled.
+    """
     owned = materialize(purchases.select("user_uuid", "product_code", "category").distinct(), "owned")
     listed = owned.withColumn("list", F.explode(F.array("category", F.lit(_OVERALL))))
-    candidates = lookup(_places_to_read(listed, k), _bestsellers(listed), "place")
+    places = _bestsellers(listed)
+    heads = materialize(places.where(F.col("rank") <= _HEAD_PLACES).repartition("list"), "bestsellers")
+    tastes = materialize(_tastes(listed, heads), "tastes")
+    reads_on = (F.col("list") == _OVERALL) & (F.col("owned") + k > _HEAD_PLACES)
+    big_buyers = materialize(tastes.where(reads_on).select("user_uuid"), "tastes")
 
-    # The overall list stands for the categories in which the customer has bought nothing yet.
-    score = F.col("taste") * F.col("share_of_list") + PRIOR_PURCHASES * F.col("share_of_all")
-    best_first = Window.partitionBy("user_uuid").orderBy(F.desc("score"), "product_code")
-    return (
-        stack([candidates.withColumn("score", score), owned.withColumn("is_owned", F.lit(True))])
-        .groupBy("user_uuid", "product_code")
-        .agg(F.max("score").alias("score"), F.max("is_owned").alias("is_owned"))
-        .where("is_owned IS NULL")
-        .select("user_uuid", F.row_number().over(best_first).alias("list_rank"), "product_code", "score")
-        .where(F.col("list_rank") <= k)
-    )
+    def against_big_buyers(rows: DataFrame, how: str) -> DataFrame:
+        return lookup(rows, big_buyers, "user_uuid", how)
+
+    near = _scored(_free_head_places(against_big_buyers(tastes, "left_anti"), k), heads)
+    far = _scored(_places_to_read(against_big_buyers(tastes, "left_semi"), k), places)
+    far = far.join(against_big_buyers(owned, "left_semi"), ["user_uuid", "product_code"], "left_anti")
+    return stack([_best(near, k), _best(far, k)])
 
 
-def _place() -> Column:
-    return F.concat_ws("#", "list", "rank").alias("place")
+def _in_list(column: str) -> Column:
+    return F.concat_ws("#", "list", column)
 
 
 def _bestsellers(listed: DataFrame) -> DataFrame:
@@ -75,7 +81,8 @@ def _bestsellers(listed: DataFrame) -> DataFrame:
     by_popularity = Ordering(["list"], "order", block)
     ranked = by_popularity.numbered(buyers.withColumn("order", F.struct(block, "product_code")), "rank")
     places = lookup(ranked, totals, "list").select(
-        _place(),
+        "list",
+        "rank",
         "product_code",
         F.expr("buyers / total AS share_of_list"),
         (F.col("buyers") / totals.select(F.max("total")).scalar()).alias("share_of_all"),
@@ -83,14 +90,47 @@ def _bestsellers(listed: DataFrame) -> DataFrame:
     return materialize(places, "bestsellers")
 
 
-def _places_to_read(listed: DataFrame, k: int) -> DataFrame:
-    """For each customer the top places of their lists: `k` more than they own there, so that `k` are new."""
-    stretches = (
-        listed.groupBy("user_uuid", "list")
-        .agg(F.count("*").alias("owned"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), F.col("owned") + k, F.lit(_PLACES_PER_STRETCH))))
-        .repartition(shuffle_width(listed), "user_uuid", "first")
+def _tastes(listed: DataFrame, heads: DataFrame) -> DataFrame:
+    """How many products each customer owns in each list, and the ranks of those among them that are in its head."""
+    entry = _in_list("product_code").alias("entry")
+    return (
+        lookup(listed.select("user_uuid", "list", entry), heads.select(entry, "rank"), "entry", "left")
+        .groupBy("user_uuid", "list")
+        .agg(F.count("*").alias("owned"), F.collect_list("rank").alias("owned_ranks"))
     )
+
+
+def _free_head_places(tastes: DataFrame, k: int) -> DataFrame:
+    """Like `_places_to_read`, but without the places that a customer owns, and with the rest in one partition."""
+    free = F.array_except(F.sequence(F.lit(1), F.col("owned") + k), "owned_ranks")
+    return tastes.repartition(shuffle_width(tastes), "user_uuid").withColumn("rank", F.explode(free))
+
+
+def _places_to_read(tastes: DataFrame, k: int) -> DataFrame:
+    """For each customer the top places of their lists: `k` more than they own there, so that `k` are new."""
+    first = F.explode(F.sequence(F.lit(1), F.col("owned") + k, F.lit(_PLACES_PER_STRETCH)))
+    stretches = tastes.withColumn("first", first).repartition(shuffle_width(tastes), "user_uuid", "first")
     last = F.least(F.col("owned") + k, F.col("first") + _PLACES_PER_STRETCH - 1)
+    return stretches.withColumn("rank", F.explode(F.sequence("first", last)))
+
+
+def _scored(wanted: DataFrame, places: DataFrame) -> DataFrame:
+    """The product at each place that is wanted for a customer, with its score for them."""
+    # The overall list stands for the categories in which the customer has bought nothing yet.
     taste = F.when(F.col("list") == _OVERALL, 0).otherwise(F.col("owned")).alias("taste")
-    return stretches.withColumn("rank", F.explode(F.sequence("first", last))).select("user_uuid", taste, _place())
+    score = F.col("taste") * F.col("share_of_list") + PRIOR_PURCHASES * F.col("share_of_all")
+    place = _in_list("rank").alias("place")
+    offers = places.select(place, "product_code", "share_of_list", "share_of_all")
+    candidates = lookup(wanted.select("user_uuid", taste, place), offers, "place")
+    return candidates.select("user_uuid", "product_code", score.alias("score"))
+
+
+def _best(candidates: DataFrame, k: int) -> DataFrame:
+    """Each customer's `k` best products. One that is found in two lists has the higher of its scores."""
+    best_first = Window.partitionBy("user_uuid").orderBy(F.desc("score"), "product_code")
+    return (
+        candidates.groupBy("user_uuid", "product_code")
+        .agg(F.max("score").alias("score"))
+        .select("user_uuid", F.row_number().over(best_first).alias("list_rank"), "product_code", "score")
+        .where(F.col("list_rank") <= k)
+    )
