@@ -13,8 +13,8 @@ from tillhouse.loading import deliveries
 from tillhouse.loading.building import build_missing
 from tillhouse.plans.star import star_name
 from tillhouse.plans.tables import CARDS, DATES, ORDERS, PRODUCTS, STORES, TABLES
-from tillhouse.quality import integrity
-from tillhouse.quality.sql import ORPHAN_ORDERS
+from tillhouse.quality import integrity, losses
+from tillhouse.quality.sql import ORPHAN_ORDERS, REVENUE_RECONCILIATION
 from tillhouse.reports import sales
 from tillhouse.session import temporary_settings
 from tillhouse.sources.csv_files import csv_records
@@ -129,3 +129,12 @@ def test_the_orphan_check_shuffles_the_orders_at_most_once(spark, sample_dir, pl
 def test_a_delivery_is_parsed_once_before_its_keys_are_looked_at(spark, sample_dir, written_plans):
     deliveries.load_dates_from_bucket(spark, sample_dir)
     assert ["from_json" in plan for plan in written_plans] == [True, False]
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_orders_are_reconciled_without_a_shuffle_for_each_dimension(spark, awkward_dir, written_plans, capsys):
+    totals = losses.revenue_reconciliation(spark, awkward_dir)
+    totals.explain()
+    joined_by = re.findall(r"SortMergeJoin \[(\w+)#.*LeftOuter", "\n".join([*written_plans, capsys.readouterr().out]))
+    assert set(joined_by) & set(ORDERS.foreign_keys) == {PRODUCTS.key}
+    assert_matches_sql(totals, REVENUE_RECONCILIATION, awkward_dir)

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import percent_of
 from tillhouse.operators.conforming import nulled_values
 from tillhouse.operators.joins import stack, stack_labelled
+from tillhouse.operators.keys import MISSING_KEYS, with_missing_keys
 from tillhouse.operators.screening import REASON, all_present, rejected
-from tillhouse.plans.star import ExtractStar, as_floats, total_sales
+from tillhouse.plans.star import ExtractStar, as_floats, total_sales, total_units
 from tillhouse.plans.tables import CARDS, DATES, DIMENSIONS, ORDERS, PRODUCTS, STORES, USERS, read_extracts
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 CLEANING_QUARANTINE = "quarantine/cleaning"
 
-# Why an order with all its keys may still miss the star, in order of precedence.
-_ORPHAN_OUTCOMES = {PRODUCTS: "no_product", DATES: "no_date", STORES: "no_store", USERS: "no_user", CARDS: "no_card"}
+# Why an order with all its keys and a known product may still miss the star, in order of precedence.
+_ORPHAN_OUTCOMES = {DATES: "no_date", STORES: "no_store", USERS: "no_user", CARDS: "no_card"}
 
 
 def quarantine_rejects(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -46,18 +48,25 @@ def audit_invalid_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Account for every raw order: the orders, units and revenue that reach the star, and what loses the rest."""
+    """Account for every raw order: the orders, units and revenue that reach the star, and what loses the rest.
+
+    Orders are summed by product and fault before they are priced, so only keys and sums meet the dimensions.
+    """
+    star = ExtractStar(spark, source_dir)
     orders = ORDERS.conform(ORDERS.source.read(spark, source_dir).select(*ORDERS.source.columns))
-    attributes = {table: [F.lit(True).alias(f"in_{table.name}")] for table in _ORPHAN_OUTCOMES}
-    attributes[PRODUCTS].append(F.col("product_price"))
+    sums = (
+        with_missing_keys(orders, {table.key: star[table] for table in _ORPHAN_OUTCOMES})
+        .groupBy(PRODUCTS.key, MISSING_KEYS, all_present(ORDERS.foreign_keys).alias("has_keys"))
+        .agg(F.count("*").alias("orders"), total_units())
+    )
 
-    outcome = F.when(~all_present(ORDERS.foreign_keys), "null_key")
+    outcome = F.when(~F.col("has_keys"), "null_key").when(F.isnull("in_catalogue"), "no_product")
     for table, label in _ORPHAN_OUTCOMES.items():
-        outcome = outcome.when(F.isnull(f"in_{table.name}"), label)
+        outcome = outcome.when(F.find_in_set(F.lit(table.key), MISSING_KEYS) > 0, label)
+    catalogue = {PRODUCTS: [F.lit(True).alias("in_catalogue"), "product_price"]}
     totals = (
-        ExtractStar(spark, source_dir)
-        .enrich(orders, attributes, "left")
+        star.enrich(materialize(sums, "summary"), catalogue, "left")
         .groupBy(outcome.otherwise("published").alias("outcome"))
-        .agg(F.count("*").alias("order_count"), F.sum("product_quantity").alias("total_quantity"), total_sales())
+        .agg(F.sum("orders").alias("order_count"), F.sum("product_quantity").alias("total_quantity"), total_sales())
     )
     return as_floats(totals, "total_sales")
