@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import fingerprint, quoted, row_of
+from tillhouse.functions.packing import packed
 from tillhouse.operators.joins import lookup, stack, star_join
 from tillhouse.operators.screening import (
     DUPLICATE,
@@ -20,6 +21,7 @@ from tillhouse.operators.screening import (
     REASON,
     all_present,
     data_columns,
+    regrouped,
     require,
     thin_out,
     travelling_light,
@@ -75,7 +77,7 @@ def settle_primary_key(rows: DataFrame, key: str) -> DataFrame:
         "conflicting_key": F.min(content).over(whole_key) == F.max(content).over(whole_key),
         DUPLICATE: F.row_number().over(in_order) == 1,
     }
-    rows = rows.withColumn("_slice", F.when(F.isnotnull(REASON), source_slice()))
+    rows = regrouped(rows.withColumn("_slice", F.when(F.isnotnull(REASON), source_slice())), key, "_slice")
     return travelling_light(rows, lambda light: require(light, **rules)).drop("_slice")
 
 
@@ -123,6 +125,9 @@ def with_missing_keys(
     lacked = dict(zip(large, side_by_side(fact.sparkSession, lacking, large)))
     markers = {key: lacked.get(key, rows).selectExpr(key, f"true AS _in_{key}") for key, rows in dimensions.items()}
     many = {key: rows for key, rows in lacked.items() if not is_small(markers[key])}
+    if len(many) == 1:
+        # The one shuffle can then be by that key itself.
+        many = {}
     marked = star_join(fact, {key: rows for key, rows in markers.items() if key not in many}, "left", keys)
     if many:
         combination = F.unhex(F.md5(F.to_json(row_of(many))))
@@ -181,6 +186,7 @@ def check_keys(tables: Mapping[str, DataFrame], primary_keys: Mapping[str, str],
     sums = [F.expr(f"sum(coalesce({side}, 0)) AS {side}") for side in ("parent", "child", "complete")]
     totals = (
         stack(sightings)
+        .withColumn("value", packed("value"))
         .groupBy("key_no", "value")
         .agg(*sums)
         .groupBy("key_no")

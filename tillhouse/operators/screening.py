@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted, row_of
+from tillhouse.functions.packing import packed, unpacked
 from tillhouse.operators.skew import hot_keys, source_slice
 
 RAW = "_raw"
@@ -93,6 +94,28 @@ def travelling_light(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
     return step(rows.withColumn(RAW, F.nullif(RAW, as_arrived))).withColumn(RAW, F.coalesce(RAW, as_arrived))
 
 
+def regrouped(rows: DataFrame, key: str, *others: str) -> DataFrame:
+    """Like `rows.repartition(key, *others)` for tracked rows, with fewer bytes on the way.
+
+    A text key travels packed, and a raw cell travels only if the row's own cell no longer spells it.
+    """
+    kept, restored = [], []
+    for field in rows.schema[RAW].dataType:
+        name = quoted(field.name)
+        raw, spelt = f"{RAW}.{name}", f"CAST({name} AS string)"
+        is_spare = field.name in rows.columns and field.dataType.simpleString() == "string"
+        kept.append(f"if({raw} <=> {spelt}, NULL, array({raw})) AS {name}" if is_spare else f"{raw} AS {name}")
+        restored.append(f"if({raw} IS NULL, {spelt}, {raw}[0]) AS {name}" if is_spare else f"{raw} AS {name}")
+
+    short_key, full_key = (packed(key), unpacked(key)) if (key, "string") in rows.dtypes else (F.col(key), F.col(key))
+    return (
+        rows.withColumns({RAW: F.expr(f"struct({', '.join(kept)})"), key: short_key})
+        .repartition(full_key, *others)
+        .withColumn(key, full_key)
+        .withColumn(RAW, F.expr(f"struct({', '.join(restored)})"))
+    )
+
+
 def accepted(rows: DataFrame) -> DataFrame:
     """The rows in good standing, without the bookkeeping.
 

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted, row_of
+from tillhouse.functions.packing import packed, unpacked
 from tillhouse.operators.joins import stack, stack_labelled
+from tillhouse.operators.skew import hot_keys, is_among
 from tillhouse.plans.star import StoredStar
 from tillhouse.plans.tables import TABLES
+from tillhouse.session import shuffle_width
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -56,8 +59,20 @@ def _changed_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
 
 def _changed_groups(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """For tables with any number of rows per key. Both steps are aggregations, so a hot key shrinks before it moves."""
+    """For tables with any number of rows per text key. Rows are shuffled once, packed, to where their key is.
+
+    Those of a hot key are left to the aggregations, which shrink them before they move and spread them by content.
+    """
     rows = stack([old.withColumn("_is_new", F.lit(False)), new.withColumn("_is_new", F.lit(True))])
+    texts = {name: packed(quoted(name)) for name, kind in rows.dtypes if kind == "string"}
+    hot = hot_keys(rows, [key])[key]
+    parts = [rows.where(~is_among(key, hot)).withColumns(texts).repartition(shuffle_width(rows), key)]
+    if hot:
+        parts.append(rows.where(is_among(key, hot)).withColumns(texts))
+    return stack(_differing_keys(part, key) for part in parts).withColumn("key_value", unpacked("key_value"))
+
+
+def _differing_keys(rows: DataFrame, key: str) -> DataFrame:
     versions = rows.groupBy(*map(quoted, rows.drop("_is_new").columns)).agg(
         F.expr("count_if(NOT _is_new) AS _before"), F.expr("count_if(_is_new) AS _after")
     )

@@ -24,6 +24,9 @@ from tillhouse.storage.scratch import scratch_folder
 
 PART = "written_to"
 
+# Unless the session names a codec. Spark's own choice, Snappy, leaves random identifiers at their full length.
+_COMPRESSION = "zstd"
+
 _PUBLISHING = threading.Lock()
 
 
@@ -145,7 +148,8 @@ class Warehouse:
         the session's number. Each partition then becomes a bucket as it is.
         """
         folder = self.root.new_folder(f"{name}/run")
-        writer = rows.write.mode("append").partitionBy(*partition_by)
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", _COMPRESSION)
+        writer = rows.write.mode("append").option("compression", codec).partitionBy(*partition_by)
         if bucket_key:
             buckets = buckets or shuffle_width(rows)
             write_buckets(self.spark, writer, self.root.path(folder), bucket_key, buckets)
